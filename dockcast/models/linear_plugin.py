@@ -1,0 +1,20 @@
+"""A complete plug-in to start from: a linear rule whose weights are a JSON file."""
+
+import json
+from typing import BinaryIO
+
+import numpy as np
+import pandas as pd
+
+
+class LinearPlugin:
+    """Predicts ``intercept`` plus a weighted sum of columns, at least 0. Values not finite count as 0."""
+
+    def load(self, weights: BinaryIO) -> None:
+        self.slopes = json.load(weights)
+        self.intercept = self.slopes.pop("intercept")
+
+    def predict(self, targets: pd.DataFrame) -> np.ndarray:
+        values = targets.reindex(columns=list(self.slopes)).to_numpy(dtype=float)
+        terms = np.where(np.isfinite(values), values, 0.0) * list(self.slopes.values())
+        return np.maximum(0.0, self.intercept + terms.sum(axis=1))
