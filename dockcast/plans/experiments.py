@@ -16,6 +16,7 @@ from dockcast.errors import DataError
 from dockcast.frames import small_table, union_all
 from dockcast.functions.keys import city_key
 from dockcast.functions.numbers import repeatable_mean
+from dockcast.functions.times import weekly_slot
 from dockcast.models.artifacts import load_model
 from dockcast.models.baseline import BaselineModel
 from dockcast.models.forecaster import Forecaster
@@ -55,7 +56,7 @@ def validation_rows(baseline: BaselineModel, targets: DataFrame, labels: DataFra
     require_safe_targets(targets)
     truth = labels.select("id", city_key(F.col("city")).alias("label_city"), "demand")
     features = inference_features(targets.withColumn(HOUR_START, target_time(targets)), baseline.lookup)
-    rows = materialize(features.select("id", HOUR_START, *FEATURES).join(truth, "id"))
+    rows = materialize(features.select("id", HOUR_START, "hour", "weekday", *FEATURES).join(truth, "id"))
     if rows.isEmpty():
         raise DataError("No target has a label to validate against")
     return rows
@@ -108,7 +109,8 @@ def compare_feature_sets(
     def with_candidates(rows: DataFrame) -> DataFrame:
         return materialize(with_trend(rows, data.demand).withColumn("month", F.month(HOUR_START)))
 
-    training, validation = run_together(spark, [partial(with_candidates, rows) for rows in (data.features, validation)])
+    grid = data.features.withColumns(weekly_slot(F.col(HOUR_START)))
+    training, validation = run_together(spark, [partial(with_candidates, rows) for rows in (grid, validation)])
     fits = run_together(spark, [partial(BoostedTrees.fit, training, settings, names) for names in feature_sets.values()])
     return union_all(
         errors_per_city(trees, validation).withColumn("feature_set", F.lit(name))
