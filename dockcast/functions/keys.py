@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from dockcast.schema import MISSING_CITY, MISSING_STATION
 
@@ -19,7 +20,9 @@ def _padded(pattern: str) -> str:
 _ALREADY_NORMAL = r"^(?:[1-9][0-9]*+|[A-Za-z][!-~]*+)\z"
 _WHOLE = _padded(rf"(?:\+|(-))?0*+([1-9][0-9]{{0,{_MAX_DIGITS - 1}}})(?:\.0*+)?")
 _ZERO = _padded(r"[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?[0-9]++)?")
-_SCIENTIFIC = _padded(r"(?:\+|(-))?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)[eE]([+-]?[0-9]++)")
+# At most 19 significant digits, so that reading the number as a decimal cannot round it to a whole one.
+_FEW_DIGITS = rf"(?=[0.]*+[0-9.]{{0,{_MAX_DIGITS + 1}}}[0.]*+[eE])"
+_SCIENTIFIC = _padded(rf"([+-]?{_FEW_DIGITS}(?:[0-9]++\.?[0-9]*+|\.[0-9]++)[eE][+-]?0*[0-9]{{1,5}})")
 
 
 def city_key(city: Column) -> Column:
@@ -31,7 +34,7 @@ def station_key(station_id: Column) -> Column:
     """One spelling per station: ``7``, ``7.0``, ``007``, ``+7`` and ``0.7e1`` all give ``7``.
 
     White space at the ends is removed, other text stays as it is, and null becomes a placeholder.
-    Numbers are rewritten as text and never pass through a double, which would merge long ids.
+    Numbers never pass through a double, which would merge long ids.
     """
     text = station_id.cast("string")
     recognised = (
@@ -44,12 +47,7 @@ def station_key(station_id: Column) -> Column:
 
 
 def _scientific_as_integer(text: Column) -> Column:
-    """Move the decimal point by the exponent; null if a fraction remains or the integer is too long."""
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _SCIENTIFIC, group) for group in (1, 2, 3, 4))
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    significant = F.ltrim(digits, F.lit("0"))
-    n_zeros = exponent.try_cast("int").cast("long") + F.length(whole) - F.length(digits)
-    return F.when(
-        n_zeros.between(0, _MAX_DIGITS - F.length(significant)),
-        F.concat(sign, significant, F.repeat(F.lit("0"), n_zeros.cast("int"))),
-    )
+    """Null if the number has a fraction or too many digits."""
+    number = F.regexp_extract(text, _SCIENTIFIC, 1).try_cast(DecimalType(2 * _MAX_DIGITS + 1, _MAX_DIGITS + 1))
+    whole = F.regexp_extract(number.cast("string"), r"^(-?[1-9][0-9]*)\.0+$", 1)
+    return whole.try_cast("long").cast("string")

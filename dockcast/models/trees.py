@@ -39,8 +39,9 @@ class TreeSettings:
     seed: int = 42
 
 
-# For jobs that fit many models: fewer trees, with longer steps.
-QUICK_TREES = TreeSettings(n_trees=30, learning_rate=0.3)
+# For jobs that fit many models. MLlib's first tree is a full least-squares fit, so the first few dozen
+# trees bring most of the gain. Longer steps would overshoot the small counts instead of speeding this up.
+QUICK_TREES = TreeSettings(n_trees=25)
 
 
 class CategoryMeans:
@@ -157,9 +158,9 @@ class BoostedTrees:
 
 def _with_vectors(rows: DataFrame, features: Sequence[str], categories: CategoryMeans) -> DataFrame:
     names = [f"{name}_mean" if name in CATEGORY_FEATURES else name for name in features]
-    values = [F.coalesce(finite_or_null(F.col(name)), F.lit(_MISSING_FEATURE)) for name in names]
+    values = F.transform(F.array(*names), lambda value: F.coalesce(finite_or_null(value), F.lit(_MISSING_FEATURE)))
     encoded = rows if names == list(features) else categories.encode(rows)
-    return encoded.withColumn("_features", array_to_vector(F.array(*values)))
+    return encoded.withColumn("_features", array_to_vector(values))
 
 
 def _n_tasks(spark: SparkSession, n_rows: int) -> int:

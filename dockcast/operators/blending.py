@@ -1,6 +1,6 @@
 """Blending a model with the baseline, and choosing the weight between them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.numbers import clip_at_zero, is_finite
@@ -30,20 +30,19 @@ def blend_errors(rows: DataFrame, prediction: str, n_steps: int = 21, decimals:
     """
     if n_steps < 2:
         raise ValueError("Weights from 0 to 1 need at least 2 steps")
-    alphas = [step / (n_steps - 1) for step in range(n_steps)]
-    errors = [F.avg(F.abs(F.col("demand") - blend(F.col(prediction), alpha))) for alpha in alphas]
-    compared = F.col("errors") if decimals is None else F.transform("errors", lambda mae: F.round(mae, decimals))
-    return (
-        rows.where(F.col(BASELINE_FEATURE).isNotNull())
-        .agg(F.count("*").alias("n_rows"), F.array(*errors).alias("errors"))
-        .where(F.col("n_rows") > 0)
-        .select("*", F.posexplode("errors").alias("step", "mae"))
-        .select(
-            "step",
-            (F.col("step") / (n_steps - 1)).alias("alpha"),
-            "n_rows",
-            F.col("errors")[0].alias("baseline_mae"),
-            "mae",
-            (F.col("step") + 1 == F.array_position(compared, F.array_min(compared))).alias("is_best"),
-        )
+    alpha = F.col("step") / (n_steps - 1)
+    errors = (
+        rows.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(n_steps - 1))))
+        .groupBy("step")
+        .agg(F.count("*").alias("n_rows"), F.avg(F.abs(F.col("demand") - blend(F.col(prediction), alpha))).alias("mae"))
+        .where(F.col("mae").isNotNull())
+    )
+    best_first = Window.orderBy(F.col("mae") if decimals is None else F.round("mae", decimals), "step")
+    return errors.select(
+        "step",
+        alpha.alias("alpha"),
+        "n_rows",
+        F.first("mae").over(Window.orderBy("step")).alias("baseline_mae"),
+        "mae",
+        (F.row_number().over(best_first) == 1).alias("is_best"),
     )

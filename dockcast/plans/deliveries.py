@@ -38,7 +38,7 @@ class RideLog:
     def read(self) -> DataFrame:
         return self.tables.read("rides")
 
-    def merge(self, delivery: DataFrame) -> DataFrame:
+    def apply(self, delivery: DataFrame) -> DataFrame:
         """Upsert a delivery, and return the ``outcome`` of each of its rides: inserted or replaced."""
         stored = self.read()
         self.tables.upsert({"rides": delivery.select(stored.columns).distinct()})

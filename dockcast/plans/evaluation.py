@@ -76,7 +76,7 @@ def score_finite_models(predictions: DataFrame, labels: DataFrame) -> Screening:
 
 def evaluate_predictions(
     predictions: DataFrame,
-    entered: DataFrame,
+    entered: DataFrame | None,
     targets: DataFrame,
     labels: DataFrame,
     output: str,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.operators.keys import DEPARTURES, LogColumns, require_valid_times, untimed_rides
-from dockcast.sources.ride_csv import parse_ride_files
+from dockcast.sources.ride_csv import as_ride_log, parse_ride_files
 from dockcast.sources.stored_tables import StoredTables
 from dockcast.sources.versions import Version, VersionedFolder
 
@@ -14,6 +14,12 @@ def ingested_tables(spark: SparkSession, output: str) -> StoredTables:
     return StoredTables(spark, output, keys)
 
 
+def ingested_log(spark: SparkSession, output: str) -> DataFrame:
+    """The ingested rides as one log, ready for the dataset builder and for training."""
+    tables = ingested_tables(spark, output)
+    return as_ride_log(tables.read("rides"), tables.read("files"))
+
+
 def ingest_ride_files(lines: DataFrame, output: str) -> StoredTables:
     """Add the rides of those files that are not in the table yet.
 

@@ -16,7 +16,7 @@ def merge_new_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     rides, delivery = tables(spark, data_dir, "rides", "new_rides")
     log = RideLog(spark, scratch_path(spark, "ride-log"))
     log.store(rides)
-    outcomes = log.merge(delivery)
+    outcomes = log.apply(delivery)
     return log.read().join(outcomes, "ride_seq", "left").fillna({"outcome": "kept"})
 
 

@@ -84,14 +84,17 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-empty data lines of the given files, with their ``fields`` and any ``defect``."""
+    """The non-empty data lines of the given files, with any ``defect`` and the fields for ``field_text``."""
+
+    def text_at(position: Column) -> Column:
+        field = F.get("fields", position.cast("int"))
+        return F.when(field != "", field)
+
     text = F.col("line_text")
     layouts = headers.select(
         "file_id",
         F.size("header").alias("n_columns"),
-        F.array(*(F.array_position("header", name) for name in RIDE_FILE.names))
-        .cast("array<int>")
-        .alias("positions"),
+        F.transform(F.lit(RIDE_FILE.names), lambda name: F.array_position("header", name) - 1).alias("positions"),
     )
     defect = F.when(has_unclosed_quote(text), "unclosed quote").when(
         F.size("fields") > F.col("n_columns"), "surplus fields"
@@ -100,14 +103,13 @@ def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
         lines.where((F.col("line_no") > 1) & (text != ""))
         .join(layouts, "file_id")
         .withColumn("fields", split_fields(text))
-        .withColumn("defect", defect)
+        .withColumns({"defect": defect, "texts": F.transform("positions", text_at)})
     )
 
 
 def field_text(name: str) -> Column:
     """The named field of a row of ``split_records``; null if it is empty, absent or cut off."""
-    position = F.col("positions")[RIDE_FILE.names.index(name)]
-    return F.nullif(F.get("fields", position - 1), F.lit(""))
+    return F.col("texts")[RIDE_FILE.names.index(name)]
 
 
 def parse_ride_files(lines: DataFrame) -> ParsedFiles:

@@ -1,5 +1,7 @@
 """Reading Parquet and CSV tables by column name, and writing CSV that reads back unchanged."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -54,11 +56,21 @@ def column_as(table: DataFrame, name: str, target: DataType) -> Column:
 def conform(table: DataFrame, schema: StructType) -> DataFrame:
     """Give the declared types to those of the schema's columns that the table has.
 
-    Absent columns stay absent and unknown ones stay in, since checks depend on seeing both.
+    Absent columns stay absent and unknown ones stay in, since checks depend on seeing both. Columns that
+    need the same conversion share one expression, applied over an array of them. A copy per column would
+    make the generated code too large for the JVM to compile, and several times slower.
     """
     actual = {field.name: field.dataType for field in table.schema}
-    mistyped = [field for field in schema if actual.get(field.name, field.dataType) != field.dataType]
-    return table.withColumns({field.name: column_as(table, field.name, field.dataType) for field in mistyped})
+    conversions = defaultdict(list)
+    for field in schema:
+        if actual.get(field.name, field.dataType) != field.dataType:
+            conversions[actual[field.name], field.dataType].append(field.name)
+    arrays, converted = {}, {}
+    for (source, target), names in conversions.items():
+        array_name = f"_converted_{len(arrays)}"
+        arrays[array_name] = _coerce_all(names, source, target)
+        converted |= {name: F.col(array_name)[index] for index, name in enumerate(names)}
+    return table.withColumns(arrays).withColumns(converted).drop(*arrays) if arrays else table
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -88,3 +100,7 @@ def write_report(report: DataFrame, path: str, *order: Column | str) -> DataFram
     """Write a summary of a few rows per model or city as one sorted CSV file, and read it back."""
     write_csv(report.repartition(1).sortWithinPartitions(*order), path)
     return conform(read_csv(report.sparkSession, path), report.schema)
+
+
+def _coerce_all(names: list[str], source: DataType, target: DataType) -> Column:
+    return F.transform(F.array(*names), lambda value: coerce(value, source, target))

@@ -1,8 +1,14 @@
-"""Running error figures while predictions and labels arrive as two streams."""
+"""Running error figures while predictions and labels arrive as two streams.
+
+Either side of a pair can come first, by any margin. A stream-stream join would therefore hold every
+prediction forever, and could not split a hot id. Here each batch is matched by batch joins against stored
+tables, and only the predictions that came before their label are kept.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.frames import union_all
 from dockcast.functions.keys import city_key
 from dockcast.functions.numbers import is_finite
 from dockcast.operators.scoring import per_city_and_overall, with_errors
@@ -14,41 +20,54 @@ _SUMMED = ["abs_error", "squared_error", "demand", "prediction_clipped"]
 
 
 def start_model_scores(
-    predictions: DataFrame, labels: DataFrame, output: str, n_salts: int = 4, trigger: Trigger = UNTIL_DRAINED
+    predictions: DataFrame, labels: DataFrame, output: str, trigger: Trigger = UNTIL_DRAINED
 ) -> StreamJob:
     """Keep the table ``scores``: errors per model and city over all finite predictions that have a label.
 
-    Either side of a pair may come first. A streaming join cannot split a hot id at run time, so each label
-    is kept ``n_salts`` times and an id's predictions are spread over the copies. That number must stay
-    the same when the job is resumed.
+    Repeated predictions count each time. Each label must arrive once.
     """
-    tables = StoredTables(labels.sparkSession, output, {"scores": _SCORE_KEY})
-    salt = F.pmod(F.xxhash64("model", "prediction"), F.lit(n_salts)).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))
-    pairs = (
-        predictions.where(is_finite(F.col("prediction")))
-        .select("id", salt.alias("salt"), "model", "prediction")
-        .join(labels.select("id", every_salt.alias("salt"), city_key(F.col("city")).alias("city_key"), "demand"), ["id", "salt"])
-    )
-
-    def changes_of(new_pairs: DataFrame) -> dict[str, DataFrame]:
-        sums = [F.count("*").alias("n_rows"), *(F.sum(name).alias(f"sum_{name}") for name in _SUMMED)]
-        totals = per_city_and_overall(with_errors(new_pairs), ["model"], *sums)
+    tables = StoredTables(labels.sparkSession, output, {"scores": _SCORE_KEY, "labels": [], "early_predictions": []})
+    predictions = predictions.where(is_finite(F.col("prediction"))).select("id", "model", "prediction")
+    labels = labels.select("id", city_key(F.col("city")).alias("city_key"), "demand")
+    is_label = F.col("city_key").isNotNull()
+
+    def changes_of(batch: DataFrame) -> dict[str, DataFrame]:
+        new_labels = batch.where(is_label).select(labels.columns)
+        new_predictions = batch.where(~is_label).select(predictions.columns)
+        known_labels, totals = new_labels, []
         if tables.exists():
-            added = [F.sum(name).alias(name) for name in totals.columns if name not in _SCORE_KEY]
-            totals = totals.union(tables.read("scores").select(totals.columns)).groupBy(_SCORE_KEY).agg(*added)
-        return {"scores": _with_metrics(totals)}
+            known_labels = new_labels.union(_in_id_range(tables.read("labels"), new_predictions))
+            released = _in_id_range(tables.read("early_predictions"), new_labels).join(new_labels, "id")
+            totals = [tables.read("scores"), _error_totals(released)]
+        totals.append(_error_totals(new_predictions.join(known_labels, "id")))
+        return {
+            "scores": _scores(union_all(totals)),
+            "labels": new_labels,
+            "early_predictions": new_predictions.join(known_labels, "id", "left_anti"),
+        }
+
+    return start_upserts(union_all([predictions, labels]), tables, changes_of, trigger, output_mode="append")
 
-    return start_upserts(pairs.drop("id", "salt"), tables, changes_of, trigger, output_mode="append")
 
+def _in_id_range(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Narrow a stored table by a filter that lets Parquet skip the files that hold other ids."""
+    lowest, highest = arrivals.agg(F.min("id"), F.max("id")).first()
+    return stored.where(F.col("id").between(lowest, highest))
 
-def _with_metrics(totals: DataFrame) -> DataFrame:
+
+def _error_totals(pairs: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(f"sum_{name}") for name in _SUMMED]
+    return per_city_and_overall(with_errors(pairs), ["model"], F.count("*").alias("n_rows"), *sums)
+
+
+def _scores(totals: DataFrame) -> DataFrame:
+    """Add up totals, and derive the metrics. The totals stay, for the next batch to add to."""
+    sums = [F.sum(name).alias(name) for name in ["n_rows", *(f"sum_{name}" for name in _SUMMED)]]
     mean = {name: F.col(f"sum_{name}") / F.col("n_rows") for name in _SUMMED}
-    return totals.withColumns(
-        {
-            "mae": mean["abs_error"],
-            "rmse": F.sqrt(mean["squared_error"]),
-            "mean_true_demand": mean["demand"],
-            "mean_prediction": mean["prediction_clipped"],
-        }
-    )
+    metrics = {
+        "mae": mean["abs_error"],
+        "rmse": F.sqrt(mean["squared_error"]),
+        "mean_true_demand": mean["demand"],
+        "mean_prediction": mean["prediction_clipped"],
+    }
+    return totals.groupBy(_SCORE_KEY).agg(*sums).withColumns(metrics)
