@@ -81,9 +81,11 @@ def _build_dataset(spark: SparkSession, options: Options) -> None:
         seed=options.seed,
     )
     if options.csv:
-        version = dataset.write_dataset_from_csv(read_lines(spark, options.csv), options.output, settings, options.strict)
+        lines = read_lines(spark, options.csv)
+        version = dataset.write_dataset_from_csv(lines, options.output, settings, options.strict)
     else:
-        columns = LogColumns(options.city_column, options.station_column, tuple(options.time_columns), options.order_column)
+        times = tuple(options.time_columns)
+        columns = LogColumns(options.city_column, options.station_column, times, options.order_column)
         version = dataset.write_dataset(_rides(spark, options), options.output, settings, columns, options.strict)
     log.info("Published %s", version.folder)
 

@@ -10,7 +10,7 @@ from dockcast.errors import DataError
 from dockcast.frames import available, require_columns
 from dockcast.functions.keys import city_key, station_key
 from dockcast.functions.times import at_hour, floor_hour, weekly_slot
-from dockcast.schema import ALL_CITIES, HOUR_START
+from dockcast.schema import ALL_CITIES, CALENDAR_COLUMNS, HOUR_START, SITE_COLUMNS, WEATHER_COLUMNS
 from dockcast.sources.tables import column_as
 
 # The columns that can name a target's station and time, in order of preference.
@@ -23,13 +23,14 @@ class LogColumns:
     """Which columns of an event log play the part of a ride's city, station, time and place in the log.
 
     The first of ``times`` that the log has is used for all rows; there is no fallback row by row.
-    The city and order columns are optional.
+    The city and order columns are optional. ``unrelated`` columns describe another place or time.
     """
 
     city: str = "city"
     station: str = "start_station_id"
     times: tuple[str, ...] = ("hour_ts", "started_at")
     order: str = "ride_seq"
+    unrelated: tuple[str, ...] = ()
 
     def time_of(self, log: DataFrame) -> Column:
         present = available(log, self.times)
@@ -39,7 +40,9 @@ class LogColumns:
 
 
 DEPARTURES = LogColumns()
-ARRIVALS = LogColumns(station="end_station_id", times=("ended_at",))
+ARRIVALS = LogColumns(
+    station="end_station_id", times=("ended_at",), unrelated=(*SITE_COLUMNS, *WEATHER_COLUMNS, *CALENDAR_COLUMNS)
+)
 
 
 def with_ride_keys(log: DataFrame, columns: LogColumns = DEPARTURES) -> DataFrame:
@@ -56,7 +59,7 @@ def with_ride_keys(log: DataFrame, columns: LogColumns = DEPARTURES) -> DataFram
         "station_key": station_key(present["start_station_id"]),
         HOUR_START: floor_hour(columns.time_of(log)),
     }
-    return log.withColumns(present | keys).drop(*(sources.keys() - present.keys()))
+    return log.withColumns(present | keys).drop(*(sources.keys() - present.keys()), *columns.unrelated)
 
 
 def keyed_rides(log: DataFrame, columns: LogColumns = DEPARTURES) -> DataFrame:

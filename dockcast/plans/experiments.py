@@ -111,7 +111,8 @@ def compare_feature_sets(
 
     grid = data.features.withColumns(weekly_slot(F.col(HOUR_START)))
     training, validation = run_together(spark, [partial(with_candidates, rows) for rows in (grid, validation)])
-    fits = run_together(spark, [partial(BoostedTrees.fit, training, settings, names) for names in feature_sets.values()])
+    runs = [partial(BoostedTrees.fit, training, settings, names) for names in feature_sets.values()]
+    fits = run_together(spark, runs)
     return union_all(
         errors_per_city(trees, validation).withColumn("feature_set", F.lit(name))
         for name, trees in zip(feature_sets, fits, strict=True)
@@ -188,15 +189,17 @@ def permutation_importance(trees: BoostedTrees, validation: DataFrame, seed: int
     features = list(trees.features)
     donors = random_position(validation, seed + 1, "place").select("place", F.struct(*features).alias("donor"))
     scrambled = F.col("scrambled")
+    values = {name: F.when(scrambled == name, F.col("donor")[name]).otherwise(F.col(name)) for name in features}
     variants = (
         random_position(validation, seed, "place")
         .join(donors, "place")
         .withColumn("scrambled", F.explode(F.lit([None, *features])))
-        .withColumns({name: F.when(scrambled == name, F.col("donor")[name]).otherwise(F.col(name)) for name in features})
+        .withColumns(values)
     )
-    errors = dict(trees.predict(variants).groupBy(scrambled).agg(repeatable_mean(absolute_error(TREE_PREDICTION))).collect())
+    mae = repeatable_mean(absolute_error(TREE_PREDICTION))
+    errors = dict(trees.predict(variants).groupBy(scrambled).agg(mae).collect())
     base_mae, n_rows = errors.pop(None), validation.count()
-    ranked = sorted((base_mae - mae, name) for name, mae in errors.items())
+    ranked = sorted((base_mae - error, name) for name, error in errors.items())
     return small_table(
         validation.sparkSession,
         [(name, n_rows, base_mae, errors[name] - base_mae, rank) for rank, (_, name) in enumerate(ranked, start=1)],

@@ -1,10 +1,12 @@
 """Taking rides in: loading raw files into a typed table, and setting unusable rides aside."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dockcast.frames import union_all
 from dockcast.operators.keys import DEPARTURES, LogColumns, require_valid_times, untimed_rides
 from dockcast.sources.ride_csv import as_ride_log, parse_ride_files
-from dockcast.sources.stored_tables import StoredTables
+from dockcast.sources.stored_tables import DELETED, StoredTables
 from dockcast.sources.versions import Version, VersionedFolder
 
 
@@ -30,12 +32,13 @@ def ingest_ride_files(lines: DataFrame, output: str) -> StoredTables:
     if tables.exists():
         lines = lines.join(tables.read("files"), "file_id", "left_anti")
     parsed = parse_ride_files(lines)
+    no_longer_rejected = parsed.headers.select("file_id", F.lit(True).alias(DELETED))
     tables.upsert(
         {
             "rides": parsed.rides,
             "files": parsed.headers,
             "malformed_lines": parsed.malformed_lines,
-            "rejected_files": parsed.rejected_files,
+            "rejected_files": union_all([parsed.rejected_files, no_longer_rejected]),
         }
     )
     return tables

@@ -67,7 +67,8 @@ class ModelRegistry:
         return small_table(
             self.spark,
             [(name, *(score[figure] for figure in figures), name == winner) for name, score in scores.items()],
-            "candidate string, n_rides long, n_train long, n_rows long, baseline_mae double, mae double, is_live boolean",
+            "candidate string, n_rides long, n_train long, n_rows long, "
+            "baseline_mae double, mae double, is_live boolean",
         )
 
     def _score(self, version: Version, targets: DataFrame, labels: DataFrame) -> dict[str, Any]:

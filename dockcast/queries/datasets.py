@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from dockcast.operators.keys import ARRIVALS, LogColumns, keyed_rides, with_station_keys
 from dockcast.operators.numbering import random_position
 from dockcast.operators.probes import first_probes
-from dockcast.plans.dataset import UNCAPPED, DatasetOptions, numbered_panel, read_labels, read_targets, write_dataset, write_dataset_from_csv
+from dockcast.plans.dataset import (
+    UNCAPPED,
+    DatasetOptions,
+    numbered_panel,
+    read_labels,
+    read_targets,
+    write_dataset,
+    write_dataset_from_csv,
+)
 from dockcast.plans.ingest import ingest_ride_files, quarantine_untimed_rides
 from dockcast.plans.model_checks import SHUFFLE_SEED
 from dockcast.queries.inputs import table
@@ -58,7 +66,8 @@ def build_minimal_log_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     log = table(spark, data_dir, "rides").select("ride_seq", "start_station_id", "started_at")
     dataset = write_dataset(log, scratch_path(spark, "dataset"), UNCAPPED)
     rows = read_targets(spark, dataset).join(read_labels(spark, dataset).select("id", "demand"), "id")
-    return times_as_text(rows.select("id", "start_station_id", HOUR_START, "hour", "weekday", "date", "weekend", "demand"))
+    time_columns = [HOUR_START, "hour", "weekday", "date", "weekend"]
+    return times_as_text(rows.select("id", "start_station_id", *time_columns, "demand"))
 
 
 def build_arrival_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,13 @@ from dockcast.models.baseline import BaselineModel
 from dockcast.models.constant import ConstantModel
 from dockcast.operators.probes import all_probes
 from dockcast.operators.scoring import METRICS
-from dockcast.plans.evaluation import Screening, evaluate_models, evaluate_predictions, score_finite_models, write_scored_rows
+from dockcast.plans.evaluation import (
+    Screening,
+    evaluate_models,
+    evaluate_predictions,
+    score_finite_models,
+    write_scored_rows,
+)
 from dockcast.plans.model_checks import check_models
 from dockcast.queries.inputs import table, tables
 from dockcast.reports import error_analysis, model_comparison

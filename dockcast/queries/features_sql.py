@@ -1,7 +1,15 @@
 """What the queries in ``features`` return, in DuckDB SQL."""
 
 from dockcast.operators.features import NUMERIC_FEATURES
-from dockcast.queries.shared_sql import ANSWERABLE_REQUESTS, BASELINE, GRID_ROWS, LEVEL_NUMBERS, NAN_AS_NULL, each, with_baseline
+from dockcast.queries.shared_sql import (
+    ANSWERABLE_REQUESTS,
+    BASELINE,
+    GRID_ROWS,
+    LEVEL_NUMBERS,
+    NAN_AS_NULL,
+    each,
+    with_baseline,
+)
 from dockcast.schema import FLAG_COLUMNS, SITE_COLUMNS, WEATHER_COLUMNS
 
 _DERIVED = f"""sin(2 * pi() * hour / 24) AS hour_sin, cos(2 * pi() * hour / 24) AS hour_cos,

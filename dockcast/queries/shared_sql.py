@@ -140,10 +140,10 @@ def also_overall(rows: str) -> str:
 
 
 LEVEL_NUMBERS = range(1, 8)
+_ONE_LEVEL = "SELECT {0} AS baseline_level, n_{0} AS n_rows, mean_{0} AS mean_demand, * FROM level_{0}"
 LEVEL_TABLE = f"""
-    SELECT baseline_level, city_key, station_key, hour, weekday, n_rows, mean_demand FROM (
-        {each("SELECT {0} AS baseline_level, n_{0} AS n_rows, mean_{0} AS mean_demand, * FROM level_{0}", LEVEL_NUMBERS, " UNION ALL BY NAME ")}
-    )"""
+    SELECT baseline_level, city_key, station_key, hour, weekday, n_rows, mean_demand
+    FROM ({each(_ONE_LEVEL, LEVEL_NUMBERS, " UNION ALL BY NAME ")})"""
 NAN_AS_NULL = "if(isnan({0}::DOUBLE), NULL, {0}::DOUBLE) AS {0}"
 KEYED_RIDES = demand_of(f"(SELECT * REPLACE ({each(NAN_AS_NULL, _DOUBLE_COLUMNS)}) FROM rides)")
 BASELINE = f"{KEYED_RIDES}, {baseline_of('keyed')}, forecast AS {with_baseline(with_keys('eval_targets'))}"

@@ -25,7 +25,9 @@ def grid_profile(grids: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
         .groupBy("grid_mode", "city_key")
         .agg(F.sum("n_hours").alias("n_hours"), F.sum("n_rows").alias("n_rows"))
     )
-    contents = union_all(_city_totals(demand).withColumn("grid_mode", F.lit(mode)) for mode, (_, demand) in grids.items())
+    contents = union_all(
+        _city_totals(demand).withColumn("grid_mode", F.lit(mode)) for mode, (_, demand) in grids.items()
+    )
     return sizes.join(contents, ["grid_mode", "city_key"]).select(
         "grid_mode",
         "city_key",
@@ -151,10 +153,9 @@ def _city_totals(demand: DataFrame) -> DataFrame:
 def _moments(table: DataFrame, keys: list[str], features: Sequence[str]) -> DataFrame:
     """Per key and feature, the number of rows and the moments of the finite values."""
     present = available(table, features)
-    values = [finite_or_null((F.col(name) if name in present else F.lit(None)).cast("double")).alias(name) for name in features]
     return (
-        table.select(*keys, *values)
-        .unpivot(keys, list(features), "feature", "value")
+        table.select(*keys, *(finite_or_null(F.col(name).cast("double")).alias(name) for name in present))
+        .unpivot(keys, present, "feature", "value")
         .groupBy(*keys, "feature")
         .agg(
             F.count("*").alias("n_rows"),

@@ -63,12 +63,12 @@ def station_coverage(keyed: DataFrame) -> DataFrame:
     periods = F.array(
         *(F.struct(F.lit(kind).alias("period_kind"), start.alias("period_start")) for kind, start in starts.items())
     )
-    counted = {"n_stations": ["station_key"], "n_station_hours": ["station_key", HOUR_START]}
+    counted = {"n_stations": F.xxhash64("station_key"), "n_station_hours": F.xxhash64("station_key", HOUR_START)}
     return (
         keyed.groupBy("city_key", F.col(HOUR_START).cast("date").alias("day"))
         .agg(
             F.count("*").alias("n_rides"),
-            *(F.theta_sketch_agg(F.xxhash64(*keys), _DISTINCT_LOG_ENTRIES).alias(name) for name, keys in counted.items()),
+            *(F.theta_sketch_agg(item, _DISTINCT_LOG_ENTRIES).alias(name) for name, item in counted.items()),
         )
         .select("*", F.inline(periods))
         .groupBy("city_key", "period_kind", "period_start")
@@ -94,10 +94,12 @@ def busiest_stations(rides: DataFrame, min_share: float = 0.002) -> DataFrame:
     )
     city_length = F.substring_index("item", ":", 1).cast("int")
     city_start = F.instr("item", ":") + 1
+    sketched = F.expr(f"approx_top_k_accumulate(item, {_TRACKED_STATIONS})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {_TRACKED_STATIONS})")
     return (
         stations.groupBy("merge_group")
-        .agg(F.count("*").alias("n_rides"), F.expr(f"approx_top_k_accumulate(item, {_TRACKED_STATIONS}) AS sketch"))
-        .agg(F.sum("n_rides").alias("total_rides"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_STATIONS}) AS sketch"))
+        .agg(F.count("*").alias("n_rides"), sketched.alias("sketch"))
+        .agg(F.sum("n_rides").alias("total_rides"), merged.alias("sketch"))
         .select("total_rides", F.inline(F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_STATIONS})")))
         .where(F.col("count") >= F.floor(min_share * F.col("total_rides")))
         .select(

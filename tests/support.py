@@ -1,20 +1,24 @@
 """Builders of small inputs, and comparison of results."""
 
 import datetime
+import itertools
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dockcast.frames import small_table
 from dockcast.queries.inputs import TABLE_SCHEMAS
 from dockcast.schema import RIDES
+from dockcast.sources import files
 
 # A Monday at midnight.
 START = datetime.datetime(2025, 3, 3)
@@ -38,6 +42,16 @@ def ride(city: str | None, station: str | None, time: datetime.datetime | None,
     return {"city": city, "start_station_id": station, "started_at": time, "hour_ts": time, **values}
 
 
+SIX_RIDES = [
+    ride("city 1", "101", at(3, 8, 5)),
+    ride("city 1", "101.0", at(3, 8, 40), temperature_2m=15.0, start_lat=32.08),
+    ride("city 1", " 101 ", at(3, 11, 10), temperature_2m=17.0, start_lat=32.09),
+    ride("city 1", "station_303", at(3, 9, 30), temperature_2m=16.0, start_lat=32.79),
+    ride("city 2", "202", at(5, 22, 15), temperature_2m=10.0, start_lat=31.78),
+    ride("city 2", "202", at(5, 23, 45), temperature_2m=9.0, start_lat=31.78),
+]
+
+
 def ride_log(spark: SparkSession, rides: list[dict]) -> DataFrame:
     """A ride log in which the rides are numbered in the given order, unless they bring a ride_seq."""
     return table_of(spark, RIDES, [{"ride_seq": place, **values} for place, values in enumerate(rides)])
@@ -69,6 +83,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at_commit(number: int = 1, after_committing: bool = False) -> Iterator[None]:
+    """Expect the block to fail, because it is stopped just before or after its given commit."""
+    write_bytes, commits = files.write_bytes, itertools.count(1)
+
+    def commit_or_stop(*arguments):
+        is_last = next(commits) == number
+        if after_committing or not is_last:
+            write_bytes(*arguments)
+        if is_last:
+            raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(files, "write_bytes", commit_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of each input table in the folder."""
     connection = duckdb.connect()
