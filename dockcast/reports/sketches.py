@@ -99,6 +99,8 @@ def busiest_stations(rides: DataFrame, min_share: float = 0.002) -> DataFrame:
     return (
         stations.groupBy("merge_group")
         .agg(F.count("*").alias("n_rides"), sketched.alias("sketch"))
+        # Spark cannot merge zero sketches, which an aggregate without a key would ask of it on empty input.
+        .groupBy(F.lit("all"))
         .agg(F.sum("n_rides").alias("total_rides"), merged.alias("sketch"))
         .select("total_rides", F.inline(F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_STATIONS})")))
         .where(F.col("count") >= F.floor(min_share * F.col("total_rides")))

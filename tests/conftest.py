@@ -1,7 +1,13 @@
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import SparkSession
 
+from dockcast.models.forecaster import Forecaster
+from dockcast.models.training_data import TrainingData
+from dockcast.sources.scratch import materialize
 from tests.odd_tables import write_odd_tables
+from tests.planted import FEW_TREES, planted_rides, planted_targets_and_labels
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +40,16 @@ def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def planted(spark) -> SimpleNamespace:
+    """Rides with a known pattern, the training data made from them, and the following week."""
+    rides = materialize(planted_rides(spark).coalesce(1))
+    targets, labels = (materialize(table.coalesce(1)) for table in planted_targets_and_labels(spark))
+    return SimpleNamespace(rides=rides, data=TrainingData.from_rides(rides), targets=targets, labels=labels)
+
+
+@pytest.fixture(scope="session")
+def forecaster(planted) -> Forecaster:
+    return Forecaster.fit(planted.data, FEW_TREES)
