@@ -104,28 +104,23 @@ def id_mismatches(predictions: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def compare_runs(runs: DataFrame) -> DataFrame:
-    """One row per model and ``probe_id``, with the answers of the three runs side by side.
+def audit_run_stability(runs: DataFrame) -> DataFrame:
+    """Per model, how many answers change when the run is repeated or its input is shuffled.
 
-    ``is_complete`` says that each run answered exactly once; only then are the answers meaningful.
+    Only probes with exactly one finite answer in each of the three runs are compared.
     """
     value = F.col("prediction")
     of_kind = {kind: F.col("run_kind") == kind for kind in RUN_KINDS}
-    answered_once = [F.count_if(is_kind) == 1 for is_kind in of_kind.values()]
-    return (
+    probes = (
         runs.where(F.col("run_kind").isin(*RUN_KINDS))
         .groupBy("model", "probe_id")
         .agg(
-            *(F.max(F.when(is_kind, value)).alias(kind) for kind, is_kind in of_kind.items()),
-            F.least(*answered_once).alias("is_complete"),
+            *(F.max(F.when(is_kind, finite_or_null(value))).alias(kind) for kind, is_kind in of_kind.items()),
+            F.least(*(F.count_if(is_kind) == 1 for is_kind in of_kind.values())).alias("is_complete"),
             F.count_if(~is_finite(value) | (value < 0)).alias("n_invalid"),
         )
     )
-
-
-def audit_run_stability(runs: DataFrame) -> DataFrame:
-    """Per model, how many answers change when the run is repeated or its input is shuffled."""
-    first, second, shuffled = (finite_or_null(F.col(kind)) for kind in RUN_KINDS)
+    first, second, shuffled = map(F.col, RUN_KINDS)
     comparable = F.col("is_complete") & second.isNotNull() & shuffled.isNotNull()
     defects = {
         "n_incomplete": F.count_if(~F.col("is_complete")),
@@ -133,5 +128,5 @@ def audit_run_stability(runs: DataFrame) -> DataFrame:
         "n_unrepeatable": F.count_if(comparable & differs(first, second)),
         "n_order_dependent": F.count_if(comparable & differs(first, shuffled)),
     }
-    report = compare_runs(runs).groupBy("model").agg(F.count("*").alias("n_probes"), *named(defects))
+    report = probes.groupBy("model").agg(F.count("*").alias("n_probes"), *named(defects))
     return report.withColumn("passed", F.greatest(*defects) == 0)

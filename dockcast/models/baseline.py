@@ -4,13 +4,12 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockcast.models.base import DemandModel, Settings
 from dockcast.operators.demand import training_demand
 from dockcast.operators.keys import keyed_targets
-from dockcast.operators.levels import LevelLookup, mean_levels
-from dockcast.sources.scratch import materialize
+from dockcast.operators.levels import GridTotals, LevelLookup
+from dockcast.sources.scratch import MeasuredTable
 
 
 class BaselineModel(DemandModel):
@@ -21,9 +20,9 @@ class BaselineModel(DemandModel):
 
     kind = "baseline"
 
-    def __init__(self, levels: DataFrame, offset: float = 0.0):
+    def __init__(self, totals: GridTotals, offset: float = 0.0):
         super().__init__()
-        self.levels = levels
+        self.totals = totals
         self.offset = offset
 
     @classmethod
@@ -32,19 +31,30 @@ class BaselineModel(DemandModel):
 
     @classmethod
     def from_demand(cls, demand: DataFrame) -> Self:
-        return cls(materialize(mean_levels(demand)))
+        return cls(GridTotals.from_demand(demand))
+
+    @property
+    def levels(self) -> DataFrame:
+        """The lookup tables in readable form: ``n_rows`` and ``mean_demand`` per level and group."""
+        return self.totals.level_table()
 
     @cached_property
     def lookup(self) -> LevelLookup:
-        return LevelLookup(self.levels, F.col("mean_demand") + self.offset)
+        return self.totals.lookup(lambda n_rows, total_demand: total_demand / n_rows + self.offset)
 
     def _transform(self, targets: DataFrame) -> DataFrame:
         return self.lookup.most_specific(keyed_targets(targets), "prediction")
 
     def write_parts(self, spark: SparkSession, folder: str) -> Settings:
-        self.levels.write.parquet(f"{folder}/levels")
-        return {"offset": self.offset}
+        tables = {"station_totals": self.totals.stations, "city_totals": self.totals.cities}
+        for name, table in tables.items():
+            table.rows.write.parquet(f"{folder}/{name}")
+        return {"offset": self.offset, "n_bytes": {name: table.n_bytes for name, table in tables.items()}}
 
     @classmethod
     def read_parts(cls, spark: SparkSession, folder: str, settings: Settings) -> Self:
-        return cls(spark.read.parquet(f"{folder}/levels"), **settings)
+        stations, cities = (
+            MeasuredTable(spark.read.parquet(f"{folder}/{name}"), settings["n_bytes"][name])
+            for name in ("station_totals", "city_totals")
+        )
+        return cls(GridTotals(stations, cities), settings["offset"])

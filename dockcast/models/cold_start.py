@@ -12,6 +12,7 @@ from dockcast.models.trees import QUICK_TREES, TREE_PREDICTION, BoostedTrees, Tr
 from dockcast.operators.features import CONTEXT_FEATURES, with_context_features
 from dockcast.operators.keys import keyed_targets
 from dockcast.schema import STATION
+from dockcast.sources.scratch import broadcast_if_small
 
 
 class ColdStartModel(DemandModel):
@@ -19,23 +20,25 @@ class ColdStartModel(DemandModel):
 
     kind = "cold_start"
 
-    def __init__(self, trees: BoostedTrees):
+    def __init__(self, trees: BoostedTrees, known_stations: DataFrame):
         super().__init__()
         self.trees = trees
+        self.known_stations = known_stations
 
     @classmethod
     def fit(cls, data: TrainingData, settings: TreeSettings = QUICK_TREES) -> Self:
-        return cls(BoostedTrees.fit(data.features, settings, CONTEXT_FEATURES))
+        return cls(BoostedTrees.fit(data.features, settings, CONTEXT_FEATURES), data.demand.select(STATION).distinct())
 
     def _transform(self, targets: DataFrame) -> DataFrame:
-        known = self.trees.categories.totals.select(*STATION, F.lit(False).alias("is_new_station"))
+        known = broadcast_if_small(self.known_stations.withColumn("is_new_station", F.lit(False)))
         rows = keyed_targets(targets).join(known, STATION, "left").fillna({"is_new_station": True})
         predicted = self.trees.predict(with_context_features(rows))
         return predicted.withColumn("prediction", clip_at_zero(F.col(TREE_PREDICTION)))
 
     def write_parts(self, spark: SparkSession, folder: str) -> Settings:
+        self.known_stations.write.parquet(f"{folder}/stations")
         return self.trees.write_parts(folder)
 
     @classmethod
     def read_parts(cls, spark: SparkSession, folder: str, settings: Settings) -> Self:
-        return cls(BoostedTrees.read_parts(spark, folder, settings))
+        return cls(BoostedTrees.read_parts(folder, settings), spark.read.parquet(f"{folder}/stations"))

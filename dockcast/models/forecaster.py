@@ -61,7 +61,7 @@ class Forecaster(DemandModel):
     @classmethod
     def read_parts(cls, spark: SparkSession, folder: str, settings: Settings) -> Self:
         return cls(
-            BoostedTrees.read_parts(spark, folder, settings["trees"]),
+            BoostedTrees.read_parts(folder, settings["trees"]),
             BaselineModel.read_parts(spark, folder, settings["baseline"]),
             spark.read.parquet(f"{folder}/stations"),
             settings["alpha"],

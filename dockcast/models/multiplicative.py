@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.times import weekly_slot
 from dockcast.operators.attributes import first_known, ordered_values
+from dockcast.operators.grids import with_station_values
 from dockcast.schema import CITY_HOUR, HOUR_START, STATION
 from dockcast.sources.scratch import broadcast_if_small, materialize
 
@@ -68,10 +69,11 @@ class DemandFactors:
             .groupBy("city_key")
             .applyInPandas(fit_city, _FITTED_CELLS)
         )
+        city_rides = broadcast_if_small(cells.groupBy("city_key").agg(F.sum("n_rides").alias("city_rides")))
         shares = (
             demand.groupBy(STATION)
             .agg(F.sum("demand").alias("station_rides"))
-            .join(cells.groupBy("city_key").agg(F.sum("n_rides").alias("city_rides")), "city_key")
+            .join(city_rides, "city_key")
             .select(*STATION, (F.col("station_rides") / F.col("city_rides")).alias("station_factor"))
         )
         n_iterations, mismatch = cells.agg(F.max("n_iterations"), F.max("mismatch")).first()
@@ -91,7 +93,7 @@ class DemandFactors:
             .select(*CITY_HOUR, "is_wet", (F.col("rhythm_factor") * F.col("weather_factor")).alias("city_rate"))
         )
         return (
-            panel.join(self.stations, STATION)
+            with_station_values(panel, self.stations)
             .join(broadcast_if_small(city_rates), CITY_HOUR)
             .select(*panel.columns, "is_wet", (F.col("station_factor") * F.col("city_rate")).alias("fitted_demand"))
         )

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from dockcast.errors import DataError
 from dockcast.functions.numbers import finite_or_null
 from dockcast.models.base import Settings
-from dockcast.operators.features import CATEGORY_FEATURES, FEATURES
-from dockcast.schema import STATION, STATION_HOUR
+from dockcast.operators.features import FEATURES, tree_inputs
+from dockcast.schema import STATION_HOUR
 from dockcast.session import run_together
-from dockcast.sources.scratch import broadcast_if_small, materialize
+from dockcast.sources.scratch import checkpoint_folder
 
 TREE_PREDICTION = "tree_prediction"
 
@@ -44,46 +44,14 @@ class TreeSettings:
 QUICK_TREES = TreeSettings(n_trees=25)
 
 
-class CategoryMeans:
-    """Encodes a city and a station as their mean demand in training.
-
-    The means are joined in, since there can be too many stations for MLlib's indexers, which hold all
-    categories in memory. An unseen station gets its city's mean, an unseen city the overall mean.
-    """
-
-    def __init__(self, totals: DataFrame):
-        self.totals = totals
-        mean = F.sum("total_demand") / F.sum("n_rows")
-        cities = totals.groupBy("city_key").agg(
-            F.sum("n_rows").alias("n_rows"), F.sum("total_demand").alias("total_demand")
-        )
-        self._cities = broadcast_if_small(cities)
-        self.n_rows, self._overall = self._cities.agg(F.zeroifnull(F.sum("n_rows")), mean).first()
-
-    @classmethod
-    def fit(cls, rows: DataFrame) -> Self:
-        totals = rows.groupBy(STATION).agg(F.count("*").alias("n_rows"), F.sum("demand").alias("total_demand"))
-        return cls(materialize(totals))
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``city_key_mean`` and ``station_key_mean``."""
-        mean = F.col("total_demand") / F.col("n_rows")
-        city_mean = F.coalesce("city_key_mean", F.lit(self._overall))
-        return (
-            rows.join(self.totals.select(*STATION, mean.alias("station_key_mean")), STATION, "left")
-            .join(self._cities.select("city_key", mean.alias("city_key_mean")), "city_key", "left")
-            .withColumns({"city_key_mean": city_mean, "station_key_mean": F.coalesce("station_key_mean", city_mean)})
-        )
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Fitted trees, with the features and encodings that they expect."""
+    """Fitted trees, with the features that they expect."""
 
     ensemble: GBTRegressionModel
     features: Sequence[str]
-    categories: CategoryMeans
     settings: TreeSettings
+    n_train: int
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: TreeSettings, features: Sequence[str] = FEATURES) -> Self:
@@ -92,12 +60,13 @@ class BoostedTrees:
         MLlib samples its split candidates by position, so the rows are put in a fixed order to make the
         fit repeatable. It also checkpoints its own progress, which keeps a lost executor cheap.
         """
-        categories = CategoryMeans.fit(rows)
-        if categories.n_rows == 0:
+        n_rows = rows.count()
+        if n_rows == 0:
             raise DataError("There are no rows to train on")
+        checkpoint_folder(rows.sparkSession)
         examples = (
-            _with_vectors(rows, features, categories)
-            .repartition(_n_tasks(rows.sparkSession, categories.n_rows), *STATION_HOUR)
+            _with_vectors(rows, features)
+            .repartition(_n_tasks(rows.sparkSession, n_rows), *STATION_HOUR)
             .sortWithinPartitions(STATION_HOUR)
             .select("_features", "demand")
             .checkpoint()
@@ -114,15 +83,11 @@ class BoostedTrees:
             maxBins=settings.n_bins,
             seed=settings.seed,
         )
-        return cls(learner.fit(examples), list(features), categories, settings)
-
-    @property
-    def n_train(self) -> int:
-        return self.categories.n_rows
+        return cls(learner.fit(examples), list(features), settings, n_rows)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the unclipped ``tree_prediction`` to feature rows."""
-        vectors = _with_vectors(rows, self.features, self.categories)
+        vectors = _with_vectors(rows, self.features)
         return self.ensemble.transform(vectors).select(*rows.columns, TREE_PREDICTION)
 
     def error_curve(self, rows: DataFrame) -> list[float]:
@@ -132,7 +97,7 @@ class BoostedTrees:
         by the negative part of p, (|p| - p) / 2. Both means come from the same call with other labels:
         0 for |p|, and for p a floor that no prediction reaches, as a tree moves it by one step at most.
         """
-        vectors = _with_vectors(rows, self.features, self.categories)
+        vectors = _with_vectors(rows, self.features)
         floor = -self.settings.n_trees * self.settings.learning_rate
 
         def distance_to(label: Column):
@@ -143,24 +108,18 @@ class BoostedTrees:
 
     def write_parts(self, folder: str) -> Settings:
         self.ensemble.save(f"{folder}/trees")
-        self.categories.totals.write.parquet(f"{folder}/categories")
-        return {"features": self.features, "growth": asdict(self.settings)}
+        return {"features": self.features, "growth": asdict(self.settings), "n_train": self.n_train}
 
     @classmethod
-    def read_parts(cls, spark: SparkSession, folder: str, settings: Settings) -> Self:
-        return cls(
-            GBTRegressionModel.load(f"{folder}/trees"),
-            settings["features"],
-            CategoryMeans(spark.read.parquet(f"{folder}/categories")),
-            TreeSettings(**settings["growth"]),
-        )
+    def read_parts(cls, folder: str, settings: Settings) -> Self:
+        ensemble = GBTRegressionModel.load(f"{folder}/trees")
+        return cls(ensemble, settings["features"], TreeSettings(**settings["growth"]), settings["n_train"])
 
 
-def _with_vectors(rows: DataFrame, features: Sequence[str], categories: CategoryMeans) -> DataFrame:
-    names = [f"{name}_mean" if name in CATEGORY_FEATURES else name for name in features]
-    values = F.transform(F.array(*names), lambda value: F.coalesce(finite_or_null(value), F.lit(_MISSING_FEATURE)))
-    encoded = rows if names == list(features) else categories.encode(rows)
-    return encoded.withColumn("_features", array_to_vector(values))
+def _with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    values = F.array(*tree_inputs(features))
+    filled = F.transform(values, lambda value: F.coalesce(finite_or_null(value), F.lit(_MISSING_FEATURE)))
+    return rows.withColumn("_features", array_to_vector(filled))
 
 
 def _n_tasks(spark: SparkSession, n_rows: int) -> int:

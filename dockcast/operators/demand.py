@@ -29,8 +29,8 @@ def training_demand(rides: DataFrame) -> DataFrame:
 
 
 def city_hours(demand: DataFrame) -> DataFrame:
-    """The hours in which each city had a ride."""
-    return demand.select(CITY_HOUR).distinct()
+    """The hours in which each city had a ride, with the city's total ``demand``."""
+    return demand.groupBy(CITY_HOUR).agg(F.sum("demand").alias("demand"))
 
 
 def city_bounds(demand: DataFrame) -> DataFrame:

@@ -10,14 +10,16 @@ from pyspark.sql.types import DoubleType
 from dockcast.functions.numbers import nan_to_null
 from dockcast.functions.times import weekly_slot
 from dockcast.operators.attributes import first_ride_values
+from dockcast.operators.grids import with_station_values
 from dockcast.operators.keys import keyed_targets
 from dockcast.operators.levels import LevelLookup
-from dockcast.schema import CITY_HOUR, FLAG_COLUMNS, HOUR_START, STATION, STATION_HOUR, WEATHER_COLUMNS
+from dockcast.schema import CITY_HOUR, FLAG_COLUMNS, HOUR_START, STATION_HOUR, WEATHER_COLUMNS
 from dockcast.sources.scratch import broadcast_if_small, materialize
 from dockcast.sources.tables import column_as
 
 BASELINE_FEATURE = "stat_baseline_pred"
-CATEGORY_FEATURES = STATION
+# The two categories, and the numeric columns in which trees receive them.
+CATEGORY_ENCODINGS = {"city_key": "city_mean_demand", "station_key": "station_mean_demand"}
 # The numeric features in the order in which models receive them.
 NUMERIC_FEATURES = [
     "hour_sin",
@@ -48,7 +50,7 @@ NUMERIC_FEATURES = [
     "distance_to_city_center",
     BASELINE_FEATURE,
 ]
-FEATURES = [*CATEGORY_FEATURES, *NUMERIC_FEATURES]
+FEATURES = [*CATEGORY_ENCODINGS, *NUMERIC_FEATURES]
 # What is known of a station-hour without any history: time, calendar, weather and surroundings.
 CONTEXT_FEATURES = [name for name in NUMERIC_FEATURES if name != BASELINE_FEATURE]
 
@@ -72,9 +74,27 @@ def with_context_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns(features)
 
 
+def with_history_features(rows: DataFrame, baseline: LevelLookup) -> DataFrame:
+    """Add the baseline feature, and encode city and station as their mean demand in training.
+
+    There can be too many stations for MLlib's indexers, which hold all categories in memory, while these
+    means come with the baseline. An unseen station gets its city's mean, an unseen city the overall mean.
+    """
+    encodings = {
+        CATEGORY_ENCODINGS["city_key"]: F.coalesce("level_city", "level_7"),
+        CATEGORY_ENCODINGS["station_key"]: F.coalesce("level_3", "level_city", "level_7"),
+    }
+    return baseline.most_specific(rows, BASELINE_FEATURE, also=encodings)
+
+
+def tree_inputs(features: Sequence[str]) -> list[str]:
+    """The numeric columns that carry the features."""
+    return [CATEGORY_ENCODINGS.get(name, name) for name in features]
+
+
 def inference_features(targets: DataFrame, baseline: LevelLookup) -> DataFrame:
     """Add all features to targets. Site, weather and flags are the targets' own values."""
-    return baseline.most_specific(with_context_features(keyed_targets(targets)), BASELINE_FEATURE)
+    return with_history_features(with_context_features(keyed_targets(targets)), baseline)
 
 
 def training_conditions(keyed: DataFrame, calendar_key: Sequence[str] = (HOUR_START,)) -> DataFrame:
@@ -95,9 +115,6 @@ def training_features(
 
     The baseline feature includes each row's own demand, so score models on later data only.
     """
-    rows = (
-        baseline.most_specific(panel.withColumns(weekly_slot(F.col(HOUR_START))), BASELINE_FEATURE)
-        .join(stations, STATION, "left")
-        .join(broadcast_if_small(conditions), CITY_HOUR, "left")
-    )
-    return with_context_features(rows).select(*STATION_HOUR, *NUMERIC_FEATURES, "demand")
+    rows = with_history_features(panel.withColumns(weekly_slot(F.col(HOUR_START))), baseline)
+    rows = with_station_values(rows, stations).join(broadcast_if_small(conditions), CITY_HOUR, "left")
+    return with_context_features(rows).select(*STATION_HOUR, *NUMERIC_FEATURES, "demand", *CATEGORY_ENCODINGS.values())

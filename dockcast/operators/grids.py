@@ -60,7 +60,7 @@ def active_windows(demand: DataFrame, rule: WindowRule = WindowRule()) -> DataFr
     end = add_hours(F.col("last_active_hour"), rule.hours_after)
     shortfall = F.greatest(rule.min_hours - 1 - hours_between(start, end), F.lit(0))
     stations = station_activity(demand)
-    return stations.join(city_bounds(demand), "city_key").select(
+    return _with_city_bounds(stations, demand).select(
         *stations.columns,
         "city_min_hour",
         "city_max_hour",
@@ -94,7 +94,7 @@ def active_window_grid(
 def full_grid(demand: DataFrame) -> DataFrame:
     """Every station at every hour from its city's first to its city's last ride."""
     stations = demand.select(STATION).distinct()
-    return span_grid(stations.join(city_bounds(demand), "city_key"), "city_min_hour", "city_max_hour")
+    return span_grid(_with_city_bounds(stations, demand), "city_min_hour", "city_max_hour")
 
 
 def observed_grid(demand: DataFrame) -> DataFrame:
@@ -182,6 +182,18 @@ def training_panel(demand: DataFrame) -> DataFrame:
     return zero_filled(training_grid(demand), demand)
 
 
+def with_station_values(panel: DataFrame, stations: DataFrame) -> DataFrame:
+    """Join a table with one row per station to a panel, without moving or sorting the panel.
+
+    Each partition of the panel hashes just its own stations, of which it has one per series of hours.
+    """
+    return panel.join(stations.hint("shuffle_hash"), STATION, "left")
+
+
+def _with_city_bounds(stations: DataFrame, demand: DataFrame) -> DataFrame:
+    return stations.join(broadcast_if_small(city_bounds(demand)), "city_key")
+
+
 def _hour_bit(hour: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1), hour)
 

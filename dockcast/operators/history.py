@@ -8,7 +8,7 @@ from dockcast.functions.numbers import clip_at_zero
 from dockcast.functions.times import day_number, week_start, weekly_slot, weeks_between
 from dockcast.operators.demand import city_bounds, city_hours
 from dockcast.operators.features import BASELINE_FEATURE
-from dockcast.operators.levels import STATION_SLOT, LevelLookup
+from dockcast.operators.levels import STATION_SLOT, GridTotals
 from dockcast.schema import HOUR_START, STATION
 from dockcast.sources.scratch import broadcast_if_small
 
@@ -28,9 +28,11 @@ def with_recent_mean(panel: DataFrame, n_days: int = 7) -> DataFrame:
     )
 
 
-def with_leave_one_out_baseline(panel: DataFrame, levels: DataFrame) -> DataFrame:
+def with_leave_one_out_baseline(panel: DataFrame, totals: GridTotals) -> DataFrame:
     """Add each training row's baseline without its own demand, from the first level with other rows."""
-    shared_groups = LevelLookup(levels.where(F.col("n_rows") > 1), F.struct("n_rows", "total_demand"))
+    shared_groups = totals.lookup(
+        lambda n_rows, total: F.when(n_rows > 1, F.struct(n_rows.alias("n_rows"), total.alias("total_demand")))
+    )
     rows = shared_groups.most_specific(panel.withColumns(weekly_slot(F.col(HOUR_START))), "group")
     mean_of_others = (F.col("group.total_demand") - F.col("demand")) / (F.col("group.n_rows") - 1)
     return rows.select(*panel.columns, "baseline_level", mean_of_others.alias("baseline_without_row"))

@@ -1,20 +1,25 @@
 """The seven-level fallback: statistics of the training grid, from one station's weekly slot to all rows.
 
-A *level table* has one row per level and group that has grid rows. Key columns outside a row's level are
-null. The grid itself is never built: its zeros add to no sum, and a station has as many grid rows in a
-slot as its city has ride hours there.
+A *slot* is an hour of the day on one weekday, that hour on any weekday, or all time. A *profile* holds one
+value per slot in an array of fixed length. With one profile per station, one per city and one for the
+whole grid, targets reach all seven levels in at most one shuffle.
+
+The grid itself is never built: its zeros add to no sum, and a station has as many grid rows in a slot as
+its city has ride hours there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.frames import named
+from dockcast.functions.numbers import histogram_median
 from dockcast.functions.times import weekly_slot
-from dockcast.operators.demand import city_hours
+from dockcast.operators.demand import city_hours, stations_per_city
 from dockcast.schema import HOUR_START, STATION
-from dockcast.sources.scratch import broadcast_if_small
+from dockcast.sources.scratch import MeasuredTable, materialize, measure
 
 # The keys of each level, in the order in which they are tried. There is no level for the city alone.
 LEVELS = {
@@ -27,86 +32,120 @@ LEVELS = {
     7: (),
 }
 STATION_SLOT = list(LEVELS[1])
-LEVEL_GROUP = ["baseline_level", *STATION_SLOT]
 
 _ANY_HOUR, _ANY_WEEKDAY = 24, 7
+_SLOTS_PER_HOUR = _ANY_WEEKDAY + 1
+_ALL_TIME = _ANY_HOUR * _SLOTS_PER_HOUR + _ANY_WEEKDAY
+# The columns that a lookup adds. The city alone is no fallback level, but the trees encode cities by it.
+_LOOKED_UP = {f"level_{level}": keys for level, keys in LEVELS.items()} | {"level_city": ("city_key",)}
 
 
-def slot_demand(demand: DataFrame) -> DataFrame:
-    """Total demand per station, hour of the day and weekday, where there is any."""
-    slot = named(weekly_slot(F.col(HOUR_START)))
-    return demand.groupBy(*STATION, *slot).agg(F.sum("demand").alias("demand"))
+@dataclass(frozen=True)
+class LevelLookup:
+    """Finds a value at every level for rows that have station keys, ``hour`` and ``weekday``.
 
+    Both tables have a ``profile`` column, and the whole grid is the city with a null key. They are read
+    from storage with no aggregate on top, which lets adaptive execution split a much-requested station.
+    """
 
-def mean_levels(demand: DataFrame) -> DataFrame:
-    """The level table of a demand table, with ``n_rows``, ``total_demand`` and ``mean_demand``."""
-    return mean_levels_from_totals(slot_demand(demand), city_hours(demand))
+    stations: DataFrame
+    cities: DataFrame
 
+    def all_levels(self, rows: DataFrame) -> DataFrame:
+        """Add ``level_1`` to ``level_7`` and ``level_city``, null where there is no group for the row."""
+        whole_grid = self.cities.where(F.col("city_key").isNull()).select("profile").scalar()
+        rows = _unpack(rows.join(self.stations, STATION, "left"), ["level_1", "level_2", "level_3"])
+        rows = _unpack(rows.join(self.cities, "city_key", "left"), ["level_4", "level_5", "level_city"])
+        return _unpack(rows.withColumn("profile", whole_grid), ["level_6", "level_7"])
+
+    def most_specific(self, rows: DataFrame, name: str, also: Mapping[str, Column] | None = None) -> DataFrame:
+        """Add the value of the first level that has one, that ``baseline_level``, and what is ``also`` wanted."""
+        level, value = first_match()
+        found = {"baseline_level": level, name: value, **(also or {})}
+        return self.all_levels(rows).withColumns(found).drop(*_LOOKED_UP)
+
+
+@dataclass(frozen=True)
+class GridTotals:
+    """The profiles ``n_rows`` and ``total_demand`` of the training grid, per station and per city."""
+
+    stations: MeasuredTable
+    cities: MeasuredTable
+
+    @classmethod
+    def from_demand(cls, demand: DataFrame) -> Self:
+        return cls.from_counts(demand.withColumns(weekly_slot(F.col(HOUR_START))), city_hours(demand))
+
+    @classmethod
+    def from_counts(cls, station_slots: DataFrame, ride_hours: DataFrame) -> Self:
+        """Total the ``demand`` per station, hour of the day and weekday, and that per city and ride hour."""
+        total, n_hours = F.sum("demand").alias("total_demand"), F.col("n_hours")
+        city_slots = (
+            _in_three_slots(ride_hours.withColumns(weekly_slot(F.col(HOUR_START))))
+            .groupBy("city_key", "slot")
+            .agg(F.count("*").alias("n_hours"), F.sum("demand").alias("demand"))
+            .join(stations_per_city(station_slots), "city_key")
+            .groupingSets([["city_key", "slot"], ["slot"]], "city_key", "slot")
+            .agg(F.sum(n_hours).alias("n_hours"), F.sum(n_hours * F.col("n_stations")).alias("n_rows"), total)
+        )
+        cities = measure(_pack(city_slots, ["city_key"]))
+        totals = _in_three_slots(station_slots.repartition(*STATION)).groupBy(*STATION, "slot").agg(total)
+        rows_per_station = cities.for_join().select("city_key", n_hours.alias("n_rows"))
+        return cls(measure(_pack(totals, STATION).join(rows_per_station, "city_key")), cities)
+
+    def of_city(self, city: str) -> Self:
+        """Only what the targets of one city can reach."""
+        reachable = F.col("city_key").isNull() | (F.col("city_key") == city)
+        return type(self)(*(table._replace(rows=table.rows.where(reachable)) for table in (self.stations, self.cities)))
+
+    def lookup(self, value: Callable[[Column, Column], Column]) -> LevelLookup:
+        """Look up a function of each group's ``n_rows`` and ``total_demand``. A null passes to the next level."""
+        profile = F.zip_with("n_rows", "total_demand", lambda n_rows, total: value(n_rows, F.zeroifnull(total)))
+        return LevelLookup(
+            self.stations.for_join().select(*STATION, profile.alias("profile")),
+            self.cities.for_join().select("city_key", profile.alias("profile")),
+        )
 
-def mean_levels_from_totals(slots: DataFrame, ride_hours: DataFrame) -> DataFrame:
-    """The same table from ``slot_demand`` and ``city_hours``, which incremental jobs keep up to date."""
-    city_slots = ride_hours.groupBy("city_key", *named(weekly_slot(F.col(HOUR_START)))).count()
-    every_slot = (
-        _pack(slots, STATION, F.col("demand"))
-        .join(broadcast_if_small(city_slots), "city_key")
-        .withColumn("demand", F.coalesce(F.try_element_at("by_slot", _own_slot_code()), F.lit(0)))
-    )
-    totals = _per_level(every_slot, [], F.sum("count").alias("n_rows"), F.sum("demand").alias("total_demand"))
-    return totals.withColumn("mean_demand", F.col("total_demand") / F.col("n_rows"))
+    def level_table(self) -> DataFrame:
+        """One row per level and group that has grid rows. Key columns outside a row's level are null."""
+        hour, weekday = F.floor(F.col("slot") / _SLOTS_PER_HOUR).cast("int"), F.col("slot") % _SLOTS_PER_HOUR
+        total = F.zeroifnull(F.col("total_demand")[F.col("slot")])
+        return (
+            self.stations.rows.unionByName(self.cities.rows, allowMissingColumns=True)
+            .select(*STATION, "total_demand", F.posexplode("n_rows").alias("slot", "n_rows"))
+            .withColumns({"hour": F.nullif(hour, F.lit(_ANY_HOUR)), "weekday": F.nullif(weekday, F.lit(_ANY_WEEKDAY))})
+            .select(_level_of_keys(), *STATION_SLOT, "n_rows", (total / F.col("n_rows")).alias("mean_demand"))
+            .dropna(subset=["baseline_level", "n_rows"])
+        )
 
 
-def median_levels(demand: DataFrame) -> DataFrame:
-    """The level table with the exact ``median_demand`` of each group, zeros included.
+def median_lookup(demand: DataFrame) -> LevelLookup:
+    """Look up the exact median demand of each group, zeros included.
 
     Each group is reduced to a histogram and walked from the highest demand down. The zeros come last,
     and any count that is large enough will do for them, so their bar carries the size of the group.
     """
-    busy = _per_level(
-        demand.withColumns(weekly_slot(F.col(HOUR_START))), ["demand"], F.count("*").alias("n_rows")
+    busy = (
+        demand.withColumns(weekly_slot(F.col(HOUR_START)))
+        .groupingSets([[*keys, "demand"] for keys in LEVELS.values()], *STATION_SLOT, "demand")
+        .agg(F.count("*").alias("n_rows"))
     )
-    idle = mean_levels(demand).select(*LEVEL_GROUP, F.lit(0).alias("demand"), "n_rows")
-    downwards = Window.partitionBy(LEVEL_GROUP).orderBy(F.desc("demand"))
+    idle = GridTotals.from_demand(demand).level_table().select(*STATION_SLOT, F.lit(0).alias("demand"), "n_rows")
+    downwards = Window.partitionBy(*STATION, "slot").orderBy(F.desc("demand"))
     whole_group = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
+    medians = (
         busy.unionByName(idle)
+        .withColumn("slot", _slot(F.coalesce("hour", F.lit(_ANY_HOUR)), F.coalesce("weekday", F.lit(_ANY_WEEKDAY))))
+        .repartition(*STATION)
         .withColumns({"n_so_far": F.sum("n_rows").over(downwards), "n_all": F.max("n_rows").over(whole_group)})
-        .groupBy(LEVEL_GROUP)
-        .agg(histogram_median("demand", "n_so_far", "n_all").alias("median_demand"))
+        .groupBy(*STATION, "slot")
+        .agg(histogram_median("demand", "n_so_far", "n_all").alias("profile"))
+    )
+    profiles, of_station = materialize(_pack(medians, STATION)), F.col("station_key").isNotNull()
+    return LevelLookup(
+        measure(profiles.where(of_station)).for_join(),
+        measure(profiles.where(~of_station).drop("station_key")).for_join(),
     )
-
-
-def histogram_median(value: str, n_so_far: str, n_all: str) -> Column:
-    """Aggregate: the median of a histogram whose bars carry their running count and the total count."""
-    reached, total = F.col(n_so_far), F.col(n_all)
-    first_middle = F.min_by(value, F.when(2 * reached >= total, reached))
-    second_middle = F.min_by(value, F.when(2 * reached > total, reached))
-    return first_middle / 2 + second_middle / 2
-
-
-class LevelLookup:
-    """Finds a value at every level for rows that have station keys, ``hour`` and ``weekday``.
-
-    The groups of one station, of one city and of the whole grid are each packed into a map of at most
-    193 slots. So the rows are shuffled at most once, by station, instead of once per level.
-    """
-
-    def __init__(self, levels: DataFrame, value: Column):
-        of_station = F.col("station_key").isNotNull()
-        self._stations = _pack(levels.where(of_station), STATION, value)
-        self._cities = broadcast_if_small(_pack(levels.where(~of_station), ["city_key"], value))
-
-    def all_levels(self, rows: DataFrame) -> DataFrame:
-        """Add the columns ``level_1`` to ``level_7``, null where a level has no group for the row."""
-        whole_grid = self._cities.where(F.col("city_key").isNull()).select("by_slot").scalar()
-        rows = _unpack(rows.join(self._stations, STATION, "left"), [1, 2, 3])
-        rows = _unpack(rows.join(self._cities, "city_key", "left"), [4, 5])
-        return _unpack(rows.withColumn("by_slot", whole_grid), [6, 7])
-
-    def most_specific(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the value of the first level that has one, and that level as ``baseline_level``."""
-        level, value = first_match()
-        answered = self.all_levels(rows).withColumns({"baseline_level": level, name: value})
-        return answered.drop(*(f"level_{level}" for level in LEVELS))
 
 
 def first_match(first_level: int = 1) -> tuple[Column, Column]:
@@ -116,37 +155,42 @@ def first_match(first_level: int = 1) -> tuple[Column, Column]:
     return number, F.coalesce(*values.values())
 
 
-def _per_level(rows: DataFrame, also_by: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate at all seven levels in one pass."""
-    grouped = rows.groupingSets([[*keys, *also_by] for keys in LEVELS.values()], *STATION_SLOT, *also_by)
-    totals = grouped.agg(*aggregates)
-    own_keys = F.concat_ws(",", *(F.when(F.col(key).isNotNull(), key) for key in STATION_SLOT))
-    level = F.array_position(F.lit([",".join(keys) for keys in LEVELS.values()]), own_keys)
-    return totals.select(level.cast("int").alias("baseline_level"), "*")
+def _slot(hour: Column | int, weekday: Column | int) -> Column:
+    return F.lit(hour * _SLOTS_PER_HOUR + weekday)
 
 
-def _slot_code(hour: Column, weekday: Column) -> Column:
-    return hour * (_ANY_WEEKDAY + 1) + weekday
+def _in_three_slots(rows: DataFrame) -> DataFrame:
+    hour = F.col("hour")
+    slots = F.array(_slot(hour, F.col("weekday")), _slot(hour, _ANY_WEEKDAY), F.lit(_ALL_TIME))
+    return rows.withColumn("slot", F.explode(slots))
 
 
-def _own_slot_code() -> Column:
-    return _slot_code(F.coalesce("hour", F.lit(_ANY_HOUR)), F.coalesce("weekday", F.lit(_ANY_WEEKDAY)))
+def _level_of_keys() -> Column:
+    """The level whose keys are the ones that the row has; null if there is no such level."""
+    own_keys = F.concat_ws(",", *(F.when(F.col(key).isNotNull(), key) for key in STATION_SLOT))
+    levels = F.map_from_arrays(F.lit([",".join(keys) for keys in LEVELS.values()]), F.lit(list(LEVELS)))
+    return F.try_element_at(levels, own_keys).alias("baseline_level")
 
 
-def _pack(groups: DataFrame, owner: Sequence[str], value: Column) -> DataFrame:
-    entries = F.collect_list(F.struct(_own_slot_code(), value))
-    return groups.groupBy(*owner).agg(F.map_from_entries(entries).alias("by_slot"))
+def _pack(slots: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """Turn rows per owner and slot into one row per owner, with a profile of each other column."""
 
+    def profile(name: str) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(_ALL_TIME)), lambda slot: F.try_element_at(name, slot))
 
-def _unpack(rows: DataFrame, levels: Sequence[int]) -> DataFrame:
-    hour = F.when(F.col("hour").between(0, 23), F.col("hour"))
-    weekday = F.when(F.col("weekday").between(0, 6), F.col("weekday"))
+    names = [name for name in slots.columns if name not in (*owner, "slot")]
+    maps = [F.map_from_entries(F.collect_list(F.struct("slot", name))).alias(name) for name in names]
+    # Passing the maps through a generator keeps the optimiser from rebuilding them for every slot.
+    packed = slots.groupBy(*owner).agg(F.array(F.struct(*maps)).alias("maps")).select(*owner, F.inline("maps"))
+    return packed.withColumns({name: profile(name) for name in names})
 
-    def value_at(level: int) -> Column:
-        keys = LEVELS[level]
-        code = _slot_code(
-            hour if "hour" in keys else F.lit(_ANY_HOUR), weekday if "weekday" in keys else F.lit(_ANY_WEEKDAY)
-        )
-        return F.try_element_at("by_slot", code)
 
-    return rows.withColumns({f"level_{level}": value_at(level) for level in levels}).drop("by_slot")
+def _unpack(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    hour = F.expr("if(hour BETWEEN 0 AND 23, hour, NULL)")
+    weekday = F.expr("if(weekday BETWEEN 0 AND 6, weekday, NULL)")
+
+    def value_at(keys: Sequence[str]) -> Column:
+        slot = _slot(hour if "hour" in keys else _ANY_HOUR, weekday if "weekday" in keys else _ANY_WEEKDAY)
+        return F.get("profile", slot)
+
+    return rows.withColumns({name: value_at(_LOOKED_UP[name]) for name in names}).drop("profile")

@@ -1,23 +1,57 @@
 """Writing the whole zero-filled panel to storage, a batch of days at a time."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.operators.demand import count_demand
+from dockcast.frames import small_table, union_all
+from dockcast.operators.demand import ride_demand
 from dockcast.operators.grids import CITY_DAY, full_grid, zero_filled
-from dockcast.operators.keys import keyed_rides
 from dockcast.schema import HOUR_START
-from dockcast.sources.scratch import materialize
-from dockcast.sources.stored_tables import StoredTables
+from dockcast.sources.scratch import broadcast_if_small, materialize
+from dockcast.sources.versions import VersionedFolder
 
 DAYS_PER_COMMIT = 28
+_SCHEMAS = {
+    "panel": f"city_key string, station_key string, {HOUR_START} timestamp_ntz, demand long, date date",
+    "days": "city_key string, date date",
+}
 
 
-def stored_panel(spark: SparkSession, output: str) -> StoredTables:
-    """The ``panel`` and the list of its finished ``days``. A city's day is always replaced as a whole."""
-    return StoredTables(spark, output, {"panel": CITY_DAY, "days": CITY_DAY}, partition_by={"panel": ["date"]})
+class DailyPanel:
+    """A stored panel in which each city's day can be replaced alone.
+
+    Every commit holds some city-days, partitioned by date, and a list of them. A city-day is read from the
+    newest commit that lists it. Cities stay a column, as folder names would not keep their spelling.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.folder = VersionedFolder(spark, root)
+
+    def finished_days(self) -> DataFrame:
+        """Each stored city and date, with the ``commit`` that holds it."""
+        return broadcast_if_small(self._in_all_commits("days").groupBy(CITY_DAY).agg(F.max("commit").alias("commit")))
+
+    def read(self) -> DataFrame:
+        return self._in_all_commits("panel").join(self.finished_days(), [*CITY_DAY, "commit"]).drop("commit")
+
+    def replace_days(self, grid: DataFrame, demand: DataFrame) -> None:
+        """Store the city-days of the grid in one commit."""
+        panel = zero_filled(grid, demand).withColumn("date", F.col(HOUR_START).cast("date"))
+        with self.folder.publish() as version:
+            panel.write.parquet(version.path("panel"), partitionBy="date")
+            grid.select(CITY_DAY).distinct().write.parquet(version.path("days"))
+
+    def _in_all_commits(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(_SCHEMAS[name])
+        parts = [
+            reader.parquet(version.path(name)).withColumn("commit", F.lit(version.number))
+            for version in self.folder.history()
+        ]
+        return union_all(parts or [small_table(self.spark, [], f"{_SCHEMAS[name]}, commit int")])
 
 
 def backfill_panel(
@@ -25,10 +59,10 @@ def backfill_panel(
     output: str,
     first_day: datetime.date | None = None,
     last_day: datetime.date | None = None,
-    cities: list[str] | None = None,
+    cities: Sequence[str] | None = None,
     replace: bool = False,
     days_per_commit: int = DAYS_PER_COMMIT,
-) -> StoredTables:
+) -> DailyPanel:
     """Store every station's demand at every hour of its city's span, for the chosen days and cities.
 
     Finished days are skipped, so a restart continues where a stop left off. With ``replace`` the chosen
@@ -36,28 +70,24 @@ def backfill_panel(
     """
     if days_per_commit < 1:
         raise ValueError("A commit holds at least 1 day")
-    tables, date = stored_panel(rides.sparkSession, output), F.col("date")
-    demand = materialize(count_demand(keyed_rides(rides))).withColumn("date", F.col(HOUR_START).cast("date"))
-    grid = full_grid(demand if cities is None else demand.where(F.col("city_key").isin(cities)))
+    stored, date = DailyPanel(rides.sparkSession, output), F.col("date")
+    demand = ride_demand(rides).withColumn("date", F.col(HOUR_START).cast("date"))
+    if cities is not None:
+        demand = demand.where(F.col("city_key").isin(*cities))
+    grid = full_grid(demand)
     if first_day is not None:
         grid = grid.where(date >= first_day)
     if last_day is not None:
         grid = grid.where(date <= last_day)
-    if tables.exists() and not replace:
-        grid = grid.join(tables.read("days"), CITY_DAY, "left_anti")
+    if stored.folder.latest() and not replace:
+        grid = grid.join(stored.finished_days(), CITY_DAY, "left_anti")
     grid = materialize(grid)
     days = sorted(row["date"] for row in grid.select(date).distinct().collect())
     for start in range(0, len(days), days_per_commit):
         batch = days[start : start + days_per_commit]
         in_batch = date.between(batch[0], batch[-1])
-        panel = zero_filled(grid.where(in_batch), demand.where(in_batch))
-        tables.upsert(
-            {
-                "panel": panel.withColumn("date", F.col(HOUR_START).cast("date")),
-                "days": grid.where(in_batch).select(CITY_DAY).distinct(),
-            }
-        )
-    return tables
+        stored.replace_days(grid.where(in_batch), demand.where(in_batch))
+    return stored
 
 
 def summarise_days(panel: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def train_city_models(
     def train_city(city: str) -> None:
         in_city = F.col("city_key") == city
         trees = BoostedTrees.fit(features.where(in_city), settings)
-        baseline = BaselineModel(data.baseline.levels.where(in_city | F.col("city_key").isNull()))
+        baseline = BaselineModel(data.baseline.totals.of_city(city))
         Forecaster(trees, baseline, data.stations.where(in_city)).save(spark, city_artifact(root, city), city=city)
 
     run_together(spark, [partial(train_city, city) for city in cities])

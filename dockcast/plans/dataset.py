@@ -15,7 +15,7 @@ from dockcast.operators import grids
 from dockcast.operators.attributes import city_hour_metadata, station_metadata
 from dockcast.operators.demand import count_demand
 from dockcast.operators.keys import DEPARTURES, LogColumns, keyed_rides, require_valid_times, untimed_rides
-from dockcast.schema import CITY_HOUR, HOUR_START, LABELS, STATION, TARGETS
+from dockcast.schema import CITY_HOUR, HOUR_START, LABELS, TARGETS
 from dockcast.session import run_together
 from dockcast.sources import ride_csv
 from dockcast.sources.scratch import broadcast_if_small, materialize
@@ -95,7 +95,7 @@ def labelled_panel(keyed: DataFrame, options: DatasetOptions) -> DataFrame:
     derived = {"hour_ts": hour, **calendar_parts(hour)}
     if "weekend" not in keyed.columns:
         derived["weekend"] = weekend_flag(hour)
-    return panel.join(stations, STATION, "left").join(conditions, CITY_HOUR, "left").withColumns(derived)
+    return grids.with_station_values(panel, stations).join(conditions, CITY_HOUR, "left").withColumns(derived)
 
 
 def public_targets(panel: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dockcast.functions.times import weekly_slot
 from dockcast.models.baseline import BaselineModel
 from dockcast.operators.keys import with_ride_keys
-from dockcast.operators.levels import STATION_SLOT, mean_levels_from_totals
+from dockcast.operators.levels import STATION_SLOT, GridTotals
 from dockcast.schema import CITY_HOUR, HOUR_START, STATION_HOUR
 from dockcast.sources.scratch import materialize
 from dockcast.sources.stored_tables import DELETED, StoredTables
@@ -102,8 +102,8 @@ class BaselineTotals(RideCounts):
         super().__init__(spark, root, {"slot_demand": STATION_SLOT, "city_hours": CITY_HOUR})
 
     def save_baseline(self, artifact: str) -> Version:
-        levels = mean_levels_from_totals(self.tables.read("slot_demand"), self.tables.read("city_hours"))
-        return BaselineModel(levels).save(self.tables.spark, artifact)
+        totals = GridTotals.from_counts(self.tables.read("slot_demand"), self.tables.read("city_hours"))
+        return BaselineModel(totals).save(self.tables.spark, artifact)
 
     def _places(self, rides: DataFrame) -> DataFrame:
         hour_if_in_a_city = F.when(F.col("city").isNotNull(), F.col("hour_ts"))

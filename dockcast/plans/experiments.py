@@ -23,13 +23,13 @@ from dockcast.models.forecaster import Forecaster
 from dockcast.models.training_data import TrainingData
 from dockcast.models.trees import QUICK_TREES, TREE_PREDICTION, BoostedTrees, TreeSettings
 from dockcast.operators.blending import blend_errors
-from dockcast.operators.features import BASELINE_FEATURE, FEATURES, inference_features
+from dockcast.operators.features import BASELINE_FEATURE, FEATURES, inference_features, tree_inputs
 from dockcast.operators.history import with_trend
 from dockcast.operators.keys import target_time
 from dockcast.operators.numbering import random_position
 from dockcast.operators.sampling import balanced_sample, latest_rows
 from dockcast.operators.scoring import absolute_error, per_city_and_overall
-from dockcast.schema import HOUR_START
+from dockcast.schema import HOUR_START, STATION_HOUR
 from dockcast.session import run_together
 from dockcast.sources.scratch import materialize
 from dockcast.sources.tables import write_report
@@ -56,7 +56,8 @@ def validation_rows(baseline: BaselineModel, targets: DataFrame, labels: DataFra
     require_safe_targets(targets)
     truth = labels.select("id", city_key(F.col("city")).alias("label_city"), "demand")
     features = inference_features(targets.withColumn(HOUR_START, target_time(targets)), baseline.lookup)
-    rows = materialize(features.select("id", HOUR_START, "hour", "weekday", *FEATURES).join(truth, "id"))
+    kept = features.select("id", *STATION_HOUR, "hour", "weekday", *tree_inputs(FEATURES))
+    rows = materialize(kept.join(truth, "id"))
     if rows.isEmpty():
         raise DataError("No target has a label to validate against")
     return rows
@@ -186,10 +187,12 @@ def permutation_importance(trees: BoostedTrees, validation: DataFrame, seed: int
     Each row is paired with a random donor once. It is then scored as it is, and once per feature with the
     donor's value for that feature, so all features are measured in a single pass.
     """
-    features = list(trees.features)
-    donors = random_position(validation, seed + 1, "place").select("place", F.struct(*features).alias("donor"))
-    scrambled = F.col("scrambled")
-    values = {name: F.when(scrambled == name, F.col("donor")[name]).otherwise(F.col(name)) for name in features}
+    features, columns, scrambled = list(trees.features), tree_inputs(trees.features), F.col("scrambled")
+    donors = random_position(validation, seed + 1, "place").select("place", F.struct(*columns).alias("donor"))
+    values = {
+        column: F.when(scrambled == feature, F.col("donor")[column]).otherwise(F.col(column))
+        for feature, column in zip(features, columns, strict=True)
+    }
     variants = (
         random_position(validation, seed, "place")
         .join(donors, "place")

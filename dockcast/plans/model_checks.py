@@ -3,10 +3,9 @@
 from functools import partial
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from dockcast.checks.predictions import STRICT_RULES, audit_predictions, compare_runs, defects_in_words
 from dockcast.frames import small_table, union_all
 from dockcast.functions.numbers import differs, is_finite, seeded_hash
 from dockcast.operators.probes import OPTIONAL_TARGET_COLUMNS
@@ -14,14 +13,25 @@ from dockcast.plans.evaluation import Models, answer, run_each_model
 
 SHUFFLE_SEED = 123
 
+_VERDICT = (
+    "model string, n_probes long, n_not_finite long, n_negative long, n_unstable long, "
+    "mean_prediction double, reason string"
+)
+
 
 def check_models(models: Models, probes: DataFrame) -> DataFrame:
-    """One row per model: the defects of its answers, whether it ``passed``, and if not, the ``reason``.
+    """One row per model: the defects of its first answers, whether it ``passed``, and if not, the ``reason``.
 
     A model answers the probes twice, then in shuffled order, then without their optional columns. Every
     run must give each probe one finite answer of at least 0, and the first three runs must agree.
     """
     spark = probes.sparkSession
+    verdicts, crashes = run_each_model(spark, models, partial(_verdict, probes=probes))
+    judged = small_table(spark, [(name, *verdict) for name, verdict in verdicts.items()], _VERDICT)
+    return union_all([judged, crashes]).withColumn("passed", F.col("reason") == "")
+
+
+def _verdict(model: Transformer, probes: DataFrame) -> Row:
     draw = seeded_hash(SHUFFLE_SEED, "id")
     inputs = {
         "first": probes,
@@ -29,49 +39,34 @@ def check_models(models: Models, probes: DataFrame) -> DataFrame:
         "shuffled": probes.repartition(draw).sortWithinPartitions(draw),
         "lean": probes.drop(*OPTIONAL_TARGET_COLUMNS),
     }
-
-    def answer_all(model: Transformer) -> DataFrame:
-        return union_all(answer(model, rows).withColumn("run_kind", F.lit(kind)) for kind, rows in inputs.items())
-
-    answers, crashes = run_each_model(spark, models, answer_all)
-    table = partial(small_table, spark)
-    runs = union_all(
-        [
-            table([], "model string, run_kind string, id long, prediction double"),
-            *(rows.withColumn("model", F.lit(name)) for name, rows in answers.items()),
-        ]
-    )
-    expected = table([(name, kind) for name in answers for kind in inputs], "model string, run_kind string")
-    reasons = _run_defects(runs, expected, probes).unionByName(crashes)
-    instability = F.when(F.col("n_unstable") > 0, F.concat(F.lit("unstable answers: "), "n_unstable"))
-    return (
-        _first_run_figures(runs)
-        .join(reasons, "model", "right")
-        .withColumn("reason", F.concat_ws("; ", F.nullif("reason", F.lit("")), instability))
-        .withColumn("passed", F.col("reason") == "")
-    )
-
-
-def _first_run_figures(runs: DataFrame) -> DataFrame:
     first = F.col("first")
-    return (
-        compare_runs(runs.withColumnRenamed("id", "probe_id"))
-        .groupBy("model")
-        .agg(
-            F.count("*").alias("n_probes"),
-            F.count_if(~is_finite(first)).alias("n_not_finite"),
-            F.count_if(first < 0).alias("n_negative"),
-            F.count_if(differs(first, F.col("second")) | differs(first, F.col("shuffled"))).alias("n_unstable"),
-            F.avg(first).alias("mean_prediction"),
-        )
+    is_unstable = differs(first, F.col("second")) | differs(first, F.col("shuffled"))
+    defects = {"unstable answers": is_unstable}
+    for run in inputs:
+        value, n_answers = F.col(run), F.col(f"n_{run}")
+        defects[f"ids not answered as asked in the {run} run"] = n_answers != F.col("n_asked")
+        defects[f"negative or non-finite answers in the {run} run"] = (value < 0) | (n_answers > 0) & ~is_finite(value)
+    findings = [
+        F.when(F.count_if(defect) > 0, F.format_string(f"{words}: %d", F.count_if(defect)))
+        for words, defect in defects.items()
+    ]
+    runs = {"asked": probes.select("id")} | {run: answer(model, rows) for run, rows in inputs.items()}
+    verdict = _side_by_side(runs).agg(
+        F.count_if(F.col("n_asked") > 0),
+        F.count_if(~is_finite(first)),
+        F.count_if(first < 0),
+        F.count_if(is_unstable),
+        F.avg(first),
+        F.concat_ws("; ", *findings),
     )
+    return verdict.first()
 
 
-def _run_defects(runs: DataFrame, expected: DataFrame, probes: DataFrame) -> DataFrame:
-    """Audit every run as if it were a model of its own, and gather the findings per model."""
-    run = F.struct("model", "run_kind")
-    audit = audit_predictions(runs.withColumn("model", run), probes, expected.withColumn("model", run))
-    finding = F.when(~F.col("passed"), F.format_string("%s run (%s)", "model.run_kind", defects_in_words(STRICT_RULES)))
-    return audit.groupBy(F.col("model.model").alias("model")).agg(
-        F.concat_ws("; ", F.sort_array(F.collect_list(finding))).alias("reason")
-    )
+def _side_by_side(runs: dict[str, DataFrame]) -> DataFrame:
+    """One row per id, with each run's answer under its name and its number of rows under ``n_<name>``."""
+    rows = union_all(table.withColumn("run", F.lit(number)) for number, table in enumerate(runs.values()))
+    columns = []
+    for number, name in enumerate(runs):
+        in_run = F.col("run") == number
+        columns += [F.max(F.when(in_run, F.col("prediction"))).alias(name), F.count_if(in_run).alias(f"n_{name}")]
+    return rows.groupBy("id").agg(*columns)

@@ -10,13 +10,13 @@ from dockcast.operators.demand import training_demand
 from dockcast.operators.features import BASELINE_FEATURE
 from dockcast.operators.history import with_trend
 from dockcast.operators.keys import keyed_targets
-from dockcast.operators.levels import LEVEL_GROUP, LevelLookup, mean_levels, median_levels
+from dockcast.operators.levels import median_lookup
 from dockcast.plans.training import train_demand_factors
 from dockcast.plans.validation import backtest_baseline
 from dockcast.queries.inputs import table, tables
 from dockcast.reports import backtests
 from dockcast.schema import STATION_HOUR
-from dockcast.sources.scratch import materialize, scratch_path
+from dockcast.sources.scratch import scratch_path
 
 # The submission whose delivered predictions the blend queries mix with the baseline.
 BLENDED_MODEL = "cedar"
@@ -24,8 +24,7 @@ BLENDED_MODEL = "cedar"
 
 def baseline_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean demand, zeros included, for every group of the seven levels."""
-    levels = mean_levels(training_demand(table(spark, data_dir, "rides")))
-    return levels.select(*LEVEL_GROUP, "n_rows", "mean_demand")
+    return BaselineModel.fit(table(spark, data_dir, "rides")).levels
 
 
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same fallback with exact medians, which suit scoring by absolute error."""
     rides, targets = tables(spark, data_dir, "rides", "eval_targets")
-    medians = LevelLookup(materialize(median_levels(training_demand(rides))), F.col("median_demand"))
+    medians = median_lookup(training_demand(rides))
     return medians.most_specific(keyed_targets(targets), "prediction").select("id", "baseline_level", "prediction")
 
 

@@ -48,7 +48,7 @@ def check_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checker's verdict on three saved models, of which the one shifted below zero should fail."""
     rides = table(spark, data_dir, "rides")
     baseline = BaselineModel.fit(rides)
-    shifted = BaselineModel(baseline.levels, offset=-1.0)
+    shifted = BaselineModel(baseline.totals, offset=-1.0)
     artifacts = _save_all(spark, constant=ConstantModel(), baseline=baseline, shifted=shifted)
     return check_models(artifacts, all_probes(rides)).drop("reason")
 

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from dockcast.models.baseline import BaselineModel
 from dockcast.models.training_data import TrainingData
 from dockcast.operators.demand import training_demand
+from dockcast.operators.features import CATEGORY_ENCODINGS
 from dockcast.operators.grids import training_panel
 from dockcast.operators.history import with_leave_one_out_baseline, with_recent_mean
+from dockcast.operators.levels import GridTotals
 from dockcast.operators.sampling import balanced_sample, latest_rows
 from dockcast.plans.prediction import request_features
 from dockcast.queries.inputs import table, tables
@@ -15,7 +17,7 @@ from dockcast.sources.scratch import scratch_path
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 29 features and the demand of every row of the training grid."""
-    return TrainingData.from_rides(table(spark, data_dir, "rides")).build_features()
+    return TrainingData.from_rides(table(spark, data_dir, "rides")).build_features().drop(*CATEGORY_ENCODINGS.values())
 
 
 def inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def recent_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def leave_one_out_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grid row's baseline without its own demand."""
     demand = training_demand(table(spark, data_dir, "rides"))
-    return with_leave_one_out_baseline(training_panel(demand), BaselineModel.from_demand(demand).levels)
+    return with_leave_one_out_baseline(training_panel(demand), GridTotals.from_demand(demand))
 
 
 def most_recent_rows(spark: SparkSession, data_dir: str, n_rows: int = 100_000) -> DataFrame:

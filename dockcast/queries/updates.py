@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.models.artifacts import load_version
-from dockcast.operators.levels import LEVEL_GROUP
 from dockcast.plans.backfill import backfill_panel, summarise_days
 from dockcast.plans.deliveries import BaselineTotals, DemandTable, RideLog
 from dockcast.queries.inputs import table, tables
@@ -37,11 +36,10 @@ def refresh_baseline_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     totals.store(rides)
     totals.save_baseline(artifact)
     totals.apply(delivery)
-    refreshed = load_version(spark, totals.save_baseline(artifact))
-    return refreshed.levels.select(*LEVEL_GROUP, "n_rows", "mean_demand")
+    return load_version(spark, totals.save_baseline(artifact)).levels
 
 
 def backfill_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole zero-filled panel, and describe what was stored per city and day."""
     stored = backfill_panel(table(spark, data_dir, "rides"), scratch_path(spark, "panel"))
-    return summarise_days(stored.read("panel"))
+    return summarise_days(stored.read())

@@ -9,7 +9,7 @@ from dockcast.frames import available, small_table, union_all
 from dockcast.functions.numbers import finite_or_null
 from dockcast.functions.times import add_hours, hours_between, month_start
 from dockcast.operators.attributes import first_ride_values
-from dockcast.operators.demand import city_hours, demand_histogram, station_activity
+from dockcast.operators.demand import demand_histogram, station_activity
 from dockcast.schema import CITY_HOUR, HOUR_START, SITE_COLUMNS, STATION, WEATHER_COLUMNS
 
 
@@ -53,7 +53,7 @@ def service_gaps(demand: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("city_key").orderBy(HOUR_START)
     hour, next_hour = F.col(HOUR_START), F.lead(HOUR_START).over(in_time)
     return (
-        changes.unionByName(city_hours(demand).withColumn("change", F.lit(0)))
+        changes.unionByName(demand.select(*CITY_HOUR, F.lit(0).alias("change")))
         .groupBy(CITY_HOUR)
         .agg(F.sum("change").alias("change"))
         .select(

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.frames import named
-from dockcast.functions.numbers import is_missing
+from dockcast.functions.numbers import histogram_median, is_missing
 from dockcast.operators.keys import with_station_keys
-from dockcast.operators.levels import histogram_median
 from dockcast.operators.scoring import per_city_and_overall
 from dockcast.reports.sketches import QUANTILE_ACCURACY
 from dockcast.schema import STATION

@@ -1,8 +1,8 @@
 """Raw ride CSV files, each with its own subset and order of the ride columns.
 
 Files are handled as a table of lines: ``file_id``, ``line_no`` (the header is line 1) and ``line_text``.
-Each line meets its file's header in a join, so a huge file is parsed by many tasks. No record spans
-lines.
+Lines meet their file's header block by block, so a huge file is parsed by many tasks even when there are
+too many headers to broadcast. No record spans lines.
 """
 
 from typing import NamedTuple
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.csv_fields import has_unclosed_quote, split_fields
 from dockcast.schema import ALL_CITIES, RIDE_FILE
-from dockcast.sources.scratch import materialize
+from dockcast.sources.scratch import broadcast_if_small, materialize
 from dockcast.sources.tables import conform
 
+_LINES_PER_BLOCK = 100_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -99,9 +100,10 @@ def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     defect = F.when(has_unclosed_quote(text), "unclosed quote").when(
         F.size("fields") > F.col("n_columns"), "surplus fields"
     )
+    blocked, block = lines.withColumn("block", F.floor(F.col("line_no") / _LINES_PER_BLOCK)), ["file_id", "block"]
     return (
-        lines.where((F.col("line_no") > 1) & (text != ""))
-        .join(layouts, "file_id")
+        blocked.where((F.col("line_no") > 1) & (text != ""))
+        .join(broadcast_if_small(blocked.select(block).distinct().join(layouts, "file_id")), block)
         .withColumn("fields", split_fields(text))
         .withColumns({"defect": defect, "texts": F.transform("positions", text_at)})
     )
@@ -137,7 +139,7 @@ def as_ride_log(rides: DataFrame, headers: DataFrame) -> DataFrame:
     terms = headers.select("file_id", "time_column", has_column("city").alias("has_city"))
     lines_per_file = F.lit(str(10**19)).cast("decimal(20, 0)")
     return (
-        rides.join(terms, "file_id")
+        rides.join(broadcast_if_small(terms), "file_id")
         .withColumns(
             {
                 "ride_seq": F.col("file_id") * lines_per_file + F.col("line_no"),

@@ -3,9 +3,11 @@
 import functools
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from dockcast.sources import files
 
@@ -48,16 +50,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Materialise a flat lookup table, and mark it for broadcast only if its measured size allows it.
+class MeasuredTable(NamedTuple):
+    """A stored lookup table and its size in memory, which can be many times its size on disk."""
 
-    Knowing the size before the join is planned spares the large side a shuffle. A lookup table over
-    the limit is joined by sort-merge, where adaptive execution splits hot keys.
-    """
-    text_bytes = [
-        F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string"
-    ]
-    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_FIELD * len(lookup.columns)))
+    rows: DataFrame
+    n_bytes: int
+
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast only if their size allows it.
+
+        Knowing the size before the join is planned spares the large side a shuffle. A table over the
+        limit is joined by sort-merge, where adaptive execution splits hot keys.
+        """
+        return self.rows.hint("broadcast" if self.n_bytes <= BROADCAST_LIMIT_BYTES else "merge")
+
+
+def measure(lookup: DataFrame) -> MeasuredTable:
+    """Materialise a table of scalars and numeric arrays, and add up its size while it is written."""
+    row_bytes = [str(_BYTES_PER_FIELD * len(lookup.columns))]
+    for field in lookup.schema:
+        if isinstance(field.dataType, StringType):
+            row_bytes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            row_bytes.append(f"coalesce(array_size(`{field.name}`), 0) * {_BYTES_PER_FIELD}")
     size = Observation()
-    written = materialize(lookup.observe(size, F.sum(row_bytes).alias("n_bytes")))
-    return written.hint("broadcast" if (size.get["n_bytes"] or 0) <= BROADCAST_LIMIT_BYTES else "merge")
+    written = materialize(lookup.observe(size, F.expr(f"sum({' + '.join(row_bytes)}) AS n_bytes")))
+    return MeasuredTable(written, size.get["n_bytes"] or 0)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """The lookup side of a join, broadcast behind a check of its measured size."""
+    return measure(lookup).for_join()

@@ -1,9 +1,9 @@
 """Parquet tables that incremental and streaming jobs update together."""
 
-import functools
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,22 +19,15 @@ DELETED = "_deleted"
 class StoredTables:
     """Named tables in one versioned folder: a snapshot, followed by the updates since.
 
-    An update writes only its own rows, so its cost follows the delivery rather than the history. It
-    replaces all stored rows that share a key with one of its rows. A table without key columns only
-    grows. Keys must not be null.
+    An update writes only its own rows, so its cost follows the delivery rather than the history. Each
+    of its rows replaces the stored row with the same key. A table without key columns only grows. Keys
+    must be unique and not null.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: Mapping[str, Sequence[str]],
-        partition_by: Mapping[str, Sequence[str]] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, root: str, keys: Mapping[str, Sequence[str]]):
         self.spark = spark
         self.folder = VersionedFolder(spark, root)
         self.keys = {name: list(columns) for name, columns in keys.items()}
-        self.partition_by = partition_by or {}
 
     def exists(self) -> bool:
         return self.folder.latest() is not None
@@ -86,18 +79,16 @@ class StoredTables:
         return self.spark.read.schema(schema).parquet(version.path(name))
 
     def _commit(self, tables: Mapping[str, DataFrame], **details) -> None:
-        def write(name: str, path: str) -> None:
-            tables[name].write.parquet(path, partitionBy=self.partition_by.get(name))
-
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
         with self.folder.publish(schemas=schemas, **details) as version:
-            run_together(self.spark, [functools.partial(write, name, version.path(name)) for name in tables])
+            writes = [partial(table.write.parquet, version.path(name)) for name, table in tables.items()]
+            run_together(self.spark, writes)
 
 
 def _newest_rows(updates: Sequence[DataFrame], keys: list[str]) -> DataFrame:
-    """Each key's rows from the last of the updates that has the key."""
+    """Each key's row from the last of the updates that has the key."""
     if len(updates) == 1:
         return updates[0]
     rows = union_all(update.withColumn("_update", F.lit(number)) for number, update in enumerate(updates))
-    newest = rows.groupBy(keys).agg(F.max("_update").alias("_update"))
-    return rows.join(newest, [*keys, "_update"], "left_semi").drop("_update")
+    age = F.row_number().over(Window.partitionBy(keys).orderBy(F.desc("_update")))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_update", "_age")

@@ -5,7 +5,7 @@ import pytest
 from dockcast.models.artifacts import load_version
 from dockcast.models.baseline import BaselineModel
 from dockcast.operators.demand import ride_demand
-from dockcast.plans.backfill import backfill_panel, stored_panel, summarise_days
+from dockcast.plans.backfill import DailyPanel, backfill_panel, summarise_days
 from dockcast.plans.deliveries import BaselineTotals, DemandTable, RideLog, merged_log
 from tests.support import at, ride, ride_log, rows, stop_at_commit
 
@@ -72,11 +72,11 @@ def test_a_backfill_resumes_with_the_unfinished_days(spark, logs, out):
     stored, _, _ = logs
     with stop_at_commit(2):
         backfill_panel(stored, out, days_per_commit=2)
-    assert rows(stored_panel(spark, out).read("days"), "city_key") == [("a",), ("a",), ("b",)]
-    tables = backfill_panel(stored, out, days_per_commit=2)
-    resumed = tables.folder.current()
+    assert rows(DailyPanel(spark, out).finished_days(), "city_key") == [("a",), ("a",), ("b",)]
+    panel = backfill_panel(stored, out, days_per_commit=2)
+    resumed = panel.folder.current()
     assert {day.name for day in Path(resumed.path("panel")).glob("date=*")} == {"date=2025-03-05", "date=2025-03-06"}
-    assert tables.read("panel").count() == 3 * 73 + 1
+    assert panel.read().count() == 3 * 73 + 1
     assert backfill_panel(stored, out).folder.current() == resumed
 
 
@@ -84,6 +84,6 @@ def test_rerunning_some_days_leaves_the_others_untouched(spark, logs, out):
     stored, _, _ = logs
     backfill_panel(stored, out)
     doubled = ride_log(spark, STORED * 2)
-    tables = backfill_panel(doubled, out, at(0, 0).date(), at(1, 0).date(), cities=["a"], replace=True)
-    totals = rows(summarise_days(tables.read("panel")), "city_key", "date", "total_demand")
+    panel = backfill_panel(doubled, out, at(0, 0).date(), at(1, 0).date(), cities=["a"], replace=True)
+    totals = rows(summarise_days(panel.read()), "city_key", "date", "total_demand")
     assert [(city, total) for city, _, total in totals] == [("a", 6), ("a", 0), ("a", 0), ("a", 1), ("b", 1)]

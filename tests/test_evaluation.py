@@ -126,7 +126,7 @@ def test_the_checker_names_each_kind_of_misbehaviour(spark, out):
     report = by_key(check_models(models, all_probes(ride_log(spark, SIX_RIDES))), "model")
     assert {name: row["passed"] for name, row in report.items()} == dict.fromkeys(models, False) | {"sound": True}
     assert report["sound"]["n_probes"] == report["negative"]["n_negative"] == 6
-    assert "ids without a prediction: 6" in report["silent"]["reason"]
+    assert "ids not answered as asked in the first run: 6" in report["silent"]["reason"]
     assert report["by position"]["n_unstable"] > 0
     assert "KeyError: 'hour'" in report["needs hour"]["reason"]
 

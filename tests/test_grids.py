@@ -9,6 +9,7 @@ from dockcast.operators.demand import ride_demand
 from dockcast.operators.features import training_conditions
 from dockcast.operators.history import with_leave_one_out_baseline, with_recent_mean
 from dockcast.operators.keys import keyed_rides
+from dockcast.operators.levels import GridTotals
 from dockcast.schema import CITY_HOUR, HOUR_START
 from tests.support import SIX_RIDES, at, by_key, ride, ride_log, rows
 
@@ -116,5 +117,5 @@ def test_a_baseline_without_history_predicts_null(spark):
 
 def test_a_grid_of_one_row_has_no_baseline_without_that_row(spark):
     demand = ride_demand(ride_log(spark, [ride("a", "1", at(0, 8))]))
-    without = with_leave_one_out_baseline(grids.training_panel(demand), BaselineModel.from_demand(demand).levels)
+    without = with_leave_one_out_baseline(grids.training_panel(demand), GridTotals.from_demand(demand))
     assert rows(without, "baseline_level", "baseline_without_row") == [(None, None)]

@@ -6,6 +6,7 @@ import pkgutil
 import pytest
 
 import dockcast.queries
+from dockcast.sources import scratch
 from tests.support import assert_same_table, data_dir, open_duckdb, session_settings
 
 # Figures that are rounded to 6 decimals can land on either side of a tie.
@@ -37,7 +38,8 @@ def test_on_sample_data(spark, query, sql):
 
 
 @pytest.mark.parametrize(("query", "sql"), list(statements()))
-def test_on_odd_rows_with_the_shuffle_joins_of_large_tables(spark, query, sql, odd_dir, capsys):
+def test_on_odd_rows_with_the_shuffle_joins_of_large_tables(spark, query, sql, odd_dir, capsys, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", -1)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         compare(spark, query, sql, odd_dir).explain()
     plan = capsys.readouterr().out

@@ -20,7 +20,8 @@ PANEL = [
 
 @pytest.fixture(scope="module")
 def panel(spark):
-    return small_table(spark, PANEL, "city_key string, station_key string, target_hour_start timestamp_ntz, demand long")
+    columns = "city_key string, station_key string, target_hour_start timestamp_ntz, demand long"
+    return small_table(spark, PANEL, columns)
 
 
 def test_offsets_are_running_totals_across_partitions(spark):

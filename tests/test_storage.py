@@ -54,7 +54,8 @@ def test_stored_tables_upsert_delete_append_and_compact(spark, out):
 
 
 def test_csv_reads_back_unchanged(spark, out):
-    texts = [None, "", " ", "city 1 ", "\t7", 'say "hi", twice', '"', "a\nb", "a\r\nb", "a\rb", "a\\", "#1", "null", "é"]
+    texts = [None, "", " ", "city 1 ", "\t7", 'say "hi", twice', '"']
+    texts += ["a\nb", "a\r\nb", "a\rb", "a\\", "#1", "null", "é"]
     values = [None, math.inf, -math.inf, 1e-300, 0.1 + 0.2, 1e22, -0.5]
     records = [(text, 2**60 + index, values[index % 7], at(6, 2)) for index, text in enumerate(texts)]
     table = small_table(spark, records, "text string, id long, value double, time timestamp_ntz")
