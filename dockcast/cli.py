@@ -156,7 +156,7 @@ def _deliver(spark: SparkSession, options: Options) -> None:
         if stored.tables.exists():
             stored.apply(delivery)
         else:
-            stored.store(delivery.distinct())
+            stored.store(delivery.dropDuplicates(["ride_seq"]))
     log.info("Saved %s", totals.save_baseline(f"{options.store}/baseline").folder)
 
 

@@ -16,7 +16,7 @@ from dockcast.models.base import Settings
 from dockcast.operators.features import FEATURES, tree_inputs
 from dockcast.schema import STATION_HOUR
 from dockcast.session import run_together
-from dockcast.sources.scratch import checkpoint_folder
+from dockcast.sources.scratch import enable_checkpoints
 
 TREE_PREDICTION = "tree_prediction"
 
@@ -63,13 +63,12 @@ class BoostedTrees:
         n_rows = rows.count()
         if n_rows == 0:
             raise DataError("There are no rows to train on")
-        checkpoint_folder(rows.sparkSession)
+        enable_checkpoints(rows.sparkSession)
         examples = (
             _with_vectors(rows, features)
             .repartition(_n_tasks(rows.sparkSession, n_rows), *STATION_HOUR)
             .sortWithinPartitions(STATION_HOUR)
             .select("_features", "demand")
-            .checkpoint()
         )
         learner = GBTRegressor(
             featuresCol="_features",

@@ -23,7 +23,7 @@ from dockcast.sources.versions import Version
 def merged_log(rides: DataFrame, delivery: DataFrame) -> DataFrame:
     """The log with the delivery applied, for jobs that need it without storing it."""
     kept = rides.join(delivery.select("ride_seq").distinct(), "ride_seq", "left_anti")
-    return kept.unionByName(delivery.distinct())
+    return kept.unionByName(delivery.dropDuplicates(["ride_seq"]))
 
 
 class RideLog:
@@ -41,7 +41,7 @@ class RideLog:
     def apply(self, delivery: DataFrame) -> DataFrame:
         """Upsert a delivery, and return the ``outcome`` of each of its rides: inserted or replaced."""
         stored = self.read()
-        self.tables.upsert({"rides": delivery.select(stored.columns).distinct()})
+        self.tables.upsert({"rides": delivery.select(stored.columns).dropDuplicates(["ride_seq"])})
         self.tables.compact()
         known = stored.select("ride_seq", F.lit("replaced").alias("outcome"))
         return delivery.select("ride_seq").distinct().join(known, "ride_seq", "left").fillna({"outcome": "inserted"})

@@ -1,10 +1,8 @@
 """Training jobs: from a ride log to a saved model."""
 
 import logging
-from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockcast.models.forecaster import Forecaster
 from dockcast.models.multiplicative import DemandFactors, wet_hours
@@ -13,30 +11,18 @@ from dockcast.models.trees import TreeSettings
 from dockcast.operators.demand import training_demand
 from dockcast.operators.grids import training_panel
 from dockcast.operators.keys import training_rides
+from dockcast.reports.demand_patterns import training_counts
 from dockcast.sources.scratch import materialize
 from dockcast.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 
-def training_counts(data: TrainingData) -> dict[str, Any]:
-    """The numbers of rides, grid rows, zero rows and baseline entries per level."""
-    n_rides, n_busy_rows = data.demand.agg(F.zeroifnull(F.sum("demand")), F.count("*")).first()
-    levels = sorted(data.baseline.levels.groupBy("baseline_level").agg(F.count("*"), F.sum("n_rows")).collect())
-    n_grid_rows = levels[0][2] if levels else 0
-    return {
-        "n_rides": n_rides,
-        "n_grid_rows": n_grid_rows,
-        "n_zero_rows": n_grid_rows - n_busy_rows,
-        "entries_per_level": {str(level): n_entries for level, n_entries, _ in levels},
-    }
-
-
 def train_forecaster(
     data: TrainingData, artifact: str, settings: TreeSettings = TreeSettings(), n_latest_rows: int | None = None
 ) -> Version:
     """Fit the forecaster and save it, with the counts of what it learned from, as one artifact."""
-    counts = training_counts(data)
+    counts = dict(sorted(training_counts(data.demand, data.baseline.levels).collect()))
     log.info("Training on %s", counts)
     forecaster = Forecaster.fit(data, settings, n_latest_rows)
     counts["n_tree_rows"] = forecaster.trees.n_train

@@ -12,6 +12,7 @@ from dockcast.plans.evaluation import (
     evaluate_models,
     evaluate_predictions,
     score_finite_models,
+    screen_and_score,
     write_scored_rows,
 )
 from dockcast.plans.model_checks import check_models
@@ -29,6 +30,11 @@ def evaluate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_predictions(*inputs, scratch_path(spark, "evaluation"), allow_empty=True).leaderboard
 
 
+def submission_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each submission that is missing from the leaderboard could not be scored."""
+    return screen_and_score(*tables(spark, data_dir, "predictions", "eval_labels", "submissions")).failures
+
+
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored submission's prediction and errors for each label."""
     inputs = tables(spark, data_dir, "predictions", "submissions", "eval_labels")

@@ -21,7 +21,7 @@ def _scored(valid_row: str) -> str:
 
 
 _SUBMITTED = _scored("NOT isnan(prediction) AND model IN (SELECT model FROM submissions)")
-FINITE_SCORED_ROWS = _scored("isfinite(prediction)")
+_FINITE = _scored("isfinite(prediction)")
 
 EVALUATE_SUBMISSIONS = f"""
     WITH {_SUBMITTED},
@@ -35,6 +35,23 @@ EVALUATE_SUBMISSIONS = f"""
         if(city = 'OVERALL', negative, NULL) AS negative_predictions_before_clipping
     FROM summary JOIN ranks USING (model)"""
 
+SUBMISSION_FAILURES = """
+    WITH delivered AS (
+        SELECT model, id, id IN (SELECT id FROM eval_labels) AS known, count(*) AS n,
+            count(*) FILTER (prediction IS NULL OR isnan(prediction)) AS missing
+        FROM predictions GROUP BY ALL
+    )
+    SELECT model,
+        concat_ws(
+            ', ',
+            'ids without a prediction: ' || nullif((SELECT count(*) FROM eval_labels) - count(*) FILTER (known), 0),
+            'unknown ids: ' || nullif(count(*) FILTER (NOT known), 0),
+            'repeated ids: ' || nullif(count(*) FILTER (n > 1), 0),
+            'missing values: ' || nullif(sum(missing), 0)
+        ) AS reason
+    FROM submissions LEFT JOIN delivered USING (model) GROUP BY model HAVING reason <> ''
+"""
+
 SCORED_ROWS = f"""
     WITH {_SUBMITTED}
     SELECT model, id, city, start_station_id, target_hour_start, demand, prediction,
@@ -69,7 +86,7 @@ CHECK_SAVED_MODELS = f"""
     GROUP BY model"""
 
 ERRORS_BY_SEGMENT = f"""
-    WITH {FINITE_SCORED_ROWS},
+    WITH {_FINITE},
     segments AS (
         SELECT id, unnest(['hour', 'weekday', 'weather']) AS segment_kind,
             unnest([
@@ -86,7 +103,7 @@ ERRORS_BY_SEGMENT = f"""
     FROM scored JOIN segments USING (id) GROUP BY ALL"""
 
 WORST_STATIONS = f"""
-    WITH {FINITE_SCORED_ROWS}
+    WITH {_FINITE}
     SELECT model, city_key, station_key,
         row_number() OVER (in_city ORDER BY round(sum(abs_error), 6) DESC, station_key) AS error_rank,
         count(*) AS n_rows, sum(abs_error) AS total_abs_error, avg(abs_error) AS mae,
@@ -96,14 +113,14 @@ WORST_STATIONS = f"""
     QUALIFY error_rank <= 10"""
 
 PREDICTION_CALIBRATION = f"""
-    WITH {FINITE_SCORED_ROWS}
+    WITH {_FINITE}
     SELECT model, floor(least(clipped, 20))::INTEGER AS band, count(*) AS n_rows, avg(clipped) AS mean_prediction,
         avg(demand) AS mean_true_demand, median(demand) AS median_true_demand,
         avg((demand = 0)::INTEGER) AS zero_share
     FROM scored GROUP BY ALL"""
 
 PAIRWISE_MODEL_COMPARISON = f"""
-    WITH {FINITE_SCORED_ROWS}
+    WITH {_FINITE}
     SELECT model_a, model_b, count(*) AS n_rows, avg(gap) AS mae_difference,
         stddev_samp(gap) / sqrt(count(*)) AS std_error, count(*) FILTER (gap < -1e-9) AS n_a_wins,
         count(*) FILTER (gap > 1e-9) AS n_b_wins, count(*) FILTER (abs(gap) <= 1e-9) AS n_ties
@@ -125,5 +142,5 @@ _ENSEMBLE_STEPS = ", ".join(
     for size in range(1, 11)
 )
 GREEDY_ENSEMBLE = f"""
-    WITH {FINITE_SCORED_ROWS}, members_0 AS (SELECT id, 0::DOUBLE AS total FROM eval_labels), {_ENSEMBLE_STEPS}
+    WITH {_FINITE}, members_0 AS (SELECT id, 0::DOUBLE AS total FROM eval_labels), {_ENSEMBLE_STEPS}
     {each("FROM pick_{0}", range(1, 11), " UNION ALL ")}"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockcast.operators import grids
 from dockcast.operators.demand import ride_demand, training_demand
 from dockcast.operators.keys import keyed_rides, training_rides
+from dockcast.operators.levels import GridTotals
 from dockcast.plans.dataset import DatasetOptions
 from dockcast.queries.inputs import table, tables
 from dockcast.reports import demand_patterns, sketches
@@ -24,6 +25,12 @@ def grid_mode_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a training run would learn from: rides, grid rows, zero rows and entries per baseline level."""
+    demand = training_demand(table(spark, data_dir, "rides"))
+    return demand_patterns.training_counts(demand, GridTotals.from_demand(demand).level_table())
+
+
 def city_service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a whole city had no ride."""
     return demand_patterns.service_gaps(ride_demand(table(spark, data_dir, "rides")))

@@ -1,7 +1,7 @@
 """What the exact queries in ``profiles`` return, in DuckDB SQL."""
 
 from dockcast.queries.features_sql import TRAINING_FEATURES
-from dockcast.queries.shared_sql import BASELINE, KEYED_RIDES, each, windows
+from dockcast.queries.shared_sql import BASELINE, KEYED_RIDES, LEVEL_NUMBERS, each, windows
 from dockcast.schema import SITE_COLUMNS, WEATHER_COLUMNS
 
 GRID_MODE_PROFILE = f"""
@@ -17,6 +17,14 @@ GRID_MODE_PROFILE = f"""
     )
     GROUP BY ALL"""
 
+TRAINING_COUNTS = f"""
+    WITH {BASELINE}
+    SELECT 'n_rides' AS figure, count(*) AS value FROM trained
+    UNION ALL SELECT 'n_grid_rows', count(*) FROM grid
+    UNION ALL SELECT 'n_zero_rows', count(*) FROM grid WHERE demand = 0
+    UNION ALL SELECT 'n_nonzero_rows', count(*) FROM grid WHERE demand > 0
+    {each("UNION ALL SELECT 'n_level_{0}_entries', count(*) FROM level_{0}", LEVEL_NUMBERS, " ")}"""
+
 CITY_SERVICE_GAPS = f"""
     WITH {KEYED_RIDES}, {windows(0)},
     empty_hours AS (

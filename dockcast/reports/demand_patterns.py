@@ -10,6 +10,7 @@ from dockcast.functions.numbers import finite_or_null
 from dockcast.functions.times import add_hours, hours_between, month_start
 from dockcast.operators.attributes import first_ride_values
 from dockcast.operators.demand import demand_histogram, station_activity
+from dockcast.operators.levels import LEVELS
 from dockcast.schema import CITY_HOUR, HOUR_START, SITE_COLUMNS, STATION, WEATHER_COLUMNS
 
 
@@ -39,6 +40,19 @@ def grid_profile(grids: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     )
 
 
+def training_counts(demand: DataFrame, levels: DataFrame) -> DataFrame:
+    """One ``figure`` and its ``value`` per row: the size of the training grid and of each baseline level."""
+    entries = F.concat(F.lit("n_level_"), "baseline_level", F.lit("_entries"))
+    n_grid_rows = F.zeroifnull(levels.where(F.col("baseline_level") == max(LEVELS)).select("n_rows").scalar())
+    return (
+        demand.agg(F.zeroifnull(F.sum("demand")).alias("n_rides"), F.count("*").alias("n_nonzero_rows"))
+        .withColumn("n_grid_rows", n_grid_rows)
+        .withColumn("n_zero_rows", F.col("n_grid_rows") - F.col("n_nonzero_rows"))
+        .unpivot([], None, "figure", "value")
+        .union(levels.groupBy(entries).count())
+    )
+
+
 def service_gaps(demand: DataFrame) -> DataFrame:
     """Each run of hours in which a whole city had no ride, and how many stations rode before and after it.
 

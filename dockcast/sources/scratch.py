@@ -15,28 +15,35 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
 
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which is also where MLlib checkpoints.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in ``spark.checkpoint.dir``.
 
     Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.split("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.split("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="dockcast-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="dockcast-"))
+    return folder or context.getCheckpointDir()
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut its lineage in the shared folder. Without a folder it silently never does."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 @functools.cache
-def _session_folder(spark: SparkSession) -> str:
-    return files.make_session_folder(spark, checkpoint_folder(spark))
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    return files.make_session_folder(spark, parent)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path on shared storage. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def test_only_the_trees_are_restricted_to_the_latest_rows(planted, out):
     grid = planted.data.features
     assert (counts["n_tree_rows"], counts["n_grid_rows"]) == (500, grid.count())
     assert (counts["n_rides"], counts["n_zero_rows"]) == (planted.rides.count(), grid.where("demand = 0").count())
-    assert (counts["entries_per_level"]["3"], counts["entries_per_level"]["7"]) == (9, 1)
+    assert (counts["n_level_3_entries"], counts["n_level_7_entries"]) == (9, 1)
 
 
 def test_a_fit_does_not_depend_on_the_order_of_its_rows(planted, forecaster):

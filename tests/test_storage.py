@@ -81,10 +81,10 @@ def test_only_lookups_of_a_measured_small_size_are_broadcast(spark, monkeypatch,
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     [file] = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
-    assert Path(spark.sparkContext.getCheckpointDir()).name in Path(file).parts
+    assert Path(scratch.shared_folder(spark)).name in Path(file).parts
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
