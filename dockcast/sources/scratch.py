@@ -5,14 +5,15 @@ import tempfile
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 from dockcast.sources import files
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-_BYTES_PER_FIELD = 16
+# Values take 8 bytes each; the rest allows for null bits, padding and the join's hash table.
+_BYTES_PER_FIELD, _BYTES_PER_ELEMENT = 16, 12
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,9 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the written table cuts the lineage, survives the loss of executors, lets each
     reader prune columns, and tells the optimiser its real size.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
 
 
 class MeasuredTable(NamedTuple):
@@ -73,18 +72,31 @@ class MeasuredTable(NamedTuple):
 
 
 def measure(lookup: DataFrame) -> MeasuredTable:
-    """Materialise a table of scalars and numeric arrays, and add up its size while it is written."""
-    row_bytes = [str(_BYTES_PER_FIELD * len(lookup.columns))]
-    for field in lookup.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            row_bytes.append(f"coalesce(array_size(`{field.name}`), 0) * {_BYTES_PER_FIELD}")
-    size = Observation()
-    written = materialize(lookup.observe(size, F.expr(f"sum({' + '.join(row_bytes)}) AS n_bytes")))
-    return MeasuredTable(written, size.get["n_bytes"] or 0)
+    """Materialise a table of scalars and numeric arrays, and add up its size.
+
+    A table whose files alone exceed the broadcast limit is not read again; their size stands in for it.
+    """
+    spark, path = lookup.sparkSession, scratch_path(lookup.sparkSession, "lookup")
+    written, n_bytes = _write_and_read(lookup, path), files.size_in_bytes(spark, path)
+    if n_bytes <= BROADCAST_LIMIT_BYTES:
+        row_bytes = " + ".join(map(_field_bytes, lookup.schema))
+        [(n_bytes,)] = written.coalesce(1).agg(F.expr(f"coalesce(sum({row_bytes}), 0)")).collect()
+    return MeasuredTable(written, n_bytes)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """The lookup side of a join, broadcast behind a check of its measured size."""
     return measure(lookup).for_join()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _field_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, StringType):
+        return f"{_BYTES_PER_FIELD} + coalesce(octet_length(`{field.name}`), 0)"
+    if isinstance(field.dataType, ArrayType):
+        return f"{_BYTES_PER_FIELD} + {_BYTES_PER_ELEMENT} * coalesce(array_size(`{field.name}`), 0)"
+    return str(_BYTES_PER_FIELD)
