@@ -5,6 +5,7 @@ import datetime
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("dockcast").setLevel(logging.INFO)
     try:
         options.run(get_session(), options)
-    except (ValueError, ModelError, FileNotFoundError) as error:
+    except (ValueError, ModelError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

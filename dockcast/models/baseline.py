@@ -1,6 +1,5 @@
 """The baseline: mean demand at the most specific of seven levels that knows the target."""
 
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +37,7 @@ class BaselineModel(DemandModel):
         """The lookup tables in readable form: ``n_rows`` and ``mean_demand`` per level and group."""
         return self.totals.level_table()
 
-    @cached_property
+    @property
     def lookup(self) -> LevelLookup:
         return self.totals.lookup(lambda n_rows, total_demand: total_demand / n_rows + self.offset)
 

@@ -16,7 +16,6 @@ from dockcast.functions.times import add_hours, at_hour, hours_between
 from dockcast.operators.demand import city_bounds, station_activity
 from dockcast.operators.numbering import running_offset
 from dockcast.schema import HOUR_START, STATION
-from dockcast.session import shuffle_partitions
 from dockcast.sources.scratch import broadcast_if_small
 
 STATION_DAY = [*STATION, "date"]
@@ -154,9 +153,10 @@ def zero_filled(grid: DataFrame, demand: DataFrame) -> DataFrame:
     """The hourly panel: one row per station-hour of the grid with its demand, 0 if it had no ride.
 
     Grid days and counts meet in a single shuffle by station, and the hours are expanded after it. The
-    panel stays partitioned by station, so joins and windows per station do not shuffle it again. The
-    number of partitions is explicit because adaptive execution would size them before the expansion.
+    panel stays partitioned by station, so joins and windows per station do not shuffle it again.
     """
+    # Adaptive execution would size the partitions before the expansion. The stored demand is a better guide.
+    n_partitions = max(grid.sparkSession.sparkContext.defaultParallelism, len(demand.inputFiles()))
     counts = demand.select(
         *STATION, F.col(HOUR_START).cast("date").alias("date"), F.hour(HOUR_START).alias("hour"), "demand"
     )
@@ -164,7 +164,7 @@ def zero_filled(grid: DataFrame, demand: DataFrame) -> DataFrame:
     by_hour = F.array(*(F.expr(f"sum(if(hour = {hour}, demand, 0))") for hour in range(24)))
     panel = (
         grid.unionByName(counts, allowMissingColumns=True)
-        .repartition(shuffle_partitions(grid.sparkSession), *STATION)
+        .repartition(n_partitions, *STATION)
         .groupBy(STATION_DAY)
         .agg(F.bit_or("hours").alias("hours"), by_hour.alias("by_hour"), *ids)
         .select(*grid.columns, F.posexplode("by_hour").alias("hour", "demand"))

@@ -1,7 +1,7 @@
 """Gap-free positions in a total order, without passing the rows through one task.
 
-The order is cut into ranges, one per shuffle partition. A row's position is its place in its range plus
-the sizes of the ranges before it.
+The order is cut into ranges, at most one per shuffle partition. A row's position is its place in its
+range plus the sizes of the ranges before it.
 """
 
 import itertools
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.numbers import seeded_uniform
-from dockcast.session import shuffle_partitions
 from dockcast.sources.scratch import materialize
 
 
@@ -23,21 +22,20 @@ def running_offset(
     The order must have no ties. Range bounds come from a sample, so the ranged rows are materialised
     to give every later reader the same ranges.
     """
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     return _offsets(ranged, order, name, F.lit(1) if size is None else size)
 
 
 def random_position(rows: DataFrame, seed: int, name: str, keys: Sequence[str] = ("id",)) -> DataFrame:
     """Add each row's position from 0 in a random order that depends only on the seed and the keys."""
-    draw = seeded_uniform(seed, *keys)
-    equal_ranges = (F.ceil(draw * shuffle_partitions(rows.sparkSession)) - 1).cast("int")
+    draw, n_ranges = seeded_uniform(seed, *keys), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    equal_ranges = (F.ceil(draw * n_ranges) - 1).cast("int")
     return _offsets(rows.withColumn("_range", equal_ranges), [draw, *keys], name, F.lit(1))
 
 
 def _offsets(ranged: DataFrame, order: Sequence[Column | str], name: str, size: Column) -> DataFrame:
-    n_ranges = shuffle_partitions(ranged.sparkSession)
     sizes = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
+    n_ranges = max(sizes, default=0) + 1
     starts = list(itertools.accumulate((sizes.get(index, 0) for index in range(n_ranges - 1)), initial=0))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offset = F.lit(starts)[F.col("_range")] + F.sum(size).over(so_far) - size

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from dockcast.frames import small_table
 from dockcast.functions.numbers import seeded_uniform
 from dockcast.schema import CITY_HOUR
-from dockcast.session import shuffle_partitions
 from dockcast.sources.scratch import materialize
 
 _PAIR_STATISTICS = "a long, b long, n long, mean double, squares double, a_wins long, b_wins long"
@@ -103,7 +102,7 @@ def bootstrap_intervals(scored: DataFrame, n_resamples: int = 1_000, seed: int =
     return (
         scored.groupBy("model", *CITY_HOUR)
         .agg(F.sum("abs_error").alias("error"), F.count("*").alias("n_rows"))
-        .repartition(shuffle_partitions(scored.sparkSession), *CITY_HOUR)
+        .repartition(scored.sparkSession.sparkContext.defaultParallelism, *CITY_HOUR)
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
         .withColumn("draw", seeded_uniform(seed, *CITY_HOUR, "resample"))
         .groupBy("model", "resample")

@@ -17,11 +17,6 @@ def get_session(app_name: str = "dockcast") -> SparkSession:
     return SparkSession.builder.appName(app_name).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the cluster is configured to shuffle into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs concurrently, so that one fills the cores that another leaves idle.
 

@@ -17,7 +17,6 @@ from pyspark.sql.types import (
 
 from dockcast.functions.numbers import parse_double, parse_whole, whole_or_null
 from dockcast.functions.times import parse_date, parse_time
-from dockcast.sources import files
 
 # Standard quoting, and no trimming: "city 1 " and "city 1" are different cities.
 _CSV_FORMAT = {
@@ -76,8 +75,6 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a file or folder with its declared types: CSV if the path ends in ``.csv``, else Parquet."""
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"There is no table at {path}")
     is_csv = path.rstrip("/").endswith(".csv")
     return conform(read_csv(spark, path) if is_csv else spark.read.parquet(path), schema)
 

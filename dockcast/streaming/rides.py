@@ -1,5 +1,9 @@
 """Tables kept current from a stream of rides."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +19,19 @@ from dockcast.streaming.runner import UNTIL_DRAINED, StreamJob, Trigger, start_q
 
 
 def running_demand(rides: DataFrame) -> DataFrame:
-    """Streaming demand counts in which each ``ride_seq`` counts once, however often it is delivered."""
-    return count_demand(keyed_rides(rides).select("ride_seq", *STATION_HOUR).dropDuplicates(["ride_seq"]))
+    """Streaming demand counts in which each ``ride_seq`` counts once, however often it is delivered.
+
+    A streaming ``dropDuplicates`` sends every copy of a ride to one task. So copies that arrive together
+    are dropped before that shuffle.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch["ride_seq"].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
+    keyed = keyed_rides(rides).select("ride_seq", *STATION_HOUR)
+    return count_demand(keyed.mapInArrow(without_copies, keyed.schema).dropDuplicates(["ride_seq"]))
 
 
 def start_demand_counts(rides: DataFrame, output: str, trigger: Trigger = UNTIL_DRAINED) -> StreamJob:
