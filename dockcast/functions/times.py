@@ -77,6 +77,11 @@ def calendar_parts(time: Column) -> dict[str, Column]:
     return {**weekly_slot(time), "date": time.cast("date")}
 
 
-def format_hour(hour_start: Column) -> Column:
-    """A whole hour as ``yyyy-MM-dd HH:mm:ss``."""
-    return hour_start.cast("string")
+def format_time(time: Column) -> Column:
+    """The time as ``yyyy-MM-dd HH:mm:ss``, with a fraction only if it has one.
+
+    Whole hours take their clock text from a table, which is several times faster than formatting it.
+    """
+    clock = F.lit([f" {hour:02d}:00:00" for hour in range(24)])[F.hour(time)]
+    whole_hour = F.concat(time.cast("date").cast("string"), clock)
+    return F.when(time == floor_hour(time), whole_hour).otherwise(time.cast("string"))

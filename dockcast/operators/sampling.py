@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.numbers import seeded_uniform
-from dockcast.functions.times import format_hour, hours_between
+from dockcast.functions.times import format_time, hours_between
 from dockcast.operators.demand import city_bounds
 from dockcast.operators.numbering import running_offset
 from dockcast.schema import HOUR_START, STATION, STATION_HOUR
@@ -25,7 +25,7 @@ def latest_rows(panel: DataFrame, n_rows: int) -> DataFrame:
     """The last rows by hour, city and station; all rows if there are fewer."""
     if n_rows < 0:
         raise ValueError("The number of rows must not be negative")
-    per_hour = panel.groupBy(HOUR_START).count().select(format_hour(F.col(HOUR_START)), "count")
+    per_hour = panel.groupBy(HOUR_START).count().select(format_time(F.col(HOUR_START)), "count")
     cut = _find_cut(sorted(per_hour.collect(), reverse=True), n_rows)
     if cut is None:
         return panel

@@ -1,25 +1,27 @@
 """Ingesting ride files, and the dataset builder in its modes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType, StructType
 
 from dockcast.operators.keys import ARRIVALS, LogColumns, keyed_rides, with_station_keys
 from dockcast.operators.numbering import random_position
 from dockcast.operators.probes import first_probes
 from dockcast.plans.dataset import (
+    LABELS_FILE,
+    TARGETS_FILE,
     UNCAPPED,
     DatasetOptions,
     numbered_panel,
-    read_labels,
-    read_targets,
     write_dataset,
     write_dataset_from_csv,
 )
 from dockcast.plans.ingest import ingest_ride_files, quarantine_untimed_rides
 from dockcast.plans.model_checks import SHUFFLE_SEED
 from dockcast.queries.inputs import table
-from dockcast.schema import HOUR_START, STATION_HOUR
+from dockcast.schema import HOUR_START, LABELS, STATION_HOUR, TARGETS
 from dockcast.sources.scratch import scratch_path
-from dockcast.sources.tables import times_as_text
+from dockcast.sources.tables import read_table, times_as_text
+from dockcast.sources.versions import Version
 
 
 def ingest_ride_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,43 +33,42 @@ def ingest_ride_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_eval_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of the default dataset, whose daytime hours are sampled per city, with their keys."""
     dataset = write_dataset(table(spark, data_dir, "rides"), scratch_path(spark, "dataset"))
-    return times_as_text(with_station_keys(read_labels(spark, dataset)))
+    return with_station_keys(_written_labels(spark, dataset))
 
 
 def build_eval_dataset_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels, by key, of a dataset built from raw CSV files without sampling hours."""
     lines = table(spark, data_dir, "ride_csv_lines")
     dataset = write_dataset_from_csv(lines, scratch_path(spark, "dataset"), UNCAPPED)
-    return times_as_text(with_station_keys(read_labels(spark, dataset)).select("id", *STATION_HOUR, "demand"))
+    return with_station_keys(_written_labels(spark, dataset)).select("id", *STATION_HOUR, "demand")
 
 
 def build_public_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The targets that models receive, for every daytime hour, as read back from their CSV files."""
     dataset = write_dataset(table(spark, data_dir, "rides"), scratch_path(spark, "dataset"), UNCAPPED)
-    return times_as_text(read_targets(spark, dataset))
+    return _written_targets(spark, dataset)
 
 
 def build_full_grid_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of every station at every hour of its city's span, nights included."""
     options = DatasetOptions("full", keep_hours=None, max_hours_by_city=None)
     dataset = write_dataset(table(spark, data_dir, "rides"), scratch_path(spark, "dataset"), options)
-    return times_as_text(read_labels(spark, dataset))
+    return _written_labels(spark, dataset)
 
 
 def build_observed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of the station-hours from 07:00 to 21:00 that had a ride."""
     options = DatasetOptions("observed_only", keep_hours=range(7, 22), max_hours_by_city=None)
     dataset = write_dataset(table(spark, data_dir, "rides"), scratch_path(spark, "dataset"), options)
-    return times_as_text(read_labels(spark, dataset))
+    return _written_labels(spark, dataset)
 
 
 def build_minimal_log_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Targets joined with labels, for a log that has only a station and a start time."""
     log = table(spark, data_dir, "rides").select("ride_seq", "start_station_id", "started_at")
     dataset = write_dataset(log, scratch_path(spark, "dataset"), UNCAPPED)
-    rows = read_targets(spark, dataset).join(read_labels(spark, dataset).select("id", "demand"), "id")
-    time_columns = [HOUR_START, "hour", "weekday", "date", "weekend"]
-    return times_as_text(rows.select("id", "start_station_id", *time_columns, "demand"))
+    rows = _written_targets(spark, dataset).join(_written_labels(spark, dataset).select("id", "demand"), "id")
+    return rows.select("id", "start_station_id", HOUR_START, "hour", "weekday", "date", "weekend", "demand")
 
 
 def build_arrival_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +92,16 @@ def probe_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffle_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target's place in a seeded random order."""
     return random_position(table(spark, data_dir, "eval_targets").select("id"), SHUFFLE_SEED, "row_no")
+
+
+def _written_targets(spark: SparkSession, dataset: Version) -> DataFrame:
+    return read_table(spark, dataset.path(TARGETS_FILE), _numbers_of(TARGETS))
+
+
+def _written_labels(spark: SparkSession, dataset: Version) -> DataFrame:
+    return read_table(spark, dataset.path(LABELS_FILE), _numbers_of(LABELS))
+
+
+def _numbers_of(schema: StructType) -> StructType:
+    """Typing only the numbers leaves dates and times as the files spell them."""
+    return StructType([field for field in schema if isinstance(field.dataType, NumericType)])

@@ -2,56 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dockcast.frames import named
+from dockcast.frames import named, union_all
+from dockcast.functions.numbers import clip_at_zero
 from dockcast.functions.times import day_number, week_start, weekly_slot
-from dockcast.operators.demand import demand_histogram
-from dockcast.operators.grids import training_panel
+from dockcast.operators.demand import city_hours, demand_histogram, stations_per_city
 from dockcast.operators.keys import keyed_targets
 from dockcast.operators.levels import LEVELS, LevelLookup, first_match
 from dockcast.operators.scoring import absolute_error
-from dockcast.schema import HOUR_START
-from dockcast.sources.scratch import broadcast_if_small, materialize
+from dockcast.schema import CITY_HOUR, HOUR_START, STATION
+from dockcast.sources.scratch import materialize, measure
+
+_STATION_LEVELS = [level for level, keys in LEVELS.items() if "station_key" in keys]
 
 
 def rolling_origin_errors(demand: DataFrame) -> DataFrame:
     """Per week and city, the error of a baseline fitted on all earlier weeks, next to predicting 0.
 
-    Running means over the weeks stand in for one refit per week. The city levels are never needed: in
-    the training grid, a station has earlier rows whenever its city has.
+    Running totals over the weeks stand in for one refit per week. The grid is not built: a row without
+    rides errs by its prediction, so the total error is the total prediction, corrected at rows with rides.
+    The city levels are never needed, as a station has earlier grid rows whenever its city has.
     """
-    hour = F.col(HOUR_START)
-    times = {"week_start": week_start(hour), **weekly_slot(hour)}
-
-    def earlier_weeks(keys: Sequence[str]) -> WindowSpec:
-        by_week = Window.partitionBy(*keys).orderBy(day_number(F.col("week_start")))
-        return by_week.rangeBetween(Window.unboundedPreceding, -1)
-
-    across_cities = [
-        F.sum("demand").over(window) / F.sum("n_rows").over(window)
-        for window in (earlier_weeks(LEVELS[6]), earlier_weeks(LEVELS[7]))
-    ]
-    fallback_per_hour = (
-        demand_histogram(demand)
-        .groupBy(HOUR_START)
-        .agg(F.sum(F.col("demand") * F.col("n_rows")).alias("demand"), F.sum("n_rows").alias("n_rows"))
-        .withColumns(times)
-        .select(HOUR_START, F.coalesce(*across_cities).alias("fallback"))
-        .dropna()
+    hours = measure(_hourly_outlook(demand))
+    earlier_rides = {
+        f"rides_{level}": F.sum("demand").over(_earlier_weeks(LEVELS[level])) for level in _STATION_LEVELS
+    }
+    prediction = _first_mean(otherwise=F.col("fallback"))
+    corrections = (
+        _with_week(demand)
+        .repartition(*STATION)
+        .withColumns(earlier_rides)
+        .join(hours.for_join(), CITY_HOUR)
+        .select(*CITY_HOUR, "demand", (absolute_error(prediction) - prediction).alias("error"))
     )
-    of_station = [F.avg("demand").over(earlier_weeks(LEVELS[level])) for level in (1, 2, 3)]
+    all_idle = hours.rows.select(*CITY_HOUR, "n_stations", F.col("total_prediction").alias("error"))
+    n_rows = F.sum("n_stations")
     return (
-        training_panel(demand)
-        .withColumns(times)
-        .withColumn("of_station", F.coalesce(*of_station))
-        .join(broadcast_if_small(fallback_per_hour), HOUR_START)
+        _with_week(union_all([all_idle, corrections]))
         .groupBy("week_start", "city_key")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.avg(absolute_error(F.coalesce("of_station", "fallback"))).alias("baseline_mae"),
-            F.avg("demand").alias("zero_mae"),
+            n_rows.alias("n_rows"),
+            clip_at_zero(F.sum("error") / n_rows).alias("baseline_mae"),
+            (F.sum("demand") / n_rows).alias("zero_mae"),
         )
     )
 
@@ -109,3 +103,42 @@ def unseen_city_errors(demand: DataFrame) -> DataFrame:
             mean_prediction.alias("mean_prediction"),
         )
     )
+
+
+def _with_week(rows: DataFrame) -> DataFrame:
+    hour = F.col(HOUR_START)
+    return rows.withColumns({"week_start": week_start(hour), **weekly_slot(hour)})
+
+
+def _earlier_weeks(keys: Sequence[str]) -> WindowSpec:
+    by_week = Window.partitionBy(*keys).orderBy(day_number(F.col("week_start")))
+    return by_week.rangeBetween(Window.unboundedPreceding, -1)
+
+
+def _first_mean(otherwise: Column) -> Column:
+    """Earlier rides per earlier hour, at the first station level that has such hours."""
+    means = (F.try_divide(F.zeroifnull(f"rides_{level}"), f"hours_{level}") for level in _STATION_LEVELS)
+    return F.coalesce(*means, otherwise)
+
+
+def _hourly_outlook(demand: DataFrame) -> DataFrame:
+    """What the earlier weeks say about each city-hour that has any: hours per level, and predictions."""
+    hours = materialize(city_hours(demand).join(stations_per_city(demand), "city_key"))
+    across_cities = [
+        F.sum("demand").over(window) / F.sum("n_stations").over(window)
+        for window in (_earlier_weeks(LEVELS[6]), _earlier_weeks(LEVELS[7]))
+    ]
+    calendar = hours.groupBy(HOUR_START).agg(*(F.sum(name).alias(name) for name in ("demand", "n_stations")))
+    fallback = _with_week(calendar).select(HOUR_START, F.coalesce(*across_cities).alias("fallback")).dropna()
+    in_city = {
+        level: _earlier_weeks([key for key in LEVELS[level] if key != "station_key"]) for level in _STATION_LEVELS
+    }
+    earlier_hours = {f"hours_{level}": F.count("*").over(window) for level, window in in_city.items()}
+    earlier_rides = {f"rides_{level}": F.sum("demand").over(window) for level, window in in_city.items()}
+    total_prediction = _first_mean(otherwise=F.col("fallback") * F.col("n_stations"))
+    return (
+        _with_week(hours)
+        .withColumns(earlier_hours | earlier_rides)
+        .join(fallback, HOUR_START)
+        .select(*CITY_HOUR, "n_stations", *earlier_hours, "fallback", total_prediction.alias("total_prediction"))
+    )

@@ -7,10 +7,12 @@ from dockcast.frames import named
 from dockcast.functions.numbers import histogram_median, is_missing
 from dockcast.operators.keys import with_station_keys
 from dockcast.operators.scoring import per_city_and_overall
-from dockcast.reports.sketches import QUANTILE_ACCURACY
 from dockcast.schema import STATION
 from dockcast.sources.scratch import materialize
 
+# Quantiles are off by at most 1 / accuracy in rank.
+_QUANTILE_ACCURACY = 5_000
+
 
 def errors_by_segment(scored: DataFrame, targets: DataFrame) -> DataFrame:
     """Error and bias per hour of the day, weekday and weather, next to always predicting 0."""
@@ -88,7 +90,7 @@ def error_quantiles(scored: DataFrame) -> DataFrame:
         scored,
         ["model"],
         F.count("*").alias("n_rows"),
-        F.percentile_approx("abs_error", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx("abs_error", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("quantiles"),
         F.max("abs_error").alias("max_error"),
     )
     quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(["p50", "p90", "p99"])]

@@ -1,9 +1,13 @@
-"""One-pass profiles of a ride log. Mergeable sketches are shuffled in place of rides."""
+"""One-pass profiles of a ride log.
 
-from pyspark.sql import DataFrame
+Mergeable sketches are shuffled in place of rides. They are merged in two steps, so that no task receives
+one from every input partition.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.frames import available
+from dockcast.frames import available, named
 from dockcast.functions.keys import city_key
 from dockcast.functions.numbers import finite_or_null
 from dockcast.functions.times import month_start, week_start
@@ -11,8 +15,8 @@ from dockcast.operators.keys import with_station_keys
 from dockcast.schema import HOUR_START, SITE_COLUMNS, WEATHER_COLUMNS
 
 MEASURED_COLUMNS = [*SITE_COLUMNS, *WEATHER_COLUMNS, "usage_time_minutes", "distance_meters"]
-# Quantiles are off by at most 1 / accuracy in rank.
-QUANTILE_ACCURACY = 5_000
+# At this size, a KLL sketch's quantiles are off by less than 0.04% in rank, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 8_000
 # Distinct counts are exact up to 2^14 values, and have a standard error of 0.8% beyond.
 _DISTINCT_LOG_ENTRIES = 14
 # Frequent-item counts are off by less than 1 / 2,500 of all rides.
@@ -22,33 +26,36 @@ _SKETCH_MERGE_GROUPS = 256
 
 def measured_columns_profile(rides: DataFrame) -> DataFrame:
     """Per city and measured column: exact counts and extremes, and approximate quartiles."""
-    names = available(rides, MEASURED_COLUMNS)
-    values = rides.select(
-        city_key(F.col("city")).alias("city_key"),
-        *(finite_or_null(F.col(name).cast("double")).alias(name) for name in names),
-    )
-    summaries = [
-        F.struct(
+
+    def summary(name: str) -> Column:
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("n_values"),
             F.min(name).alias("min_value"),
-            F.percentile_approx(name, [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("quartiles"),
             F.max(name).alias("max_value"),
+            F.kll_sketch_agg_double(name, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        for name in names
-    ]
+
+    def quantile(percent: int) -> Column:
+        estimate = F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100))
+        return F.when(F.col("n_values") > 0, estimate).alias(f"p{percent}")
+
+    values = {name: finite_or_null(F.col(name).cast("double")) for name in available(rides, MEASURED_COLUMNS)}
     return (
-        values.groupBy("city_key")
-        .agg(F.count("*").alias("n_rides"), F.array(*summaries).alias("summaries"))
+        rides.select(city_key(F.col("city")).alias("city_key"), _merge_group(), *named(values))
+        .groupBy("city_key", "merge_group")
+        .agg(F.count("*").alias("n_rides"), F.array(*map(summary, values)).alias("summaries"))
         .select("city_key", "n_rides", F.inline("summaries"))
+        .groupBy("city_key", "column_name")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.sum(F.col("n_rides") - F.col("n_values")).alias("n_missing"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .select(
-            "city_key",
-            "column_name",
-            "n_values",
-            (F.col("n_rides") - F.col("n_values")).alias("n_missing"),
-            "min_value",
-            *(F.col("quartiles")[index].alias(name) for index, name in enumerate(["p25", "p50", "p75"])),
-            "max_value",
+            "city_key", "column_name", "n_values", "n_missing", "min_value", *map(quantile, (25, 50, 75)), "max_value"
         )
     )
 
@@ -82,15 +89,14 @@ def station_coverage(keyed: DataFrame) -> DataFrame:
 def busiest_stations(rides: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The stations that hold at least ``min_share`` of all rides, by a frequent-items sketch.
 
-    Estimates never fall short, so no such station is missed. Sketches are merged in two steps, so that
-    no task receives one from every input partition.
+    Estimates never fall short, so no such station is missed.
     """
     if not 0.001 <= min_share <= 1:
         raise ValueError("The sketch resolves shares from 0.001 to 1")
     # The sketch takes one text per item. The length in front tells where the city ends.
     stations = with_station_keys(rides).select(
         F.concat(F.length("city_key"), F.lit(":"), "city_key", "station_key").alias("item"),
-        (F.spark_partition_id() % _SKETCH_MERGE_GROUPS).alias("merge_group"),
+        _merge_group(),
     )
     city_length = F.substring_index("item", ":", 1).cast("int")
     city_start = F.instr("item", ":") + 1
@@ -111,3 +117,7 @@ def busiest_stations(rides: DataFrame, min_share: float = 0.002) -> DataFrame:
             "total_rides",
         )
     )
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _SKETCH_MERGE_GROUPS).alias("merge_group")

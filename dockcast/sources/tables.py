@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 from dockcast.functions.numbers import parse_double, parse_whole, whole_or_null
-from dockcast.functions.times import parse_date, parse_time
+from dockcast.functions.times import format_time, parse_date, parse_time
 
 # Standard quoting, and no trimming: "city 1 " and "city 1" are different cities.
 _CSV_FORMAT = {
@@ -87,8 +87,9 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def times_as_text(table: DataFrame) -> DataFrame:
     """Dates as ``yyyy-MM-dd`` and times as ``yyyy-MM-dd HH:mm:ss``, the way CSV files hold them."""
-    times = [name for name, kind in table.dtypes if kind in ("date", "timestamp_ntz")]
-    return table.withColumns({name: F.col(name).cast("string") for name in times})
+    dates = {name: F.col(name).cast("string") for name, kind in table.dtypes if kind == "date"}
+    times = {name: format_time(F.col(name)) for name, kind in table.dtypes if kind == "timestamp_ntz"}
+    return table.withColumns(dates | times)
 
 
 def write_csv(table: DataFrame, path: str) -> None:

@@ -89,7 +89,7 @@ def test_only_iso_times_parse(spark):
 
 def test_hours_ignore_clock_changes(spark):
     def floored_plus_day(text):
-        return times.format_hour(times.add_hours(times.floor_hour(times.parse_time(text)), 24))
+        return times.format_time(times.add_hours(times.floor_hour(times.parse_time(text)), 24))
 
     cases = {
         "2025-03-08 02:59:59.999999": "2025-03-09 02:00:00",
@@ -100,6 +100,11 @@ def test_hours_ignore_clock_changes(spark):
     assert_maps(spark, floored_plus_day, cases)
 
 
+def test_times_format_as_they_were_written(spark):
+    texts = ["2025-03-09 02:00:00", "0999-01-01 23:00:00", "2025-03-09 02:00:00.5", "2025-03-09 02:30:00", None]
+    assert evaluate(spark, lambda text: times.format_time(times.parse_time(text)), texts) == texts
+
+
 def test_numbers_parse_without_java_literals(spark):
     rejected = dict.fromkeys(["12d", "7F", "0x1p3", "NaN", "1,5", "-", "", None])
     assert_maps(spark, numbers.parse_double, {"1.5": 1.5, "-1e3": -1000.0, "inf": math.inf} | rejected)
