@@ -25,7 +25,7 @@ from dockcast.plans import dataset, evaluation
 from dockcast.plans.backfill import backfill_panel
 from dockcast.plans.deliveries import BaselineTotals, DemandTable, RideLog
 from dockcast.plans.experiments import tune_blend
-from dockcast.plans.ingest import ingest_ride_files, ingested_log
+from dockcast.plans.ingest import ingest_folder, ingested_log
 from dockcast.plans.model_checks import check_models
 from dockcast.plans.prediction import write_predictions
 from dockcast.plans.promotion import ModelRegistry, retrain_and_promote
@@ -60,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Load new ride CSV files into a typed table."""
-    tables = ingest_ride_files(read_lines(spark, options.csv), options.output)
+    tables = ingest_folder(spark, options.csv, options.output)
     _show(tables.read("rejected_files").select(F.col("file_path").alias("rejected_file"), "lacks"))
 
 

@@ -25,10 +25,11 @@ def load_model(spark: SparkSession, path: str) -> DemandModel:
 
 
 def load_version(spark: SparkSession, version: Version) -> DemandModel:
-    kind = version.details.get("kind")
+    """Load one version. It may borrow the parts of another, by naming that one's relative ``parts_folder``."""
+    kind, folder = version.details.get("kind"), version.path(version.details.get("parts_folder", "."))
     if kind not in _KINDS:
         raise ModelError(f"{version.folder} holds no known kind of model")
-    return _KINDS[kind].read_parts(spark, version.folder, version.details["settings"])
+    return _KINDS[kind].read_parts(spark, folder, version.details["settings"])
 
 
 class Predictor:

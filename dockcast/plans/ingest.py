@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockcast.frames import union_all
 from dockcast.operators.keys import DEPARTURES, LogColumns, require_valid_times, untimed_rides
-from dockcast.sources.ride_csv import as_ride_log, parse_ride_files
+from dockcast.sources.ride_csv import as_ride_log, parse_ride_files, read_lines
 from dockcast.sources.stored_tables import DELETED, StoredTables
 from dockcast.sources.versions import Version, VersionedFolder
 
@@ -22,6 +22,12 @@ def ingested_log(spark: SparkSession, output: str) -> DataFrame:
     return as_ride_log(tables.read("rides"), tables.read("files"))
 
 
+def ingest_folder(spark: SparkSession, folder: str, output: str) -> StoredTables:
+    """Ingest a folder of CSV files, reading only those that earlier runs have not taken in."""
+    tables = ingested_tables(spark, output)
+    return ingest_ride_files(read_lines(spark, folder, tables.read("files") if tables.exists() else None), output)
+
+
 def ingest_ride_files(lines: DataFrame, output: str) -> StoredTables:
     """Add the rides of those files that are not in the table yet.
 

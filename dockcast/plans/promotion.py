@@ -1,5 +1,6 @@
 """Retraining, and replacing the live forecaster only by a better one."""
 
+import posixpath
 from collections.abc import Mapping
 from functools import partial
 from typing import Any
@@ -11,7 +12,6 @@ from dockcast.errors import ModelError
 from dockcast.frames import small_table
 from dockcast.functions.numbers import is_finite, repeatable_mean
 from dockcast.models.artifacts import load_version
-from dockcast.models.base import DemandModel
 from dockcast.models.training_data import TrainingData
 from dockcast.models.trees import TreeSettings
 from dockcast.operators.features import BASELINE_FEATURE
@@ -25,7 +25,8 @@ from dockcast.sources.versions import Version, VersionedFolder
 class ModelRegistry:
     """Every trained forecaster as its own version, and a pointer to the live one.
 
-    Promotion publishes a new pointer and nothing else, so a stop leaves one model or the other live.
+    Promotion publishes a new pointer and nothing else, so a stop leaves one model or the other live. The
+    pointer's folder, ``live``, can be loaded like any artifact.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,12 +44,6 @@ class ModelRegistry:
             return None
         return next(version for version in self._models.history() if version.number == pointer.details["model"])
 
-    def load_live(self) -> DemandModel:
-        version = self.live_version()
-        if version is None:
-            raise ModelError(f"No model is live in {self._pointers.root}")
-        return load_version(self.spark, version)
-
     def promote_best(self, candidates: Mapping[str, Version], targets: DataFrame, labels: DataFrame) -> DataFrame:
         """Score the named versions, and make the best one with only finite predictions live.
 
@@ -61,8 +56,7 @@ class ModelRegistry:
             raise ModelError("No candidate gives finite predictions, so none is promoted")
         winner = min(eligible, key=lambda name: scores[name]["mae"])
         if candidates[winner] != self.live_version():
-            with self._pointers.publish(model=candidates[winner].number) as pointer:
-                pointer.details["validation_mae"] = scores[winner]["mae"]
+            self._point_to(candidates[winner], scores[winner]["mae"])
         figures = ["n_rides", "n_grid_rows", "n_rows", "baseline_mae", "mae"]
         return small_table(
             self.spark,
@@ -71,6 +65,10 @@ class ModelRegistry:
             "baseline_mae double, mae double, is_live boolean",
         )
 
+    def _point_to(self, version: Version, validation_mae: float) -> None:
+        with self._pointers.publish(**version.details, model=version.number, validation_mae=validation_mae) as pointer:
+            pointer.details["parts_folder"] = posixpath.relpath(version.folder, pointer.folder)
+
     def _score(self, version: Version, targets: DataFrame, labels: DataFrame) -> dict[str, Any]:
         forecaster = load_version(self.spark, version)
         errors = forecaster.predict_features(validation_rows(forecaster.baseline, targets, labels)).agg(

@@ -28,15 +28,21 @@ class ParsedFiles(NamedTuple):
     malformed_lines: DataFrame
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, known_files: DataFrame | None = None) -> DataFrame:
     """Read a CSV file, or all files in a folder, as a table of numbered lines.
 
     ``file_id`` is a hash of ``file_path``, so a file keeps its id from run to run. Large files are read
-    in splits: a line's number is its place in its split plus the lines of the earlier splits.
+    in splits: a line's number is its place in its split plus the lines of the earlier splits. Files whose
+    path is among the ``known_files`` are dropped from the listing, and never opened.
     """
+    text = spark.read.text(path, recursiveFileLookup=True)
+    if known_files is not None:
+        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+        new_files = listing.join(known_files, "file_path", "left_anti").collect()
+        text = text.where(F.col("_metadata.file_path").isin([file["file_path"] for file in new_files]))
     split = ["file_path", "_split"]
     lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
+        text.select(
             F.col("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_place"),

@@ -22,6 +22,7 @@ from dockcast.functions.times import format_time, parse_date, parse_time
 _CSV_FORMAT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

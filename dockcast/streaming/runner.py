@@ -35,8 +35,9 @@ class StreamJob:
     def wait(self) -> StoredTables:
         """Block until the job ends. If one of its queries fails, the others are stopped."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self.tables

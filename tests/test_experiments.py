@@ -77,7 +77,7 @@ def test_importance_finds_the_planted_effect_and_ignores_constants(forecaster, v
 def test_only_a_strictly_better_model_goes_live(spark, planted, out):
     registry = ModelRegistry(spark, out)
     with pytest.raises(ModelError):
-        registry.load_live()
+        load_model(spark, f"{out}/live")
     first = retrain_and_promote(registry, planted.rides, planted.targets, planted.labels, replace(FEW_TREES, depth=1))
     assert rows(first, "candidate", "n_rides", "is_live") == [("retrained", planted.rides.count(), True)]
 
@@ -87,7 +87,7 @@ def test_only_a_strictly_better_model_goes_live(spark, planted, out):
     assert registry.live_version() == weak
     report = registry.promote_best({"weak": weak, "strong": strong, "equal": strong}, planted.targets, planted.labels)
     assert rows(report.where("is_live"), "candidate") == [("strong",)]
-    assert registry.load_live().trees.settings == FEW_TREES
+    assert load_model(spark, f"{out}/live").trees.settings == FEW_TREES
 
 
 def test_the_validation_loop_resumes_after_a_stop(planted, out):

@@ -5,7 +5,7 @@ import pytest
 from dockcast.checks.ride_files import require_acceptable_files
 from dockcast.errors import DataError
 from dockcast.plans.dataset import UNCAPPED, read_labels, write_dataset_from_csv
-from dockcast.plans.ingest import ingest_ride_files, ingested_log
+from dockcast.plans.ingest import ingest_folder, ingest_ride_files, ingested_log
 from dockcast.sources.ride_csv import read_lines
 from tests.support import at, rows, session_settings, stop_at_commit
 
@@ -57,18 +57,26 @@ def test_files_are_read_by_header_and_their_defects_reported(spark, folder, out)
 
 def test_reruns_and_restarts_add_no_line_twice(spark, folder, out):
     def ingest():
-        return ingest_ride_files(read_lines(spark, str(folder)), out)
+        return ingest_folder(spark, str(folder), out)
 
     ingest()
     (folder / "added.csv").write_text(FILES["bare file.csv"])
     (folder / "no_station.csv").write_text(FILES["bare file.csv"])
     with stop_at_commit():
         ingest()
-    for _ in range(2):
-        tables = ingest()
+    for rerun in (ingest, ingest, lambda: ingest_ride_files(read_lines(spark, str(folder)), out)):
+        tables = rerun()
         assert [tables.read(name).count() for name in ("rides", "malformed_lines", "rejected_files")] == [5, 2, 0]
 
 
+def test_ingested_files_are_not_opened_again(spark, folder, out):
+    packed = folder / "packed.csv.gz"
+    packed.write_bytes(gzip.compress(FILES["bare file.csv"].encode()))
+    ingest_folder(spark, str(folder), out)
+    packed.write_bytes(b"unreadable as gzip")
+    assert ingest_folder(spark, str(folder), out).read("rides").count() == 4
+
+
 def test_each_file_decides_its_own_time_and_city(spark, folder, out):
     dataset = write_dataset_from_csv(read_lines(spark, str(folder)), out, UNCAPPED)
     labels = rows(read_labels(spark, dataset), "city", "target_hour_start", "demand")

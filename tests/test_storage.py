@@ -3,6 +3,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from dockcast.frames import small_table
 from dockcast.sources import scratch
@@ -63,6 +65,17 @@ def test_csv_reads_back_unchanged(spark, out):
     assert rows(read_table(spark, f"{out}.csv", table.schema)) == rows(table)
 
 
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(st.randoms(use_true_random=True))
+def test_any_text_survives_csv(spark, draw):
+    pieces = ['"', ",", " ", "\n", "\r", "\t", "\\", "#", "\x00", "\x1f", "\x85", "\ufeff", "a", "\U0001f6b2"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(3000)]
+    table = small_table(spark, zip(range(3000), texts, texts[::-1]), "id long, first string, last string")
+    path = scratch.scratch_path(spark, "texts") + ".csv"
+    write_csv(table, path)
+    assert rows(read_table(spark, path, table.schema)) == rows(table)
+
+
 def test_a_report_is_one_sorted_file_even_without_rows(spark, out):
     write_report(spark.range(20).repartition(4), f"{out}/full", "id")
     [file] = Path(out, "full").glob("*.csv")
