@@ -48,14 +48,14 @@ class LevelLookup:
     from storage with no aggregate on top, which lets adaptive execution split a much-requested station.
     """
 
-    stations: DataFrame
-    cities: DataFrame
+    stations: MeasuredTable
+    cities: MeasuredTable
 
     def all_levels(self, rows: DataFrame) -> DataFrame:
         """Add ``level_1`` to ``level_7`` and ``level_city``, null where there is no group for the row."""
-        whole_grid = self.cities.where(F.col("city_key").isNull()).select("profile").scalar()
-        rows = _unpack(rows.join(self.stations, STATION, "left"), ["level_1", "level_2", "level_3"])
-        rows = _unpack(rows.join(self.cities, "city_key", "left"), ["level_4", "level_5", "level_city"])
+        whole_grid = self.cities.rows.where(F.col("city_key").isNull()).select("profile").scalar()
+        rows = _unpack(rows.join(self.stations.for_join(), STATION, "left"), ["level_1", "level_2", "level_3"])
+        rows = _unpack(rows.join(self.cities.for_join(), "city_key", "left"), ["level_4", "level_5", "level_city"])
         return _unpack(rows.withColumn("profile", whole_grid), ["level_6", "level_7"])
 
     def most_specific(self, rows: DataFrame, name: str, also: Mapping[str, Column] | None = None) -> DataFrame:
@@ -96,14 +96,15 @@ class GridTotals:
     def of_city(self, city: str) -> Self:
         """Only what the targets of one city can reach."""
         reachable = F.col("city_key").isNull() | (F.col("city_key") == city)
-        return type(self)(*(table._replace(rows=table.rows.where(reachable)) for table in (self.stations, self.cities)))
+        tables = (table.narrowed(lambda rows: rows.where(reachable)) for table in (self.stations, self.cities))
+        return type(self)(*tables)
 
     def lookup(self, value: Callable[[Column, Column], Column]) -> LevelLookup:
         """Look up a function of each group's ``n_rows`` and ``total_demand``. A null passes to the next level."""
         profile = F.zip_with("n_rows", "total_demand", lambda n_rows, total: value(n_rows, F.zeroifnull(total)))
         return LevelLookup(
-            self.stations.for_join().select(*STATION, profile.alias("profile")),
-            self.cities.for_join().select("city_key", profile.alias("profile")),
+            self.stations.narrowed(lambda rows: rows.select(*STATION, profile.alias("profile"))),
+            self.cities.narrowed(lambda rows: rows.select("city_key", profile.alias("profile"))),
         )
 
     def level_table(self) -> DataFrame:
@@ -142,10 +143,7 @@ def median_lookup(demand: DataFrame) -> LevelLookup:
         .agg(histogram_median("demand", "n_so_far", "n_all").alias("profile"))
     )
     profiles, of_station = materialize(_pack(medians, STATION)), F.col("station_key").isNotNull()
-    return LevelLookup(
-        measure(profiles.where(of_station)).for_join(),
-        measure(profiles.where(~of_station).drop("station_key")).for_join(),
-    )
+    return LevelLookup(measure(profiles.where(of_station)), measure(profiles.where(~of_station).drop("station_key")))
 
 
 def first_match(first_level: int = 1) -> tuple[Column, Column]:

@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,10 @@ class MeasuredTable(NamedTuple):
     rows: DataFrame
     n_bytes: int
 
+    def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "MeasuredTable":
+        """Apply a filter or projection that cannot enlarge the table, so that its size stays a bound."""
+        return MeasuredTable(narrow(self.rows), self.n_bytes)
+
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast only if their size allows it.
 
