@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.errors import ModelError
-from dockcast.frames import named, small_table
+from dockcast.frames import join_large, named, small_table
 from dockcast.functions.numbers import differs, finite_or_null, is_finite, is_missing
 
 RUN_KINDS = ("first", "second", "shuffled")
@@ -33,10 +33,9 @@ def audit_predictions(predictions: DataFrame, targets: DataFrame, entered: DataF
         "n_infinite": F.count_if(~is_missing(value) & ~is_finite(value)),
         "n_negative": F.count_if(value < 0),
     }
+    per_id = predictions.groupBy("model", "id").agg(*named(tallies))
     models = (
-        predictions.groupBy("model", "id")
-        .agg(*named(tallies))
-        .join(targets.select("id", F.lit(True).alias("is_target")), "id", "left")
+        join_large(per_id, targets.select("id", F.lit(True).alias("is_target")), "id", "left")
         .groupBy("model")
         .agg(
             *(F.sum(name).alias(name) for name in tallies),

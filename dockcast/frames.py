@@ -33,6 +33,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def join_large(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data. Put the one that may have a hot key on the left.
+
+    Left to itself, Spark broadcasts a side whose files look small, and ids and counts compress so well
+    that such files can hold tens of millions of rows.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of figures as a DataFrame. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockcast.frames import join_large
 from dockcast.functions.numbers import seeded_hash
 from dockcast.functions.times import add_hours, at_hour, hours_between
 from dockcast.operators.demand import city_bounds, station_activity
@@ -86,7 +87,7 @@ def active_window_grid(
     """Every hour of each station's window; with ``stations``, only for the stations listed there."""
     windows = active_windows(demand, rule)
     if stations is not None:
-        windows = windows.join(stations, STATION, "left_semi")
+        windows = join_large(windows, stations, STATION, "left_semi")
     return span_grid(windows, "window_start", "window_end")
 
 

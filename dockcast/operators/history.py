@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.frames import named
+from dockcast.frames import join_large, named
 from dockcast.functions.numbers import clip_at_zero
 from dockcast.functions.times import day_number, week_start, weekly_slot, weeks_between
 from dockcast.operators.demand import city_bounds, city_hours
@@ -68,7 +68,7 @@ def with_trend(rows: DataFrame, demand: DataFrame) -> DataFrame:
     weeks_ahead = F.coalesce(weeks_between(F.col("city_max_hour"), F.col(HOUR_START)), F.lit(0.0))
     trend = clip_at_zero(F.col(BASELINE_FEATURE) + slope * weeks_ahead)
     return (
-        rows.join(weekly_slopes(demand), STATION_SLOT, "left")
+        join_large(rows, weekly_slopes(demand), STATION_SLOT, "left")
         .join(broadcast_if_small(city_bounds(demand)), "city_key", "left")
         .select(*rows.columns, *named({"slope": slope, "weeks_ahead": weeks_ahead, "trend_pred": trend}))
     )

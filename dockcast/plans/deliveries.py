@@ -10,19 +10,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockcast.frames import join_large, union_all
 from dockcast.functions.times import weekly_slot
 from dockcast.models.baseline import BaselineModel
 from dockcast.operators.keys import with_ride_keys
 from dockcast.operators.levels import STATION_SLOT, GridTotals
 from dockcast.schema import CITY_HOUR, HOUR_START, STATION_HOUR
-from dockcast.sources.scratch import materialize
+from dockcast.sources.scratch import broadcast_if_small, broadcast_stored_if_small, materialize
 from dockcast.sources.stored_tables import DELETED, StoredTables
 from dockcast.sources.versions import Version
 
 
 def merged_log(rides: DataFrame, delivery: DataFrame) -> DataFrame:
     """The log with the delivery applied, for jobs that need it without storing it."""
-    kept = rides.join(delivery.select("ride_seq").distinct(), "ride_seq", "left_anti")
+    kept = rides.join(broadcast_if_small(delivery.select("ride_seq").distinct()), "ride_seq", "left_anti")
     return kept.unionByName(delivery.dropDuplicates(["ride_seq"]))
 
 
@@ -44,7 +45,8 @@ class RideLog:
         self.tables.upsert({"rides": delivery.select(stored.columns).dropDuplicates(["ride_seq"])})
         self.tables.compact()
         known = stored.select("ride_seq", F.lit("replaced").alias("outcome"))
-        return delivery.select("ride_seq").distinct().join(known, "ride_seq", "left").fillna({"outcome": "inserted"})
+        outcomes = join_large(delivery.select("ride_seq").distinct(), known, "ride_seq", "left")
+        return outcomes.fillna({"outcome": "inserted"})
 
 
 class RideCounts:
@@ -68,10 +70,10 @@ class RideCounts:
     def apply(self, delivery: DataFrame) -> None:
         """Upsert the groups whose count the delivery changes, and remove those that fall to 0."""
         entering = materialize(self._places(delivery).distinct())
-        leaving = self.tables.read("counted_rides").join(entering, "ride_seq", "left_semi")
+        leaving = self._stored_rows("counted_rides", entering)
         moves = entering.withColumn("demand", F.lit(1)).unionByName(leaving.withColumn("demand", F.lit(-1)))
         changes = materialize(_net_changes(moves))
-        counts = {name: self._updated(name, _total(changes, keys)) for name, keys in self.groupings.items()}
+        counts = {name: self._updated(name, changes) for name in self.groupings}
         self.tables.upsert({"counted_rides": entering, **counts})
         self.tables.compact()
 
@@ -80,9 +82,13 @@ class RideCounts:
         return with_ride_keys(rides).select("ride_seq", *STATION_HOUR)
 
     def _updated(self, name: str, changes: DataFrame) -> DataFrame:
-        keys = list(self.groupings[name])
-        touched = self.tables.read(name).join(changes, keys, "left_semi")
-        return _total(touched.unionByName(changes), keys).withColumn(DELETED, F.col("demand") == 0)
+        counts = _total(union_all([self._stored_rows(name, changes), changes]), self.groupings[name])
+        return counts.withColumn(DELETED, F.col("demand") == 0)
+
+    def _stored_rows(self, name: str, touching: DataFrame) -> DataFrame:
+        """The table's rows that share their key with a row of ``touching``."""
+        keys = self.tables.keys[name]
+        return self.tables.read(name).join(broadcast_stored_if_small(touching.select(keys)), keys, "left_semi")
 
 
 class DemandTable(RideCounts):

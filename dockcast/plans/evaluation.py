@@ -60,9 +60,9 @@ def screen_and_score(
     rules: dict[str, str] = SCORING_RULES,
 ) -> Screening:
     """Score the models whose predictions obey the rules; with ``entered``, only the models named there."""
-    if entered is not None:
-        predictions = predictions.join(entered, "model", "left_semi")
     audit = audit_predictions(predictions, labels, entered)
+    if entered is not None:
+        audit = audit.join(entered, "model", "left_semi")
     verdicts = broadcast_if_small(audit.select("model", defects_in_words(rules).alias("reason")))
     accepted = verdicts.where(F.col("reason") == "").select("model")
     scored = score(predictions.join(accepted, "model", "left_semi"), labels)

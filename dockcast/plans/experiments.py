@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dockcast.checks.tables import require_safe_targets
 from dockcast.errors import DataError
-from dockcast.frames import small_table, union_all
+from dockcast.frames import join_large, small_table, union_all
 from dockcast.functions.keys import city_key
 from dockcast.functions.numbers import repeatable_mean
 from dockcast.functions.times import weekly_slot
@@ -57,7 +57,7 @@ def validation_rows(baseline: BaselineModel, targets: DataFrame, labels: DataFra
     truth = labels.select("id", city_key(F.col("city")).alias("label_city"), "demand")
     features = inference_features(targets.withColumn(HOUR_START, target_time(targets)), baseline.lookup)
     kept = features.select("id", *STATION_HOUR, "hour", "weekday", *tree_inputs(FEATURES))
-    rows = materialize(kept.join(truth, "id"))
+    rows = materialize(join_large(kept, truth, "id"))
     if rows.isEmpty():
         raise DataError("No target has a label to validate against")
     return rows
@@ -194,8 +194,7 @@ def permutation_importance(trees: BoostedTrees, validation: DataFrame, seed: int
         for feature, column in zip(features, columns, strict=True)
     }
     variants = (
-        random_position(validation, seed, "place")
-        .join(donors, "place")
+        join_large(random_position(validation, seed, "place"), donors, "place")
         .withColumn("scrambled", F.explode(F.lit([None, *features])))
         .withColumns(values)
     )

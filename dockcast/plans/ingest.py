@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dockcast.frames import union_all
 from dockcast.operators.keys import DEPARTURES, LogColumns, require_valid_times, untimed_rides
 from dockcast.sources.ride_csv import as_ride_log, parse_ride_files, read_lines
+from dockcast.sources.scratch import broadcast_stored_if_small
 from dockcast.sources.stored_tables import DELETED, StoredTables
 from dockcast.sources.versions import Version, VersionedFolder
 
@@ -36,7 +37,8 @@ def ingest_ride_files(lines: DataFrame, output: str) -> StoredTables:
     """
     tables = ingested_tables(lines.sparkSession, output)
     if tables.exists():
-        lines = lines.join(tables.read("files"), "file_id", "left_anti")
+        ingested = broadcast_stored_if_small(tables.read("files").select("file_id"))
+        lines = lines.join(ingested, "file_id", "left_anti")
     parsed = parse_ride_files(lines)
     no_longer_rejected = parsed.headers.select("file_id", F.lit(True).alias(DELETED))
     tables.upsert(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.errors import DataError
+from dockcast.frames import join_large
 from dockcast.functions.times import weekly_slot
 from dockcast.models.baseline import BaselineModel
 from dockcast.models.training_data import TrainingData
@@ -67,7 +68,7 @@ def train_and_validate(
 
 def _write_scores(predictions: DataFrame, labels: DataFrame, output: str) -> Version:
     scores = per_city_and_overall(
-        with_station_keys(labels).join(predictions, "id"),
+        join_large(with_station_keys(labels), predictions, "id"),
         [],
         F.count("*").alias("n_rows"),
         F.avg("demand").alias("zero_mae"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockcast.frames import join_large
 from dockcast.models.artifacts import Predictor
 from dockcast.models.baseline import BaselineModel
 from dockcast.operators.blending import blend, blend_errors, single_finite_predictions
@@ -65,8 +66,8 @@ def blend_forecast(spark: SparkSession, data_dir: str, model: str = BLENDED_MODE
 def tune_blend_weight(spark: SparkSession, data_dir: str, model: str = BLENDED_MODEL) -> DataFrame:
     """The error of that mix at 21 even weights, with the best one marked."""
     labels = table(spark, data_dir, "eval_labels").select("id", "demand")
-    errors = blend_errors(_beside_baseline(spark, data_dir, model).join(labels, "id"), "prediction", decimals=9)
-    return errors.select("step", "alpha", "mae", "is_best")
+    rows = join_large(_beside_baseline(spark, data_dir, model), labels, "id")
+    return blend_errors(rows, "prediction", decimals=9).select("step", "alpha", "mae", "is_best")
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +94,4 @@ def unseen_city_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _beside_baseline(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     rides, targets, predictions = tables(spark, data_dir, "rides", "eval_targets", "predictions")
     rows = BaselineModel.fit(rides).lookup.most_specific(keyed_targets(targets), BASELINE_FEATURE)
-    return rows.join(single_finite_predictions(predictions, model), "id")
+    return join_large(rows, single_finite_predictions(predictions, model), "id")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructType
 
+from dockcast.frames import join_large
 from dockcast.operators.keys import ARRIVALS, LogColumns, keyed_rides, with_station_keys
 from dockcast.operators.numbering import random_position
 from dockcast.operators.probes import first_probes
@@ -67,7 +68,7 @@ def build_minimal_log_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Targets joined with labels, for a log that has only a station and a start time."""
     log = table(spark, data_dir, "rides").select("ride_seq", "start_station_id", "started_at")
     dataset = write_dataset(log, scratch_path(spark, "dataset"), UNCAPPED)
-    rows = _written_targets(spark, dataset).join(_written_labels(spark, dataset).select("id", "demand"), "id")
+    rows = join_large(_written_targets(spark, dataset), _written_labels(spark, dataset).select("id", "demand"), "id")
     return rows.select("id", "start_station_id", HOUR_START, "hour", "weekday", "date", "weekend", "demand")
 
 

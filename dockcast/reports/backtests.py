@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dockcast.frames import named, union_all
+from dockcast.frames import join_large, named, union_all
 from dockcast.functions.numbers import clip_at_zero
 from dockcast.functions.times import day_number, week_start, weekly_slot
 from dockcast.operators.demand import city_hours, demand_histogram, stations_per_city
@@ -57,8 +57,7 @@ def level_errors(baseline: LevelLookup, targets: DataFrame, labels: DataFrame) -
         level, value = first_match(first_level)
         lookups.append(F.struct(*named({"first_level": F.lit(first_level), "used_level": level, "prediction": value})))
     return (
-        baseline.all_levels(keyed_targets(targets))
-        .join(labels.select("id", "demand"), "id")
+        join_large(baseline.all_levels(keyed_targets(targets)), labels.select("id", "demand"), "id")
         .select("demand", F.inline(F.array(*lookups)))
         .where(F.col("used_level").isNotNull())
         .groupBy("first_level", "used_level")

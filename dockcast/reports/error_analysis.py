@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.frames import named
+from dockcast.frames import join_large, named
 from dockcast.functions.numbers import histogram_median, is_missing
 from dockcast.operators.keys import with_station_keys
 from dockcast.operators.scoring import per_city_and_overall
@@ -28,7 +28,7 @@ def errors_by_segment(scored: DataFrame, targets: DataFrame) -> DataFrame:
         "zero_mae": F.abs("demand"),
     }
     return (
-        scored.join(targets.select("id", *named(segments)), "id")
+        join_large(scored, targets.select("id", *named(segments)), "id")
         .groupBy("model", *segments)
         .agg(F.count("*").alias("n_rows"), *(F.sum(value).alias(name) for name, value in measures.items()))
         .unpivot(["model", "n_rows", *measures], list(segments), "segment_kind", "segment")

@@ -55,7 +55,7 @@ def read_lines(spark: SparkSession, path: str, known_files: DataFrame | None = N
         .agg(F.count("*").alias("n_lines"), F.max("_place").alias("last_place"))
         .select(*split, (lines_so_far - F.col("last_place")).alias("_shift"))
     )
-    return lines.join(shifts, split).select(
+    return lines.join(broadcast_if_small(shifts), split).select(
         F.xxhash64("file_path").alias("file_id"),
         "file_path",
         (F.col("_place") + F.col("_shift")).alias("line_no"),

@@ -82,11 +82,8 @@ def measure(lookup: DataFrame) -> MeasuredTable:
     A table whose files alone exceed the broadcast limit is not read again; their size stands in for it.
     """
     spark, path = lookup.sparkSession, scratch_path(lookup.sparkSession, "lookup")
-    written, n_bytes = _write_and_read(lookup, path), files.size_in_bytes(spark, path)
-    if n_bytes <= BROADCAST_LIMIT_BYTES:
-        row_bytes = " + ".join(map(_field_bytes, lookup.schema))
-        [(n_bytes,)] = written.coalesce(1).agg(F.expr(f"coalesce(sum({row_bytes}), 0)")).collect()
-    return MeasuredTable(written, n_bytes)
+    written, on_disk = _write_and_read(lookup, path), files.size_in_bytes(spark, path)
+    return MeasuredTable(written, on_disk if on_disk > BROADCAST_LIMIT_BYTES else _size(written.coalesce(1)))
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -94,6 +91,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return measure(lookup).for_join()
 
 
+def broadcast_stored_if_small(lookup: DataFrame) -> DataFrame:
+    """The same for rows that come straight from storage, and need not be written again to be measured."""
+    return MeasuredTable(lookup, _size(lookup)).for_join()
+
+
+def _size(rows: DataFrame) -> int:
+    row_bytes = " + ".join(map(_field_bytes, rows.schema))
+    [(n_bytes,)] = rows.agg(F.expr(f"coalesce(sum({row_bytes}), 0)")).collect()
+    return n_bytes
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from dockcast.frames import union_all
 from dockcast.session import run_together
+from dockcast.sources.scratch import broadcast_stored_if_small
 from dockcast.sources.versions import Version, VersionedFolder
 
 UPDATES_BEFORE_COMPACTION = 50
@@ -53,8 +54,9 @@ class StoredTables:
         parts = [self._read_part(version, name) for version in versions]
         keys = self.keys[name]
         if keys and len(parts) > 1:
-            changes = _newest_rows(parts[1:], keys)
-            parts = [parts[0].join(changes, keys, "left_anti").select(parts[0].columns), changes]
+            oldest, *updates = parts
+            replaced = broadcast_stored_if_small(union_all(updates).select(keys))
+            parts = [oldest.join(replaced, keys, "left_anti").select(oldest.columns), _newest_rows(updates, keys)]
         rows = union_all(parts)
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED) if DELETED in rows.columns else rows
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.frames import union_all
+from dockcast.frames import join_large, union_all
 from dockcast.functions.times import add_hours
 from dockcast.operators.attributes import first_known, ordered_values
 from dockcast.operators.demand import count_demand
@@ -80,7 +80,7 @@ def start_zero_filled_panel(rides: DataFrame, output: str, trigger: Trigger = UN
 def _extended_spans(reached: DataFrame, stored: DataFrame) -> DataFrame:
     """The new span of each station in the batch. Hours up to ``head_end`` and from ``tail_start`` are new."""
     before = stored.withColumnsRenamed({"first": "stored_first", "last": "stored_last"})
-    return reached.join(before, STATION, "left").select(
+    return join_large(reached, before, STATION, "left").select(
         *STATION,
         F.least("first", "stored_first").alias("first"),
         F.greatest("last", "stored_last").alias("last"),

@@ -8,7 +8,7 @@ tables, and only the predictions that came before their label are kept.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.frames import union_all
+from dockcast.frames import join_large, union_all
 from dockcast.functions.keys import city_key
 from dockcast.functions.numbers import is_finite
 from dockcast.operators.scoring import per_city_and_overall, with_errors
@@ -37,13 +37,13 @@ def start_model_scores(
         known_labels, totals = new_labels, []
         if tables.exists():
             known_labels = new_labels.union(_in_id_range(tables.read("labels"), new_predictions))
-            released = _in_id_range(tables.read("early_predictions"), new_labels).join(new_labels, "id")
+            released = join_large(_in_id_range(tables.read("early_predictions"), new_labels), new_labels, "id")
             totals = [tables.read("scores"), _error_totals(released)]
-        totals.append(_error_totals(new_predictions.join(known_labels, "id")))
+        totals.append(_error_totals(join_large(new_predictions, known_labels, "id")))
         return {
             "scores": _scores(union_all(totals)),
             "labels": new_labels,
-            "early_predictions": new_predictions.join(known_labels, "id", "left_anti"),
+            "early_predictions": join_large(new_predictions, known_labels, "id", "left_anti"),
         }
 
     return start_upserts(union_all([predictions, labels]), tables, changes_of, trigger, output_mode="append")

@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from dockcast.checks.predictions import audit_predictions
 from dockcast.operators.numbering import running_offset
+from dockcast.operators.scoring import score
+from dockcast.queries.inputs import tables
 from dockcast.sources import ride_csv, scratch
 from dockcast.sources.scratch import materialize
 from tests.support import session_settings
@@ -46,6 +49,14 @@ def test_the_lines_of_one_file_are_split(spark):
     assert largest_task(rides, "start_station_id") < N_ROWS / 6
 
 
+def test_growing_tables_are_not_broadcast_because_their_files_are_small(spark, odd_dir, capsys):
+    predictions, labels = tables(spark, odd_dir, "predictions", "eval_labels")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        score(predictions, labels).explain()
+        audit_predictions(predictions, labels).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_numbering_splits_a_hot_leading_key(spark):
     rows = spark.range(N_ROWS).withColumn("city", F.col("id") % 3)
     assert largest_task(running_offset(rows, ["city", "id"], "position"), "position") < N_ROWS / 6
