@@ -147,7 +147,7 @@ def write_dataset_from_csv(
     parsed = ride_csv.parse_ride_files(lines)
     log = materialize(ride_csv.as_ride_log(parsed.rides, parsed.headers))
     reports = {"rejected_files": parsed.rejected_files, "malformed_lines": parsed.malformed_lines}
-    return write_dataset(log, output, options, reports=reports)
+    return write_dataset(log, output, options, strict=strict, reports=reports)
 
 
 def read_targets(spark: SparkSession, dataset: Version) -> DataFrame:

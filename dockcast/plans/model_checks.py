@@ -10,6 +10,7 @@ from dockcast.frames import small_table, union_all
 from dockcast.functions.numbers import differs, is_finite, seeded_hash
 from dockcast.operators.probes import OPTIONAL_TARGET_COLUMNS
 from dockcast.plans.evaluation import Models, answer, run_each_model
+from dockcast.session import run_together
 
 SHUFFLE_SEED = 123
 
@@ -50,7 +51,8 @@ def _verdict(model: Transformer, probes: DataFrame) -> Row:
         F.when(F.count_if(defect) > 0, F.format_string(f"{words}: %d", F.count_if(defect)))
         for words, defect in defects.items()
     ]
-    runs = {"asked": probes.select("id")} | {run: answer(model, rows) for run, rows in inputs.items()}
+    answers = run_together(probes.sparkSession, [partial(answer, model, rows) for rows in inputs.values()])
+    runs = {"asked": probes.select("id")} | dict(zip(inputs, answers, strict=True))
     verdict = _side_by_side(runs).agg(
         F.count_if(F.col("n_asked") > 0),
         F.count_if(~is_finite(first)),

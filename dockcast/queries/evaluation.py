@@ -18,6 +18,7 @@ from dockcast.plans.evaluation import (
 from dockcast.plans.model_checks import check_models
 from dockcast.queries.inputs import table, tables
 from dockcast.reports import error_analysis, model_comparison
+from dockcast.session import run_together
 from dockcast.sources.scratch import scratch_path
 
 
@@ -53,10 +54,10 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checker's verdict on three saved models, of which the one shifted below zero should fail."""
     rides = table(spark, data_dir, "rides")
-    baseline = BaselineModel.fit(rides)
+    baseline, probes = run_together(spark, [lambda: BaselineModel.fit(rides), lambda: all_probes(rides)])
     shifted = BaselineModel(baseline.totals, offset=-1.0)
     artifacts = _save_all(spark, constant=ConstantModel(), baseline=baseline, shifted=shifted)
-    return check_models(artifacts, all_probes(rides)).drop("reason")
+    return check_models(artifacts, probes).drop("reason")
 
 
 def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ from dockcast.operators.levels import GridTotals
 from dockcast.plans.dataset import DatasetOptions
 from dockcast.queries.inputs import table, tables
 from dockcast.reports import demand_patterns, sketches
+from dockcast.session import run_together
 
 
 def grid_mode_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and share of zeros of the four kinds of grid, per city."""
     rides = table(spark, data_dir, "rides")
-    demand, in_cities = ride_demand(rides), training_demand(rides)
+    demand, in_cities = run_together(spark, [lambda: ride_demand(rides), lambda: training_demand(rides)])
     return demand_patterns.grid_profile(
         {
             "observed_only": (grids.observed_grid(demand), demand),
