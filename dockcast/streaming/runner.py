@@ -1,5 +1,6 @@
 """What the streaming jobs share: their file source, and a sink that applies each batch exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Jobs that start at the same time must not withdraw each other's defaults.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,7 @@ def start_upserts(
         tables.compact()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
+    with _STARTING, _state_defaults(stream.sparkSession):
         return StreamJob(tables, [writer.start(checkpointLocation=f"{tables.folder.root}/_stream")])
 
 

@@ -2,6 +2,9 @@
 
 import importlib
 import pkgutil
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
@@ -24,23 +27,46 @@ def statements():
                     yield pytest.param(query, sql[name.upper()], id=name)
 
 
-def compare(spark, query, sql, folder):
-    result = query(spark, folder)
+def run_selected(request, spark, folder) -> dict[Callable, Future]:
+    """Run the queries of the tests that use this fixture side by side, as each leaves most cores idle."""
+
+    def run(query):
+        result = query(spark, folder)
+        return result, result.toArrow()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in (test.callspec.params["query"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark):
+    return run_selected(request, spark, data_dir("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    no_measured_broadcasts = mock.patch.object(scratch, "BROADCAST_LIMIT_BYTES", -1)
+    with no_measured_broadcasts, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return run_selected(request, spark, odd_dir)
+
+
+def compare(query, actual, sql, folder):
     expected = open_duckdb(folder).sql(sql).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_table(result.toArrow(), expected, 1.1e-6 if query.__name__ in ROUNDED else 1e-9)
-    return result
+    assert_same_table(actual, expected, 1.1e-6 if query.__name__ in ROUNDED else 1e-9)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(statements()))
-def test_on_sample_data(spark, query, sql):
-    compare(spark, query, sql, data_dir("sf0.01"))
+def test_on_sample_data(query, sql, on_sample_data):
+    _, actual = on_sample_data[query].result()
+    compare(query, actual, sql, data_dir("sf0.01"))
 
 
 @pytest.mark.parametrize(("query", "sql"), list(statements()))
-def test_on_odd_rows_with_the_shuffle_joins_of_large_tables(spark, query, sql, odd_dir, capsys, monkeypatch):
-    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", -1)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        compare(spark, query, sql, odd_dir).explain()
+def test_on_odd_rows_with_the_shuffle_joins_of_large_tables(query, sql, on_odd_rows, odd_dir, capsys):
+    result, actual = on_odd_rows[query].result()
+    compare(query, actual, sql, odd_dir)
+    result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plan]
