@@ -25,11 +25,15 @@ def load_model(spark: SparkSession, path: str) -> DemandModel:
 
 
 def load_version(spark: SparkSession, version: Version) -> DemandModel:
-    """Load one version. It may borrow the parts of another, by naming that one's relative ``parts_folder``."""
-    kind, folder = version.details.get("kind"), version.path(version.details.get("parts_folder", "."))
+    kind = version.details.get("kind")
     if kind not in _KINDS:
         raise ModelError(f"{version.folder} holds no known kind of model")
-    return _KINDS[kind].read_parts(spark, folder, version.details["settings"])
+    return _KINDS[kind].read_parts(spark, parts_folder(version), version.details["settings"])
+
+
+def parts_folder(version: Version) -> str:
+    """Where a version's parts lie: in its own folder, unless it borrows those of another version."""
+    return version.path(version.details.get("parts_folder", "."))
 
 
 class Predictor:

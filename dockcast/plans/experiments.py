@@ -157,7 +157,8 @@ def tune_blend(artifact: str, targets: DataFrame, labels: DataFrame, n_steps: in
     predicted = forecaster.trees.predict(validation_rows(forecaster.baseline, targets, labels))
     errors = materialize(blend_errors(predicted, TREE_PREDICTION, n_steps))
     best = errors.where("is_best").first()
-    forecaster.with_alpha(best["alpha"]).save(spark, artifact, validation_mae=best["mae"])
+    counts = VersionedFolder(spark, artifact).current().details.get("counts", {})
+    forecaster.with_alpha(best["alpha"]).save(spark, artifact, counts=counts, validation_mae=best["mae"])
     return errors
 
 

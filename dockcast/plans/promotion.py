@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dockcast.errors import ModelError
 from dockcast.frames import small_table
 from dockcast.functions.numbers import is_finite, repeatable_mean
-from dockcast.models.artifacts import load_version
+from dockcast.models.artifacts import load_version, parts_folder
 from dockcast.models.training_data import TrainingData
 from dockcast.models.trees import TreeSettings
 from dockcast.operators.features import BASELINE_FEATURE
@@ -32,17 +32,14 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._models = VersionedFolder(spark, f"{root}/models")
-        self._pointers = VersionedFolder(spark, f"{root}/live")
+        self._live = VersionedFolder(spark, f"{root}/live")
 
     def train(self, rides: DataFrame, settings: TreeSettings = TreeSettings()) -> Version:
         """Train and save a candidate without making it live."""
         return train_forecaster(TrainingData.from_rides(rides), self._models.root, settings)
 
     def live_version(self) -> Version | None:
-        pointer = self._pointers.latest()
-        if pointer is None:
-            return None
-        return next(version for version in self._models.history() if version.number == pointer.details["model"])
+        return self._live.latest()
 
     def promote_best(self, candidates: Mapping[str, Version], targets: DataFrame, labels: DataFrame) -> DataFrame:
         """Score the named versions, and make the best one with only finite predictions live.
@@ -60,14 +57,15 @@ class ModelRegistry:
         figures = ["n_rides", "n_grid_rows", "n_rows", "baseline_mae", "mae"]
         return small_table(
             self.spark,
-            [(name, *(score[figure] for figure in figures), name == winner) for name, score in scores.items()],
+            [(name, *(score.get(figure) for figure in figures), name == winner) for name, score in scores.items()],
             "candidate string, n_rides long, n_train long, n_rows long, "
             "baseline_mae double, mae double, is_live boolean",
         )
 
     def _point_to(self, version: Version, validation_mae: float) -> None:
-        with self._pointers.publish(**version.details, model=version.number, validation_mae=validation_mae) as pointer:
-            pointer.details["parts_folder"] = posixpath.relpath(version.folder, pointer.folder)
+        with self._live.publish(**version.details) as pointer:
+            borrowed = posixpath.relpath(parts_folder(version), pointer.folder)
+            pointer.details.update(parts_folder=borrowed, validation_mae=validation_mae)
 
     def _score(self, version: Version, targets: DataFrame, labels: DataFrame) -> dict[str, Any]:
         forecaster = load_version(self.spark, version)
@@ -77,7 +75,7 @@ class ModelRegistry:
             repeatable_mean(absolute_error("prediction")).alias("mae"),
             F.bool_and(is_finite(F.col("prediction"))).alias("is_finite"),
         )
-        return version.details["counts"] | errors.first().asDict()
+        return version.details.get("counts", {}) | errors.first().asDict()
 
 
 def retrain_and_promote(

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from dockcast.cli import main
+from dockcast.models.artifacts import load_model
 from dockcast.models.constant import ConstantModel
 from dockcast.sources.tables import write_csv
 from dockcast.sources.versions import VersionedFolder
@@ -38,8 +39,26 @@ def test_the_exit_status_tells_whether_any_model_failed(spark, run, tmp_path):
     assert run("check-models --rides @rides --models-dir @models") == 1
 
 
+def test_the_live_model_can_be_tuned_and_then_challenged(spark, run, tmp_path):
+    validation = "--targets @dataset --labels @dataset"
+    assert run("build-dataset --csv @csv --output @dataset --strict") == 0
+    assert run(f"retrain --rides @rides --registry @registry {validation} --trees 1") == 0
+    assert run(f"tune-blend --artifact @registry/live {validation}") == 0
+    assert run(f"retrain --rides @rides --registry @registry {validation} --trees 1") == 0
+    assert load_model(spark, str(tmp_path / "registry/live")).alpha == 0
+
+
+def test_reports_are_printed(run, odd_dir, capsys):
+    dataset = f"--targets {odd_dir}/eval_targets.parquet --labels {odd_dir}/eval_labels.parquet"
+    assert run(f"evaluate --predictions {odd_dir}/predictions.parquet {dataset} --output @scores") == 0
+    assert "not entered" in capsys.readouterr().out
+    assert run("validate --rides @rides --output @validation --trees 1 --held-out-hours 1") == 0
+    assert "forecaster_mae" in capsys.readouterr().out
+
+
 def test_stored_tables_from_deliveries_and_streams(spark, run, tmp_path):
-    assert run("deliver --delivery @rides --store @store") == 0
+    for _ in range(2):
+        assert run("deliver --delivery @rides --store @store") == 0
     assert run("backfill --store @store --output @panel --last-day 2025-03-06") == 0
     assert run("stream alerts --source @rides --artifact @store/baseline --output @alerts") == 0
     assert VersionedFolder(spark, str(tmp_path / "alerts")).latest() is not None
