@@ -55,6 +55,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def make_session_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder inside ``parent`` that lasts until this application ends."""
     path = f"{parent.rstrip('/')}/dockcast-{uuid.uuid4().hex}"

@@ -48,13 +48,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and read them back.
 
     Unlike a cache, the written table cuts the lineage, survives the loss of executors, lets each
     reader prune columns, and tells the optimiser its real size.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"), compression)
 
 
 class MeasuredTable(NamedTuple):
@@ -102,8 +102,8 @@ def _size(rows: DataFrame) -> int:
     return n_bytes
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
