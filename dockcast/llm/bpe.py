@@ -122,16 +122,16 @@ class PrefixEncoder:
         spellings = {token: symbol for symbol, token in symbols.items()}
         self.rank_of_pair: dict[tuple[int, int], int] = {}
         self.origins = dict.fromkeys(spellings, (-1, _NO_TOKEN, _NO_TOKEN))
-        made = set(spellings)
+        used_unmade = set()
         for rank, (left, right, merged) in enumerate(merges):
-            if left not in made or right not in made:
-                raise ValueError("A merge uses a token that no earlier merge makes")
-            made.add(merged)
+            used_unmade.update(part for part in (left, right) if part not in spellings)
             # A merge never happens if an earlier one reaches across the two tokens.
             if left in spellings and right in spellings and self.are_compatible(left, right):
                 spellings[merged] = spellings[left] + spellings[right]
                 self.origins[merged] = (rank, left, right)
                 self.rank_of_pair[left, right] = rank
+        if not used_unmade.isdisjoint(spellings):
+            raise ValueError("A merge uses a token that only a later merge makes, which training never leads to")
         self.lengths = {token: len(spelling) for token, spelling in spellings.items()}
         self.matcher = SuffixMatcher({spelling: token for token, spelling in spellings.items()})
         self._may_follow = _Memo(self._test_pair)
