@@ -38,8 +38,8 @@ def remove_repeated_chunks(docs: DataFrame, window_lines: int = 2, divisor: int
     firsts = equal_bytes.agg(F.min(F.struct(key, "chunk")).alias("place")).select("place.*")
     compared = join_lookup(suspected, firsts.groupBy(key).agg(F.collect_set("chunk").alias(spared)), key, "left")
 
-    removed = F.coalesce(F.array_except(suspects, spared), suspects)
-    compared = compared.withColumn(suspects, F.flatten(F.transform(removed, _line_numbers)))
+    suspect_lines, spared_lines = (F.flatten(F.transform(name, _line_numbers)) for name in (suspects, spared))
+    compared = compared.withColumn(suspects, F.array_except(suspect_lines, F.coalesce(spared_lines, F.array())))
     changed = compared.withColumns({"text": _text_without(F.col(suspects)), "n_lines_removed": F.size(suspects)})
     return clean.withColumn("n_lines_removed", F.lit(0)).drop(key, suspects).union(changed.drop(key, suspects, spared))
 
@@ -116,4 +116,5 @@ def _line_numbers(chunk: Column) -> Column:
 
 
 def _slice(lines: Column, chunk: Column) -> Column:
-    return F.slice(lines, chunk["first"], chunk["last"] - chunk["first"] + 1)
+    """The chunk's lines. Inside a lambda, the built-in ``slice`` would copy all lines for every chunk."""
+    return F.transform(_line_numbers(chunk), lambda line: F.element_at(lines, line))
