@@ -2,3 +2,10 @@
 
 *Demand* is the number of rides that start at a station in an hour.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the library code that they run with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,10 +14,10 @@ from dockcast import schema
 from dockcast.checks.ride_files import check_ride_files, require_acceptable_files
 from dockcast.errors import ModelError
 from dockcast.models.baseline import BaselineModel
+from dockcast.models.boosting import TreeSettings
 from dockcast.models.cold_start import ColdStartModel
 from dockcast.models.constant import ConstantModel
 from dockcast.models.training_data import TrainingData
-from dockcast.models.trees import TreeSettings
 from dockcast.operators.grids import WindowRule
 from dockcast.operators.keys import DEPARTURES, LogColumns
 from dockcast.operators.probes import all_probes, first_probes
@@ -231,7 +231,7 @@ def _artifacts(spark: SparkSession, options: Options) -> dict[str, str]:
 
 
 def _tree_settings(options: Options) -> TreeSettings:
-    return TreeSettings(options.trees, options.depth, options.learning_rate, options.min_leaf_rows, seed=options.seed)
+    return TreeSettings(options.trees, options.depth, options.learning_rate, options.leaf_penalty, seed=options.seed)
 
 
 def _show(report: DataFrame) -> None:
@@ -314,7 +314,7 @@ def _add_tree_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--trees", type=int, default=default.n_trees)
     command.add_argument("--depth", type=int, default=default.depth)
     command.add_argument("--learning-rate", type=float, default=default.learning_rate)
-    command.add_argument("--min-leaf-rows", type=int, default=default.min_leaf_rows)
+    command.add_argument("--leaf-penalty", type=float, default=default.leaf_penalty)
     command.add_argument("--seed", type=int, default=default.seed)
 
 

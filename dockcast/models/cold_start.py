@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.numbers import clip_at_zero
 from dockcast.models.base import DemandModel, Settings
+from dockcast.models.boosting import TreeSettings
 from dockcast.models.training_data import TrainingData
-from dockcast.models.trees import QUICK_TREES, TREE_PREDICTION, BoostedTrees, TreeSettings
+from dockcast.models.trees import TREE_PREDICTION, BoostedTrees
 from dockcast.operators.features import CONTEXT_FEATURES, with_context_features
 from dockcast.operators.keys import keyed_targets
 from dockcast.schema import STATION
@@ -26,7 +27,7 @@ class ColdStartModel(DemandModel):
         self.known_stations = known_stations
 
     @classmethod
-    def fit(cls, data: TrainingData, settings: TreeSettings = QUICK_TREES) -> Self:
+    def fit(cls, data: TrainingData, settings: TreeSettings = TreeSettings()) -> Self:
         return cls(BoostedTrees.fit(data.features, settings, CONTEXT_FEATURES), data.demand.select(STATION).distinct())
 
     def _transform(self, targets: DataFrame) -> DataFrame:
@@ -37,8 +38,8 @@ class ColdStartModel(DemandModel):
 
     def write_parts(self, spark: SparkSession, folder: str) -> Settings:
         self.known_stations.write.parquet(f"{folder}/stations")
-        return self.trees.write_parts(folder)
+        return self.trees.write_parts(spark, folder)
 
     @classmethod
     def read_parts(cls, spark: SparkSession, folder: str, settings: Settings) -> Self:
-        return cls(BoostedTrees.read_parts(folder, settings), spark.read.parquet(f"{folder}/stations"))
+        return cls(BoostedTrees.read_parts(spark, folder, settings), spark.read.parquet(f"{folder}/stations"))

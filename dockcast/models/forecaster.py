@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from dockcast.models.base import DemandModel, Settings
 from dockcast.models.baseline import BaselineModel
+from dockcast.models.boosting import TreeSettings
 from dockcast.models.training_data import TrainingData
-from dockcast.models.trees import TREE_PREDICTION, BoostedTrees, TreeSettings
+from dockcast.models.trees import TREE_PREDICTION, BoostedTrees
 from dockcast.operators.blending import blend
 from dockcast.operators.features import inference_features
 from dockcast.operators.sampling import latest_rows
@@ -53,7 +54,7 @@ class Forecaster(DemandModel):
     def write_parts(self, spark: SparkSession, folder: str) -> Settings:
         self.stations.write.parquet(f"{folder}/stations")
         return {
-            "trees": self.trees.write_parts(folder),
+            "trees": self.trees.write_parts(spark, folder),
             "baseline": self.baseline.write_parts(spark, folder),
             "alpha": self.alpha,
         }
@@ -61,7 +62,7 @@ class Forecaster(DemandModel):
     @classmethod
     def read_parts(cls, spark: SparkSession, folder: str, settings: Settings) -> Self:
         return cls(
-            BoostedTrees.read_parts(folder, settings["trees"]),
+            BoostedTrees.read_parts(spark, folder, settings["trees"]),
             BaselineModel.read_parts(spark, folder, settings["baseline"]),
             spark.read.parquet(f"{folder}/stations"),
             settings["alpha"],

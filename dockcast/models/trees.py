@@ -1,126 +1,86 @@
-"""Gradient-boosted regression trees with absolute-error loss, fitted by MLlib."""
+"""Boosted regression trees with absolute-error loss over tables of feature rows."""
 
-import math
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.errors import DataError
-from dockcast.functions.numbers import finite_or_null
+from dockcast.functions.numbers import seeded_uniform
 from dockcast.models.base import Settings
+from dockcast.models.boosting import TreeSettings, boost
+from dockcast.models.ensemble import Ensemble, Tree
 from dockcast.operators.features import FEATURES, tree_inputs
 from dockcast.schema import STATION_HOUR
-from dockcast.session import run_together
-from dockcast.sources.scratch import enable_checkpoints
+from dockcast.sources import files
 
 TREE_PREDICTION = "tree_prediction"
 
-# MLlib rejects missing features. A value below all real ones lets a single split set them apart.
-_MISSING_FEATURE = -1e30
-# Every level of every tree is a Spark job, so tasks must be large enough to repay their scheduling.
-_MIN_ROWS_PER_TASK = 25_000
-_MAX_ROWS_PER_TASK = 2_000_000
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """How the trees are grown. MLlib has no penalty on leaf values; ``min_leaf_rows`` restrains them."""
-
-    n_trees: int = 500
-    depth: int = 6
-    learning_rate: float = 0.05
-    min_leaf_rows: int = 10
-    n_bins: int = 64
-    seed: int = 42
-
-
-# For jobs that fit many models. MLlib's first tree is a full least-squares fit, so the first few dozen
-# trees bring most of the gain. Longer steps would overshoot the small counts instead of speeding this up.
-QUICK_TREES = TreeSettings(n_trees=25)
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Fitted trees, with the features that they expect."""
+    """Fitted trees, the features that they expect, and how many rows, and rows without demand, they learned from."""
 
-    ensemble: GBTRegressionModel
+    ensemble: Ensemble
     features: Sequence[str]
     settings: TreeSettings
     n_train: int
+    n_zero_rows: int
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: TreeSettings, features: Sequence[str] = FEATURES) -> Self:
-        """Fit to the ``demand`` of feature rows.
-
-        MLlib samples its split candidates by position, so the rows are put in a fixed order to make the
-        fit repeatable. It also checkpoints its own progress, which keeps a lost executor cheap.
-        """
-        n_rows = rows.count()
+        """Fit to the ``demand`` of feature rows. The same rows and settings give the same trees on any cluster."""
+        n_rows, n_zero_rows = rows.agg(F.count("*"), F.count_if(F.col("demand") == 0)).first()
         if n_rows == 0:
             raise DataError("There are no rows to train on")
-        enable_checkpoints(rows.sparkSession)
-        examples = (
-            _with_vectors(rows, features)
-            .repartition(_n_tasks(rows.sparkSession, n_rows), *STATION_HOUR)
-            .sortWithinPartitions(STATION_HOUR)
-            .select("_features", "demand")
-        )
-        learner = GBTRegressor(
-            featuresCol="_features",
-            labelCol="demand",
-            predictionCol=TREE_PREDICTION,
-            lossType="absolute",
-            maxIter=settings.n_trees,
-            maxDepth=settings.depth,
-            stepSize=settings.learning_rate,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.n_bins,
-            seed=settings.seed,
+        examples = rows.select(
+            _vector(features).alias("features"),
+            F.col("demand").cast("double").alias("label"),
+            seeded_uniform(settings.seed, F.lit("bin borders"), *STATION_HOUR).alias("draw"),
         )
-        return cls(learner.fit(examples), list(features), settings, n_rows)
+        return cls(boost(examples, n_rows, settings), list(features), settings, n_rows, n_zero_rows)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the unclipped ``tree_prediction`` to feature rows."""
-        vectors = _with_vectors(rows, self.features)
-        return self.ensemble.transform(vectors).select(*rows.columns, TREE_PREDICTION)
-
-    def error_curve(self, rows: DataFrame) -> list[float]:
-        """The mean absolute error on labelled rows after each tree, with negative predictions as 0.
+        ensemble = self.ensemble
 
-        MLlib gives the mean of |p - label| after each tree, but cannot clip. Clipping lowers the error
-        by the negative part of p, (|p| - p) / 2. Both means come from the same call with other labels:
-        0 for |p|, and for p a floor that no prediction reaches, as a tree moves it by one step at most.
-        """
-        vectors = _with_vectors(rows, self.features)
-        floor = -self.settings.n_trees * self.settings.learning_rate
+        def predict_batch(features: pa.Array) -> pa.Array:
+            return pa.array(ensemble.predict(features))
 
-        def distance_to(label: Column):
-            return lambda: self.ensemble.evaluateEachIteration(vectors.withColumn("demand", label), "absolute")
+        return rows.withColumn(TREE_PREDICTION, F.arrow_udf(predict_batch, "double")(_vector(self.features)))
 
-        curves = run_together(rows.sparkSession, map(distance_to, [F.col("demand"), F.lit(0.0), F.lit(floor)]))
-        return [error - (size - (height + floor)) / 2 for error, size, height in zip(*curves, strict=True)]
+    def error_curve(self, rows: DataFrame) -> list[float]:
+        """The mean absolute error on labelled rows after each tree, with negative predictions as 0, in one pass."""
+        ensemble = self.ensemble
 
-    def write_parts(self, folder: str) -> Settings:
-        self.ensemble.save(f"{folder}/trees")
-        return {"features": self.features, "growth": asdict(self.settings), "n_train": self.n_train}
+        def add_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                demand, stages = batch["demand"].to_numpy(), ensemble.staged_predictions(batch["features"])
+                errors = [np.abs(np.maximum(predictions, 0) - demand).sum() for predictions in stages]
+                yield pa.record_batch({"tree": range(len(errors)), "error": errors, "n": len(errors) * [len(demand)]})
 
-    @classmethod
-    def read_parts(cls, folder: str, settings: Settings) -> Self:
-        ensemble = GBTRegressionModel.load(f"{folder}/trees")
-        return cls(ensemble, settings["features"], TreeSettings(**settings["growth"]), settings["n_train"])
+        examples = rows.select(_vector(self.features).alias("features"), "demand")
+        by_tree = examples.mapInArrow(add_errors, "tree long, error double, n long").groupBy("tree")
+        return [error for _, error in sorted(by_tree.agg(F.sum("error") / F.sum("n")).collect())]
 
+    def write_parts(self, spark: SparkSession, folder: str) -> Settings:
+        content = json.dumps(asdict(self.ensemble), default=np.ndarray.tolist)
+        files.write_bytes(spark, f"{folder}/trees.json", content.encode())
+        sizes = {"n_train": self.n_train, "n_zero_rows": self.n_zero_rows}
+        return {"features": self.features, "growth": asdict(self.settings), "sizes": sizes}
 
-def _with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    values = F.array(*tree_inputs(features))
-    filled = F.transform(values, lambda value: F.coalesce(finite_or_null(value), F.lit(_MISSING_FEATURE)))
-    return rows.withColumn("_features", array_to_vector(filled))
+    @classmethod
+    def read_parts(cls, spark: SparkSession, folder: str, settings: Settings) -> Self:
+        saved = json.loads(files.read_bytes(spark, f"{folder}/trees.json"))
+        trees = [Tree(list(map(tuple, tree["splits"])), np.array(tree["leaf_values"])) for tree in saved["trees"]]
+        ensemble = Ensemble(saved["borders"], saved["constant"], trees)
+        return cls(ensemble, settings["features"], TreeSettings(**settings["growth"]), **settings["sizes"])
 
 
-def _n_tasks(spark: SparkSession, n_rows: int) -> int:
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    return max(to_fill_cores, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+def _vector(features: Sequence[str]) -> Column:
+    return F.array(*(F.col(name).cast("double") for name in tree_inputs(features)))

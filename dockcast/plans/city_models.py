@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from dockcast.frames import union_all
 from dockcast.models.artifacts import load_model
 from dockcast.models.baseline import BaselineModel
+from dockcast.models.boosting import TreeSettings
 from dockcast.models.forecaster import Forecaster
 from dockcast.models.training_data import TrainingData
-from dockcast.models.trees import QUICK_TREES, BoostedTrees, TreeSettings
+from dockcast.models.trees import BoostedTrees
 from dockcast.operators.keys import with_station_keys
 from dockcast.session import run_together
 from dockcast.sources.versions import VersionedFolder
@@ -28,7 +29,7 @@ def city_artifact(root: str, city: str) -> str:
 
 
 def train_city_models(
-    data: TrainingData, root: str, settings: TreeSettings = QUICK_TREES, min_rows: int = MIN_ROWS_FOR_CITY_MODEL
+    data: TrainingData, root: str, settings: TreeSettings = TreeSettings(), min_rows: int = MIN_ROWS_FOR_CITY_MODEL
 ) -> list[str]:
     """Fit and save a forecaster for each city with enough grid rows, and return those cities."""
     spark, features = data.demand.sparkSession, data.features

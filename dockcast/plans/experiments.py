@@ -1,6 +1,6 @@
 """Experiments that decide how the forecaster is trained. Validation labels never take part in a fit.
 
-Fitting is a long chain of small Spark jobs, so the runs of an experiment are fitted side by side.
+Fitting is a chain of Spark jobs, so the runs of an experiment are fitted side by side.
 """
 
 import itertools
@@ -19,9 +19,10 @@ from dockcast.functions.numbers import repeatable_mean
 from dockcast.functions.times import weekly_slot
 from dockcast.models.artifacts import load_model
 from dockcast.models.baseline import BaselineModel
+from dockcast.models.boosting import TreeSettings
 from dockcast.models.forecaster import Forecaster
 from dockcast.models.training_data import TrainingData
-from dockcast.models.trees import QUICK_TREES, TREE_PREDICTION, BoostedTrees, TreeSettings
+from dockcast.models.trees import TREE_PREDICTION, BoostedTrees
 from dockcast.operators.blending import blend_errors
 from dockcast.operators.features import BASELINE_FEATURE, FEATURES, inference_features, tree_inputs
 from dockcast.operators.history import with_trend
@@ -47,7 +48,7 @@ FEATURE_SETS = {
     "plus_month": [*FEATURES, "month"],
     "plus_trend": [*FEATURES, "trend_pred"],
 }
-# The fewest training rows that a leaf may rest on, from the most to the least restrained.
+# Leaf penalties, from the most to the least restrained.
 REGULARISATIONS = {"strong": 100, "light": 1}
 
 
@@ -82,7 +83,7 @@ def compare_training_samples(
     data: TrainingData,
     validation: DataFrame,
     samples: Mapping[str, Callable[[DataFrame], DataFrame]] = TRAINING_SAMPLES,
-    settings: TreeSettings = QUICK_TREES,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Errors per ``run_name`` of trees fitted on subsets of the grid. The baseline sees all of it.
 
@@ -102,7 +103,7 @@ def compare_feature_sets(
     data: TrainingData,
     validation: DataFrame,
     feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS,
-    settings: TreeSettings = QUICK_TREES,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Errors per ``feature_set``. Besides the standard features, a set may use ``month`` and ``trend_pred``."""
     spark = validation.sparkSession
@@ -125,14 +126,14 @@ def search_tree_parameters(
     validation: DataFrame,
     artifact: str,
     depths: Sequence[int] = (4, 6),
-    settings: TreeSettings = QUICK_TREES,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Training and validation error per depth and regularisation. Saves the best; the simplest wins ties."""
     spark, grid = validation.sparkSession, data.features
     candidates = list(itertools.product(sorted(depths), REGULARISATIONS))
 
     def try_candidate(depth: int, regularisation: str) -> tuple[BoostedTrees, float, float]:
-        trees = BoostedTrees.fit(grid, replace(settings, depth=depth, min_leaf_rows=REGULARISATIONS[regularisation]))
+        trees = BoostedTrees.fit(grid, replace(settings, depth=depth, leaf_penalty=REGULARISATIONS[regularisation]))
         return trees, mean_error(trees, grid), mean_error(trees, validation)
 
     runs = run_together(spark, [partial(try_candidate, *candidate) for candidate in candidates])

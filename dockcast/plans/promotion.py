@@ -12,8 +12,8 @@ from dockcast.errors import ModelError
 from dockcast.frames import small_table
 from dockcast.functions.numbers import is_finite, repeatable_mean
 from dockcast.models.artifacts import load_version, parts_folder
+from dockcast.models.boosting import TreeSettings
 from dockcast.models.training_data import TrainingData
-from dockcast.models.trees import TreeSettings
 from dockcast.operators.features import BASELINE_FEATURE
 from dockcast.operators.scoring import absolute_error
 from dockcast.plans.experiments import validation_rows

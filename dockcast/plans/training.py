@@ -4,10 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from dockcast.models.boosting import TreeSettings
 from dockcast.models.forecaster import Forecaster
 from dockcast.models.multiplicative import DemandFactors, wet_hours
 from dockcast.models.training_data import TrainingData
-from dockcast.models.trees import TreeSettings
 from dockcast.operators.demand import training_demand
 from dockcast.operators.grids import training_panel
 from dockcast.operators.keys import training_rides
@@ -25,7 +25,9 @@ def train_forecaster(
     counts = dict(sorted(training_counts(data.demand, data.baseline.levels).collect()))
     log.info("Training on %s", counts)
     forecaster = Forecaster.fit(data, settings, n_latest_rows)
-    counts["n_tree_rows"] = forecaster.trees.n_train
+    n_rows, n_zeros = forecaster.trees.n_train, forecaster.trees.n_zero_rows
+    log.info("The trees were fitted on %d zero and %d non-zero rows", n_zeros, n_rows - n_zeros)
+    counts |= {"n_tree_rows": n_rows, "n_tree_zero_rows": n_zeros, "n_tree_nonzero_rows": n_rows - n_zeros}
     return forecaster.save(data.demand.sparkSession, artifact, counts=counts)
 
 

@@ -10,8 +10,8 @@ from dockcast.errors import DataError
 from dockcast.frames import join_large
 from dockcast.functions.times import weekly_slot
 from dockcast.models.baseline import BaselineModel
+from dockcast.models.boosting import TreeSettings
 from dockcast.models.training_data import TrainingData
-from dockcast.models.trees import TreeSettings
 from dockcast.operators.demand import training_demand
 from dockcast.operators.features import BASELINE_FEATURE
 from dockcast.operators.grids import zero_filled

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.models.artifacts import Predictor, load_model
 from dockcast.models.base import DemandModel
+from dockcast.models.boosting import TreeSettings
 from dockcast.models.cold_start import ColdStartModel
 from dockcast.models.constant import ConstantModel
 from dockcast.models.linear_plugin import LinearPlugin
 from dockcast.models.plugin import PluginModel
 from dockcast.models.training_data import TrainingData
-from dockcast.models.trees import QUICK_TREES, BoostedTrees
+from dockcast.models.trees import BoostedTrees
 from dockcast.operators.features import BASELINE_FEATURE
 from dockcast.plans import city_models, experiments, training, validation
 from dockcast.plans.deliveries import merged_log
@@ -23,6 +24,8 @@ from dockcast.schema import STATION_HOUR
 from dockcast.session import run_together
 from dockcast.sources.scratch import scratch_path
 
+# For the queries that fit many models. At the default learning rate, these bring nearly all of the gain.
+QUICK_TREES = TreeSettings(n_trees=100)
 # A rule of thumb for the linear plug-in: warmth and transit stops raise demand, rain lowers it.
 RULE_OF_THUMB = {"intercept": 0.5, "temperature_2m": 0.05, "precipitation": -0.4, "transit_stop_count_500m": 0.1}
 
@@ -56,7 +59,7 @@ def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target's prediction from surroundings, weather and time alone."""
     rides, targets = tables(spark, data_dir, "rides", "eval_targets")
-    model = ColdStartModel.fit(TrainingData.from_rides(rides))
+    model = ColdStartModel.fit(TrainingData.from_rides(rides), QUICK_TREES)
     return model.transform(targets).select("id", "is_new_station", "prediction")
 
 
@@ -64,7 +67,7 @@ def per_city_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target's prediction by its own city's forecaster, or else by the baseline."""
     rides, targets = tables(spark, data_dir, "rides", "eval_targets")
     root = scratch_path(spark, "city-models")
-    city_models.train_city_models(TrainingData.from_rides(rides), root)
+    city_models.train_city_models(TrainingData.from_rides(rides), root, QUICK_TREES)
     return city_models.predict_by_city(root, targets)
 
 
@@ -88,20 +91,20 @@ def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_sample_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation errors of trees fitted on a balanced sample, on the latest rows, and on all rows."""
-    errors = experiments.compare_training_samples(*_training_and_validation(spark, data_dir))
+    errors = experiments.compare_training_samples(*_training_and_validation(spark, data_dir), settings=QUICK_TREES)
     return errors.select("run_name", "city_key", "n_train", "n_rows", "mae")
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation errors with the baseline feature removed, or with a month or trend feature added."""
-    errors = experiments.compare_feature_sets(*_training_and_validation(spark, data_dir))
+    errors = experiments.compare_feature_sets(*_training_and_validation(spark, data_dir), settings=QUICK_TREES)
     return errors.select("feature_set", "city_key", "n_features", "n_rows", "zero_mae", "mae")
 
 
 def tree_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation error for two depths and two strengths of regularisation."""
     data, rows = _training_and_validation(spark, data_dir)
-    return experiments.search_tree_parameters(data, rows, scratch_path(spark, "forecaster"))
+    return experiments.search_tree_parameters(data, rows, scratch_path(spark, "forecaster"), settings=QUICK_TREES)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,13 +31,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder or context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut its lineage in the shared folder. Without a folder it silently never does."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 @functools.cache
 def _session_folder(spark: SparkSession, parent: str) -> str:
     return files.make_session_folder(spark, parent)

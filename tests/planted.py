@@ -7,11 +7,11 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockcast.models.trees import TreeSettings
+from dockcast.models.boosting import TreeSettings
 from dockcast.schema import LABELS, TARGETS
 from tests.support import at, ride, ride_log, table_of
 
-FEW_TREES = TreeSettings(n_trees=4)
+FEW_TREES = TreeSettings(n_trees=20, depth=3, learning_rate=0.25)
 
 TRAINING_DAYS, VALIDATION_DAYS = range(21), range(21, 28)
 HOURS = range(7, 19)

@@ -23,7 +23,7 @@ def test_from_raw_files_to_a_leaderboard(spark, run, tmp_path):
     assert run("check-files --csv @csv --strict") == 0
     assert run("ingest --csv @csv --output @ingested") == 0
     assert run("build-dataset --ingested @ingested --output @dataset --grid-mode FULL --all-hours --caps") == 0
-    assert run("train --csv @csv --artifact @models/trees --trees 2 --min-leaf-rows 1") == 0
+    assert run("train --csv @csv --artifact @models/trees --trees 2 --depth 1 --leaf-penalty 1") == 0
     assert run("train --rides @rides --artifact @models/constant --kind constant") == 0
     assert run("predict --artifact @models/constant --targets @dataset --output @predictions") == 0
     assert run("evaluate --models-dir @models --targets @dataset --labels @dataset --output @scores") == 0
@@ -42,9 +42,9 @@ def test_the_exit_status_tells_whether_any_model_failed(spark, run, tmp_path):
 def test_the_live_model_can_be_tuned_and_then_challenged(spark, run, tmp_path):
     validation = "--targets @dataset --labels @dataset"
     assert run("build-dataset --csv @csv --output @dataset --strict") == 0
-    assert run(f"retrain --rides @rides --registry @registry {validation} --trees 1") == 0
+    assert run(f"retrain --rides @rides --registry @registry {validation} --trees 1 --depth 1") == 0
     assert run(f"tune-blend --artifact @registry/live {validation}") == 0
-    assert run(f"retrain --rides @rides --registry @registry {validation} --trees 1") == 0
+    assert run(f"retrain --rides @rides --registry @registry {validation} --trees 1 --depth 1") == 0
     assert load_model(spark, str(tmp_path / "registry/live")).alpha == 0
 
 
@@ -52,7 +52,7 @@ def test_reports_are_printed(run, odd_dir, capsys):
     dataset = f"--targets {odd_dir}/eval_targets.parquet --labels {odd_dir}/eval_labels.parquet"
     assert run(f"evaluate --predictions {odd_dir}/predictions.parquet {dataset} --output @scores") == 0
     assert "not entered" in capsys.readouterr().out
-    assert run("validate --rides @rides --output @validation --trees 1 --held-out-hours 1") == 0
+    assert run("validate --rides @rides --output @validation --trees 1 --depth 1 --held-out-hours 1") == 0
     assert "forecaster_mae" in capsys.readouterr().out
 
 

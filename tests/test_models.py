@@ -1,22 +1,26 @@
 import json
 import math
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import PythonException
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from dockcast.errors import DataError, ModelError
 from dockcast.functions.numbers import is_finite
+from dockcast.models import boosting
 from dockcast.models.artifacts import Predictor, load_model
+from dockcast.models.boosting import TreeSettings
 from dockcast.models.cold_start import ColdStartModel
 from dockcast.models.constant import ConstantModel
 from dockcast.models.linear_plugin import LinearPlugin
 from dockcast.models.plugin import PluginModel
 from dockcast.models.trees import BoostedTrees
 from dockcast.plans.city_models import city_artifact, predict_by_city, train_city_models
+from dockcast.plans.experiments import mean_error
 from dockcast.plans.training import train_demand_factors, train_forecaster
 from dockcast.queries.inputs import table
 from dockcast.schema import HOUR_START, STATION
@@ -30,6 +34,11 @@ def predictions(model, targets):
     return rows(model.transform(targets), "id", "prediction")
 
 
+def numbered_grid(spark, n_rows, **expressions):
+    keys = ["'Vorn' AS city_key", "string(id) AS station_key", f"id AS {HOUR_START}"]
+    return spark.range(n_rows).selectExpr(*keys, *(f"{value} AS {name}" for name, value in expressions.items()))
+
+
 def mae(predicted, labels):
     return predicted.join(labels, "id").agg(F.avg(F.abs(F.col("prediction") - F.col("demand")))).first()[0]
 
@@ -95,17 +104,34 @@ def test_a_fit_does_not_depend_on_the_order_of_its_rows(planted, forecaster):
         BoostedTrees.fit(grid.limit(0), FEW_TREES)
 
 
-def test_the_error_curve_equals_scoring_the_trees_one_by_one(planted):
-    features = ["hour_sin", "precipitation", "transit_stop_count_500m"]
-    overshooting = replace(FEW_TREES, depth=2, learning_rate=0.9)
-    trees = BoostedTrees.fit(planted.data.features, overshooting, features)
-    sample = planted.data.features.where("station_key = '0' AND city_key = 'Vorn'")
-    values = np.array(rows(sample, *features, "demand"))
-    per_tree = [[tree.predict(Vectors.dense(row[:-1])) for tree in trees.ensemble.trees] for row in values]
-    staged = np.cumsum(np.array(per_tree) * trees.ensemble.treeWeights, axis=1)
-    assert (staged < 0).any()
-    expected = np.abs(np.maximum(staged, 0) - values[:, [-1]]).mean(axis=0)
-    assert trees.error_curve(sample) == pytest.approx(expected.tolist())
+def test_a_fit_on_sampled_borders_does_not_depend_on_cores_or_tasks(spark):
+    grid = numbered_grid(spark, 120_000, rain="sin(id)", snowfall="cos(id * id)", demand="int(3 + 2 * rain + snowfall)")
+
+    def fitted(cores, fan_in):
+        on_cluster = mock.patch.object(SparkContext, "defaultParallelism", cores)
+        with on_cluster, mock.patch.multiple(boosting, _FAN_IN=fan_in, _TREES_PER_STORE=fan_in):
+            trees = BoostedTrees.fit(grid.repartition(cores), replace(FEW_TREES, n_trees=12), ["rain", "snowfall"])
+        return rows(trees.predict(grid.where(F.col(HOUR_START) < 5000)), HOUR_START, "tree_prediction")
+
+    assert fitted(cores=2, fan_in=32) == fitted(cores=7, fan_in=3)
+
+
+def test_trees_learn_the_median_and_set_missing_values_apart(spark):
+    grid = numbered_grid(spark, 3000, rain="nullif(id % 3, 2)", demand="nvl(10 * rain, 4) + if(id % 5 = 0, 1000, 0)")
+    trees = BoostedTrees.fit(grid, TreeSettings(n_trees=8, depth=2, learning_rate=0.5), ["rain"])
+    fitted = dict(rows(trees.predict(grid).select("rain", "tree_prediction").distinct()))
+    assert fitted == pytest.approx({0: 0, 1: 10, None: 4}, abs=0.05)
+
+
+def test_the_error_curve_equals_scoring_ever_more_trees(planted, forecaster):
+    def cut_to(n_trees):
+        ensemble = forecaster.trees.ensemble
+        return replace(forecaster.trees, ensemble=replace(ensemble, constant=0.0, trees=ensemble.trees[:n_trees]))
+
+    grid = planted.data.features
+    assert not cut_to(20).predict(grid).where("tree_prediction < 0").isEmpty()
+    curve = cut_to(20).error_curve(grid)
+    assert [curve[n - 1] for n in (1, 7, 20)] == pytest.approx([mean_error(cut_to(n), grid) for n in (1, 7, 20)])
 
 
 def test_the_cold_start_model_needs_no_history(spark, planted, out):
