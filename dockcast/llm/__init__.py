@@ -5,10 +5,3 @@ operators ``vec_id`` and ``embedding``. Where an operator adds a column, it repl
 name; all other input columns are left alone, whatever they are called. Intermediate results are Parquet tables
 in the session's shared checkpoint folder, so the loss of an executor costs only its running tasks.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
