@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.array_sums import sum_arrays
 from dockcast.models.ensemble import Ensemble, Split, Tree, binned, feature_columns, leaves_of
 from dockcast.sources.scratch import materialize
 
@@ -30,8 +31,6 @@ FEATURE_SHARE = 0.5
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 2_000_000
 # Residuals are stored again after so many trees; in between, every pass applies the newer trees.
 _TREES_PER_STORE = 100
-# The most sets of histograms that one task or the driver adds up.
-_FAN_IN = 32
 # Leaf medians are read off a scale of residuals that is fine near zero and grows by about 13% a step.
 _FINEST_RESIDUAL, _STEPS_PER_E, _LAST_STEP = 0.02, 8, 127
 _RESIDUAL_SCALE = _FINEST_RESIDUAL * np.sinh(np.arange(-_LAST_STEP, _LAST_STEP + 1) / _STEPS_PER_E)
@@ -85,7 +84,7 @@ def boost(examples: DataFrame, n_rows: int, settings: TreeSettings) -> Ensemble:
             blocks, n_stored = _updated_blocks(blocks, trees[n_stored:]), len(trees)
         growing += [()] * min(per_pass, settings.n_trees - len(trees) - len(growing))
         questions, growing = list(map(question, growing)), []
-        for asked, counts in zip(questions, _count(blocks, n_tasks, trees[n_stored:], questions), strict=True):
+        for asked, counts in zip(questions, _count(blocks, trees[n_stored:], questions), strict=True):
             if isinstance(asked, _LeafQuestion):
                 trees.append(Tree(asked.splits, settings.learning_rate * asked.medians(counts, settings.leaf_penalty)))
             else:
@@ -184,38 +183,22 @@ def _stored(bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bins": [bins.tobytes()], "residuals": [residuals.tobytes()]})
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], newer_trees: Sequence[Tree]) -> Iterator[_Block]:
+def _unpacked(batches: Iterable[pa.RecordBatch], newer_trees: Sequence[Tree]) -> Iterator[_Block]:
     return (_Block(stored, newer_trees) for batch in batches for stored in batch.to_pylist())
 
 
-def _count(blocks: DataFrame, n_tasks: int, newer_trees: Sequence[Tree], questions: Sequence) -> list[np.ndarray]:
-    """One pass: every question's counts over all rows. Tasks' counts are added up in a tree of bounded fan-in."""
+def _count(blocks: DataFrame, newer_trees: Sequence[Tree], questions: Sequence) -> list[np.ndarray]:
+    """One pass: every question's counts over all rows."""
     ends = list(itertools.accumulate(math.prod(question.shape) for question in questions))
 
-    def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(ends[-1], np.int64)
+    def count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        counts = np.empty(ends[-1], np.int32)
         for block in _unpacked(batches, newer_trees):
-            counts += np.concatenate([part for question in questions for part in question.count(block)])
-        yield _compressed(counts)
+            start = 0
+            for part in (part for question in questions for part in question.count(block)):
+                counts[start : start + len(part)] = part
+                start += len(part)
+            yield counts
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _compressed(_total(batches, ends[-1]))
-
-    sums = blocks.mapInArrow(count_rows, "counts binary, dtype string")
-    while n_tasks > _FAN_IN:
-        n_tasks = math.ceil(n_tasks / _FAN_IN)
-        sums = sums.repartition(n_tasks).mapInArrow(add_up, sums.schema)
-    parts = np.split(_total(sums.toArrow().to_batches(), ends[-1]), ends[:-1])
+    parts = np.split(sum_arrays(blocks, count_blocks, ends[-1], np.int64), ends[:-1])
     return [part.reshape(question.shape) for part, question in zip(parts, questions, strict=True)]
-
-
-def _compressed(counts: np.ndarray) -> pa.RecordBatch:
-    narrow = counts.astype(np.min_scalar_type(-1 - counts.max()))
-    return pa.record_batch({"counts": [pa.compress(narrow.tobytes(), asbytes=True)], "dtype": [narrow.dtype.name]})
-
-
-def _total(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
-    total = np.zeros(size, np.int64)
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        total += np.frombuffer(pa.decompress(row["counts"], size * np.dtype(row["dtype"]).itemsize), row["dtype"])
-    return total

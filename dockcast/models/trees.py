@@ -18,6 +18,7 @@ from dockcast.models.ensemble import Ensemble, Tree
 from dockcast.operators.features import FEATURES, tree_inputs
 from dockcast.schema import STATION_HOUR
 from dockcast.sources import files
+from dockcast.sources.scratch import temporary_tables
 
 TREE_PREDICTION = "tree_prediction"
 
@@ -43,7 +44,9 @@ class BoostedTrees:
             F.col("demand").cast("double").alias("label"),
             seeded_uniform(settings.seed, F.lit("bin borders"), *STATION_HOUR).alias("draw"),
         )
-        return cls(boost(examples, n_rows, settings), list(features), settings, n_rows, n_zero_rows)
+        with temporary_tables(rows.sparkSession):
+            ensemble = boost(examples, n_rows, settings)
+        return cls(ensemble, list(features), settings, n_rows, n_zero_rows)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the unclipped ``tree_prediction`` to feature rows."""

@@ -61,6 +61,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"{path} could not be renamed to {new_path}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the running job made itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def make_session_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder inside ``parent`` that lasts until this application ends."""
     path = f"{parent.rstrip('/')}/dockcast-{uuid.uuid4().hex}"

@@ -1,9 +1,13 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import atexit
 import functools
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +19,7 @@ from dockcast.sources import files
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 # Values take 8 bytes each; the rest allows for null bits, padding and the join's hash table.
 _BYTES_PER_FIELD, _BYTES_PER_ELEMENT = 16, 12
+_paths_of_block: ContextVar[list[str]] = ContextVar("paths_of_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="dockcast-"))
+        context.setCheckpointDir(own_folder := tempfile.mkdtemp(prefix="dockcast-"))
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
     return folder or context.getCheckpointDir()
 
 
@@ -38,7 +44,21 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path on shared storage. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    path = f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    _paths_of_block.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block when it ends, instead of on exit."""
+    token = _paths_of_block.set(paths := [])
+    try:
+        yield
+    finally:
+        _paths_of_block.reset(token)
+        for path in paths:
+            files.remove(spark, path)
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -50,6 +70,15 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, "table"), compression)
 
 
+def materialize_parts(rows: DataFrame, part: str, n_parts: int) -> list[DataFrame]:
+    """Split rows in one pass by a column of numbers from 0, into tables that each read only their own files."""
+    spark, path, schema = rows.sparkSession, scratch_path(rows.sparkSession, "parts"), rows.drop(part).schema
+    rows.hint("rebalance", part).write.parquet(path, partitionBy=part)
+    written = set(files.list_names(spark, path))
+    folders = ([f"{path}/{name}"] if name in written else [] for name in (f"{part}={n}" for n in range(n_parts)))
+    return [spark.read.schema(schema).parquet(*folder) for folder in folders]
+
+
 class MeasuredTable(NamedTuple):
     """A stored lookup table and its size in memory, which can be many times its size on disk."""
 
