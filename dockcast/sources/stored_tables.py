@@ -1,5 +1,6 @@
 """Parquet tables that incremental and streaming jobs update together."""
 
+import itertools
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -23,10 +24,18 @@ class StoredTables:
     An update writes only its own rows, so its cost follows the delivery rather than the history. Each
     of its rows replaces the stored row with the same key. A table without key columns only grows. Keys
     must be unique and not null.
+
+    With ``keep_snapshots``, a long-running writer removes its own versions once so many newer snapshots exist.
+    Keep at least 2 if others read while it writes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Mapping[str, Sequence[str]]):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Mapping[str, Sequence[str]], keep_snapshots: int | None = None
+    ):
+        if keep_snapshots is not None and keep_snapshots < 1:
+            raise ValueError("At least 1 snapshot must be kept")
         self.spark = spark
+        self.keep_snapshots = keep_snapshots
         self.folder = VersionedFolder(spark, root)
         self.keys = {name: list(columns) for name, columns in keys.items()}
 
@@ -66,6 +75,13 @@ class StoredTables:
         if len(versions) > min_updates:
             names = {name for version in versions for name in version.details["schemas"]}
             self.replace({name: self.read(name) for name in names}, versions[-1].details["batch"])
+            self._expire()
+
+    def _expire(self) -> None:
+        if self.keep_snapshots is not None:
+            snapshots = (version for version in self.folder.history() if version.details["is_snapshot"])
+            if oldest_kept := next(itertools.islice(snapshots, self.keep_snapshots - 1, None), None):
+                self.folder.expire_before(oldest_kept)
 
     def _live_versions(self) -> list[Version]:
         """The last snapshot and the updates after it, oldest first."""

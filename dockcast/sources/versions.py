@@ -2,7 +2,7 @@
 
 Every run writes into a new ``version-NNNNNN`` folder and ends by adding a commit file to it. Readers
 take the newest committed version. So a rerun replaces all of a job's outputs together, a stopped run is
-invisible, and nothing is overwritten or deleted. One job at a time may write to an output.
+invisible, and nothing is overwritten. One job at a time may write to an output.
 """
 
 import json
@@ -12,10 +12,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.sources import files
+from dockcast.sources.tables import write_report
 
+REPORT_FILE = "report.csv"
 _COMMIT_FILE = "_COMMITTED.json"
 _VERSION_NAME = re.compile(r"version-(\d+)")
 
@@ -38,23 +40,49 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._committed: dict[int, Version] = {}
+        self._published_here: set[int] = set()
+        self._listing: list[int] | None = None
 
     @contextmanager
     def publish(self, **details: Any) -> Iterator[Version]:
         """Give a new version to write into, and commit it if the block ends without an error."""
-        number = max(self._numbers(), default=0) + 1
+        numbers = self._numbers()
+        numbers.append(number := max(numbers, default=0) + 1)
         version = Version(number, self._folder(number), details)
         yield version
         commit = json.dumps(version.details, indent=2)
         files.write_bytes(self.spark, version.path(_COMMIT_FILE), commit.encode())
+        self._published_here.add(number)
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """List the folder only once for the whole block. That is safe for its one writer."""
+        self._listing = self._numbers()
+        try:
+            yield
+        finally:
+            self._listing = None
+
+    def expire_before(self, version: Version) -> None:
+        """Remove the older versions that this very object published. Those of other runs are never touched."""
+        for number in sorted(number for number in self._published_here if number < version.number):
+            files.remove(self.spark, f"{self._folder(number)}/{_COMMIT_FILE}")
+            files.remove(self.spark, self._folder(number))
+            self._published_here.remove(number)
+            self._committed.pop(number, None)
+
+    def version(self, number: int) -> Version | None:
+        """The version with this number, if it is committed. Commits never change, so each is read once."""
+        commit_file = f"{self._folder(number)}/{_COMMIT_FILE}"
+        if number not in self._committed and files.exists(self.spark, commit_file):
+            details = json.loads(files.read_bytes(self.spark, commit_file))
+            self._committed[number] = Version(number, self._folder(number), details)
+        return self._committed.get(number)
 
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
-            folder = self._folder(number)
-            commit_file = f"{folder}/{_COMMIT_FILE}"
-            if files.exists(self.spark, commit_file):
-                yield Version(number, folder, json.loads(files.read_bytes(self.spark, commit_file)))
+        return filter(None, map(self.version, sorted(self._numbers(), reverse=True)))
 
     def latest(self) -> Version | None:
         return next(self.history(), None)
@@ -67,8 +95,17 @@ class VersionedFolder:
         return version
 
     def _numbers(self) -> list[int]:
+        if self._listing is not None:
+            return self._listing
         matches = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.root))
         return [int(match[1]) for match in matches if match]
 
     def _folder(self, number: int) -> str:
         return f"{self.root}/version-{number:06d}"
+
+
+def publish_report(report: DataFrame, output: str, *order: str) -> DataFrame:
+    """Publish all rows of a report as one sorted CSV file, and return them as read back."""
+    with VersionedFolder(report.sparkSession, output).publish() as version:
+        written = write_report(report, version.path(REPORT_FILE), *order)
+    return written

@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 from dockcast.models.artifacts import load_model
 from dockcast.operators.keys import timed_requests, untimed_requests, with_station_keys
 from dockcast.schema import STATION_HOUR
-from dockcast.sources.stored_tables import StoredTables
 from dockcast.streaming.rides import running_demand
-from dockcast.streaming.runner import UNTIL_DRAINED, StreamJob, Trigger, start_upserts
+from dockcast.streaming.runner import UNTIL_DRAINED, StreamJob, StreamOptions, start_upserts
 
 
 def start_request_forecasts(
-    requests: DataFrame, artifact: str, output: str, trigger: Trigger = UNTIL_DRAINED
+    requests: DataFrame, artifact: str, output: str, options: StreamOptions = UNTIL_DRAINED
 ) -> StreamJob:
     """Add each request's forecast to the table ``answers``, or to ``quarantine`` if it has no valid time.
 
     Both tables are keyed by request id. So a repeated request stays one row, and the stream needs no state.
     """
     model = load_model(requests.sparkSession, artifact)
-    tables = StoredTables(requests.sparkSession, output, {"answers": ["id"], "quarantine": ["id"]})
+    tables = options.tables(requests.sparkSession, output, answers=["id"], quarantine=["id"])
 
     def changes_of(batch: DataFrame) -> dict[str, DataFrame]:
         answerable = with_station_keys(timed_requests(batch).dropDuplicates(["id"]))
@@ -28,14 +27,14 @@ def start_request_forecasts(
             "quarantine": untimed_requests(batch).dropDuplicates(["id"]),
         }
 
-    return start_upserts(requests, tables, changes_of, trigger, output_mode="append")
+    return start_upserts(requests, tables, changes_of, options, output_mode="append")
 
 
 def start_forecast_monitor(
     rides: DataFrame,
     artifact: str,
     output: str,
-    trigger: Trigger = UNTIL_DRAINED,
+    options: StreamOptions = UNTIL_DRAINED,
     min_rides: int = 5,
     excess_factor: float = 2.0,
 ) -> StreamJob:
@@ -44,7 +43,7 @@ def start_forecast_monitor(
     Counts only grow, so an alert is updated but never withdrawn.
     """
     model = load_model(rides.sparkSession, artifact)
-    tables = StoredTables(rides.sparkSession, output, {"alerts": STATION_HOUR})
+    tables = options.tables(rides.sparkSession, output, alerts=STATION_HOUR)
     observed = F.col("observed")
 
     def changes_of(busy_hours: DataFrame) -> dict[str, DataFrame]:
@@ -52,4 +51,4 @@ def start_forecast_monitor(
         return {"alerts": surges.select(*STATION_HOUR, observed, "prediction")}
 
     counts = running_demand(rides).withColumnRenamed("demand", "observed")
-    return start_upserts(counts.where(observed >= min_rides), tables, changes_of, trigger)
+    return start_upserts(counts.where(observed >= min_rides), tables, changes_of, options)

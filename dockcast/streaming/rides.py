@@ -14,8 +14,7 @@ from dockcast.operators.demand import count_demand
 from dockcast.operators.grids import observed_grid, span_grid, zero_filled
 from dockcast.operators.keys import keyed_rides, untimed_rides
 from dockcast.schema import HOUR_START, SITE_COLUMNS, STATION, STATION_HOUR
-from dockcast.sources.stored_tables import StoredTables
-from dockcast.streaming.runner import UNTIL_DRAINED, StreamJob, Trigger, start_quarantine, start_upserts
+from dockcast.streaming.runner import UNTIL_DRAINED, StreamJob, StreamOptions, start_quarantine, start_upserts
 
 
 def running_demand(rides: DataFrame) -> DataFrame:
@@ -34,14 +33,14 @@ def running_demand(rides: DataFrame) -> DataFrame:
     return count_demand(keyed.mapInArrow(without_copies, keyed.schema).dropDuplicates(["ride_seq"]))
 
 
-def start_demand_counts(rides: DataFrame, output: str, trigger: Trigger = UNTIL_DRAINED) -> StreamJob:
+def start_demand_counts(rides: DataFrame, output: str, options: StreamOptions = UNTIL_DRAINED) -> StreamJob:
     """Keep the table ``demand``, and quarantine the rides without an hour."""
-    tables = StoredTables(rides.sparkSession, output, {"demand": STATION_HOUR})
-    job = start_upserts(running_demand(rides), tables, lambda counts: {"demand": counts}, trigger)
-    return StreamJob(tables, [*job.queries, start_quarantine(untimed_rides(rides), output, trigger)])
+    tables = options.tables(rides.sparkSession, output, demand=STATION_HOUR)
+    job = start_upserts(running_demand(rides), tables, lambda counts: {"demand": counts}, options)
+    return StreamJob(tables, [*job.queries, start_quarantine(untimed_rides(rides), output, options)])
 
 
-def start_station_registry(rides: DataFrame, output: str, trigger: Trigger = UNTIL_DRAINED) -> StreamJob:
+def start_station_registry(rides: DataFrame, output: str, options: StreamOptions = UNTIL_DRAINED) -> StreamJob:
     """Keep the table ``stations``: each one's span, rides and first known site values by ``ride_seq``."""
     stations = (
         ordered_values(keyed_rides(rides))
@@ -53,17 +52,17 @@ def start_station_registry(rides: DataFrame, output: str, trigger: Trigger = UNT
             *map(first_known, SITE_COLUMNS),
         )
     )
-    tables = StoredTables(rides.sparkSession, output, {"stations": STATION})
-    return start_upserts(stations, tables, lambda changed: {"stations": changed}, trigger)
+    tables = options.tables(rides.sparkSession, output, stations=STATION)
+    return start_upserts(stations, tables, lambda changed: {"stations": changed}, options)
 
 
-def start_zero_filled_panel(rides: DataFrame, output: str, trigger: Trigger = UNTIL_DRAINED) -> StreamJob:
+def start_zero_filled_panel(rides: DataFrame, output: str, options: StreamOptions = UNTIL_DRAINED) -> StreamJob:
     """Keep the table ``panel``: each station's demand at every hour from its first to its last ride.
 
     The table ``spans`` remembers how far each series reaches. A batch writes only the counts that it
     changes, and zeros for the hours by which it extends a series at either end.
     """
-    tables = StoredTables(rides.sparkSession, output, {"panel": STATION_HOUR, "spans": STATION})
+    tables = options.tables(rides.sparkSession, output, panel=STATION_HOUR, spans=STATION)
 
     def changes_of(counts: DataFrame) -> dict[str, DataFrame]:
         reached = counts.groupBy(STATION).agg(F.min(HOUR_START).alias("first"), F.max(HOUR_START).alias("last"))
@@ -74,7 +73,7 @@ def start_zero_filled_panel(rides: DataFrame, output: str, trigger: Trigger = UN
         )
         return {"panel": zero_filled(grid, counts), "spans": spans.select(*STATION, "first", "last")}
 
-    return start_upserts(count_demand(keyed_rides(rides)), tables, changes_of, trigger)
+    return start_upserts(count_demand(keyed_rides(rides)), tables, changes_of, options)
 
 
 def _extended_spans(reached: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the streaming jobs share: their file source, and a sink that applies each batch exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -11,11 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dockcast.sources import files
-from dockcast.sources.stored_tables import StoredTables
-
-# Arguments of ``DataStreamWriter.trigger``. Pass ``{"processingTime": "1 minute"}`` to keep a job running.
-Trigger = Mapping[str, Any]
-UNTIL_DRAINED: Trigger = {"availableNow": True}
+from dockcast.sources.stored_tables import UPDATES_BEFORE_COMPACTION, StoredTables
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,6 +24,30 @@ _STATE_DEFAULTS = {
 _STARTING = threading.Lock()
 
 
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a job runs. With ``every``, such as ``"1 minute"``, it keeps running; otherwise it drains its input.
+
+    Its updates are folded into a snapshot after every ``updates_per_snapshot``. With ``keep_snapshots`` it also
+    removes the versions that it has superseded, as described in ``StoredTables``.
+    """
+
+    every: str | None = None
+    updates_per_snapshot: int = UPDATES_BEFORE_COMPACTION
+    keep_snapshots: int | None = None
+
+    @property
+    def trigger(self) -> dict[str, Any]:
+        return {"processingTime": self.every} if self.every else {"availableNow": True}
+
+    def tables(self, spark: SparkSession, output: str, **keys: Sequence[str]) -> StoredTables:
+        """A job's tables, given by name with their key columns."""
+        return StoredTables(spark, output, keys, self.keep_snapshots)
+
+
+UNTIL_DRAINED = StreamOptions()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Running queries and the tables that they keep. Starting a job on the same output resumes it."""
@@ -63,7 +83,7 @@ def start_upserts(
     stream: DataFrame,
     tables: StoredTables,
     changes_of: Callable[[DataFrame], Mapping[str, DataFrame]],
-    trigger: Trigger,
+    options: StreamOptions,
     output_mode: str = "update",
 ) -> StreamJob:
     """Commit the changes that each batch leads to.
@@ -76,20 +96,21 @@ def start_upserts(
         try:
             # Reading the whole batch is what commits the stream's state, so a replayed batch is read too.
             batch.count()
-            if not tables.has_applied(str(batch_id)):
-                tables.upsert(changes_of(batch), str(batch_id))
+            with tables.folder.listed_once():
+                if not tables.has_applied(str(batch_id)):
+                    tables.upsert(changes_of(batch), str(batch_id))
+                tables.compact(options.updates_per_snapshot)
         finally:
             batch.unpersist()
-        tables.compact()
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch).trigger(**options.trigger)
     with _STARTING, _state_defaults(stream.sparkSession):
         return StreamJob(tables, [writer.start(checkpointLocation=f"{tables.folder.root}/_stream")])
 
 
-def start_quarantine(rejected: DataFrame, output: str, trigger: Trigger) -> StreamingQuery:
+def start_quarantine(rejected: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
     """Append unusable rows, as they arrived, to the Parquet table ``quarantine`` of a job's output."""
-    writer = rejected.writeStream.format("parquet").trigger(**trigger)
+    writer = rejected.writeStream.format("parquet").trigger(**options.trigger)
     return writer.start(f"{output}/quarantine", checkpointLocation=f"{output}/_quarantine_stream")
 
 

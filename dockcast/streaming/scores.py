@@ -2,7 +2,7 @@
 
 Either side of a pair can come first, by any margin. A stream-stream join would therefore hold every
 prediction forever, and could not split a hot id. Here each batch is matched by batch joins against stored
-tables, and only the predictions that came before their label are kept.
+tables, and only the predictions that came before their label are kept, until it comes.
 """
 
 from pyspark.sql import DataFrame
@@ -12,21 +12,21 @@ from dockcast.frames import join_large, union_all
 from dockcast.functions.keys import city_key
 from dockcast.functions.numbers import is_finite
 from dockcast.operators.scoring import per_city_and_overall, with_errors
-from dockcast.sources.stored_tables import StoredTables
-from dockcast.streaming.runner import UNTIL_DRAINED, StreamJob, Trigger, start_upserts
+from dockcast.sources.stored_tables import DELETED
+from dockcast.streaming.runner import UNTIL_DRAINED, StreamJob, StreamOptions, start_upserts
 
 _SCORE_KEY = ["model", "city_key"]
 _SUMMED = ["abs_error", "squared_error", "demand", "prediction_clipped"]
 
 
 def start_model_scores(
-    predictions: DataFrame, labels: DataFrame, output: str, trigger: Trigger = UNTIL_DRAINED
+    predictions: DataFrame, labels: DataFrame, output: str, options: StreamOptions = UNTIL_DRAINED
 ) -> StreamJob:
     """Keep the table ``scores``: errors per model and city over all finite predictions that have a label.
 
     Repeated predictions count each time. Each label must arrive once.
     """
-    tables = StoredTables(labels.sparkSession, output, {"scores": _SCORE_KEY, "labels": [], "early_predictions": []})
+    tables = options.tables(labels.sparkSession, output, scores=_SCORE_KEY, labels=[], early_predictions=["entry"])
     predictions = predictions.where(is_finite(F.col("prediction"))).select("id", "model", "prediction")
     labels = labels.select("id", city_key(F.col("city")).alias("city_key"), "demand")
     is_label = F.col("city_key").isNotNull()
@@ -34,19 +34,21 @@ def start_model_scores(
     def changes_of(batch: DataFrame) -> dict[str, DataFrame]:
         new_labels = batch.where(is_label).select(labels.columns)
         new_predictions = batch.where(~is_label).select(predictions.columns)
-        known_labels, totals = new_labels, []
+        known_labels, totals, no_longer_early = new_labels, [], []
         if tables.exists():
             known_labels = new_labels.union(_in_id_range(tables.read("labels"), new_predictions))
             released = join_large(_in_id_range(tables.read("early_predictions"), new_labels), new_labels, "id")
             totals = [tables.read("scores"), _error_totals(released)]
+            no_longer_early = [released.select("entry", F.lit(True).alias(DELETED))]
         totals.append(_error_totals(join_large(new_predictions, known_labels, "id")))
+        early = join_large(new_predictions, known_labels, "id", "left_anti").withColumn("entry", F.expr("uuid()"))
         return {
             "scores": _scores(union_all(totals)),
             "labels": new_labels,
-            "early_predictions": join_large(new_predictions, known_labels, "id", "left_anti"),
+            "early_predictions": union_all([early, *no_longer_early]),
         }
 
-    return start_upserts(union_all([predictions, labels]), tables, changes_of, trigger, output_mode="append")
+    return start_upserts(union_all([predictions, labels]), tables, changes_of, options, output_mode="append")
 
 
 def _in_id_range(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

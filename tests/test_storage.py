@@ -1,13 +1,14 @@
 import math
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dockcast.frames import small_table
-from dockcast.sources import scratch
+from dockcast.sources import files, scratch
 from dockcast.sources.stored_tables import DELETED, StoredTables
 from dockcast.sources.tables import read_table, write_csv, write_report
 from dockcast.sources.versions import VersionedFolder
@@ -55,6 +56,18 @@ def test_stored_tables_upsert_delete_append_and_compact(spark, out):
     assert rows(pinned) == [("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_a_long_running_writer_keeps_few_versions_and_removes_only_its_own(spark, out):
+    StoredTables(spark, out, {"latest": ["id"]}).replace({"latest": small_table(spark, [(-1, 0)], "id int, batch int")})
+    tables = StoredTables(spark, out, {"latest": ["id"]}, keep_snapshots=2)
+    for batch in range(120):
+        with mock.patch.object(files, "list_names", wraps=files.list_names) as listing, tables.folder.listed_once():
+            tables.upsert({"latest": small_table(spark, [(batch % 2, batch)], "id int, batch int")}, str(batch))
+            tables.compact(min_updates=15)
+        assert listing.call_count == 1 and len(list(Path(out).iterdir())) <= 33
+    assert Path(out, "version-000001").exists()
+    assert rows(StoredTables(spark, out, {"latest": ["id"]}).read("latest")) == [(-1, 0), (0, 118), (1, 119)]
+
+
 def test_csv_reads_back_unchanged(spark, out):
     texts = [None, "", " ", "city 1 ", "\t7", 'say "hi", twice', '"']
     texts += ["a\nb", "a\r\nb", "a\rb", "a\\", "#1", "null", "é"]
@@ -65,10 +78,11 @@ def test_csv_reads_back_unchanged(spark, out):
     assert rows(read_table(spark, f"{out}.csv", table.schema)) == rows(table)
 
 
+@pytest.mark.parametrize("breaks", [["\n", "\r"], []])
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)
 @given(st.randoms(use_true_random=True))
-def test_any_text_survives_csv(spark, draw):
-    pieces = ['"', ",", " ", "\n", "\r", "\t", "\\", "#", "\x00", "\x1f", "\x85", "\ufeff", "a", "\U0001f6b2"]
+def test_any_text_survives_csv(spark, breaks, draw):
+    pieces = ['"', ",", " ", *breaks, "\t", "\\", "#", "\x00", "\x1f", "\x85", "\ufeff", "a", "\U0001f6b2"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(3000)]
     table = small_table(spark, zip(range(3000), texts, texts[::-1]), "id long, first string, last string")
     path = scratch.scratch_path(spark, "texts") + ".csv"
@@ -97,6 +111,14 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert Path(scratch.shared_folder(spark)).name in Path(file).parts
 
 
+def test_only_the_tables_of_a_block_are_removed_at_its_end(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.temporary_tables(spark):
+        [file] = scratch.materialize(before.coalesce(1)).inputFiles()
+        assert (path := Path(file.removeprefix("file:"))).exists()
+    assert not path.exists() and before.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -11,9 +11,9 @@ from dockcast.queries import streams_sql
 from dockcast.queries.inputs import TABLE_SCHEMAS, table
 from dockcast.streaming.forecasts import start_forecast_monitor, start_request_forecasts
 from dockcast.streaming.rides import start_demand_counts, start_station_registry, start_zero_filled_panel
-from dockcast.streaming.runner import read_stream
+from dockcast.streaming.runner import StreamOptions, read_stream
 from dockcast.streaming.scores import start_model_scores
-from tests.support import assert_same_table, open_duckdb, session_settings, stop_at_commit
+from tests.support import assert_same_table, open_duckdb, rows, session_settings, stop_at_commit, table_of
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +71,21 @@ def test_model_scores(check_stream):
     check_stream(start_model_scores, ["predictions", "eval_labels"], "scores", streams_sql.STREAM_MODEL_SCORES)
 
 
+def test_matched_early_predictions_and_superseded_versions_are_dropped(spark, tmp_path, out):
+    def arrive(name, record):
+        table_of(spark, TABLE_SCHEMAS[name], [record]).coalesce(1).write.parquet(str(tmp_path / name), "append")
+
+    for predicted, labelled in zip([3, 2, 99, 0], range(4), strict=True):
+        arrive("predictions", {"id": predicted, "model": "a", "prediction": 1.0})
+        arrive("eval_labels", {"id": labelled, "city": "Vorn", "demand": 3})
+    names = ["predictions", "eval_labels"]
+    streams = [read_stream(spark, str(tmp_path / name), TABLE_SCHEMAS[name], files_per_batch=1) for name in names]
+    tables = start_model_scores(*streams, out, StreamOptions(updates_per_snapshot=2, keep_snapshots=1)).wait()
+    assert rows(tables.read("early_predictions"), "id") == [(99,)]
+    assert rows(tables.read("scores"), "n_rows", "mae") == [(3, 2.0), (3, 2.0)]
+    assert len(list(tables.folder.history())) == 2
+
+
 def test_forecast_monitor(check_stream, baseline):
     start = partial(start_forecast_monitor, artifact=baseline)
     check_stream(start, ["new_rides"], "alerts", streams_sql.STREAM_FORECAST_MONITOR)
