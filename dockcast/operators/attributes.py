@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.frames import available
+from dockcast.functions.keys import station_key
 from dockcast.functions.numbers import nan_to_null
 from dockcast.schema import CALENDAR_COLUMNS, CITY_HOUR, HOUR_START, SITE_COLUMNS, STATION, WEATHER_COLUMNS
 
@@ -75,11 +76,13 @@ def _first_known_table(keyed: DataFrame, keys: Sequence[str], wanted: Sequence[s
     """First known values per key, for keys that each have many rides.
 
     Spark sorts its input to aggregate text. So the rides are first hashed into one row per key and
-    combination of text values, and only those few rows are sorted.
+    combination of text values, and only those few rows are sorted and have their station ids normalised.
     """
     names, kinds = available(keyed, wanted), dict(keyed.dtypes)
     texts = [name for name in names if kinds[name] == "string"]
     places = [F.expr(f"min({_if_known(name, 'ride_seq')}) AS {name}_place") for name in names]
     numbers = [first_known(name) for name in names if name not in texts]
-    variants = _aggregate(ordered_values(keyed), [*keys, *texts], places + numbers)
+    derived = {"station_key": station_key(F.col("start_station_id"))} if "start_station_id" in texts else {}
+    raw_keys = [key for key in keys if key not in derived]
+    variants = _aggregate(ordered_values(keyed), [*raw_keys, *texts], places + numbers).withColumns(derived)
     return _aggregate(variants, keys, [first_known(name, f"{name}_place") for name in names])

@@ -5,6 +5,7 @@ a bit mask. Grids are filtered, sampled, numbered and shuffled in this form, whi
 smaller than the hourly panel, and ``zero_filled`` expands them last.
 """
 
+import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
@@ -17,10 +18,11 @@ from dockcast.functions.times import add_hours, at_hour, hours_between
 from dockcast.operators.demand import city_bounds, station_activity
 from dockcast.operators.numbering import running_offset
 from dockcast.schema import HOUR_START, STATION
-from dockcast.sources.scratch import broadcast_if_small
+from dockcast.sources.scratch import broadcast_if_small, broadcast_stored_if_small
 
 STATION_DAY = [*STATION, "date"]
 CITY_DAY = ["city_key", "date"]
+PANEL_ROWS_PER_PARTITION = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,16 @@ def full_grid(demand: DataFrame) -> DataFrame:
     return span_grid(_with_city_bounds(stations, demand), "city_min_hour", "city_max_hour")
 
 
+def coming_grid(demand: DataFrame, n_hours: int) -> DataFrame:
+    """Every station at each of the hours that follow its city's last ride."""
+    if n_hours < 1:
+        raise ValueError("A forecast covers at least 1 hour")
+    end = F.col("city_max_hour")
+    stations = _with_city_bounds(demand.select(STATION).distinct(), demand)
+    spans = stations.withColumns({"first": add_hours(end, 1), "last": add_hours(end, n_hours)})
+    return span_grid(spans, "first", "last")
+
+
 def observed_grid(demand: DataFrame) -> DataFrame:
     """Only the station-hours that had a ride."""
     return _days_of(demand, STATION)
@@ -150,23 +162,29 @@ def numbered(grid: DataFrame) -> DataFrame:
     return running_offset(grid, STATION_DAY, "first_id", size=F.bit_count("hours"))
 
 
-def zero_filled(grid: DataFrame, demand: DataFrame) -> DataFrame:
+def zero_filled(grid: DataFrame, demand: DataFrame, by_date: bool = False) -> DataFrame:
     """The hourly panel: one row per station-hour of the grid with its demand, 0 if it had no ride.
 
     Grid days and counts meet in a single shuffle by station, and the hours are expanded after it. The
-    panel stays partitioned by station, so joins and windows per station do not shuffle it again.
+    panel stays partitioned by station, so joins and windows per station do not shuffle it again. With
+    ``by_date``, each partition holds a few consecutive days instead.
     """
-    # Adaptive execution would size the partitions before the expansion. The stored demand is a better guide.
-    n_partitions = max(grid.sparkSession.sparkContext.defaultParallelism, len(demand.inputFiles()))
+    # Adaptive execution would size the partitions before the expansion.
+    [(n_rows,)] = grid.agg(F.sum(F.bit_count("hours"))).collect()
+    cores = grid.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(cores, math.ceil((n_rows or 0) / PANEL_ROWS_PER_PARTITION))
     counts = demand.select(
         *STATION, F.col(HOUR_START).cast("date").alias("date"), F.hour(HOUR_START).alias("hour"), "demand"
     )
     ids = [F.max("first_id").alias("first_id")] if "first_id" in grid.columns else []
     by_hour = F.array(*(F.expr(f"sum(if(hour = {hour}, demand, 0))") for hour in range(24)))
+    rows = grid.unionByName(counts, allowMissingColumns=True)
+    if by_date:
+        dealt = rows.repartitionByRange(n_partitions, "date", *STATION)
+    else:
+        dealt = rows.repartition(n_partitions, *STATION)
     panel = (
-        grid.unionByName(counts, allowMissingColumns=True)
-        .repartition(n_partitions, *STATION)
-        .groupBy(STATION_DAY)
+        dealt.groupBy(STATION_DAY)
         .agg(F.bit_or("hours").alias("hours"), by_hour.alias("by_hour"), *ids)
         .select(*grid.columns, F.posexplode("by_hour").alias("hour", "demand"))
         .where(F.getbit("hours", "hour") == 1)
@@ -184,11 +202,8 @@ def training_panel(demand: DataFrame) -> DataFrame:
 
 
 def with_station_values(panel: DataFrame, stations: DataFrame) -> DataFrame:
-    """Join a table with one row per station to a panel, without moving or sorting the panel.
-
-    Each partition of the panel hashes just its own stations, of which it has one per series of hours.
-    """
-    return panel.join(stations.hint("shuffle_hash"), STATION, "left")
+    """Join a stored table with one row per station to a panel. Even without a broadcast, the panel is not moved."""
+    return panel.join(broadcast_stored_if_small(stations), STATION, "left")
 
 
 def _with_city_bounds(stations: DataFrame, demand: DataFrame) -> DataFrame:

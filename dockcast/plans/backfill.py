@@ -10,21 +10,19 @@ from dockcast.frames import small_table, union_all
 from dockcast.operators.demand import ride_demand
 from dockcast.operators.grids import CITY_DAY, full_grid, zero_filled
 from dockcast.schema import HOUR_START
-from dockcast.sources.scratch import broadcast_if_small, materialize
+from dockcast.sources.scratch import broadcast_stored_if_small, materialize
 from dockcast.sources.versions import VersionedFolder
 
 DAYS_PER_COMMIT = 28
-_SCHEMAS = {
-    "panel": f"city_key string, station_key string, {HOUR_START} timestamp_ntz, demand long, date date",
-    "days": "city_key string, date date",
-}
+_PANEL = f"city_key string, station_key string, {HOUR_START} timestamp_ntz, demand long, date date"
+_DAYS = "city_key string, date date, commit int"
 
 
 class DailyPanel:
     """A stored panel in which each city's day can be replaced alone.
 
-    Every commit holds some city-days, partitioned by date, and a list of them. A city-day is read from the
-    newest commit that lists it. Cities stay a column, as folder names would not keep their spelling.
+    Every commit holds some city-days, partitioned by date, and a list of all stored city-days with the commit
+    that holds each. Cities stay a column, as folder names would not keep their spelling.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -33,25 +31,28 @@ class DailyPanel:
 
     def finished_days(self) -> DataFrame:
         """Each stored city and date, with the ``commit`` that holds it."""
-        return broadcast_if_small(self._in_all_commits("days").groupBy(CITY_DAY).agg(F.max("commit").alias("commit")))
+        if latest := self.folder.latest():
+            return self.spark.read.schema(_DAYS).parquet(latest.path("days"))
+        return small_table(self.spark, [], _DAYS)
 
     def read(self) -> DataFrame:
-        return self._in_all_commits("panel").join(self.finished_days(), [*CITY_DAY, "commit"]).drop("commit")
+        """The current panel. Commits whose days have all been replaced are not opened."""
+        days, reader = self.finished_days(), self.spark.read.schema(_PANEL)
+        parts = [
+            reader.parquet(self.folder.version(number).path("panel")).withColumn("commit", F.lit(number))
+            for (number,) in days.select("commit").distinct().collect()
+        ]
+        stored = union_all(parts or [small_table(self.spark, [], f"{_PANEL}, commit int")])
+        return stored.join(broadcast_stored_if_small(days), [*CITY_DAY, "commit"]).drop("commit")
 
     def replace_days(self, grid: DataFrame, demand: DataFrame) -> None:
         """Store the city-days of the grid in one commit."""
-        panel = zero_filled(grid, demand).withColumn("date", F.col(HOUR_START).cast("date"))
+        panel = zero_filled(grid, demand, by_date=True).withColumn("date", F.col(HOUR_START).cast("date"))
+        earlier = self.finished_days()
         with self.folder.publish() as version:
             panel.write.parquet(version.path("panel"), partitionBy="date")
-            grid.select(CITY_DAY).distinct().write.parquet(version.path("days"))
-
-    def _in_all_commits(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(_SCHEMAS[name])
-        parts = [
-            reader.parquet(version.path(name)).withColumn("commit", F.lit(version.number))
-            for version in self.folder.history()
-        ]
-        return union_all(parts or [small_table(self.spark, [], f"{_SCHEMAS[name]}, commit int")])
+            days = earlier.union(grid.select(*CITY_DAY, F.lit(version.number))).groupBy(CITY_DAY)
+            days.agg(F.max("commit").alias("commit")).write.parquet(version.path("days"))
 
 
 def backfill_panel(
@@ -80,7 +81,7 @@ def backfill_panel(
     if last_day is not None:
         grid = grid.where(date <= last_day)
     if stored.folder.latest() and not replace:
-        grid = grid.join(stored.finished_days(), CITY_DAY, "left_anti")
+        grid = grid.join(broadcast_stored_if_small(stored.finished_days()), CITY_DAY, "left_anti")
     grid = materialize(grid)
     days = sorted(row["date"] for row in grid.select(date).distinct().collect())
     for start in range(0, len(days), days_per_commit):

@@ -87,3 +87,11 @@ def test_rerunning_some_days_leaves_the_others_untouched(spark, logs, out):
     panel = backfill_panel(doubled, out, at(0, 0).date(), at(1, 0).date(), cities=["a"], replace=True)
     totals = rows(summarise_days(panel.read()), "city_key", "date", "total_demand")
     assert [(city, total) for city, _, total in totals] == [("a", 6), ("a", 0), ("a", 0), ("a", 1), ("b", 1)]
+
+
+def test_commits_whose_days_were_all_replaced_are_not_read(spark, logs, out):
+    stored, _, _ = logs
+    backfill_panel(stored, out, days_per_commit=2)
+    panel = backfill_panel(stored, out, last_day=at(1, 0).date(), replace=True)
+    read = {Path(file).parts[-4] for file in panel.read().inputFiles() if "/panel/" in file}
+    assert read == {"version-000002", "version-000003"}
