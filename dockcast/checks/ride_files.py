@@ -4,63 +4,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.errors import DataError
+from dockcast.frames import available
 from dockcast.functions.times import parse_time
-from dockcast.sources.ride_csv import field_text, file_headers, has_column, split_records
+from dockcast.operators.keys import DEPARTURES, LogColumns
+from dockcast.sources.ride_csv import file_headers, has_column, split_records, trainer_accepts
 from dockcast.sources.scratch import materialize
+from dockcast.sources.versions import publish_report
 
-_FILES_NAMED_IN_ERROR = 10
 
-
-def check_ride_files(lines: DataFrame) -> DataFrame:
+def check_ride_files(lines: DataFrame, columns: LogColumns = DEPARTURES) -> DataFrame:
     """Per file, its line counts and defects, and whether the strict builder and the trainer accept it.
 
     The builder needs a station and a valid time on every line. The trainer skips bad times, but needs
     the city and ``hour_ts`` columns. Neither accepts a malformed line.
     """
-    headers = materialize(file_headers(lines))
-    well_formed = F.col("defect").isNull()
+    headers = materialize(file_headers(lines, columns))
+    is_bad = [F.col("defect").isNull() & parse_time(F.col("texts")[n]).isNull() for n in range(len(columns.times))]
     counts = (
-        split_records(lines, headers)
+        split_records(lines, headers, columns.times)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("n_lines"),
             F.count("defect").alias("n_malformed"),
-            *(
-                F.count_if(well_formed & parse_time(field_text(name)).isNull()).alias(f"n_bad_{name}")
-                for name in ("hour_ts", "started_at")
-            ),
-        )
-    )
-    time_column, is_clean = F.col("time_column"), F.col("n_malformed") == 0
-    n_bad_times = F.when(time_column == "hour_ts", F.col("n_bad_hour_ts")).when(
-        time_column == "started_at", F.col("n_bad_started_at")
-    )
-    has_station = has_column("start_station_id")
-    return (
-        headers.join(counts, "file_id", "left")
-        .fillna(0)
-        .withColumns(
-            {
-                "has_station": has_station,
-                "n_bad_times": n_bad_times,
-                "builder_accepts": is_clean & has_station & n_bad_times.eqNullSafe(0),
-                "trainer_accepts": is_clean & has_station & has_column("city") & has_column("hour_ts"),
-            }
+            F.map_from_arrays(F.lit(list(columns.times)), F.array(*map(F.count_if, is_bad))).alias("n_bad"),
         )
-        .drop("header", "n_bad_hour_ts", "n_bad_started_at")
     )
-
-
-def require_acceptable_files(lines: DataFrame) -> None:
-    """Fail, giving the reasons of the first few files, unless the strict builder accepts every file."""
-    report = check_ride_files(lines)
-    reasons = F.concat_ws(
+    time_column, has_station = F.col("time_column"), has_column(columns.station)
+    n_bad_times = F.when(time_column.isNotNull(), F.zeroifnull(F.try_element_at("n_bad", time_column)))
+    verdicts = {
+        "has_station": has_station,
+        "n_bad_times": n_bad_times,
+        "builder_accepts": (F.col("n_malformed") == 0) & has_station & n_bad_times.eqNullSafe(0),
+        "trainer_accepts": trainer_accepts(),
+    }
+    return headers.join(counts, "file_id", "left").fillna(0).withColumns(verdicts).drop("header", "n_bad")
+
+
+def publish_file_report(
+    lines: DataFrame, output: str, columns: LogColumns = DEPARTURES, strict: bool = False
+) -> DataFrame:
+    """Publish the check of every file, refused ones first. If ``strict``, then fail unless the builder accepts all."""
+    reason = F.concat_ws(
         ", ",
         F.when(F.col("lacks") != "", F.concat(F.lit("lacks "), "lacks")),
         F.when(F.col("n_malformed") > 0, F.concat(F.lit("malformed lines: "), "n_malformed")),
         F.when(F.col("n_bad_times") > 0, F.concat(F.lit("bad times: "), "n_bad_times")),
     )
-    name = "file_path" if "file_path" in report.columns else "file_id"
-    refused = report.where(~F.col("builder_accepts")).orderBy(name).select(name, reasons)
-    if examples := refused.take(_FILES_NAMED_IN_ERROR):
-        raise DataError("Ride files refused: " + "; ".join(f"{file} ({why})" for file, why in examples))
+    name = available(lines, ["file_path", "file_id"])[0]
+    checked = check_ride_files(lines, columns).withColumn("reason", reason)
+    report = publish_report(checked, output, "builder_accepts", name)
+    refused = report.where(~F.col("builder_accepts")).select(name, "reason")
+    if strict and (n_refused := refused.count()):
+        file, why = refused.first()
+        raise DataError(f"Ride files refused: {n_refused}, all listed in {output}. The first is {file} ({why})")
+    return report

@@ -9,12 +9,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_ISO_TIME = _ISO_DATE + r"[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
+_ISO_TIME = _ISO_DATE + r"[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
+_UTC_OFFSET = r"Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?"
+_ZONED_TIME = rf"^({_ISO_TIME})({_UTC_OFFSET})\z"
 
 
 def parse_time(text: Column) -> Column:
-    """Read an ISO date and time, joined by a space or ``T``; anything else is null."""
-    return F.when(text.rlike(rf"^{_ISO_TIME}\z"), text.try_cast("timestamp_ntz"))
+    """Read an ISO date and time, joined by a space or ``T``; anything else is null.
+
+    A final ``Z`` or UTC offset is dropped, never applied, so the time stays the one on the local clock.
+    """
+    clock = F.when(text.rlike(rf"^{_ISO_TIME}\z"), text).otherwise(F.regexp_extract(text, _ZONED_TIME, 1))
+    return clock.try_cast("timestamp_ntz")
+
+
+def utc_offset_minutes(text: Column) -> Column:
+    """The signed offset that ``parse_time`` drops: 0 for ``Z``, and null if there is none."""
+    suffix = F.regexp_extract(text, _ZONED_TIME, 2)
+    hhmm = F.rpad(F.translate(suffix, "Z:", "+"), 5, "0").try_cast("int")
+    return F.when(suffix != "", (hhmm / 100).cast("int") * 60 + hhmm % 100)
 
 
 def parse_date(text: Column) -> Column:

@@ -16,6 +16,8 @@ from dockcast.sources.tables import column_as
 # The columns that can name a target's station and time, in order of preference.
 TARGET_STATION_COLUMNS = ("start_station_id", "station_id", "station_key")
 TARGET_TIME_COLUMNS = (HOUR_START, "hour_ts")
+# What a log needs for models to learn from it.
+TRAINING_COLUMNS = ("city", "start_station_id", "hour_ts")
 
 
 @dataclass(frozen=True)
@@ -23,14 +25,19 @@ class LogColumns:
     """Which columns of an event log play the part of a ride's city, station, time and place in the log.
 
     The first of ``times`` that the log has is used for all rows; there is no fallback row by row.
-    The city and order columns are optional. ``unrelated`` columns describe another place or time.
+    The city and order columns are optional.
     """
 
     city: str = "city"
     station: str = "start_station_id"
     times: tuple[str, ...] = ("hour_ts", "started_at")
     order: str = "ride_seq"
-    unrelated: tuple[str, ...] = ()
+
+    @property
+    def unrelated(self) -> list[str]:
+        """A ride's facts describe its departure, so they do not hold for its end station or its end time."""
+        of_place = SITE_COLUMNS if self.station == "end_station_id" else []
+        return of_place + ([*WEATHER_COLUMNS, *CALENDAR_COLUMNS] if "ended_at" in self.times else [])
 
     def time_of(self, log: DataFrame) -> Column:
         present = available(log, self.times)
@@ -40,9 +47,7 @@ class LogColumns:
 
 
 DEPARTURES = LogColumns()
-ARRIVALS = LogColumns(
-    station="end_station_id", times=("ended_at",), unrelated=(*SITE_COLUMNS, *WEATHER_COLUMNS, *CALENDAR_COLUMNS)
-)
+ARRIVALS = LogColumns(station="end_station_id", times=("ended_at",))
 
 
 def with_ride_keys(log: DataFrame, columns: LogColumns = DEPARTURES) -> DataFrame:
@@ -78,9 +83,14 @@ def require_valid_times(log: DataFrame, columns: LogColumns = DEPARTURES) -> Non
         raise DataError(f"Rides without a valid time: {n_untimed}")
 
 
+def require_timed_ride(log: DataFrame, columns: LogColumns = DEPARTURES) -> None:
+    if keyed_rides(log, columns).isEmpty():
+        raise DataError(f"No ride has a valid time; rides without one: {log.count()}")
+
+
 def training_rides(rides: DataFrame) -> DataFrame:
     """The keyed rides that models learn from: those with both a city and an ``hour_ts``."""
-    require_columns(rides, ["city", "start_station_id", "hour_ts"], "the ride log")
+    require_columns(rides, TRAINING_COLUMNS, "the ride log")
     return keyed_rides(rides).where(F.col("city").isNotNull())
 
 

@@ -1,25 +1,27 @@
 """The dataset builder: from a ride log to public targets and private labels."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.checks.ride_files import require_acceptable_files
+from dockcast.checks.ride_files import publish_file_report
 from dockcast.checks.tables import require_safe_targets
 from dockcast.frames import available
 from dockcast.functions.times import calendar_parts, weekend_flag
 from dockcast.operators import grids
 from dockcast.operators.attributes import city_hour_metadata, station_metadata
 from dockcast.operators.demand import count_demand
-from dockcast.operators.keys import DEPARTURES, LogColumns, keyed_rides, require_valid_times, untimed_rides
-from dockcast.schema import CITY_HOUR, HOUR_START, LABELS, TARGETS
+from dockcast.operators.keys import DEPARTURES, LogColumns, keyed_rides, require_timed_ride, require_valid_times
+from dockcast.plans.ingest import write_quarantine
+from dockcast.schema import CITY_HOUR, HOUR_START, LABELS, STATION, TARGETS
 from dockcast.session import run_together
 from dockcast.sources import ride_csv
 from dockcast.sources.scratch import broadcast_if_small, materialize
-from dockcast.sources.tables import read_table, write_csv
+from dockcast.sources.tables import read_written_csv, write_csv
 from dockcast.sources.versions import Version, VersionedFolder
 
 TARGETS_FILE = "public_targets.csv"
@@ -36,7 +38,8 @@ class DatasetOptions:
     """Which station-hours a dataset holds.
 
     ``grid_mode`` is ``active_window`` (the hours in which each station was open, by ``window``), ``full``
-    (every station over its city's whole span) or ``observed_only`` (only station-hours with a ride).
+    (every station over its city's whole span) or ``observed_only`` (only station-hours with a ride). With
+    ``needs_rides``, a log in which no ride has a valid time fails the job instead of giving an empty dataset.
     """
 
     grid_mode: str = "active_window"
@@ -44,6 +47,7 @@ class DatasetOptions:
     keep_hours: Collection[int] | None = DAYTIME_HOURS
     max_hours_by_city: Mapping[str, int] | None = field(default_factory=DEFAULT_HOUR_CAPS.copy)
     seed: int = 42
+    needs_rides: bool = False
 
     def __post_init__(self):
         if self.mode not in GRID_MODES:
@@ -77,17 +81,18 @@ def numbered_panel(keyed: DataFrame, options: DatasetOptions) -> DataFrame:
     return grids.zero_filled(grids.numbered(evaluated_grid(demand, options)), demand)
 
 
-def labelled_panel(keyed: DataFrame, options: DatasetOptions) -> DataFrame:
+@contextmanager
+def labelled_panel(keyed: DataFrame, options: DatasetOptions) -> Iterator[DataFrame]:
     """The dataset's rows with their demand and every attribute that the log offers.
 
     Weather and flags stay null for hours in which the city had no ride. ``weekend`` is derived only if
-    the log has no such column.
+    the log has no such column. Within the block, all outputs share one build of the numbered rows.
     """
     panel, stations, conditions = run_together(
         keyed.sparkSession,
         [
             lambda: numbered_panel(keyed, options),
-            lambda: materialize(station_metadata(keyed)),
+            lambda: broadcast_if_small(station_metadata(keyed)),
             lambda: broadcast_if_small(city_hour_metadata(keyed.drop("date", "weekday"))),
         ],
     )
@@ -95,7 +100,10 @@ def labelled_panel(keyed: DataFrame, options: DatasetOptions) -> DataFrame:
     derived = {"hour_ts": hour, **calendar_parts(hour)}
     if "weekend" not in keyed.columns:
         derived["weekend"] = weekend_flag(hour)
-    return grids.with_station_values(panel, stations).join(conditions, CITY_HOUR, "left").withColumns(derived)
+    try:
+        yield panel.persist().join(stations, STATION, "left").join(conditions, CITY_HOUR, "left").withColumns(derived)
+    finally:
+        panel.unpersist()
 
 
 def public_targets(panel: DataFrame) -> DataFrame:
@@ -124,35 +132,44 @@ def write_dataset(
     """
     spark = log.sparkSession
     keyed = keyed_rides(log, columns)
+    if options.needs_rides:
+        require_timed_ride(log, columns)
     if strict:
         require_valid_times(log, columns)
-    panel = labelled_panel(keyed, options)
-    side_tables = {"quarantine": untimed_rides(log, columns), **(reports or {})}
-    with VersionedFolder(spark, output).publish(options=repr(options)) as version:
+    folder = VersionedFolder(spark, output)
+    with labelled_panel(keyed, options) as panel, folder.publish(options=repr(options)) as version:
         writes = [
             partial(write_csv, public_targets(panel), version.path(TARGETS_FILE)),
             partial(write_csv, private_labels(panel), version.path(LABELS_FILE)),
-            *(partial(table.write.parquet, version.path(name)) for name, table in side_tables.items()),
+            partial(write_quarantine, log, version, columns),
+            *(partial(table.write.parquet, version.path(name)) for name, table in (reports or {}).items()),
         ]
         run_together(spark, writes)
     return version
 
 
 def write_dataset_from_csv(
-    lines: DataFrame, output: str, options: DatasetOptions = DatasetOptions(), strict: bool = False
+    lines: DataFrame,
+    output: str,
+    options: DatasetOptions = DatasetOptions(),
+    columns: LogColumns = DEPARTURES,
+    strict: bool = False,
 ) -> Version:
-    """Build a dataset from the lines of raw ride files, reporting ``rejected_files`` and ``malformed_lines``."""
+    """Build a dataset from the lines of raw ride files, reporting ``rejected_files`` and ``malformed_lines``.
+
+    A ``strict`` build first publishes its check of all files in the output's folder ``file_checks``.
+    """
     if strict:
-        require_acceptable_files(lines)
-    parsed = ride_csv.parse_ride_files(lines)
-    log = materialize(ride_csv.as_ride_log(parsed.rides, parsed.headers))
+        publish_file_report(lines, f"{output}/file_checks", columns, strict=True)
+    parsed = ride_csv.parse_ride_files(lines, columns)
+    log = materialize(ride_csv.as_ride_log(parsed.rides, parsed.headers, columns))
     reports = {"rejected_files": parsed.rejected_files, "malformed_lines": parsed.malformed_lines}
-    return write_dataset(log, output, options, strict=strict, reports=reports)
+    return write_dataset(log, output, options, columns, strict, reports)
 
 
 def read_targets(spark: SparkSession, dataset: Version) -> DataFrame:
-    return read_table(spark, dataset.path(TARGETS_FILE), TARGETS)
+    return read_written_csv(spark, dataset.path(TARGETS_FILE), TARGETS)
 
 
 def read_labels(spark: SparkSession, dataset: Version) -> DataFrame:
-    return read_table(spark, dataset.path(LABELS_FILE), LABELS)
+    return read_written_csv(spark, dataset.path(LABELS_FILE), LABELS)

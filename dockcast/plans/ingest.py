@@ -1,15 +1,22 @@
 """Taking rides in: loading raw files into a typed table, and setting unusable rides aside."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import union_all
-from dockcast.operators.keys import DEPARTURES, LogColumns, require_valid_times, untimed_rides
-from dockcast.sources.ride_csv import as_ride_log, parse_ride_files, read_lines
-from dockcast.sources.scratch import broadcast_stored_if_small
+from dockcast.frames import require_columns, union_all
+from dockcast.functions.times import utc_offset_minutes
+from dockcast.operators.keys import DEPARTURES, LogColumns, require_timed_ride, require_valid_times, untimed_rides
+from dockcast.schema import RIDES
+from dockcast.sources.ride_csv import ParsedFiles, as_ride_log, parse_ride_files, read_lines, read_new_lines
+from dockcast.sources.scratch import broadcast_stored_if_small, materialize
 from dockcast.sources.stored_tables import DELETED, StoredTables
+from dockcast.sources.tables import conform, read_csv
 from dockcast.sources.versions import Version, VersionedFolder
 
+logger = logging.getLogger(__name__)
+
 
 def ingested_tables(spark: SparkSession, output: str) -> StoredTables:
     """The ``rides``, the ``files`` that they came from, ``rejected_files`` and ``malformed_lines``."""
@@ -17,16 +24,24 @@ def ingested_tables(spark: SparkSession, output: str) -> StoredTables:
     return StoredTables(spark, output, keys)
 
 
-def ingested_log(spark: SparkSession, output: str) -> DataFrame:
-    """The ingested rides as one log, ready for the dataset builder and for training."""
+def ingested_files(spark: SparkSession, output: str) -> ParsedFiles:
     tables = ingested_tables(spark, output)
-    return as_ride_log(tables.read("rides"), tables.read("files"))
+    return ParsedFiles(*map(tables.read, ["files", "rides", "rejected_files", "malformed_lines"]))
+
+
+def ingested_log(spark: SparkSession, output: str, columns: LogColumns = DEPARTURES) -> DataFrame:
+    """The ingested rides as one log, ready for the dataset builder."""
+    parsed = ingested_files(spark, output)
+    return as_ride_log(parsed.rides, parsed.headers, columns)
 
 
 def ingest_folder(spark: SparkSession, folder: str, output: str) -> StoredTables:
     """Ingest a folder of CSV files, reading only those that earlier runs have not taken in."""
     tables = ingested_tables(spark, output)
-    return ingest_ride_files(read_lines(spark, folder, tables.read("files") if tables.exists() else None), output)
+    batches = read_new_lines(spark, folder, tables.read("files")) if tables.exists() else [read_lines(spark, folder)]
+    for lines in batches:
+        ingest_ride_files(lines, output)
+    return tables
 
 
 def ingest_ride_files(lines: DataFrame, output: str) -> StoredTables:
@@ -59,5 +74,33 @@ def quarantine_untimed_rides(
     if strict:
         require_valid_times(log, columns)
     with VersionedFolder(log.sparkSession, output).publish() as version:
-        untimed_rides(log, columns).write.parquet(version.path("quarantine"))
+        write_quarantine(log, version, columns)
+    return version
+
+
+def write_quarantine(log: DataFrame, version: Version, columns: LogColumns = DEPARTURES) -> None:
+    """Add the rides without a valid time to a version that is being written, and record and report their number."""
+    untimed = untimed_rides(log, columns)
+    untimed.write.parquet(version.path("quarantine"))
+    n_rides = log.sparkSession.read.schema(untimed.schema).parquet(version.path("quarantine")).count()
+    version.details["n_quarantined"] = n_rides
+    if n_rides:
+        logger.warning("Rides without a valid time: %d, set aside in %s", n_rides, version.path("quarantine"))
+
+
+def import_ride_export(spark: SparkSession, export: str, output: str, strict: bool = False) -> Version:
+    """Publish CSV files that share one header as the typed table ``rides``, with ``hour_ts``'s ``utc_offset_minutes``.
+
+    Times may end in ``Z`` or a UTC offset, and keep their written clock time. Empty fields are null. Rides without a
+    valid ``hour_ts`` are quarantined, or fail the job if it is ``strict``; it also fails if no ride has one.
+    """
+    texts = read_csv(spark, export).replace("", None)
+    require_columns(texts, ["start_station_id", "hour_ts"], "the ride export")
+    log = materialize(conform(texts.withColumn("utc_offset_minutes", utc_offset_minutes(F.col("hour_ts"))), RIDES))
+    require_timed_ride(log)
+    if strict:
+        require_valid_times(log)
+    with VersionedFolder(spark, output).publish() as version:
+        log.where(F.col("hour_ts").isNotNull()).write.parquet(version.path("rides"))
+        write_quarantine(log, version)
     return version

@@ -21,14 +21,14 @@ from dockcast.plans.model_checks import SHUFFLE_SEED
 from dockcast.queries.inputs import table
 from dockcast.schema import HOUR_START, LABELS, STATION_HOUR, TARGETS
 from dockcast.sources.scratch import scratch_path
-from dockcast.sources.tables import read_table, times_as_text
+from dockcast.sources.tables import read_written_csv, times_as_text
 from dockcast.sources.versions import Version
 
 
 def ingest_ride_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rides of the raw CSV files, as read back from the ingested table."""
     lines = table(spark, data_dir, "ride_csv_lines")
-    return ingest_ride_files(lines, scratch_path(spark, "ingested")).read("rides")
+    return ingest_ride_files(lines, scratch_path(spark, "ingested")).read("rides").drop("ride_seq")
 
 
 def build_eval_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +96,11 @@ def shuffle_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _written_targets(spark: SparkSession, dataset: Version) -> DataFrame:
-    return read_table(spark, dataset.path(TARGETS_FILE), _numbers_of(TARGETS))
+    return read_written_csv(spark, dataset.path(TARGETS_FILE), _numbers_of(TARGETS))
 
 
 def _written_labels(spark: SparkSession, dataset: Version) -> DataFrame:
-    return read_table(spark, dataset.path(LABELS_FILE), _numbers_of(LABELS))
+    return read_written_csv(spark, dataset.path(LABELS_FILE), _numbers_of(LABELS))
 
 
 def _numbers_of(schema: StructType) -> StructType:

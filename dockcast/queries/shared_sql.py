@@ -31,8 +31,8 @@ def first_known(names: Iterable[str]) -> str:
 
 
 def iso_time(text: str) -> str:
-    pattern = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS TIMESTAMP) END"
+    pattern = r"^(\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?)(Z|[+-]([01]\d|2[0-3])(:?[0-5]\d)?)?$"
+    return f"try_cast(regexp_extract({text}, '{pattern}', 1) AS TIMESTAMP)"
 
 
 def with_keys(source: str) -> str:

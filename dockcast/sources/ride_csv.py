@@ -5,17 +5,26 @@ Lines meet their file's header block by block, so a huge file is parsed by many
 too many headers to broadcast. No record spans lines.
 """
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from dockcast.frames import available
 from dockcast.functions.csv_fields import has_unclosed_quote, split_fields
+from dockcast.functions.times import weekend_flag
+from dockcast.operators.keys import DEPARTURES, TRAINING_COLUMNS, LogColumns
+from dockcast.operators.numbering import running_offset
 from dockcast.schema import ALL_CITIES, RIDE_FILE
 from dockcast.sources.scratch import broadcast_if_small, materialize
 from dockcast.sources.tables import conform
 
+FILES_PER_BATCH = 20_000
 _LINES_PER_BLOCK = 100_000
+# A ride's place in the log is its file's rank times this, plus its line number.
+_PLACES_PER_FILE = 2**36
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -27,19 +36,35 @@ class ParsedFiles(NamedTuple):
     rejected_files: DataFrame
     malformed_lines: DataFrame
 
+    def training_headers(self) -> DataFrame:
+        """The files that models may learn from."""
+        defects = self.malformed_lines.groupBy("file_id").agg(F.count("*").alias("n_malformed"))
+        return self.headers.join(defects, "file_id", "left").where(trainer_accepts()).drop("n_malformed")
 
-def read_lines(spark: SparkSession, path: str, known_files: DataFrame | None = None) -> DataFrame:
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or all files in a folder, as a table of numbered lines.
 
-    ``file_id`` is a hash of ``file_path``, so a file keeps its id from run to run. Large files are read
-    in splits: a line's number is its place in its split plus the lines of the earlier splits. Files whose
-    path is among the ``known_files`` are dropped from the listing, and never opened.
+    ``file_id`` is a hash of ``file_path``, so a file keeps its id from run to run.
+    """
+    return _numbered_lines(spark.read.text(path, recursiveFileLookup=True))
+
+
+def read_new_lines(spark: SparkSession, path: str, known_files: DataFrame) -> Iterator[DataFrame]:
+    """The lines of the files whose ``file_path`` is not yet known, for a bounded number of files at a time.
+
+    The other files are dropped from Spark's listing, and never opened.
     """
     text = spark.read.text(path, recursiveFileLookup=True)
-    if known_files is not None:
-        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
-        new_files = listing.join(known_files, "file_path", "left_anti").collect()
-        text = text.where(F.col("_metadata.file_path").isin([file["file_path"] for file in new_files]))
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+    new_files = materialize(listing.join(known_files, "file_path", "left_anti"))
+    while paths := [file["file_path"] for file in new_files.orderBy("file_path").take(FILES_PER_BATCH)]:
+        yield _numbered_lines(text.where(F.col("_metadata.file_path").isin(paths)))
+        new_files = new_files.where(F.col("file_path") > paths[-1])
+
+
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """Large files are read in splits: a line's number is its place in its split plus the earlier splits' lines."""
     split = ["file_path", "_split"]
     lines = materialize(
         text.select(
@@ -68,18 +93,23 @@ def has_column(name: str) -> Column:
     return F.array_contains("header", name)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def trainer_accepts() -> Column:
+    """Whether models may learn from a file, given its ``header`` and ``n_malformed``. Bad times are merely skipped."""
+    return F.least(*map(has_column, TRAINING_COLUMNS)) & (F.zeroifnull("n_malformed") == 0)
+
+
+def file_headers(lines: DataFrame, columns: LogColumns = DEPARTURES) -> DataFrame:
     """One row per file: its ``header``, its ``time_column``, and the essential columns that it ``lacks``.
 
     A file without line 1 has no columns. ``lacks`` is the empty string for a usable file.
     """
-    file = [name for name in ("file_id", "file_path") if name in lines.columns]
+    file = available(lines, ["file_id", "file_path"])
     header_text = F.when(F.col("line_no") == 1, F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK)))
-    time_column = F.when(has_column("hour_ts"), "hour_ts").when(has_column("started_at"), "started_at")
+    time_column = F.coalesce(*(F.when(has_column(name), name) for name in columns.times))
     lacks = F.concat_ws(
         ", ",
-        F.when(~has_column("start_station_id"), "start_station_id"),
-        F.when(time_column.isNull(), "hour_ts or started_at"),
+        F.when(~has_column(columns.station), columns.station),
+        F.when(time_column.isNull(), " or ".join(columns.times)),
     )
     return (
         lines.select(*file, header_text.alias("text"))
@@ -90,8 +120,11 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-empty data lines of the given files, with any ``defect`` and the fields for ``field_text``."""
+def split_records(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The non-empty data lines of the given files, with any ``defect`` and the ``texts`` of the named fields.
+
+    A field's text is null if it is empty, absent or cut off.
+    """
 
     def text_at(position: Column) -> Column:
         field = F.get("fields", position.cast("int"))
@@ -101,7 +134,7 @@ def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     layouts = headers.select(
         "file_id",
         F.size("header").alias("n_columns"),
-        F.transform(F.lit(RIDE_FILE.names), lambda name: F.array_position("header", name) - 1).alias("positions"),
+        F.transform(F.lit(list(names)), lambda name: F.array_position("header", name) - 1).alias("positions"),
     )
     defect = F.when(has_unclosed_quote(text), "unclosed quote").when(
         F.size("fields") > F.col("n_columns"), "surplus fields"
@@ -115,45 +148,53 @@ def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def field_text(name: str) -> Column:
-    """The named field of a row of ``split_records``; null if it is empty, absent or cut off."""
-    return F.col("texts")[RIDE_FILE.names.index(name)]
-
-
-def parse_ride_files(lines: DataFrame) -> ParsedFiles:
+def parse_ride_files(lines: DataFrame, columns: LogColumns = DEPARTURES) -> ParsedFiles:
     """Parse lines by their files' headers. Values that do not fit their column become null."""
-    headers = materialize(file_headers(lines))
+    headers, schema = materialize(file_headers(lines, columns)), _file_schema(columns)
     is_usable, is_well_formed = F.col("lacks") == "", F.col("defect").isNull()
-    records = split_records(lines, headers.where(is_usable))
+    records = split_records(lines, headers.where(is_usable), schema.names)
     texts = records.where(is_well_formed).select(
-        "file_id", "line_no", *(field_text(name).alias(name) for name in RIDE_FILE.names)
+        "file_id", "line_no", *(F.col("texts")[index].alias(name) for index, name in enumerate(schema.names))
     )
     return ParsedFiles(
         headers=headers.where(is_usable),
-        rides=conform(texts, RIDE_FILE),
+        rides=conform(texts, schema),
         rejected_files=headers.where(~is_usable).drop("time_column"),
         malformed_lines=records.where(~is_well_formed).select(*lines.columns, "defect"),
     )
 
 
-def as_ride_log(rides: DataFrame, headers: DataFrame) -> DataFrame:
-    """Make one log of the typed rides of many files, each file on the terms of its own header.
+def as_ride_log(rides: DataFrame, headers: DataFrame, columns: LogColumns = DEPARTURES) -> DataFrame:
+    """Make one log of the typed rides of the given files, with the columns that any of their headers names.
 
-    A file without a city column is one city, and a file without ``hour_ts`` is timed by ``started_at``.
-    A ride whose own field is merely empty gets no such fallback. ``ride_seq`` follows file, then line.
+    Each file counts on its own terms: without a city column it is one city, without the first time column it is
+    timed by the next, and without ``weekend`` that follows from the time. A ride whose own field is merely empty
+    gets no such fallback. Unless all files have the order column, the order is by path and then by line.
     """
-    terms = headers.select("file_id", "time_column", has_column("city").alias("has_city"))
-    lines_per_file = F.lit(str(10**19)).cast("decimal(20, 0)")
-    return (
-        rides.join(broadcast_if_small(terms), "file_id")
-        .withColumns(
-            {
-                "ride_seq": F.col("file_id") * lines_per_file + F.col("line_no"),
-                "city": F.when(F.col("has_city"), F.col("city")).otherwise(ALL_CITIES),
-                "hour_ts": F.when(F.col("time_column") == "hour_ts", F.col("hour_ts")).otherwise(
-                    F.col("started_at")
-                ),
-            }
-        )
-        .drop("time_column", "has_city")
-    )
+    names = [name for name in rides.columns if name not in ("file_id", "line_no")]
+    n_files, *counts = headers.agg(F.count("*"), *(F.count_if(has_column(name)) for name in names)).first()
+    absent = [name for name, count in zip(names, counts, strict=True) if n_files and not count]
+    universal = [name for name, count in zip(names, counts, strict=True) if count == n_files]
+
+    ranked = running_offset(headers, available(headers, ["file_path", "file_id"]), "rank")
+    has = {name: has_column(name).alias(name) for name in (columns.city, "weekend", *columns.times)}
+    terms = ranked.select("file_id", F.col("rank").alias("_rank"), F.struct(*has.values()).alias("_has"))
+    log, file_has = rides.drop(*absent).join(broadcast_if_small(terms), "file_id"), F.col("_has")
+
+    time = columns.time_of(log)
+    for name in reversed(times := available(log, columns.times)):
+        time = F.when(file_has[name], F.col(name)).otherwise(time)
+    changes = {times[0]: time}
+    for name, fallback in {columns.city: F.lit(ALL_CITIES), "weekend": weekend_flag(time)}.items():
+        if name in log.columns:
+            changes[name] = F.when(file_has[name], F.col(name)).otherwise(fallback)
+    if columns.order not in universal:
+        changes[columns.order] = F.col("_rank") * _PLACES_PER_FILE + F.col("line_no")
+    return log.withColumns(changes).drop("_rank", "_has")
+
+
+def _file_schema(columns: LogColumns) -> StructType:
+    """The ride columns, and those that the log calls otherwise."""
+    types = {columns.order: LongType(), columns.city: StringType(), columns.station: StringType()}
+    types |= dict.fromkeys(columns.times, TimestampNTZType())
+    return StructType([*RIDE_FILE, *(StructField(name, types[name]) for name in types if name not in RIDE_FILE.names)])

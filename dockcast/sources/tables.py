@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -23,7 +23,6 @@ _CSV_FORMAT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -74,16 +73,34 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
     return table.withColumns(arrays).withColumns(converted).drop(*arrays) if arrays else table
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file or folder with its declared types: CSV if the path ends in ``.csv``, else Parquet."""
-    is_csv = path.rstrip("/").endswith(".csv")
-    return conform(read_csv(spark, path) if is_csv else spark.read.parquet(path), schema)
+def read_table(spark: SparkSession, path: str, schema: StructType, order: str | None = None) -> DataFrame:
+    """Read a file or folder with its declared types: CSV if the path ends in ``.csv``, else Parquet.
+
+    CSV files that lack the ``order`` column get one, which follows the files' paths and then their lines.
+    """
+    if not path.rstrip("/").endswith(".csv"):
+        return conform(spark.read.parquet(path), schema)
+    texts = read_csv(spark, path)
+    if order is None or order in texts.columns:
+        return conform(texts, schema)
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return conform(texts.withColumn("_place", place), schema).withColumnRenamed("_place", order)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header, with every column as text."""
-    options = {**_CSV_FORMAT, "multiLine": True, "enforceSchema": False, "nullValue": _UNUSED_NULL_MARKER}
-    return spark.read.options(**options).csv(path)
+    """Read CSV files that share one header, with every column as text.
+
+    A first pass looks for a line break inside quotes. Only if there is one must each file be read by a single task;
+    otherwise large files are split.
+    """
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    has_quoted_break = not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+    return _csv_reader(spark, whole_files=has_quoted_break).csv(path)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back the output of ``write_csv``. One task wrote each of its files, so they need no splitting."""
+    return conform(_csv_reader(spark, whole_files=True).csv(path), schema)
 
 
 def times_as_text(table: DataFrame) -> DataFrame:
@@ -95,13 +112,18 @@ def times_as_text(table: DataFrame) -> DataFrame:
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, one per partition, each with a header."""
-    times_as_text(table).write.options(**_CSV_FORMAT).csv(path)
+    times_as_text(table).write.options(**_CSV_FORMAT, lineSep="\n").csv(path)
 
 
 def write_report(report: DataFrame, path: str, *order: Column | str) -> DataFrame:
-    """Write a summary of a few rows per model or city as one sorted CSV file, and read it back."""
+    """Write a summary of a few rows per model, city or file as one sorted CSV file, and read it back."""
     write_csv(report.repartition(1).sortWithinPartitions(*order), path)
-    return conform(read_csv(report.sparkSession, path), report.schema)
+    return read_written_csv(report.sparkSession, path, report.schema)
+
+
+def _csv_reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
+    reader = spark.read.options(**_CSV_FORMAT, enforceSchema=False, nullValue=_UNUSED_NULL_MARKER)
+    return reader.options(multiLine=True, lineSep="\n") if whole_files else reader
 
 
 def _coerce_all(names: list[str], source: DataType, target: DataType) -> Column:

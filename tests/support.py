@@ -1,6 +1,8 @@
 """Builders of small inputs, and comparison of results."""
 
+import csv
 import datetime
+import io
 import itertools
 import os
 from collections.abc import Iterator, Mapping
@@ -19,12 +21,15 @@ from dockcast.frames import small_table
 from dockcast.queries.inputs import TABLE_SCHEMAS
 from dockcast.schema import RIDES
 from dockcast.sources import files
+from dockcast.sources.versions import VersionedFolder
 
 # A Monday at midnight.
 START = datetime.datetime(2025, 3, 3)
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -99,6 +104,12 @@ def stop_at_commit(number: int = 1, after_committing: bool = False) -> Iterator[
         yield
 
 
+def published_csv(spark: SparkSession, output: str | Path, name: str) -> list[dict]:
+    """The records of a CSV table in a job's current output, read without Spark."""
+    parts = Path(VersionedFolder(spark, str(output)).current().path(name)).glob("*.csv")
+    return [record for part in parts for record in csv.DictReader(io.StringIO(part.read_bytes().decode(), ""))]
+
+
 def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of each input table in the folder."""
     connection = duckdb.connect()
@@ -122,3 +133,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), 1e-9, tolerance, err_msg=name)
         else:
             assert got.equals(wanted), f"{name} differs"
+
+
+def assert_quantile(values: np.ndarray, estimate: float, share: float) -> None:
+    """The estimate is one of the sorted values, and its rank is off by at most a thousandth and one."""
+    lowest, highest = np.searchsorted(values, estimate, "left") + 1, np.searchsorted(values, estimate, "right")
+    slack = 0.001 * len(values) + 1
+    assert lowest <= highest
+    assert lowest - slack <= share * len(values) <= highest + slack

@@ -12,20 +12,13 @@ from dockcast.reports import sketches
 from dockcast.reports.error_analysis import error_quantiles
 from dockcast.reports.model_comparison import bootstrap_intervals, greedy_ensemble, pairwise_differences
 from dockcast.schema import CITY_HOUR, HOUR_START, STATION
-from tests.support import by_key, rows
+from tests.support import assert_quantile, by_key, rows
 
 
 def hours_from_monday(hours):
     return add_hours(F.expr("TIMESTAMP_NTZ '2025-02-24 00:00:00'"), hours)
 
 
-def assert_quantile(values, estimate, share):
-    lowest, highest = np.searchsorted(values, estimate, "left") + 1, np.searchsorted(values, estimate, "right")
-    slack = 0.001 * len(values) + 1
-    assert lowest <= highest
-    assert lowest - slack <= share * len(values) <= highest + slack
-
-
 @pytest.fixture(scope="module")
 def many_rides(spark):
     """A third of the rides start at one station, some at a few busy ones, and the rest at tens of thousands."""

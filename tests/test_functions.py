@@ -87,6 +87,14 @@ def test_only_iso_times_parse(spark):
     assert_maps(spark, times.parse_time, valid | invalid)
 
 
+def test_utc_offsets_are_dropped_and_never_applied(spark):
+    minutes = {"": None, "Z": 0, "+01:00": 60, "-0500": -300, "+05:30": 330, "-03": -180, "-00:30": -30}
+    texts = {f"2025-03-09T02:30:00{suffix}": offset for suffix, offset in minutes.items()}
+    invalid = dict.fromkeys(f"2025-03-09T02:30:00{suffix}" for suffix in ("+25:00", "+01:60", "+1", " UTC", "ZZ"))
+    assert_maps(spark, times.parse_time, dict.fromkeys(texts, datetime.datetime(2025, 3, 9, 2, 30)) | invalid)
+    assert_maps(spark, times.utc_offset_minutes, texts | invalid)
+
+
 def test_hours_ignore_clock_changes(spark):
     def floored_plus_day(text):
         return times.format_time(times.add_hours(times.floor_hour(times.parse_time(text)), 24))

@@ -2,12 +2,15 @@ import gzip
 
 import pytest
 
-from dockcast.checks.ride_files import require_acceptable_files
+from dockcast.checks.ride_files import publish_file_report
 from dockcast.errors import DataError
-from dockcast.plans.dataset import UNCAPPED, read_labels, write_dataset_from_csv
-from dockcast.plans.ingest import ingest_folder, ingest_ride_files, ingested_log
-from dockcast.sources.ride_csv import read_lines
-from tests.support import at, rows, session_settings, stop_at_commit
+from dockcast.operators.attributes import station_metadata
+from dockcast.operators.keys import keyed_rides
+from dockcast.plans.dataset import UNCAPPED, read_labels, read_targets, write_dataset_from_csv
+from dockcast.plans.ingest import import_ride_export, ingest_folder, ingest_ride_files, ingested_log
+from dockcast.sources import ride_csv
+from dockcast.sources.ride_csv import as_ride_log, parse_ride_files, read_lines
+from tests.support import at, published_csv, rows, session_settings, stop_at_commit
 
 # These files and their broken lines are made up for the tests.
 FILES = {
@@ -85,7 +88,52 @@ def test_each_file_decides_its_own_time_and_city(spark, folder, out):
     assert [spark.read.parquet(dataset.path(name)).count() for name in set_aside] == [1, 2, 1]
 
 
-def test_the_strict_check_names_what_is_wrong(spark, folder):
-    with pytest.raises(DataError, match="malformed lines: 2, bad times: 1.*lacks start_station_id"):
-        require_acceptable_files(read_lines(spark, str(folder)))
-    require_acceptable_files(read_lines(spark, str(folder / "bare file.csv")))
+def test_the_strict_check_stores_what_is_wrong_with_every_file(spark, folder, out):
+    for number in range(300):
+        (folder / f"wrong{number:03d}.csv").write_text(FILES["no_station.csv"])
+    with pytest.raises(DataError, match="refused: 302.*malformed lines: 2, bad times: 1"):
+        write_dataset_from_csv(read_lines(spark, str(folder)), out, strict=True)
+    reasons = [record["reason"] for record in published_csv(spark, f"{out}/file_checks", "report.csv")]
+    assert reasons == ["malformed lines: 2, bad times: 1", *301 * ["lacks start_station_id"], ""]
+    publish_file_report(read_lines(spark, str(folder / "bare file.csv")), out, strict=True)
+
+
+def test_columns_of_no_header_are_left_out_and_weekends_are_derived_per_file(spark, tmp_path, out):
+    (tmp_path / "bare.csv").write_text("started_at,start_station_id\n2025-03-08 09:30:00,8\n")
+    (tmp_path / "flagged.csv").write_text("hour_ts,start_station_id,weekend\n2025-03-08 10:00:00,8,0\n")
+    for pattern, weekends in ("bare.csv", [(9, 1)]), ("*.csv", [(9, 1), (10, 0)]):
+        targets = read_targets(spark, write_dataset_from_csv(read_lines(spark, f"{tmp_path}/{pattern}"), out))
+        assert len(targets.columns) == 8 and rows(targets, "hour", "weekend") == weekends
+
+
+@pytest.mark.parametrize("name", ["one", "two", "three"])
+def test_first_values_follow_the_files_names_whatever_their_folder_is_called(spark, tmp_path, name):
+    (tmp_path / name).mkdir()
+    for number in (3, 1, 2):
+        lines = ["start_station_id,hour_ts,start_lat", *(f"7,2025-03-03 08:00:00,{number + n}" for n in (0, -9))]
+        (tmp_path / name / f"{number}.csv").write_text("\n".join(lines))
+    parsed = parse_ride_files(read_lines(spark, str(tmp_path / name)))
+    assert rows(station_metadata(keyed_rides(as_ride_log(parsed.rides, parsed.headers))), "start_lat") == [(1.0,)]
+
+
+def test_new_files_are_taken_in_a_bounded_number_at_a_time(spark, folder, out, monkeypatch):
+    ingest_folder(spark, str(folder), out)
+    for number in range(4):
+        (folder / f"added{number}.csv").write_text(FILES["bare file.csv"])
+    monkeypatch.setattr(ride_csv, "FILES_PER_BATCH", 3)
+    tables = ingest_folder(spark, str(folder), out)
+    assert (tables.read("rides").count(), len(list(tables.folder.history()))) == (7, 3)
+
+
+def test_an_export_with_offsets_keeps_its_clock_times(spark, tmp_path, out):
+    header, export = "ride_seq,start_station_id,hour_ts\n", tmp_path / "export.csv"
+    records = ['5,"a\nb",2025-03-03T08:00:00-05:00', '6,"",2025-03-03 09:00:00', "7,x,2025-03-03T08:00+25"]
+    export.write_text(header + "\n".join(records))
+    imported = import_ride_export(spark, str(export), out)
+    assert rows(spark.read.parquet(imported.path("rides"))) == [(5, "a\nb", at(0, 8), -300), (6, None, at(0, 9), None)]
+    assert imported.details["n_quarantined"] == 1
+    with pytest.raises(DataError, match="valid time: 1"):
+        import_ride_export(spark, str(export), out, strict=True)
+    export.write_text(f"{header}7,x,never\n")
+    with pytest.raises(DataError, match="No ride has a valid time"):
+        import_ride_export(spark, str(export), out)
