@@ -18,6 +18,16 @@ SCORING_RULES = {
 }
 FINITE_RULES = SCORING_RULES | {"n_infinite": "infinite values"}
 STRICT_RULES = FINITE_RULES | {"n_negative": "negative values"}
+_TALLIES = ["n_predictions", "n_missing_values", "n_infinite", "n_negative"]
+
+
+def match_predictions(predictions: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row per model and id: tallies of its predictions, one ``prediction``, and any target's columns."""
+    value = F.col("prediction")
+    counted = [F.lit(True), is_missing(value), ~is_missing(value) & ~is_finite(value), value < 0]
+    tallies = dict(zip(_TALLIES, map(F.count_if, counted), strict=True))
+    per_id = predictions.groupBy("model", "id").agg(*named(tallies), F.max(value).alias("prediction"))
+    return join_large(per_id, targets.withColumn("is_target", F.lit(True)), "id", "left")
 
 
 def audit_predictions(predictions: DataFrame, targets: DataFrame, entered: DataFrame | None = None) -> DataFrame:
@@ -26,23 +36,16 @@ def audit_predictions(predictions: DataFrame, targets: DataFrame, entered: DataF
     The result has a row for every model with predictions, and for every ``model`` of ``entered``. A model
     is ``scorable`` with one number per target, and has ``passed`` if none is infinite or negative.
     """
-    value = F.col("prediction")
-    tallies = {
-        "n_predictions": F.count("*"),
-        "n_missing_values": F.count_if(is_missing(value)),
-        "n_infinite": F.count_if(~is_missing(value) & ~is_finite(value)),
-        "n_negative": F.count_if(value < 0),
-    }
-    per_id = predictions.groupBy("model", "id").agg(*named(tallies))
-    models = (
-        join_large(per_id, targets.select("id", F.lit(True).alias("is_target")), "id", "left")
-        .groupBy("model")
-        .agg(
-            *(F.sum(name).alias(name) for name in tallies),
-            F.count("is_target").alias("n_known_ids"),
-            F.count_if(F.col("is_target").isNull()).alias("n_unknown_ids"),
-            F.count_if(F.col("n_predictions") > 1).alias("n_repeated_ids"),
-        )
+    return audit_matched(match_predictions(predictions, targets.select("id")), targets, entered)
+
+
+def audit_matched(matched: DataFrame, targets: DataFrame, entered: DataFrame | None = None) -> DataFrame:
+    """The same audit from the rows of ``match_predictions``."""
+    models = matched.groupBy("model").agg(
+        *(F.sum(name).alias(name) for name in _TALLIES),
+        F.count("is_target").alias("n_known_ids"),
+        F.count_if(F.col("is_target").isNull()).alias("n_unknown_ids"),
+        F.count_if(F.col("n_predictions") > 1).alias("n_repeated_ids"),
     )
     if entered is not None:
         models = models.join(entered.select("model").distinct(), "model", "full").fillna(0)

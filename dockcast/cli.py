@@ -4,6 +4,7 @@ import argparse
 import datetime
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockcast import schema
-from dockcast.checks.ride_files import check_ride_files, require_acceptable_files
-from dockcast.errors import ModelError
+from dockcast.checks.ride_files import publish_file_report
+from dockcast.errors import DataError, ModelError
+from dockcast.frames import union_all
 from dockcast.models.baseline import BaselineModel
 from dockcast.models.boosting import TreeSettings
 from dockcast.models.cold_start import ColdStartModel
 from dockcast.models.constant import ConstantModel
+from dockcast.models.plugin import PluginModel
 from dockcast.models.training_data import TrainingData
 from dockcast.operators.grids import WindowRule
 from dockcast.operators.keys import DEPARTURES, LogColumns
@@ -25,25 +28,24 @@ from dockcast.plans import dataset, evaluation
 from dockcast.plans.backfill import backfill_panel
 from dockcast.plans.deliveries import BaselineTotals, DemandTable, RideLog
 from dockcast.plans.experiments import tune_blend
-from dockcast.plans.ingest import ingest_folder, ingested_log
+from dockcast.plans.ingest import import_ride_export, ingest_folder, ingested_files
 from dockcast.plans.model_checks import check_models
-from dockcast.plans.prediction import write_predictions
+from dockcast.plans.prediction import PREDICTIONS_TABLE, WEEK_HOURS, write_forecast, write_predictions
 from dockcast.plans.promotion import ModelRegistry, retrain_and_promote
 from dockcast.plans.training import train_forecaster
-from dockcast.plans.validation import HELD_OUT_HOURS, train_and_validate
+from dockcast.plans.validation import HELD_OUT_HOURS, rank_on_later_rides, train_and_validate
 from dockcast.session import get_session
 from dockcast.sources import files
-from dockcast.sources.ride_csv import as_ride_log, parse_ride_files, read_lines
+from dockcast.sources.ride_csv import ParsedFiles, as_ride_log, parse_ride_files, read_lines
 from dockcast.sources.scratch import materialize
 from dockcast.sources.tables import read_table
-from dockcast.sources.versions import VersionedFolder
+from dockcast.sources.versions import VersionedFolder, publish_report
 from dockcast.streaming import forecasts, rides, scores
-from dockcast.streaming.runner import UNTIL_DRAINED, read_stream
+from dockcast.streaming.runner import StreamOptions, read_stream
 
 log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
-_REPORT_ROWS_SHOWN = 200
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -64,12 +66,14 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     _show(tables.read("rejected_files").select(F.col("file_path").alias("rejected_file"), "lacks"))
 
 
+def _import(spark: SparkSession, options: Options) -> None:
+    """Turn a CSV export, whose times may carry UTC offsets, into a typed ride log."""
+    log.info("Published %s", import_ride_export(spark, options.csv, options.output, options.strict).folder)
+
+
 def _check_files(spark: SparkSession, options: Options) -> None:
     """Tell whether the strict builder and the trainer would accept ride CSV files."""
-    lines = read_lines(spark, options.csv)
-    _show(check_ride_files(lines).orderBy("builder_accepts", "file_path").drop("file_id"))
-    if options.strict:
-        require_acceptable_files(lines)
+    _show(publish_file_report(read_lines(spark, options.csv), options.output, strict=options.strict).drop("file_id"))
 
 
 def _build_dataset(spark: SparkSession, options: Options) -> None:
@@ -80,20 +84,20 @@ def _build_dataset(spark: SparkSession, options: Options) -> None:
         keep_hours=None if options.all_hours else options.keep_hours,
         max_hours_by_city={city: int(cap) for city, cap in options.caps},
         seed=options.seed,
+        needs_rides=True,
     )
+    columns = LogColumns(options.city_column, options.station_column, tuple(options.time_columns), options.order_column)
+    job = options.output, settings, columns, options.strict
     if options.csv:
-        lines = read_lines(spark, options.csv)
-        version = dataset.write_dataset_from_csv(lines, options.output, settings, options.strict)
+        version = dataset.write_dataset_from_csv(read_lines(spark, options.csv), *job)
     else:
-        times = tuple(options.time_columns)
-        columns = LogColumns(options.city_column, options.station_column, times, options.order_column)
-        version = dataset.write_dataset(_rides(spark, options), options.output, settings, columns, options.strict)
+        version = dataset.write_dataset(_rides(spark, options, columns), *job)
     log.info("Published %s", version.folder)
 
 
 def _train(spark: SparkSession, options: Options) -> None:
     """Fit a model on rides and save it as an artifact."""
-    log_of_rides, settings = _rides(spark, options), _tree_settings(options)
+    log_of_rides, settings = _training_rides(spark, options), _tree_settings(options)
     if options.kind == "forecaster":
         data = TrainingData.from_rides(log_of_rides)
         version = train_forecaster(data, options.artifact, settings, options.latest_rows)
@@ -105,37 +109,59 @@ def _train(spark: SparkSession, options: Options) -> None:
     log.info("Saved %s", version.folder)
 
 
+def _add_plugin(spark: SparkSession, options: Options) -> None:
+    """Save your own model code and its weights as an artifact."""
+    weights = options.weights.read_bytes() if options.weights else b""
+    model = PluginModel(options.code.read_text(encoding="utf-8"), options.class_name, weights)
+    log.info("Saved %s", model.save(spark, options.artifact).folder)
+
+
 def _predict(spark: SparkSession, options: Options) -> None:
     """Predict targets with a saved model."""
-    log.info("Published %s", write_predictions(options.artifact, _targets(spark, options), options.output).folder)
+    version = write_predictions(options.artifact, _targets(spark, options), options.output, options.name)
+    log.info("Published %s", version.folder)
+
+
+def _forecast(spark: SparkSession, options: Options) -> None:
+    """Predict every station's hours after the end of the log with a saved model."""
+    forecast = write_forecast(options.artifact, _rides(spark, options), options.output, options.hours)
+    log.info("Published %d station-hours in %s", forecast.count(), options.output)
 
 
 def _evaluate(spark: SparkSession, options: Options) -> None:
     """Rank saved models, or delivered predictions, by their errors."""
     scoring = _targets(spark, options), _labels(spark, options), options.output, options.scored_rows
     if options.predictions:
-        predictions = read_table(spark, options.predictions, schema.PREDICTIONS)
+        delivered = (_table_path(spark, path, PREDICTIONS_TABLE) for path in options.predictions)
+        predictions = union_all(read_table(spark, path, schema.PREDICTIONS) for path in delivered)
         entered = read_table(spark, options.submissions, schema.SUBMISSIONS) if options.submissions else None
         result = evaluation.evaluate_predictions(predictions, entered, *scoring)
     else:
         result = evaluation.evaluate_models(_artifacts(spark, options), *scoring)
     _show(result.leaderboard)
-    _show(result.failures)
+    _show(result.failures.drop("traceback"))
 
 
 def _check_models(spark: SparkSession, options: Options) -> None:
     """Try saved models on probes made from rides, and fail if any misbehaves."""
     log_of_rides = _rides(spark, options)
     probes = materialize(first_probes(log_of_rides, options.probes)) if options.probes else all_probes(log_of_rides)
-    report = materialize(check_models(_artifacts(spark, options), probes))
-    _show(report.orderBy("model"))
+    report = publish_report(check_models(_artifacts(spark, options), probes), options.output, "model")
+    _show(report.drop("traceback"))
     if n_failed := report.where(~F.col("passed")).count():
         raise ModelError(f"Models that failed the check: {n_failed}")
 
 
 def _validate(spark: SparkSession, options: Options) -> None:
     """Train on all but each city's last hours, and score on those."""
-    _show(train_and_validate(_rides(spark, options), options.output, _tree_settings(options), options.held_out_hours))
+    log_of_rides = _training_rides(spark, options)
+    _show(train_and_validate(log_of_rides, options.output, _tree_settings(options), options.held_out_hours))
+
+
+def _rank(spark: SparkSession, options: Options) -> None:
+    """Train the built-in models, and rank them on the later rides of a delivery."""
+    logs = _training_rides(spark, options), read_table(spark, options.delivery, schema.RIDES)
+    _show(rank_on_later_rides(*logs, options.output, _tree_settings(options)).leaderboard)
 
 
 def _tune_blend(spark: SparkSession, options: Options) -> None:
@@ -145,7 +171,7 @@ def _tune_blend(spark: SparkSession, options: Options) -> None:
 
 def _retrain(spark: SparkSession, options: Options) -> None:
     """Train a new forecaster, and make it live if it beats the live one."""
-    tables = _rides(spark, options), _targets(spark, options), _labels(spark, options)
+    tables = _training_rides(spark, options), _targets(spark, options), _labels(spark, options)
     _show(retrain_and_promote(ModelRegistry(spark, options.registry), *tables, _tree_settings(options)))
 
 
@@ -169,7 +195,7 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep a table current from a folder into which Parquet files arrive."""
-    output, trigger = options.output, {"processingTime": options.every} if options.every else UNTIL_DRAINED
+    output, running = options.output, StreamOptions(options.every, keep_snapshots=options.keep_snapshots)
 
     def arriving(declared: StructType) -> DataFrame:
         return read_stream(spark, options.source, declared)
@@ -181,33 +207,57 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
     match options.table:
         case "demand":
-            job = rides.start_demand_counts(arriving(schema.RIDES), output, trigger)
+            job = rides.start_demand_counts(arriving(schema.RIDES), output, running)
         case "stations":
-            job = rides.start_station_registry(arriving(schema.RIDES), output, trigger)
+            job = rides.start_station_registry(arriving(schema.RIDES), output, running)
         case "panel":
-            job = rides.start_zero_filled_panel(arriving(schema.RIDES), output, trigger)
+            job = rides.start_zero_filled_panel(arriving(schema.RIDES), output, running)
         case "alerts":
-            job = forecasts.start_forecast_monitor(arriving(schema.RIDES), needed("artifact"), output, trigger)
+            job = forecasts.start_forecast_monitor(arriving(schema.RIDES), needed("artifact"), output, running)
         case "answers":
-            job = forecasts.start_request_forecasts(arriving(schema.REQUESTS), needed("artifact"), output, trigger)
+            job = forecasts.start_request_forecasts(arriving(schema.REQUESTS), needed("artifact"), output, running)
         case _:
             labels = read_stream(spark, needed("labels"), schema.LABELS)
-            job = scores.start_model_scores(arriving(schema.PREDICTIONS), labels, output, trigger)
+            job = scores.start_model_scores(arriving(schema.PREDICTIONS), labels, output, running)
     job.wait()
 
 
-def _rides(spark: SparkSession, options: Options) -> DataFrame:
-    if options.csv:
-        parsed = parse_ride_files(read_lines(spark, options.csv))
-        n_rejected, n_malformed = parsed.rejected_files.count(), parsed.malformed_lines.count()
-        if n_rejected or n_malformed:
-            log.warning("Skipping %d files and %d malformed lines; check-files names them", n_rejected, n_malformed)
-        return materialize(as_ride_log(parsed.rides, parsed.headers))
-    if options.ingested:
-        return ingested_log(spark, options.ingested)
+def _rides(spark: SparkSession, options: Options, columns: LogColumns = DEPARTURES) -> DataFrame:
     if options.store:
         return RideLog(spark, f"{options.store}/rides").read()
-    return read_table(spark, options.rides, schema.RIDES)
+    if options.rides:
+        return read_table(spark, _table_path(spark, options.rides, "rides"), schema.RIDES, columns.order)
+    parsed = _ride_files(spark, options)
+    n_rejected, n_malformed = parsed.rejected_files.count(), parsed.malformed_lines.count()
+    if n_rejected or n_malformed:
+        log.warning("Skipping %d files and %d malformed lines; check-files names them", n_rejected, n_malformed)
+    return as_ride_log(parsed.rides, parsed.headers, columns)
+
+
+def _training_rides(spark: SparkSession, options: Options) -> DataFrame:
+    """Of raw files, only those that ``check-files`` marks as accepted by the trainer."""
+    if not (options.csv or options.ingested):
+        return _rides(spark, options)
+    parsed = _ride_files(spark, options)
+    accepted = materialize(parsed.training_headers())
+    if accepted.isEmpty():
+        raise DataError("The trainer accepts none of the files; check-files tells why")
+    if n_skipped := parsed.headers.count() + parsed.rejected_files.count() - accepted.count():
+        log.warning("Skipping %d files that the trainer does not accept; check-files names them", n_skipped)
+    return as_ride_log(parsed.rides, accepted)
+
+
+def _ride_files(spark: SparkSession, options: Options) -> ParsedFiles:
+    if options.ingested:
+        return ingested_files(spark, options.ingested)
+    parsed = parse_ride_files(read_lines(spark, options.csv))
+    return parsed._replace(rides=materialize(parsed.rides))
+
+
+def _table_path(spark: SparkSession, path: str, name: str) -> str:
+    """The named table of a job's current output, or else the path itself."""
+    published = VersionedFolder(spark, path).latest()
+    return published.path(name) if published else path
 
 
 def _targets(spark: SparkSession, options: Options) -> DataFrame:
@@ -235,7 +285,10 @@ def _tree_settings(options: Options) -> TreeSettings:
 
 
 def _show(report: DataFrame) -> None:
-    report.show(_REPORT_ROWS_SHOWN, truncate=False)
+    """Print all rows, parted by tabs, without holding them all in memory."""
+    print(*report.columns, sep="\t")
+    for row in report.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -259,23 +312,34 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("ingest", _ingest, "csv", "output")
-    command("check-files", _check_files, "csv").add_argument("--strict", action="store_true")
+    command("import", _import, "csv", "output").add_argument("--strict", action="store_true")
+    command("check-files", _check_files, "csv", "output").add_argument("--strict", action="store_true")
     command("build-dataset", _build_dataset, "output", groups=[_add_ride_source, _add_dataset_options])
 
     train = command("train", _train, "artifact", groups=[_add_ride_source, _add_tree_options])
     train.add_argument("--kind", choices=["forecaster", "baseline", "constant", "cold-start"], default="forecaster")
     train.add_argument("--latest-rows", type=int, help="fit the forecaster's trees on this many recent rows only")
-    command("predict", _predict, "artifact", "targets", "output")
+    plugin = command("add-plugin", _add_plugin, "artifact")
+    plugin.add_argument("--code", required=True, type=Path, help="a Python file")
+    plugin.add_argument("--class-name", default="Model", help="its class with the methods load and predict")
+    plugin.add_argument("--weights", type=Path, help="the file that load receives")
+
+    predict = command("predict", _predict, "artifact", "targets", "output")
+    predict.add_argument("--name", help="the model's name in the output; by default that of its folder")
+    forecast = command("forecast", _forecast, "artifact", "output", groups=[_add_ride_source])
+    forecast.add_argument("--hours", type=int, default=WEEK_HOURS, help="how far ahead to predict")
 
     evaluate = command("evaluate", _evaluate, "targets", "labels", "output")
-    _add_model_source(evaluate).add_argument("--predictions", metavar="PATH", help="a table of delivered predictions")
+    models = _add_model_source(evaluate)
+    models.add_argument("--predictions", nargs="+", metavar="PATH", help="tables of predictions, or outputs of predict")
     evaluate.add_argument("--submissions", metavar="PATH", help="score only the delivered models listed here")
-    evaluate.add_argument("--scored-rows", action="store_true", help="also write the error of every prediction")
-    check = command("check-models", _check_models, groups=[_add_ride_source, _add_model_source])
+    evaluate.add_argument("--scored-rows", choices=evaluation.SCORED_ROWS_FORMATS, help="also write every single error")
+    check = command("check-models", _check_models, "output", groups=[_add_ride_source, _add_model_source])
     check.add_argument("--probes", type=int, help="use only this many probes, for a quick trial")
 
     validate = command("validate", _validate, "output", groups=[_add_ride_source, _add_tree_options])
     validate.add_argument("--held-out-hours", type=int, default=HELD_OUT_HOURS)
+    command("rank", _rank, "delivery", "output", groups=[_add_ride_source, _add_tree_options])
     command("tune-blend", _tune_blend, "artifact", "targets", "labels")
     command("retrain", _retrain, "registry", "targets", "labels", groups=[_add_ride_source, _add_tree_options])
     command("deliver", _deliver, "delivery", "store")
@@ -291,12 +355,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--artifact", metavar="PATH", help="the model, for alerts and answers")
     stream.add_argument("--labels", metavar="PATH", help="the folder of arriving labels, for scores")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; by default drain and stop")
+    stream.add_argument("--keep-snapshots", type=int, help="remove this run's versions before so many snapshots")
     return parser
 
 
 def _add_ride_source(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
-    source.add_argument("--rides", metavar="PATH", help="a ride table")
+    source.add_argument("--rides", metavar="PATH", help="a ride table, or the output of the import command")
     source.add_argument("--csv", metavar="PATH", help="a raw ride CSV file, or a folder of them")
     source.add_argument("--ingested", metavar="PATH", help="the output of the ingest command")
     source.add_argument("--store", metavar="PATH", help="the store of the deliver command")

@@ -1,10 +1,11 @@
 """Running a user's own pandas model over the targets, one Arrow batch at a time."""
 
+import hashlib
 import inspect
 import io
-import pickle
-import pkgutil
-import threading
+import linecache
+import sys
+import types
 from collections.abc import Iterator
 from typing import BinaryIO, Protocol, Self
 
@@ -12,7 +13,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -20,8 +20,6 @@ from dockcast.models.base import DemandModel, Settings
 from dockcast.schema import LEAKING_COLUMNS
 from dockcast.sources import files
 
-_PICKLING = threading.Lock()
-
 
 class Plugin(Protocol):
     """What user code provides. It sees the targets in batches, so it must treat rows independently."""
@@ -34,25 +32,32 @@ class Plugin(Protocol):
 
 
 class PluginModel(DemandModel):
-    """Adapts a ``Plugin`` class and its weights. The plug-in never sees label or ride-level columns.
+    """The code of a Python module, the name of a ``Plugin`` class in it, and that class's weights.
 
-    Loading the artifact imports the class by name, so load only artifacts that you trust.
+    All three are saved in the artifact, so neither it nor the executors depend on the module being installed. The
+    code runs only inside tasks and never sees label or ride-level columns. Predict only with code that you trust.
     """
 
     kind = "plugin"
 
-    def __init__(self, plugin_class: type[Plugin], weights: bytes):
+    def __init__(self, code: str, class_name: str, weights: bytes):
         super().__init__()
-        self.plugin_class = plugin_class
+        self.code = code
+        self.class_name = class_name
         self.weights = weights
 
+    @classmethod
+    def of_class(cls, plugin_class: type[Plugin], weights: bytes) -> Self:
+        """Take the code from the module that defines the class."""
+        return cls(inspect.getsource(inspect.getmodule(plugin_class)), plugin_class.__name__, weights)
+
     def _transform(self, targets: DataFrame) -> DataFrame:
         targets = targets.drop("prediction")
         visible = [name for name in targets.columns if name not in LEAKING_COLUMNS]
-        code, weights = _pickle_with_code(self.plugin_class), self.weights
+        code, class_name, weights = self.code, self.class_name, self.weights
 
         def predict_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            plugin = pickle.loads(code)()
+            plugin = getattr(_as_module(code), class_name)()
             plugin.load(io.BytesIO(weights))
             for batch in batches:
                 answers = np.ravel(plugin.predict(batch.select(visible).to_pandas()))
@@ -68,19 +73,19 @@ class PluginModel(DemandModel):
 
     def write_parts(self, spark: SparkSession, folder: str) -> Settings:
         files.write_bytes(spark, f"{folder}/weights", self.weights)
-        return {"plugin": f"{self.plugin_class.__module__}:{self.plugin_class.__qualname__}"}
+        files.write_bytes(spark, f"{folder}/plugin.py", self.code.encode())
+        return {"class_name": self.class_name}
 
     @classmethod
     def read_parts(cls, spark: SparkSession, folder: str, settings: Settings) -> Self:
-        return cls(pkgutil.resolve_name(settings["plugin"]), files.read_bytes(spark, f"{folder}/weights"))
-
-
-def _pickle_with_code(plugin_class: type) -> bytes:
-    """Serialise the class with the code of its module, which executors then need not have installed."""
-    module = inspect.getmodule(plugin_class)
-    with _PICKLING:
-        cloudpickle.register_pickle_by_value(module)
-        try:
-            return cloudpickle.dumps(plugin_class)
-        finally:
-            cloudpickle.unregister_pickle_by_value(module)
+        code, weights = (files.read_bytes(spark, f"{folder}/{name}") for name in ("plugin.py", "weights"))
+        return cls(code.decode(), settings["class_name"], weights)
+
+
+def _as_module(code: str) -> types.ModuleType:
+    """Run the code as a module of its own, whose lines show in tracebacks."""
+    name = f"plugin_{hashlib.sha256(code.encode()).hexdigest()[:16]}"
+    module = sys.modules[name] = types.ModuleType(name)
+    linecache.cache[f"{name}.py"] = (len(code), None, code.splitlines(keepends=True), f"{name}.py")
+    exec(compile(code, f"{name}.py", "exec"), vars(module))
+    return module

@@ -9,9 +9,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockcast.frames import join_large
 from dockcast.functions.numbers import seeded_uniform
 from dockcast.functions.times import format_time, hours_between
 from dockcast.operators.demand import city_bounds
+from dockcast.operators.keys import keyed_rides
 from dockcast.operators.numbering import running_offset
 from dockcast.schema import HOUR_START, STATION, STATION_HOUR
 from dockcast.sources.scratch import broadcast_if_small, materialize
@@ -68,6 +70,14 @@ def split_last_hours(rows: DataFrame, n_hours: int) -> tuple[DataFrame, DataFram
     return bounded.where(~is_later).select(rows.columns), bounded.where(is_later).select(rows.columns)
 
 
+def rides_after(known: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The delivery's new rides, once each, that start after their city's last hour in the known log, if it has one."""
+    bounds = broadcast_if_small(city_bounds(keyed_rides(known)))
+    is_later = F.coalesce(F.col(HOUR_START) > F.col("city_max_hour"), F.lit(True))
+    later = keyed_rides(delivery).join(bounds, "city_key", "left").where(is_later).select(delivery.columns)
+    return join_large(later.dropDuplicates(["ride_seq"]), known.select("ride_seq"), "ride_seq", "left_anti")
+
+
 def _find_cut(bucket_sizes: Iterable[tuple], n_rows: int) -> tuple | None:
     """The bucket in which ``n_rows`` is reached and the rows to take from it; None if it never is."""
     for bucket, size in bucket_sizes:

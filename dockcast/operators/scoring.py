@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.frames import join_large
 from dockcast.functions.keys import city_key
 from dockcast.functions.numbers import clip_at_zero, repeatable_mean, round_half_even
 from dockcast.schema import OVERALL
@@ -34,12 +33,9 @@ def with_errors(rows: DataFrame) -> DataFrame:
     )
 
 
-def score(predictions: DataFrame, labels: DataFrame) -> DataFrame:
-    """*Scored rows*: each prediction with its label, the label's ``city_key``, and its errors."""
-    matched = join_large(predictions.select("model", "id", "prediction"), labels, "id")
-    return with_errors(matched.select("model", *labels.columns, "prediction")).withColumn(
-        "city_key", city_key(F.col("city"))
-    )
+def score(matched: DataFrame) -> DataFrame:
+    """*Scored rows*: predictions that have met their label, with the label's ``city_key`` and their errors."""
+    return with_errors(matched).withColumn("city_key", city_key(F.col("city")))
 
 
 def per_city_and_overall(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

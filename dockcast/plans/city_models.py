@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.frames import union_all
+from dockcast.frames import small_table, union_all
 from dockcast.models.artifacts import load_model
 from dockcast.models.baseline import BaselineModel
 from dockcast.models.boosting import TreeSettings
@@ -18,6 +18,7 @@ from dockcast.models.training_data import TrainingData
 from dockcast.models.trees import BoostedTrees
 from dockcast.operators.keys import with_station_keys
 from dockcast.session import run_together
+from dockcast.sources.scratch import broadcast_stored_if_small, materialize_parts
 from dockcast.sources.versions import VersionedFolder
 
 MIN_ROWS_FOR_CITY_MODEL = 1_000
@@ -36,13 +37,13 @@ def train_city_models(
     sizes = features.groupBy("city_key").count().where(F.col("count") >= min_rows)
     cities = [row["city_key"] for row in sizes.orderBy(F.desc("count"), "city_key").collect()]
 
-    def train_city(city: str) -> None:
-        in_city = F.col("city_key") == city
-        trees = BoostedTrees.fit(features.where(in_city), settings)
-        baseline = BaselineModel(data.baseline.totals.of_city(city))
-        Forecaster(trees, baseline, data.stations.where(in_city)).save(spark, city_artifact(root, city), city=city)
+    def train_city(city: str, rows: DataFrame) -> None:
+        trees, baseline = BoostedTrees.fit(rows, settings), BaselineModel(data.baseline.totals.of_city(city))
+        stations = data.stations.where(F.col("city_key") == city)
+        Forecaster(trees, baseline, stations).save(spark, city_artifact(root, city), city=city)
 
-    run_together(spark, [partial(train_city, city) for city in cities])
+    *of_cities, _ = split_by_city(features, cities)
+    run_together(spark, [partial(train_city, city, rows) for city, rows in zip(cities, of_cities, strict=True)])
     data.baseline.save(spark, f"{root}/fallback", cities=cities)
     return cities
 
@@ -56,6 +57,14 @@ def predict_by_city(root: str, targets: DataFrame) -> DataFrame:
         predicted = load_model(spark, artifact).transform(routed)
         return predicted.select("id", "city_key", F.lit(served_by).alias("served_by"), "prediction")
 
-    routes = [(city_artifact(root, city), keyed.where(F.col("city_key") == city), "city_model") for city in cities]
-    routes.append((f"{root}/fallback", keyed.where(~F.col("city_key").isin(cities)), "baseline"))
+    *of_cities, others = split_by_city(keyed, cities)
+    routes = [(city_artifact(root, city), rows, "city_model") for city, rows in zip(cities, of_cities, strict=True)]
+    routes.append((f"{root}/fallback", others, "baseline"))
     return union_all(run_together(spark, [partial(serve, *route) for route in routes]))
+
+
+def split_by_city(rows: DataFrame, cities: list[str]) -> list[DataFrame]:
+    """The rows of each listed city and then all others, stored apart so that nobody reads another city's files."""
+    numbers = small_table(rows.sparkSession, enumerate(cities), "city_no int, city_key string")
+    numbered = rows.join(broadcast_stored_if_small(numbers), "city_key", "left").fillna({"city_no": len(cities)})
+    return materialize_parts(numbered, "city_no", len(cities) + 1)

@@ -1,25 +1,28 @@
 """Evaluation jobs: score many models on one dataset, and go on when some of them fail."""
 
 import logging
+import traceback
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple, TypeVar
 
+from pyspark.errors import PythonException
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from dockcast.checks.predictions import FINITE_RULES, SCORING_RULES, audit_predictions, defects_in_words
+from dockcast.checks.predictions import FINITE_RULES, SCORING_RULES, audit_matched, defects_in_words, match_predictions
 from dockcast.checks.tables import require_eval_tables
 from dockcast.errors import ModelError
 from dockcast.frames import small_table, union_all
 from dockcast.models.artifacts import load_model
 from dockcast.operators.scoring import leaderboard, score
+from dockcast.plans.prediction import PREDICTIONS_TABLE, read_predictions
 from dockcast.schema import PREDICTIONS
 from dockcast.session import run_together
 from dockcast.sources.scratch import broadcast_if_small, materialize
-from dockcast.sources.tables import column_as, write_report
+from dockcast.sources.tables import column_as, read_written_csv, write_csv, write_report
 from dockcast.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -31,7 +34,10 @@ Models = Mapping[str, str | Transformer]
 LEADERBOARD_FILE = "leaderboard.csv"
 FAILURES_FILE = "failures.csv"
 SCORED_ROWS_TABLE = "scored_rows"
-_FAILURES_NAMED_IN_ERROR = 10
+SCORED_ROWS_FORMATS = ("csv", "parquet")
+# Folders beside an evaluation's versions: what the models answered, and the failures of runs that scored none.
+PREDICTIONS_FOLDER = "predictions"
+FAILED_RUNS_FOLDER = "failed_runs"
 
 
 class Screening(NamedTuple):
@@ -51,6 +57,7 @@ class Evaluation(NamedTuple):
     version: Version
     leaderboard: DataFrame
     failures: DataFrame
+    scored_rows: DataFrame | None = None
 
 
 def screen_and_score(
@@ -60,12 +67,13 @@ def screen_and_score(
     rules: dict[str, str] = SCORING_RULES,
 ) -> Screening:
     """Score the models whose predictions obey the rules; with ``entered``, only the models named there."""
-    audit = audit_predictions(predictions, labels, entered)
+    matched = materialize(match_predictions(predictions, labels))
+    audit = audit_matched(matched, labels, entered)
     if entered is not None:
         audit = audit.join(entered, "model", "left_semi")
     verdicts = broadcast_if_small(audit.select("model", defects_in_words(rules).alias("reason")))
     accepted = verdicts.where(F.col("reason") == "").select("model")
-    scored = score(predictions.join(accepted, "model", "left_semi"), labels)
+    scored = score(matched.join(accepted, "model", "left_semi").select("model", *labels.columns, "prediction"))
     return Screening(scored, accepted, verdicts.where(F.col("reason") != ""))
 
 
@@ -80,46 +88,46 @@ def evaluate_predictions(
     targets: DataFrame,
     labels: DataFrame,
     output: str,
-    with_scored_rows: bool = False,
-    allow_empty: bool = False,
+    scored_rows_format: str | None = None,
 ) -> Evaluation:
     """Publish the leaderboard of delivered predictions, and the reason for each model left out.
 
-    The job fails if no model can be scored, unless an empty leaderboard is allowed.
+    On request, the scored rows are added as ``csv`` or ``parquet``. If no model can be scored, the job publishes only
+    the reasons, in the output's folder ``failed_runs``, and fails.
     """
     _, screening = run_together(
         labels.sparkSession,
         [partial(require_eval_tables, targets, labels), partial(screen_and_score, predictions, labels, entered)],
     )
-    if not allow_empty:
-        _require_scored_model(screening)
-    return _publish(screening, output, with_scored_rows)
+    return _publish(screening, output, scored_rows_format)
 
 
 def evaluate_models(
-    models: Models, targets: DataFrame, labels: DataFrame, output: str, with_scored_rows: bool = False
+    models: Models, targets: DataFrame, labels: DataFrame, output: str, scored_rows_format: str | None = None
 ) -> Evaluation:
-    """Run each model on the targets and publish their leaderboard. The job fails only if all models do."""
+    """Run each model on the targets, publish the answers in the output's folder ``predictions``, and evaluate those.
+
+    A model that raises an error is recorded with its ``reason`` and ``traceback``. The job fails only if all do.
+    """
     spark = targets.sparkSession
     require_eval_tables(targets, labels)
     answers, crashes = run_each_model(spark, models, partial(answer, targets=targets))
     labelled = [rows.withColumn("model", F.lit(name)) for name, rows in answers.items()]
     predictions = union_all([small_table(spark, [], PREDICTIONS.toDDL()), *labelled])
+    with VersionedFolder(spark, f"{output}/{PREDICTIONS_FOLDER}").publish() as written:
+        predictions.write.parquet(written.path(PREDICTIONS_TABLE))
     entered = small_table(spark, [(name,) for name in answers], "model string")
-    screening = screen_and_score(predictions, labels, entered)
-    screening = screening._replace(failures=screening.failures.unionByName(crashes))
-    _require_scored_model(screening)
-    return _publish(screening, output, with_scored_rows)
+    screening = screen_and_score(read_predictions(spark, written), labels, entered)
+    return _publish(screening._replace(failures=union_all([screening.failures, crashes])), output, scored_rows_format)
 
 
 def write_scored_rows(predictions: DataFrame, entered: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     """Publish every scored model's errors for each label, and return them as read back."""
-    spark = labels.sparkSession
     screening = screen_and_score(predictions, labels, entered)
-    with VersionedFolder(spark, output).publish() as version:
+    with VersionedFolder(labels.sparkSession, output).publish() as version:
         write_report(screening.failures, version.path(FAILURES_FILE), "model")
-        screening.scored.write.parquet(version.path(SCORED_ROWS_TABLE))
-    return spark.read.schema(screening.scored.schema).parquet(version.path(SCORED_ROWS_TABLE))
+        written = _write_scored(screening.scored, version, "parquet")
+    return written
 
 
 def answer(model: Transformer, targets: DataFrame) -> DataFrame:
@@ -131,7 +139,7 @@ def answer(model: Transformer, targets: DataFrame) -> DataFrame:
 def run_each_model(
     spark: SparkSession, models: Models, work: Callable[[Transformer], Result]
 ) -> tuple[dict[str, Result], DataFrame]:
-    """Load and try each model. Gives the results by name, and a table of the others with their ``reason``."""
+    """Load and try each model. Gives the results by name, and a table of the others with their errors."""
     results, crashes = {}, []
 
     def attempt(name: str, model: str | Transformer) -> None:
@@ -139,27 +147,44 @@ def run_each_model(
             results[name] = work(load_model(spark, model) if isinstance(model, str) else model)
         except Exception as error:
             # Models are other people's code, which can fail in any way.
-            log.warning("Model %r failed: %s", name, error)
-            crashes.append((name, f"{type(error).__name__}: {error}"))
+            log.warning("Model %r failed: %s", name, _reason(error))
+            crashes.append((name, _reason(error), traceback.format_exc()))
 
     run_together(spark, [partial(attempt, name, model) for name, model in models.items()])
-    return results, small_table(spark, crashes, "model string, reason string")
+    return results, small_table(spark, crashes, "model string, reason string, traceback string")
 
 
-def _require_scored_model(screening: Screening) -> None:
-    if screening.accepted.isEmpty():
-        failures = screening.failures.orderBy("model").take(_FAILURES_NAMED_IN_ERROR)
-        raise ModelError("No model can be scored. " + "; ".join(f"{name} ({why})" for name, why in failures))
+def _reason(error: Exception) -> str:
+    """An error in one line. That of a Python worker arrives as its whole traceback, which ends with the cause."""
+    lines = [line.strip() for line in str(error).strip().splitlines()] or [""]
+    return lines[-1] if isinstance(error, PythonException) else f"{type(error).__name__}: {lines[0]}"
 
 
-def _publish(screening: Screening, output: str, with_scored_rows: bool) -> Evaluation:
+def _publish(screening: Screening, output: str, scored_rows_format: str | None) -> Evaluation:
     spark = screening.scored.sparkSession
+    if screening.accepted.isEmpty():
+        with VersionedFolder(spark, f"{output}/{FAILED_RUNS_FOLDER}").publish() as version:
+            first = write_report(screening.failures, version.path(FAILURES_FILE), "model").first()
+        example = f"{first['model']} ({first['reason']})" if first else "None was entered"
+        raise ModelError(f"No model can be scored. {example}; all reasons are in {version.path(FAILURES_FILE)}")
     with VersionedFolder(spark, output).publish() as version:
         writes = [
             partial(write_report, leaderboard(screening.scored), version.path(LEADERBOARD_FILE), "row_no"),
             partial(write_report, screening.failures, version.path(FAILURES_FILE), "model"),
         ]
-        if with_scored_rows:
-            writes.append(partial(screening.scored.write.parquet, version.path(SCORED_ROWS_TABLE)))
-        ranking, failures, *_ = run_together(spark, writes)
-    return Evaluation(version, ranking, failures)
+        if scored_rows_format is not None:
+            writes.append(partial(_write_scored, screening.scored, version, scored_rows_format))
+        written = run_together(spark, writes)
+    return Evaluation(version, *written)
+
+
+def _write_scored(scored: DataFrame, version: Version, file_format: str) -> DataFrame:
+    """Files are sorted by model rather than split by it, as folder names would not keep its spelling."""
+    spark, path, by_model = scored.sparkSession, version.path(SCORED_ROWS_TABLE), scored.sortWithinPartitions("model")
+    if file_format not in SCORED_ROWS_FORMATS:
+        raise ValueError(f"Scored rows are written as {' or '.join(SCORED_ROWS_FORMATS)}, not {file_format!r}")
+    if file_format == "csv":
+        write_csv(by_model, f"{path}.csv")
+        return read_written_csv(spark, f"{path}.csv", scored.schema)
+    by_model.write.parquet(path)
+    return spark.read.schema(scored.schema).parquet(path)

@@ -1,31 +1,67 @@
-"""The prediction job: from a saved model and targets to checked predictions."""
+"""The prediction jobs: from a saved model and targets, or the coming hours, to checked predictions."""
+
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockcast.checks.predictions import require_valid_predictions
 from dockcast.checks.tables import require_safe_targets
 from dockcast.frames import available
-from dockcast.models.artifacts import Predictor
+from dockcast.functions.times import weekend_flag
+from dockcast.models.artifacts import Predictor, load_model
 from dockcast.models.baseline import BaselineModel
+from dockcast.models.forecaster import Forecaster
+from dockcast.operators.attributes import training_station_table
+from dockcast.operators.demand import ride_demand
 from dockcast.operators.features import BASELINE_FEATURE, FEATURES, inference_features
-from dockcast.operators.keys import timed_requests, untimed_requests
+from dockcast.operators.grids import coming_grid, with_station_values, zero_filled
+from dockcast.operators.keys import keyed_rides, timed_requests, untimed_requests
+from dockcast.schema import HOUR_START, STATION_HOUR
+from dockcast.sources.scratch import materialize
 from dockcast.sources.versions import Version, VersionedFolder
 
+PREDICTIONS_TABLE = "predictions"
+FORECAST_TABLE = "forecast"
+WEEK_HOURS = 7 * 24
+
+
+def write_predictions(artifact: str, targets: DataFrame, output: str, name: str | None = None) -> Version:
+    """Predict every target. The result is published only if each target has exactly one number.
 
-def write_predictions(artifact: str, targets: DataFrame, output: str) -> Version:
-    """Predict every target. The result is published only if each target has exactly one number."""
+    Its ``model`` column, by default the name of the artifact's folder, lets it be evaluated as it is.
+    """
     spark = targets.sparkSession
     require_safe_targets(targets)
     predicted = Predictor(spark, artifact).load().predict(targets)
-    kept = available(predicted, ["id", "baseline_level", BASELINE_FEATURE, "prediction"])
+    predicted = predicted.withColumn("model", F.lit(name or posixpath.basename(artifact.rstrip("/"))))
+    kept = available(predicted, ["id", "model", "baseline_level", BASELINE_FEATURE, "prediction"])
     with VersionedFolder(spark, output).publish(artifact=artifact) as version:
-        predicted.select(kept).write.parquet(version.path("predictions"))
+        predicted.select(kept).write.parquet(version.path(PREDICTIONS_TABLE))
         require_valid_predictions(read_predictions(spark, version), targets)
     return version
 
 
 def read_predictions(spark: SparkSession, version: Version) -> DataFrame:
-    return spark.read.parquet(version.path("predictions"))
+    return spark.read.parquet(version.path(PREDICTIONS_TABLE))
+
+
+def write_forecast(artifact: str, rides: DataFrame, output: str, n_hours: int = WEEK_HOURS) -> DataFrame:
+    """Publish the forecast of every station in the log for the hours after its city's last ride, and read it back.
+
+    Nothing is known of those hours but their place in the week. Site values come from the forecaster's own station
+    table, or for other kinds of model from the log.
+    """
+    spark = rides.sparkSession
+    model, demand = load_model(spark, artifact), ride_demand(rides)
+    sites = model.stations if isinstance(model, Forecaster) else materialize(training_station_table(keyed_rides(rides)))
+    hours = zero_filled(coming_grid(demand, n_hours), demand.limit(0)).select(STATION_HOUR)
+    targets = with_station_values(hours, sites.drop("ride_seq")).withColumn("weekend", weekend_flag(F.col(HOUR_START)))
+    predicted = model.transform(targets)
+    forecast = predicted.select(available(predicted, [*STATION_HOUR, BASELINE_FEATURE, "prediction"]))
+    with VersionedFolder(spark, output).publish(artifact=artifact, n_hours=n_hours) as version:
+        forecast.write.parquet(version.path(FORECAST_TABLE))
+    return spark.read.schema(forecast.schema).parquet(version.path(FORECAST_TABLE))
 
 
 def request_features(requests: DataFrame, baseline: BaselineModel, output: str) -> DataFrame:

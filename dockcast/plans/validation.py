@@ -1,28 +1,33 @@
-"""Validating on a log's own last week, for teams that have no separate labels."""
+"""Validating on a log's own last week or on a later delivery, for teams that have no separate labels."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.errors import DataError
-from dockcast.frames import join_large
+from dockcast.frames import join_large, union_all
 from dockcast.functions.times import weekly_slot
 from dockcast.models.baseline import BaselineModel
 from dockcast.models.boosting import TreeSettings
+from dockcast.models.constant import ConstantModel
 from dockcast.models.training_data import TrainingData
 from dockcast.operators.demand import training_demand
 from dockcast.operators.features import BASELINE_FEATURE
 from dockcast.operators.grids import zero_filled
 from dockcast.operators.keys import training_rides, with_station_keys
-from dockcast.operators.sampling import split_last_hours
+from dockcast.operators.sampling import rides_after, split_last_hours
 from dockcast.operators.scoring import absolute_error, error_metrics, per_city_and_overall, with_errors
 from dockcast.plans.dataset import UNCAPPED, evaluated_grid, read_labels, read_targets, write_dataset
+from dockcast.plans.evaluation import Evaluation, evaluate_models
 from dockcast.plans.prediction import read_predictions, write_predictions
 from dockcast.plans.training import train_forecaster
 from dockcast.schema import HOUR_START, VALIDATION_SCORES
-from dockcast.sources.tables import read_table, write_report
+from dockcast.session import run_together
+from dockcast.sources.scratch import materialize
+from dockcast.sources.tables import read_written_csv, write_report
 from dockcast.sources.versions import Version, VersionedFolder
 
 HELD_OUT_HOURS = 7 * 24
@@ -42,28 +47,51 @@ def train_and_validate(
 ) -> DataFrame:
     """Hold out each city's last hours, train on the rest, and score against zero and the baseline.
 
-    The stages are published under a folder that is named after the rides and the settings. So a restart
-    reuses the stages that finished, and a run on other rides never does.
+    The log is reduced once, to the training tables and the held-out rides. The stages are published under a
+    folder that is named after those and the settings. So a restart reuses the stages that finished, and a
+    run on other rides never does.
     """
     spark = rides.sparkSession
     earlier, later = (part.select(rides.columns) for part in split_last_hours(training_rides(rides), n_hours))
-    if earlier.isEmpty():
+    data, later = run_together(spark, [partial(TrainingData.from_rides, earlier), partial(materialize, later)])
+    if data.demand.isEmpty():
         raise DataError(f"There are no rides to train on before the last {n_hours} hours")
-    run_folder = f"{output}/run-{_fingerprint(rides, settings, n_hours)}"
+    run_folder = f"{output}/run-{_fingerprint([data.demand, data.stations, data.conditions, later], settings)}"
 
     def stage(name: str, publish: Callable[[str], Version]) -> Version:
         path = f"{run_folder}/{name}"
         return VersionedFolder(spark, path).latest() or publish(path)
 
     dataset = stage("dataset", lambda path: write_dataset(later, path, UNCAPPED))
-    stage("model", lambda path: train_forecaster(TrainingData.from_rides(earlier), path, settings))
+    stage("model", lambda path: train_forecaster(data, path, settings))
     predictions = stage(
         "predictions", lambda path: write_predictions(f"{run_folder}/model", read_targets(spark, dataset), path)
     )
     scores = stage(
         "scores", lambda path: _write_scores(read_predictions(spark, predictions), read_labels(spark, dataset), path)
     )
-    return read_table(spark, scores.path(SCORES_FILE), VALIDATION_SCORES)
+    return read_written_csv(spark, scores.path(SCORES_FILE), VALIDATION_SCORES)
+
+
+def rank_on_later_rides(
+    rides: DataFrame, delivery: DataFrame, output: str, settings: TreeSettings = TreeSettings()
+) -> Evaluation:
+    """Fit the forecaster, the baseline and the constant on a log, and rank them on the delivery's later rides.
+
+    The output gets the folders ``dataset``, ``models`` and ``evaluation``.
+    """
+    spark, later = rides.sparkSession, materialize(rides_after(rides, delivery))
+    dataset, data = run_together(
+        spark, [partial(write_dataset, later, f"{output}/dataset", UNCAPPED), partial(TrainingData.from_rides, rides)]
+    )
+    targets, labels = read_targets(spark, dataset), read_labels(spark, dataset)
+    if targets.isEmpty():
+        raise DataError("The delivery has no later rides from which targets could be built")
+    artifacts = {name: f"{output}/models/{name}" for name in ("forecaster", "baseline", "constant")}
+    train_forecaster(data, artifacts["forecaster"], settings)
+    data.baseline.save(spark, artifacts["baseline"])
+    ConstantModel().save(spark, artifacts["constant"])
+    return evaluate_models(artifacts, targets, labels, f"{output}/evaluation")
 
 
 def _write_scores(predictions: DataFrame, labels: DataFrame, output: str) -> Version:
@@ -80,7 +108,8 @@ def _write_scores(predictions: DataFrame, labels: DataFrame, output: str) -> Ver
     return version
 
 
-def _fingerprint(rides: DataFrame, *settings) -> str:
-    """A digest of the settings and of the rides' content, whatever their order and partitioning."""
-    content = rides.agg(F.count("*"), F.sum(F.xxhash64(*rides.columns).cast("decimal(38, 0)"))).first()
-    return hashlib.sha256(repr((rides.columns, tuple(content), settings)).encode()).hexdigest()[:16]
+def _fingerprint(tables: Sequence[DataFrame], settings: TreeSettings) -> str:
+    """A digest of the settings and of the tables' content, whatever their order and partitioning."""
+    row_hashes = union_all(table.select(F.xxhash64(*table.columns).alias("hash")) for table in tables)
+    content = tuple(row_hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(38, 0)"))).first())
+    return hashlib.sha256(repr(([table.columns for table in tables], content, settings)).encode()).hexdigest()[:16]

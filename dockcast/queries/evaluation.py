@@ -1,10 +1,15 @@
 """Scoring models, and analysing their errors."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from dockcast.models.base import DemandModel
 from dockcast.models.baseline import BaselineModel
 from dockcast.models.constant import ConstantModel
+from dockcast.models.example_plugins import CrashingPlugin, RushHourPlugin, ShortPlugin, UnclippedLinearPlugin
+from dockcast.models.plugin import PluginModel
 from dockcast.operators.probes import all_probes
 from dockcast.operators.scoring import METRICS
 from dockcast.plans.evaluation import (
@@ -16,19 +21,20 @@ from dockcast.plans.evaluation import (
     write_scored_rows,
 )
 from dockcast.plans.model_checks import check_models
+from dockcast.plans.validation import rank_on_later_rides
+from dockcast.queries.forecasts import RULE_OF_THUMB
 from dockcast.queries.inputs import table, tables
 from dockcast.reports import error_analysis, model_comparison
 from dockcast.session import run_together
 from dockcast.sources.scratch import scratch_path
 
+RUSH_HOURS = {"hours": [7, 8, 16, 17], "busy": 2.0, "quiet": 0.5}
 
-def evaluate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leaderboard of the submitted predictions, as read back from its CSV file.
 
-    Where the ``evaluate`` command fails because no model can be scored, this query has no rows.
-    """
+def evaluate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard of the submitted predictions, as read back from its CSV file. Fails if none can be scored."""
     inputs = tables(spark, data_dir, "predictions", "submissions", "eval_targets", "eval_labels")
-    return evaluate_predictions(*inputs, scratch_path(spark, "evaluation"), allow_empty=True).leaderboard
+    return evaluate_predictions(*inputs, scratch_path(spark, "evaluation")).leaderboard
 
 
 def submission_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +57,36 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.leaderboard.select("model", "city", "n_rows", *METRICS)
 
 
+def forecaster_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecaster, the baseline and the constant, ranked on the later rides of the new delivery."""
+    evaluation = rank_on_later_rides(*tables(spark, data_dir, "rides", "new_rides"), scratch_path(spark, "ranking"))
+    baseline_mae = F.max(F.when(F.col("model") == "baseline", F.col("mae"))).over(Window.partitionBy("city"))
+    return evaluation.leaderboard.select("row_no", "model", "city", "n_rows", *METRICS).withColumn(
+        "baseline_mae", baseline_mae
+    )
+
+
+def enter_plugin_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored rows of two saved plug-ins, as read back from CSV. Two faulty ones are recorded and skipped."""
+    entries = {
+        "linear": (UnclippedLinearPlugin, RULE_OF_THUMB),
+        "rush, v2": (RushHourPlugin, RUSH_HOURS),
+        "crash": (CrashingPlugin, RUSH_HOURS),
+        "short": (ShortPlugin, RUSH_HOURS),
+    }
+    models = {name: PluginModel.of_class(code, json.dumps(rule).encode()) for name, (code, rule) in entries.items()}
+    targets, labels = tables(spark, data_dir, "eval_targets", "eval_labels")
+    evaluation = evaluate_models(_save_all(spark, **models), targets, labels, scratch_path(spark, "evaluation"), "csv")
+    return evaluation.scored_rows.drop("city_key")
+
+
 def check_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checker's verdict on three saved models, of which the one shifted below zero should fail."""
     rides = table(spark, data_dir, "rides")
     baseline, probes = run_together(spark, [lambda: BaselineModel.fit(rides), lambda: all_probes(rides)])
     shifted = BaselineModel(baseline.totals, offset=-1.0)
     artifacts = _save_all(spark, constant=ConstantModel(), baseline=baseline, shifted=shifted)
-    return check_models(artifacts, probes).drop("reason")
+    return check_models(artifacts, probes).drop("reason", "traceback")
 
 
 def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +132,7 @@ def _finite_models(spark: SparkSession, data_dir: str) -> Screening:
 
 
 def _save_all(spark: SparkSession, **models: DemandModel) -> dict[str, str]:
-    artifacts = {name: scratch_path(spark, name) for name in models}
+    artifacts = {name: scratch_path(spark, model.kind) for name, model in models.items()}
     for name, model in models.items():
         model.save(spark, artifacts[name])
     return artifacts

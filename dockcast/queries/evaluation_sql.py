@@ -21,7 +21,7 @@ def _scored(valid_row: str) -> str:
 
 
 _SUBMITTED = _scored("NOT isnan(prediction) AND model IN (SELECT model FROM submissions)")
-_FINITE = _scored("isfinite(prediction)")
+FINITE_MODELS = _scored("isfinite(prediction)")
 
 EVALUATE_SUBMISSIONS = f"""
     WITH {_SUBMITTED},
@@ -68,6 +68,21 @@ EVALUATE_SAVED_MODELS = f"""
     SELECT model, city, n_rows, {_ROUNDED_METRICS}
     FROM (SELECT model, city_key AS city, {error_metrics("answer")} FROM {also_overall("answers")} GROUP BY ALL)"""
 
+ENTER_PLUGIN_MODELS = """
+    WITH answers AS (
+        SELECT 'linear' AS model, id,
+            0.5 + 0.05 * if(isfinite(temperature_2m), temperature_2m, 0)
+            - 0.4 * if(isfinite(precipitation), precipitation, 0) + 0.1 * coalesce(transit_stop_count_500m, 0)
+            AS prediction
+        FROM eval_targets
+        UNION ALL
+        SELECT 'rush, v2', id, if(hour IN (7, 8, 16, 17), 2, 0.5) FROM eval_targets
+    )
+    SELECT model, id, city, start_station_id, target_hour_start, demand, prediction,
+        greatest(0, prediction) AS prediction_clipped, abs(demand - prediction_clipped) AS abs_error,
+        abs_error * abs_error AS squared_error
+    FROM answers JOIN eval_labels USING (id)"""
+
 CHECK_SAVED_MODELS = f"""
     WITH {BASELINE},
     probes AS (
@@ -86,7 +101,7 @@ CHECK_SAVED_MODELS = f"""
     GROUP BY model"""
 
 ERRORS_BY_SEGMENT = f"""
-    WITH {_FINITE},
+    WITH {FINITE_MODELS},
     segments AS (
         SELECT id, unnest(['hour', 'weekday', 'weather']) AS segment_kind,
             unnest([
@@ -103,7 +118,7 @@ ERRORS_BY_SEGMENT = f"""
     FROM scored JOIN segments USING (id) GROUP BY ALL"""
 
 WORST_STATIONS = f"""
-    WITH {_FINITE}
+    WITH {FINITE_MODELS}
     SELECT model, city_key, station_key,
         row_number() OVER (in_city ORDER BY round(sum(abs_error), 6) DESC, station_key) AS error_rank,
         count(*) AS n_rows, sum(abs_error) AS total_abs_error, avg(abs_error) AS mae,
@@ -113,14 +128,14 @@ WORST_STATIONS = f"""
     QUALIFY error_rank <= 10"""
 
 PREDICTION_CALIBRATION = f"""
-    WITH {_FINITE}
+    WITH {FINITE_MODELS}
     SELECT model, floor(least(clipped, 20))::INTEGER AS band, count(*) AS n_rows, avg(clipped) AS mean_prediction,
         avg(demand) AS mean_true_demand, median(demand) AS median_true_demand,
         avg((demand = 0)::INTEGER) AS zero_share
     FROM scored GROUP BY ALL"""
 
 PAIRWISE_MODEL_COMPARISON = f"""
-    WITH {_FINITE}
+    WITH {FINITE_MODELS}
     SELECT model_a, model_b, count(*) AS n_rows, avg(gap) AS mae_difference,
         stddev_samp(gap) / sqrt(count(*)) AS std_error, count(*) FILTER (gap < -1e-9) AS n_a_wins,
         count(*) FILTER (gap > 1e-9) AS n_b_wins, count(*) FILTER (abs(gap) <= 1e-9) AS n_ties
@@ -142,5 +157,5 @@ _ENSEMBLE_STEPS = ", ".join(
     for size in range(1, 11)
 )
 GREEDY_ENSEMBLE = f"""
-    WITH {_FINITE}, members_0 AS (SELECT id, 0::DOUBLE AS total FROM eval_labels), {_ENSEMBLE_STEPS}
+    WITH {FINITE_MODELS}, members_0 AS (SELECT id, 0::DOUBLE AS total FROM eval_labels), {_ENSEMBLE_STEPS}
     {each("FROM pick_{0}", range(1, 11), " UNION ALL ")}"""

@@ -10,14 +10,14 @@ from dockcast.models.base import DemandModel
 from dockcast.models.boosting import TreeSettings
 from dockcast.models.cold_start import ColdStartModel
 from dockcast.models.constant import ConstantModel
-from dockcast.models.linear_plugin import LinearPlugin
+from dockcast.models.example_plugins import LinearPlugin
 from dockcast.models.plugin import PluginModel
 from dockcast.models.training_data import TrainingData
 from dockcast.models.trees import BoostedTrees
 from dockcast.operators.features import BASELINE_FEATURE
 from dockcast.plans import city_models, experiments, training, validation
 from dockcast.plans.deliveries import merged_log
-from dockcast.plans.prediction import read_predictions, write_predictions
+from dockcast.plans.prediction import read_predictions, write_forecast, write_predictions
 from dockcast.plans.promotion import ModelRegistry
 from dockcast.queries.inputs import table, tables
 from dockcast.schema import STATION_HOUR
@@ -38,7 +38,7 @@ def constant_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target's prediction by a plug-in that loads its weights from its artifact."""
-    model = PluginModel(LinearPlugin, json.dumps(RULE_OF_THUMB).encode())
+    model = PluginModel.of_class(LinearPlugin, json.dumps(RULE_OF_THUMB).encode())
     return _save_and_predict(model, table(spark, data_dir, "eval_targets")).select("id", "prediction")
 
 
@@ -56,6 +56,12 @@ def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_predictions(spark, published).select("id", BASELINE_FEATURE, "prediction")
 
 
+def forecast_coming_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved forecaster's prediction for every station and each hour of the week after its city's log ends."""
+    _, artifact = _trained_forecaster(spark, data_dir)
+    return write_forecast(artifact, table(spark, data_dir, "rides"), scratch_path(spark, "forecast"))
+
+
 def cold_start_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target's prediction from surroundings, weather and time alone."""
     rides, targets = tables(spark, data_dir, "rides", "eval_targets")

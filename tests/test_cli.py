@@ -7,7 +7,7 @@ from dockcast.models.artifacts import load_model
 from dockcast.models.constant import ConstantModel
 from dockcast.sources.tables import write_csv
 from dockcast.sources.versions import VersionedFolder
-from tests.support import SIX_RIDES, ride_log
+from tests.support import SIX_RIDES, at, published_csv, ride_log, rows
 
 
 @pytest.fixture
@@ -20,7 +20,7 @@ def run(spark, tmp_path):
 
 
 def test_from_raw_files_to_a_leaderboard(spark, run, tmp_path):
-    assert run("check-files --csv @csv --strict") == 0
+    assert run("check-files --csv @csv --output @checks --strict") == 0
     assert run("ingest --csv @csv --output @ingested") == 0
     assert run("build-dataset --ingested @ingested --output @dataset --grid-mode FULL --all-hours --caps") == 0
     assert run("train --csv @csv --artifact @models/trees --trees 2 --depth 1 --leaf-penalty 1") == 0
@@ -32,11 +32,87 @@ def test_from_raw_files_to_a_leaderboard(spark, run, tmp_path):
     assert leaderboard.read_text().splitlines()[1].startswith("1,trees,OVERALL,10,")
 
 
+# A made-up ride file. Its first line has a later time than its second, and they disagree on the latitude.
+ZONED_FILE = """city,start_station_id,hour_ts,end_station_id,ended_at,start_lat
+Vorn,7,2025-03-08T10:00:00Z,9,2025-03-08T11:05:00+01:00,1.5
+Vorn,7,2025-03-08T09:00:00-0500,9,2025-03-08T11:30:00Z,2.5
+"""
+OWN_MODEL = """
+class Model:
+    def load(self, weights):
+        self.factor = float(weights.read())
+
+    def predict(self, targets):
+        return self.factor * targets["hour"]
+"""
+
+
+@pytest.mark.parametrize(
+    ("columns", "expected"),
+    [
+        ("", [("7", "10", "1", "1.5"), ("7", "9", "1", "1.5")]),
+        ("--station-column end_station_id --time-columns ended_at", [("9", "11", "1", None)]),
+    ],
+)
+def test_every_way_to_give_one_file_builds_the_same_targets(spark, run, tmp_path, columns, expected):
+    (tmp_path / "zoned.csv").write_text(ZONED_FILE)
+    assert run("ingest --csv @zoned.csv --output @ingested") == 0
+    built = []
+    for source in ("--csv @zoned.csv", "--ingested @ingested", "--rides @zoned.csv"):
+        assert run(f"build-dataset {source} --output @dataset {columns}") == 0
+        built.append(sorted(published_csv(spark, tmp_path / "dataset", "public_targets.csv"), key=str))
+    assert built[0] == built[1] == built[2]
+    shown = ["start_station_id", "hour", "weekend", "start_lat"]
+    assert sorted(tuple(map(record.get, shown)) for record in built[0]) == expected
+
+
+def test_a_log_without_any_valid_time_publishes_nothing(spark, run, tmp_path, caplog):
+    (tmp_path / "untimed.csv").write_text("start_station_id,hour_ts\n7,soon\n")
+    assert run("build-dataset --csv @untimed.csv --output @dataset") == 1
+    assert "without one: 1" in caplog.text and VersionedFolder(spark, str(tmp_path / "dataset")).latest() is None
+
+
+def test_models_learn_only_from_files_that_the_check_accepts(spark, run, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/bare.csv").write_text("start_station_id,started_at\n8,2025-03-08 09:00:00\n")
+    (tmp_path / "raw/broken.csv").write_text(ZONED_FILE.replace("Vorn", "Hamlet") + '"unclosed\n')
+    assert run("train --csv @raw --artifact @baseline --kind baseline") == 1
+    (tmp_path / "raw/whole.csv").write_text(ZONED_FILE)
+    assert run("check-files --csv @raw --output @checks") == 0
+    accepted = [record["trainer_accepts"] for record in published_csv(spark, tmp_path / "checks", "report.csv")]
+    assert accepted == ["false", "false", "true"]
+    assert run("train --csv @raw --artifact @baseline --kind baseline") == 0
+    assert set(rows(load_model(spark, str(tmp_path / "baseline")).levels, "city_key")) == {(None,), ("Vorn",)}
+
+
+def test_from_own_model_code_to_scored_rows(spark, run, tmp_path):
+    (tmp_path / "own.py").write_text(OWN_MODEL)
+    (tmp_path / "weights").write_text("0.5")
+    assert run("add-plugin --code @own.py --weights @weights --artifact @models/own") == 0
+    assert run("build-dataset --rides @rides --output @dataset") == 0
+    assert run("predict --artifact @models/own --targets @dataset --output @predicted") == 0
+    dataset = "--targets @dataset --labels @dataset"
+    assert run(f"evaluate --predictions @predicted {dataset} --output @out --scored-rows csv") == 0
+    scored = {record["id"]: record for record in published_csv(spark, tmp_path / "out", "scored_rows.csv")}
+    assert len(scored) == 9
+    assert [scored["0"][name] for name in ("model", "prediction", "abs_error")] == ["own", "4.0", "2.0"]
+
+
+def test_from_an_export_to_a_forecast_of_the_coming_hours(spark, run, tmp_path):
+    (tmp_path / "zoned.csv").write_text(ZONED_FILE)
+    assert run("import --csv @zoned.csv --output @imported --strict") == 0
+    assert run("train --rides @imported --artifact @baseline --kind baseline") == 0
+    assert run("forecast --artifact @baseline --rides @imported --hours 3 --output @forecast") == 0
+    forecast = spark.read.parquet(VersionedFolder(spark, str(tmp_path / "forecast")).current().path("forecast"))
+    assert rows(forecast) == [("Vorn", "7", at(5, hour), 1.0) for hour in (11, 12, 13)]
+
+
 def test_the_exit_status_tells_whether_any_model_failed(spark, run, tmp_path):
     ConstantModel(1).save(spark, str(tmp_path / "models/sound"))
     ConstantModel(-1).save(spark, str(tmp_path / "models/negative"))
-    assert run("check-models --rides @rides --models sound=@models/sound --probes 3") == 0
-    assert run("check-models --rides @rides --models-dir @models") == 1
+    assert run("check-models --rides @rides --models sound=@models/sound --probes 3 --output @checks") == 0
+    assert run("check-models --rides @rides --models-dir @models --output @checks") == 1
+    assert [record["passed"] for record in published_csv(spark, tmp_path / "checks", "report.csv")] == ["false", "true"]
 
 
 def test_the_live_model_can_be_tuned_and_then_challenged(spark, run, tmp_path):

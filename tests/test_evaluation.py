@@ -1,4 +1,5 @@
 import math
+import shutil
 from pathlib import Path
 
 import pytest
@@ -14,9 +15,10 @@ from dockcast.operators.probes import all_probes, first_probes
 from dockcast.plans.dataset import read_labels, read_targets, write_dataset
 from dockcast.plans.evaluation import evaluate_models, evaluate_predictions
 from dockcast.plans.model_checks import check_models
+from dockcast.queries import evaluation as queries
 from dockcast.queries.inputs import tables
 from tests.plugins import FaultyPlugin
-from tests.support import SIX_RIDES, by_key, ride, ride_log, rows
+from tests.support import SIX_RIDES, by_key, published_csv, ride, ride_log, rows
 
 
 def model_of(prediction: str, condition: str = "true") -> SQLTransformer:
@@ -38,7 +40,7 @@ def test_failing_models_are_recorded_and_the_others_ranked(eval_tables, out):
         "incomplete": model_of("1", "id > 1"),
         "wordy": model_of("if(id = 0, 'many', '1.5')"),
     }
-    result = evaluate_models(models, *eval_tables, out, with_scored_rows=True)
+    result = evaluate_models(models, *eval_tables, out, scored_rows_format="parquet")
     [file] = Path(result.version.path("leaderboard.csv")).glob("*.csv")
     lines = file.read_text().splitlines()
     assert lines[1] == "1,negative,OVERALL,9,0.555556,0.881917,0.555556,0.0,9"
@@ -47,16 +49,31 @@ def test_failing_models_are_recorded_and_the_others_ranked(eval_tables, out):
         "5,hundred,city 1,8,99.5,99.502513,0.5,100.0,",
         "6,hundred,city 2,1,99.0,99.0,1.0,100.0,",
     ]
-    reasons = dict(rows(result.failures))
+    reasons = dict(rows(result.failures, "model", "reason"))
     assert "No model has been saved" in reasons.pop("absent")
     assert "DIVIDE_BY_ZERO" in reasons.pop("crashing")
     assert reasons == {"incomplete": "ids without a prediction: 2", "wordy": "missing values: 1"}
     assert result.failures.sparkSession.read.parquet(result.version.path("scored_rows")).count() == 18
 
 
-def test_the_evaluation_fails_if_every_model_does(eval_tables, out):
+def test_if_every_model_fails_the_job_does_and_keeps_their_tracebacks(spark, eval_tables, out):
+    models = {"absent": f"{out}-absent", "crashing": PluginModel.of_class(FaultyPlugin, b"no such column")}
     with pytest.raises(ModelError, match="No model can be scored. absent"):
-        evaluate_models({"absent": f"{out}-absent"}, *eval_tables, out)
+        evaluate_models(models, *eval_tables, out)
+    _, crash = published_csv(spark, f"{out}/failed_runs", "failures.csv")
+    assert crash["reason"] == "KeyError: 'no such column'"
+    assert "else targets[self.fault]" in crash["traceback"]
+
+
+def test_the_query_fails_without_a_scorable_model_and_stores_every_reason(spark, odd_dir, tmp_path, out, monkeypatch):
+    for name in ("predictions", "eval_targets", "eval_labels"):
+        shutil.copy(f"{odd_dir}/{name}.parquet", tmp_path)
+    spark.range(20).selectExpr("'idle ' || id AS model").write.parquet(str(tmp_path / "submissions.parquet"))
+    monkeypatch.setattr(queries, "scratch_path", lambda *_: out)
+    with pytest.raises(ModelError, match="No model can be scored"):
+        queries.evaluate_submissions(spark, str(tmp_path))
+    reasons = [record["reason"] for record in published_csv(spark, f"{out}/failed_runs", "failures.csv")]
+    assert reasons == 20 * ["ids without a prediction: 120"]
 
 
 def test_every_submission_left_out_has_its_reason(spark, odd_dir, out):
@@ -120,8 +137,8 @@ def test_the_checker_names_each_kind_of_misbehaviour(spark, out):
         "absent": out,
         "negative": model_of("-1"),
         "silent": model_of("1", "false"),
-        "by position": PluginModel(FaultyPlugin, b"by position"),
-        "needs hour": PluginModel(FaultyPlugin, b"hour"),
+        "by position": PluginModel.of_class(FaultyPlugin, b"by position"),
+        "needs hour": PluginModel.of_class(FaultyPlugin, b"hour"),
     }
     report = by_key(check_models(models, all_probes(ride_log(spark, SIX_RIDES))), "model")
     assert {name: row["passed"] for name, row in report.items()} == dict.fromkeys(models, False) | {"sound": True}

@@ -1,7 +1,6 @@
 import json
 import math
 from dataclasses import replace
-from unittest import mock
 
 import numpy as np
 import pytest
@@ -9,6 +8,7 @@ from pyspark import SparkContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from dockcast import array_sums
 from dockcast.errors import DataError, ModelError
 from dockcast.functions.numbers import is_finite
 from dockcast.models import boosting
@@ -16,7 +16,7 @@ from dockcast.models.artifacts import Predictor, load_model
 from dockcast.models.boosting import TreeSettings
 from dockcast.models.cold_start import ColdStartModel
 from dockcast.models.constant import ConstantModel
-from dockcast.models.linear_plugin import LinearPlugin
+from dockcast.models.example_plugins import LinearPlugin
 from dockcast.models.plugin import PluginModel
 from dockcast.models.trees import BoostedTrees
 from dockcast.plans.city_models import city_artifact, predict_by_city, train_city_models
@@ -93,6 +93,7 @@ def test_only_the_trees_are_restricted_to_the_latest_rows(planted, out):
     grid = planted.data.features
     assert (counts["n_tree_rows"], counts["n_grid_rows"]) == (500, grid.count())
     assert (counts["n_rides"], counts["n_zero_rows"]) == (planted.rides.count(), grid.where("demand = 0").count())
+    assert counts["n_tree_zero_rows"] == 500 - counts["n_tree_nonzero_rows"] < counts["n_zero_rows"]
     assert (counts["n_level_3_entries"], counts["n_level_7_entries"]) == (9, 1)
 
 
@@ -104,13 +105,14 @@ def test_a_fit_does_not_depend_on_the_order_of_its_rows(planted, forecaster):
         BoostedTrees.fit(grid.limit(0), FEW_TREES)
 
 
-def test_a_fit_on_sampled_borders_does_not_depend_on_cores_or_tasks(spark):
+def test_a_fit_on_sampled_borders_does_not_depend_on_cores_or_tasks(spark, monkeypatch):
     grid = numbered_grid(spark, 120_000, rain="sin(id)", snowfall="cos(id * id)", demand="int(3 + 2 * rain + snowfall)")
 
     def fitted(cores, fan_in):
-        on_cluster = mock.patch.object(SparkContext, "defaultParallelism", cores)
-        with on_cluster, mock.patch.multiple(boosting, _FAN_IN=fan_in, _TREES_PER_STORE=fan_in):
-            trees = BoostedTrees.fit(grid.repartition(cores), replace(FEW_TREES, n_trees=12), ["rain", "snowfall"])
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        monkeypatch.setattr(array_sums, "FAN_IN", fan_in)
+        monkeypatch.setattr(boosting, "_TREES_PER_STORE", fan_in)
+        trees = BoostedTrees.fit(grid.repartition(cores), replace(FEW_TREES, n_trees=12), ["rain", "snowfall"])
         return rows(trees.predict(grid.where(F.col(HOUR_START) < 5000)), HOUR_START, "tree_prediction")
 
     assert fitted(cores=2, fan_in=32) == fitted(cores=7, fan_in=3)
@@ -159,7 +161,7 @@ def test_each_target_goes_to_its_city_model_which_can_be_replaced_alone(spark, p
 
 def test_a_plugin_answers_each_row_however_the_rows_are_divided(spark, planted, out):
     weights = {"intercept": 1, "id": 2, "demand": 1000, "snowfall": 1000}
-    PluginModel(LinearPlugin, json.dumps(weights).encode()).save(spark, out)
+    PluginModel.of_class(LinearPlugin, json.dumps(weights).encode()).save(spark, out)
     leaking = planted.targets.withColumn("demand", F.lit(5)).repartition(5)
     assert predictions(load_model(spark, out), leaking) == [(n, 1 + 2 * n) for n in range(planted.targets.count())]
 
@@ -167,7 +169,7 @@ def test_a_plugin_answers_each_row_however_the_rows_are_divided(spark, planted,
 @pytest.mark.parametrize(("fault", "message"), [("short", "values for"), ("nan", "NaN"), ("words", "no numbers")])
 def test_unusable_answers_of_a_plugin_fail_the_job(planted, fault, message):
     with pytest.raises(PythonException, match=message):
-        PluginModel(FaultyPlugin, fault.encode()).transform(planted.targets).collect()
+        PluginModel.of_class(FaultyPlugin, fault.encode()).transform(planted.targets).collect()
 
 
 def test_multiplicative_factors_reproduce_all_three_kinds_of_totals(spark, odd_dir, out):

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from dockcast.checks.predictions import audit_predictions
+from dockcast.checks.predictions import audit_predictions, match_predictions
+from dockcast.operators import grids
 from dockcast.operators.numbering import running_offset
-from dockcast.operators.scoring import score
+from dockcast.plans.city_models import split_by_city
 from dockcast.queries.inputs import tables
 from dockcast.sources import ride_csv, scratch
 from dockcast.sources.scratch import materialize
+from dockcast.sources.tables import read_csv
 from tests.support import session_settings
 
 N_ROWS = 90_000
@@ -52,7 +54,7 @@ def test_the_lines_of_one_file_are_split(spark):
 def test_growing_tables_are_not_broadcast_because_their_files_are_small(spark, odd_dir, capsys):
     predictions, labels = tables(spark, odd_dir, "predictions", "eval_labels")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
-        score(predictions, labels).explain()
+        match_predictions(predictions, labels).explain()
         audit_predictions(predictions, labels).explain()
     assert "Broadcast" not in capsys.readouterr().out
 
@@ -60,3 +62,35 @@ def test_growing_tables_are_not_broadcast_because_their_files_are_small(spark, o
 def test_numbering_splits_a_hot_leading_key(spark):
     rows = spark.range(N_ROWS).withColumn("city", F.col("id") % 3)
     assert largest_task(running_offset(rows, ["city", "id"], "position"), "position") < N_ROWS / 6
+
+
+def test_a_large_csv_file_is_read_in_splits_unless_a_field_spans_lines(spark, tmp_path):
+    lines = ["id,name", *(f'{number},"a, ""b"""' for number in range(N_ROWS))]
+    (tmp_path / "plain.csv").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "broken.csv").write_text("\n".join([*lines, '-1,"two\nlines"']))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        plain, broken = (read_csv(spark, str(tmp_path / name)) for name in ("plain.csv", "broken.csv"))
+        assert largest_task(plain.where(F.col("name") == 'a, "b"'), "id") < N_ROWS / 6
+        assert dict(broken.groupBy("name").count().collect()) == {'a, "b"': N_ROWS, "two\nlines": 1}
+
+
+def test_a_panel_is_partitioned_by_its_own_size_and_meets_many_stations_by_sorting(spark, monkeypatch, capsys):
+    monkeypatch.setattr(grids, "PANEL_ROWS_PER_PARTITION", N_ROWS // 60)
+    keys = "'Vorn' AS city_key", "string(id) AS station_key"
+    stations = materialize(spark.range(N_ROWS // 90).selectExpr("id", *keys))
+    hour = "TIMESTAMP_NTZ '2025-03-03 00:00:00' + make_dt_interval(0, int(id % 90)) AS target_hour_start"
+    demand = stations.selectExpr("city_key", "station_key", hour, "1 AS demand")
+    panel = grids.with_station_values(grids.zero_filled(grids.full_grid(demand), demand), stations)
+    assert largest_task(panel, "id") < N_ROWS / 25
+    panel.explain()
+    assert "HashJoin" not in capsys.readouterr().out
+
+
+def test_each_city_reads_only_its_own_files(spark):
+    table = spark.range(N_ROWS).selectExpr("id", "array('a', 'A', 'a ')[id % 3] AS city_key")
+    parts = split_by_city(table, ["A", "absent", "a"])
+    assert [dict(part.groupBy("city_key").count().collect()) for part in parts] == [
+        {city: N_ROWS / 3} if city else {} for city in ("A", None, "a", "a ")
+    ]
+    files = [file for part in parts for file in part.inputFiles()]
+    assert len(files) == len(set(files))
