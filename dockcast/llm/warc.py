@@ -102,21 +102,28 @@ def restore_payloads(records: DataFrame) -> DataFrame:
     return join_lookup(resolve_revisits(records), payloads, "payload_record_id", "left")
 
 
-def write_archives(records: DataFrame, folder: str, records_per_archive: int = 2000, gzip_level: int = 4) -> None:
-    """Write a new folder of ``.warc.gz`` files, in which each record is a gzip member with fresh headers.
+def write_archives(records: DataFrame, folder: str, archive_bytes: int = 64 * 2**20, gzip_level: int = 4) -> None:
+    """Write a new folder of ``.warc.gz`` files of up to about ``archive_bytes``.
 
-    Spark's text sink writes the bytes, so any file system works and only successful tasks' files are committed.
-    Characters of a URL that would break a header are percent-encoded.
+    Each record is a gzip member with fresh headers, in which characters of a URL that would break a line are
+    percent-encoded. Spark's text sink writes the bytes, so any file system works and only the files of successful
+    tasks are committed.
     """
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(pc.binary_length(batch["payload"]).fill_null(0).to_numpy()):
-                lines = [_as_line(format_record(record), gzip_level) for record in batch[part].to_pylist()]
-                yield pa.record_batch({"value": pa.array(lines, pa.binary())})
-
-    lines = records.select(_schema().names).mapInArrow(members, "value binary").select(F.col("value").cast("string"))
-    lines.write.option("maxRecordsPerFile", records_per_archive).text(folder, compression="none", lineSep="\0")
+    bundle_bytes = min(archive_bytes, SLICE_BYTES)
+
+    def bundled_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bundle = bytearray()
+        for record in _as_dicts(batches):
+            bundle += gzip.compress(format_record(record), gzip_level, mtime=0)
+            if len(bundle) >= bundle_bytes:
+                yield _as_line(bundle)
+                bundle = bytearray()
+        if bundle:
+            yield _as_line(bundle)
+
+    lines = records.select(_schema().names).mapInArrow(bundled_members, "value binary")
+    writer = lines.select(F.col("value").cast("string")).write
+    writer.option("maxRecordsPerFile", archive_bytes // bundle_bytes).text(folder, compression="none", lineSep="\0")
     spark = records.sparkSession
     for name in files.list_names(spark, folder):
         if name.startswith("part-") and name.endswith(".txt"):
@@ -159,13 +166,19 @@ def _with_sources(headers: DataFrame, how: str = "inner") -> DataFrame:
     return join_lookup(headers, responses.agg(source.alias("source")), "payload_digest", how)
 
 
-def _as_line(record: bytes, gzip_level: int) -> bytes:
-    """The record as a gzip member, less the final zero byte, which the text sink adds as its line separator.
+def _as_dicts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for part in slices(pc.binary_length(batch["payload"]).fill_null(0).to_numpy()):
+            yield from batch[part].to_pylist()
+
+
+def _as_line(members: bytearray) -> pa.RecordBatch:
+    """Gzip members less their final zero byte, which the text sink adds as its line separator.
 
-    That byte is the highest of the record's length. Where it is not zero, an empty member follows, whose is.
+    That byte is the highest of the last record's length. Where it is not zero, an empty member is added first.
     """
-    member = gzip.compress(record, gzip_level, mtime=0)
-    return (member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0))[:-1]
+    closed = members if members.endswith(b"\0") else members + gzip.compress(b"", mtime=0)
+    return pa.record_batch({"value": pa.array([closed[:-1]], pa.binary())})
 
 
 def _in_batches(records: Iterator[dict], arrow_schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -35,12 +35,12 @@ def members(path: Path) -> list[bytes]:
 
 
 def foreign_record(kind: str, number: int, block: bytes, more: str = "") -> bytes:
-    header = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID:\r\n <urn:n:{number}>\r\n{more}Content-Length: {len(block)}"
-    return header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+    header = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID:\r\n <urn:n:{number}>\r\n{more}"
+    return f"{header}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def test_odd_pages_make_an_exact_round_trip(spark, tmp_path):
-    htmls = [AT_LIMIT] * 3 + [BELOW_LIMIT] * 2 + [None, "", LOOKS_LIKE_A_RECORD, LOOKS_LIKE_A_RECORD, "big " * 4_500_000]
+    htmls = [AT_LIMIT] * 3 + [BELOW_LIMIT] * 2 + [None, ""] + [LOOKS_LIKE_A_RECORD] * 2 + ["big " * 4_500_000]
     pages = [(n, f"https://example.org/{n}", html) for n, html in enumerate(htmls)]
     odd = [pages[2], (None, None, AT_LIMIT), (20, "https://example.org/a b\r\nWARC-Type: x", "")]
     found = by_key(warc.restore_payloads(archived(spark, tmp_path / "a", pages + odd)), "page_id")
@@ -56,7 +56,7 @@ def test_odd_pages_make_an_exact_round_trip(spark, tmp_path):
 
 def test_archives_hold_one_gzip_member_per_record_with_fresh_headers(spark, tmp_path):
     pages = [(n, f"https://example.org/{n}", AT_LIMIT) for n in range(5)]
-    records = by_key(archived(spark, tmp_path / "a", pages, records_per_archive=2), "page_id")
+    records = by_key(archived(spark, tmp_path / "a", pages, archive_bytes=600), "page_id")
     archives = [members(path) for path in (tmp_path / "a").glob("*.warc.gz")]
     assert sum(map(len, archives)) == 5 and max(map(len, archives)) <= 2
     for record in (record for archive in archives for record in archive):
