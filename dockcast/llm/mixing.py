@@ -11,9 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.frames import small_table
 from dockcast.llm.columns import let, unused_name
-from dockcast.sources.scratch import broadcast_if_small, materialize
+from dockcast.sources.scratch import broadcast_stored_if_small, materialize
 
 # Documents with a higher rate are spread over the cluster in batches of so many copies, and multiplied there.
 COPIES_PER_BATCH = 32
@@ -35,9 +34,9 @@ def mix_sources(
     Documents with a null source form a source. Null and empty texts and null ids are drawn like any others. Rows
     that agree in id, source and text draw the same count, each for itself. An empty table gives an empty mix.
     """
-    rates = materialize(source_rates(docs, weights, temperature, epochs, size))
+    rates = source_rates(docs, weights, temperature, epochs, size)
     source, rate, draw, batch = (unused_name(docs, stem) for stem in ("source_key", "rate", "draw", "batch"))
-    lookup = broadcast_if_small(rates.select(F.col("source").alias(source), F.col("rate").alias(rate)))
+    lookup = broadcast_stored_if_small(rates.select(F.col("source").alias(source), F.col("rate").alias(rate)))
     rated = docs.join(lookup, F.col("source").eqNullSafe(F.col(source)))
     rated = rated.withColumn(draw, F.xxhash64(F.lit(seed), "doc_id", "source", "text"))
 
@@ -70,12 +69,12 @@ def source_rates(
     size = F.coalesce(F.length("text"), F.lit(0)) + 1 if size is None else size
     sizes = docs.groupBy("source").agg(F.sum(F.greatest(size.cast("long"), F.lit(0))).alias("size"))
     if weights is None:
-        weighted = sizes.withColumn("weight", F.pow("size", 1 / temperature))
+        weight = F.pow("size", 1 / temperature)
     else:
-        wanted = small_table(docs.sparkSession, weights.items(), "name string, weight double")
-        weighted = sizes.join(wanted, F.col("source").eqNullSafe(F.col("name")), "left")
-    weight = F.coalesce(F.when(F.col("size") > 0, F.col("weight")), F.lit(0.0))
-    weighted = materialize(weighted.withColumn("weight", weight))
+        named = [F.lit(part) for name, value in weights.items() if name is not None for part in (name, float(value))]
+        listed = F.try_element_at(F.create_map(*named).cast("map<string, double>"), F.col("source").cast("string"))
+        weight = F.when(F.col("source").isNull(), weights.get(None)).otherwise(listed)
+    weighted = materialize(sizes.withColumn("weight", F.coalesce(F.when(F.col("size") > 0, weight), F.lit(0.0))))
     [(total_size, total_weight)] = weighted.agg(F.sum("size"), F.sum("weight")).collect()
     share = F.col("weight") / (total_weight or 1.0)
     rate = share * epochs * (total_size or 0) / F.greatest("size", F.lit(1))

@@ -1,3 +1,4 @@
+import itertools
 import math
 import statistics
 from collections import Counter
@@ -15,8 +16,8 @@ SCHEMA = "doc_id long, text string, source string"
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    source = F.expr("CASE WHEN id < 9000 THEN 'web' WHEN id < 9990 THEN 'books' ELSE 'rare' END")
-    return spark.range(10_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), source.alias("source"))
+    source = "CASE WHEN id < 9000 THEN 'web' WHEN id < 9990 THEN 'books' ELSE 'rare' END AS source"
+    return spark.range(10_000).selectExpr("id AS doc_id", "'some text' AS text", source)
 
 
 def plain_quantile(mean: float, uniform: float) -> int:
@@ -28,7 +29,7 @@ def plain_quantile(mean: float, uniform: float) -> int:
 
 
 def test_the_distribution_is_inverted_exactly_also_for_large_means(spark):
-    cases = [(mean, uniform) for mean in (0.0, 1e-9, 0.3, 1.0, 7.5, 2000.0) for uniform in (1e-6, 0.2, 0.5, 0.97, 0.999999)]
+    cases = list(itertools.product([0.0, 1e-9, 0.3, 1.0, 7.5, 2000.0], [1e-6, 0.2, 0.5, 0.97, 0.999999]))
     table = small_table(spark, cases, "mean double, uniform double")
     found = rows(table.withColumn("count", poisson_quantile(F.col("mean"), F.col("uniform"))))
     assert found == [(*case, plain_quantile(*case)) for case in cases]
