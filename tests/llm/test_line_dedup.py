@@ -71,7 +71,8 @@ def test_a_passage_is_found_however_it_is_shifted(spark, capsys):
 
 def test_odd_rows(spark):
     long = "\n".join(map(str, range(60_000)))
-    unchanged = [(1, None), (2, ""), (3, "\n\n\n"), (4, "\n\n\n"), (5, "a"), (6, "a"), (7, long), (7, long), (7, "x\ny")]
+    unchanged = [(1, None), (2, ""), (3, "\n\n\n"), (4, "\n\n\n"), (5, "a"), (6, "a")]
+    unchanged += [(7, long), (7, long), (7, "x\ny")]
     docs = with_clashing_columns(documents(spark, [*unchanged, (8, long), (None, "x\ny")]))
     cleaned = line_dedup.remove_repeated_chunks(docs)
     expected = [(None, "", 2), *((*row, 0) for row in unchanged), (8, "", 60_000)]

@@ -7,16 +7,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from dockcast.llm import queries, queries_sql
+from dockcast.llm import cli, queries, queries_sql
 from dockcast.session import run_together
 from tests.support import assert_same_table, data_dir
 
 TABLES = ["documents", "labels", "embeddings", "pages"]
 WITH_SQL = [queries.warc_revisits, queries.top_k_search, queries.embedding_near_dedup]
-WITHOUT_SQL = [
-    *(queries.quality_classifier, queries.source_mix, queries.license_scan, queries.bpe_round_trip),
-    *(queries.simhash_near_dedup, queries.line_dedup, queries.substring_dedup),
-]
 
 
 def sample(name: str) -> pa.Table:
@@ -36,7 +32,8 @@ def with_copies(tmp_path_factory) -> str:
         "embeddings": pa.table({"vec_id": range(9000, 9000 + 50 * len(vectors), 50), "embedding": vectors}),
     }
     for name, table in added.items():
-        pq.write_table(pa.concat_tables([sample(name), table], promote_options="permissive"), folder / f"{name}.parquet")
+        extended = pa.concat_tables([sample(name), table], promote_options="permissive")
+        pq.write_table(extended, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -56,4 +53,9 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     def result(query):
         return query(spark, str(tmp_path)).collect()
 
-    assert run_together(spark, [partial(result, query) for query in WITH_SQL + WITHOUT_SQL]) == 10 * [[]]
+    assert run_together(spark, [partial(result, query) for query in cli.JOBS]) == 10 * [[]]
+
+
+def test_a_job_runs_from_the_command_line(spark, out):
+    cli.main(arguments=["license_scan", "--data", data_dir("sf0.01"), "--output", out])
+    assert spark.read.parquet(out).count() == sample("documents").num_rows

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from dockcast.frames import small_table
 from dockcast.llm import queries, simhash
 from dockcast.llm.components import find_roots
-from tests.llm.support import assert_clashing_columns_intact, documents, prose, smallest_reachable, with_clashing_columns
+from tests.llm.support import (
+    assert_clashing_columns_intact,
+    documents,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+)
 from tests.support import by_key, data_dir, rows
 
 
@@ -60,7 +66,8 @@ def test_the_pivot_bound_keeps_exactly_the_pairs_within_it_and_discards_most():
 def test_close_fingerprints_share_a_cell_at_every_corpus_size(n_fingerprints, max_distance):
     fingerprints = random_walks(20, 20, 7)
     cells = simhash.cells_of(simhash.pivot_table(fingerprints), simhash.cell_layout(n_fingerprints, max_distance, 2048))
-    assert all((cells[a] == cells[b]).any() for a, b in close_pairs(dict(enumerate(fingerprints.tolist())), max_distance))
+    pairs = close_pairs(dict(enumerate(fingerprints.tolist())), max_distance)
+    assert all((cells[a] == cells[b]).any() for a, b in pairs)
 
 
 def test_no_link_is_lost_in_crowded_cells(spark):
