@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.frames import available
+from dockcast.llm.cli import main
 from dockcast.llm.columns import column_named
 from dockcast.llm.line_dedup import remove_repeated_chunks
 from dockcast.llm.mixing import mix_sources
 from dockcast.llm.quality import score_quality
 from dockcast.llm.queries import table, trusted_documents, with_token_digests
 from dockcast.llm.simhash import drop_near_duplicates
-from dockcast.sources.scratch import materialize
+from dockcast.sources.scratch import scratch_path, temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +64,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table. Each result is stored as Parquet and read back."""
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -76,3 +80,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
     return packed.select([name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns])
+
+
+if __name__ == "__main__":
+    main([run])
