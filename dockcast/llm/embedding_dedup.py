@@ -19,13 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from dockcast.frames import join_large
 from dockcast.llm.batches import as_matrix
 from dockcast.llm.columns import join_lookup
-from dockcast.llm.components import label_components, unite
+from dockcast.llm.components import unite, with_component_ids
 from dockcast.llm.tiles import TILE_KEY, tile_members, tile_sides
-from dockcast.llm.vectors import is_finite_vector
 from dockcast.sources.scratch import materialize
 
 # Half a window, in standard deviations of the projected difference of a pair at the threshold.
@@ -103,25 +103,25 @@ def embedding_groups(
     vectors of different lengths. Repeated rows link with each other. Rows with a null id link as usual, but label
     no component and are not kept.
     """
-    vector = F.col("embedding")
-    is_usable = is_finite_vector(vector) & F.exists(vector, lambda x: x != 0)
-    digest = F.struct(F.xxhash64(vector).alias("low"), F.xxhash64(F.size(vector), vector).alias("high"))
-    usable = embeddings.where(is_usable).select("vec_id", "embedding", digest.alias("digest"))
-    classes = usable.groupBy("digest").agg(
-        F.any_value("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
-    )
+    is_single = embeddings.schema["embedding"].dataType.elementType == FloatType()
+    dtype, vector = np.dtype(np.float32 if is_single else np.float64), F.col("vector")
+    digest = F.struct(F.xxhash64(vector).alias("low"), F.xxhash64(F.length(vector), vector).alias("high"))
+    rows = embeddings.select("vec_id", _packed(F.col("embedding"), dtype).alias("vector"))
+    rows = materialize(rows.withColumn("digest", F.when(vector.isNotNull(), digest)))
+    usable, unusable = rows.where(F.col("digest").isNotNull()), rows.where(F.col("digest").isNull())
+    classes = usable.groupBy("digest", "vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()))
 
     calibration = Calibration.for_recall(threshold, recall, n_projections, classes.count() / cell_rows, seed)
-    found = materialize(_search(classes, calibration, block_rows=2 * cell_rows))
+    found = materialize(_search(classes, dtype, calibration, block_rows=2 * cell_rows))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    labelled = join_large(classes, label_components(classes, found.select("node", "parent")), "node")
+    labelled = with_component_ids(classes.drop("vector"), found.select("node", "parent"), "first_id")
     n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
     outcomes = join_large(labelled, partners, "node", "left").select("digest", n_links.alias("n_links"), "component_id")
 
     linked = join_lookup(usable, outcomes, "digest").select("vec_id", "n_links", "component_id")
-    unusable = embeddings.where(~is_usable).select("vec_id", F.lit(0).cast("long"), "vec_id")
-    return linked.union(unusable).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
+    unlinked = unusable.select("vec_id", F.lit(0).cast("long"), "vec_id")
+    return linked.union(unlinked).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
 
 def colliding_pairs(
@@ -152,38 +152,52 @@ def colliding_pairs(
         yield first + rows, skipped + columns, passed[rows][:, columns]
 
 
-def _search(classes: DataFrame, calibration: Calibration, block_rows: int) -> DataFrame:
+def _search(classes: DataFrame, dtype: np.dtype, calibration: Calibration, block_rows: int) -> DataFrame:
     """Per tile and linked node: how many rows it links with there, and a ``parent`` that spans those links."""
-    signed = materialize(classes.select("node", "copies", "embedding", _sign_patterns(calibration).alias("signs")))
-    deals = signed.select("node", F.size("embedding").alias("dimension"), F.posexplode("signs").alias("deal", "sign"))
-    members = deals.select("node", F.struct("dimension", "deal", "sign").alias("cell"))
+
+    def sign_patterns(vectors: pa.Array) -> pa.Array:
+        lengths = pc.binary_length(vectors).to_numpy()
+        signs = np.zeros((len(vectors), calibration.n_deals), np.int64)
+        for length in np.unique(lengths):
+            signs[lengths == length] = calibration.sign_patterns(_unpacked(vectors.filter(lengths == length), dtype))
+        return pa.FixedSizeListArray.from_arrays(signs.ravel(), calibration.n_deals).cast(pa.list_(pa.int64()))
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, calibration)
+        return _link_tile(tile, _unpacked(tile["vector"], dtype), calibration)
 
+    signs = F.arrow_udf(sign_patterns, "array<long>")("vector").alias("signs")
+    signed = materialize(classes.select("node", "copies", "vector", F.length("vector").alias("n_bytes"), signs))
+    deals = signed.select("node", "n_bytes", F.posexplode("signs").alias("deal", "sign"))
+    members = deals.select("node", F.struct("n_bytes", "deal", "sign").alias("cell"))
     tiles = join_large(tile_members(members, block_rows), signed, "node").groupBy(TILE_KEY)
     return tiles.applyInArrow(link, "node long, parent long, partners long")
 
 
-def _sign_patterns(calibration: Calibration) -> Column:
-    def patterns(vectors: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(vectors).to_numpy()
-        signs = np.zeros((len(vectors), calibration.n_deals), np.int64)
-        for length in np.unique(lengths):
-            signs[lengths == length] = calibration.sign_patterns(_scaled(vectors.filter(lengths == length)))
-        return pa.FixedSizeListArray.from_arrays(signs.ravel(), calibration.n_deals).cast(pa.list_(pa.int64()))
+def _packed(embedding: Column, dtype: np.dtype) -> Column:
+    """A vector's bytes, which Spark moves far more cheaply than an array. Null for vectors that have no direction."""
+
+    def pack(embeddings: pa.Array) -> pa.Array:
+        lengths, packed = pc.list_value_length(embeddings).fill_null(0).to_numpy(), [None] * len(embeddings)
+        for length in np.unique(lengths[lengths > 0]):
+            rows = np.flatnonzero(lengths == length)
+            vectors = as_matrix(embeddings.take(rows)).astype(dtype)
+            is_usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
+            for row, vector in zip(rows[is_usable], vectors[is_usable], strict=True):
+                packed[row] = vector.tobytes()
+        return pa.array(packed, pa.binary())
 
-    return F.arrow_udf(patterns, "array<long>")("embedding")
+    return F.arrow_udf(pack, "binary")(embedding)
 
 
-def _scaled(embeddings: pa.Array) -> np.ndarray:
-    """Vectors as doubles, each scaled by a power of two so that squares neither overflow nor vanish."""
-    vectors = as_matrix(embeddings).astype(np.float64)
+def _unpacked(packed: pa.Array, dtype: np.dtype) -> np.ndarray:
+    """Vectors of one length as doubles, each scaled by a power of two so that squares neither overflow nor vanish."""
+    content = b"".join(packed.to_numpy(zero_copy_only=False))
+    vectors = np.frombuffer(content, dtype).reshape(len(packed), -1).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _link_tile(tile: pa.Table, calibration: Calibration) -> pa.Table:
-    nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), _scaled(tile["embedding"])
+def _link_tile(tile: pa.Table, vectors: np.ndarray, calibration: Calibration) -> pa.Table:
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     earlier_deals = as_matrix(tile["signs"]).T[: tile["cell"][0]["deal"].as_py()]
     squares = np.einsum("ij,ij->i", vectors, vectors)
     projected = calibration.project(vectors / np.sqrt(squares)[:, None])
