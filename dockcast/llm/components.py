@@ -16,21 +16,24 @@ from dockcast.sources.scratch import materialize
 LINKS_PER_MERGE = 1_000_000
 
 
-def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """From ``(node, first_id)`` rows, ``(node, root, component_id)``: the smallest node and id that each reaches."""
-    rooted = materialize(join_large(nodes.select("node", "first_id"), find_roots(links), "node", "left"))
-    members = rooted.select("node", "first_id", F.coalesce("root", "node").alias("root"))
-    smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return join_lookup(members, smallest, "root").select("node", "root", "component_id")
+def with_roots(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``root``, the smallest node that each row's ``node`` reaches. Any number of rows may share a node."""
+    return join_large(rows, find_roots(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def with_component_ids(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
+    """Add ``component_id``, the smallest id among the rows whose nodes are connected."""
+    rooted = materialize(with_roots(rows, links))
+    return join_lookup(rooted, rooted.groupBy("root").agg(F.min(id_column).alias("component_id")), "root").drop("root")
 
 
 def find_roots(links: DataFrame) -> DataFrame:
     """From ``(node, parent)`` links between longs, ``(node, root)`` for all but the smallest node of each component.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond", which never add links and need O(log^2 n) rounds at worst. Each step is an aggregate and a join, so a
+    Beyond", which never add links and need O(log^2 n) steps at worst. Each is an aggregate and a join, so a
     node's neighbours are never gathered. After each, tasks merge the links they happen to hold, which saves most
-    of the rounds.
+    of the steps.
     """
     links = _merge_locally(links.hint("rebalance", "parent"))
     steps = itertools.cycle([_large_star, _small_star])

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from dockcast.frames import join_large
 from dockcast.llm.batches import map_texts
-from dockcast.llm.columns import column_named, document_key, join_lookup
-from dockcast.llm.components import label_components, unite
+from dockcast.llm.columns import column_named, document_key
+from dockcast.llm.components import unite, with_component_ids, with_roots
 from dockcast.llm.tiles import TILE_KEY, tile_members, tile_sides
 from dockcast.sources.scratch import materialize
 
@@ -51,8 +51,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     Null and blank texts have fingerprint zero, and link like any other. Every row is judged by its own text, also
     where ids repeat. Null ids label no component; a component with nothing else has a null ``component_id``.
     """
-    grouped = _grouped(docs, shingle_words, max_distance, block_rows)
-    return grouped.select("key.doc_id", "fingerprint", "component_id")
+    prints = materialize(docs.select("doc_id", fingerprint_column(shingle_words).alias("node")))
+    grouped = with_component_ids(prints, fingerprint_links(prints, max_distance, block_rows), "doc_id")
+    return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(
@@ -62,7 +63,9 @@ def drop_near_duplicates(
 
     That is the row with the smallest ``doc_id``, null ids last. Rows that share an id are ranked by their content.
     """
-    kept = _grouped(docs, shingle_words, max_distance, block_rows).groupBy("root").agg(F.min("key").alias("key"))
+    prints = materialize(docs.select(document_key().alias("key"), fingerprint_column(shingle_words).alias("node")))
+    rooted = with_roots(prints, fingerprint_links(prints, max_distance, block_rows))
+    kept = rooted.groupBy("root").agg(F.min("key").alias("key"))
     details = F.to_json(F.struct(*(column_named(name) for name in docs.columns if name != "text")))
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"), details.alias("details"))
     distinct_rows = rows.groupBy("key").agg(F.min_by("row", "details").alias("row"))
@@ -92,13 +95,14 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True)
 
 
-def fingerprint_links(nodes: DataFrame, max_distance: int = 4, block_rows: int = 2048) -> DataFrame:
-    """Links ``(node, parent)`` that connect the distinct fingerprints in ``node`` just as all close pairs would.
+def fingerprint_links(prints: DataFrame, max_distance: int = 4, block_rows: int = 2048) -> DataFrame:
+    """Links ``(node, parent)`` that connect the fingerprints in ``node`` just as all close pairs would.
 
     Each task reports a spanning forest of the pairs it found, so a crowd of near copies costs a link per member.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The bit distance must lie between 0 and {MAX_DISTANCE}")
+    nodes = materialize(prints.select("node").distinct())
     layout = cell_layout(nodes.count(), max_distance, block_rows)
 
     def with_cells(batches):
@@ -110,7 +114,7 @@ def fingerprint_links(nodes: DataFrame, max_distance: int = 4, block_rows: int =
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, max_distance)
 
-    members = nodes.select("node").mapInArrow(with_cells, "node long, cell long")
+    members = nodes.mapInArrow(with_cells, "node long, cell long")
     return tile_members(members, block_rows).groupBy(TILE_KEY).applyInArrow(link, "node long, parent long")
 
 
@@ -171,10 +175,3 @@ def _link_tile(tile: pa.Table, max_distance: int) -> pa.Table:
         unite(roots, first[is_close], second[is_close])
     is_child = fingerprints[roots] != fingerprints
     return pa.table({"node": fingerprints[is_child], "parent": fingerprints[roots[is_child]]})
-
-
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_rows: int) -> DataFrame:
-    prints = materialize(docs.select(document_key().alias("key"), fingerprint_column(shingle_words).alias("node")))
-    nodes = materialize(prints.groupBy("node").agg(F.min("key.doc_id").alias("first_id")))
-    components = label_components(nodes, fingerprint_links(nodes, max_distance, block_rows))
-    return join_lookup(prints, components, "node").withColumnRenamed("node", "fingerprint")
