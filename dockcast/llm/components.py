@@ -35,7 +35,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     node's neighbours are never gathered. After each, tasks merge the links they happen to hold, which saves most
     of the steps.
     """
-    links = _merge_locally(links.hint("rebalance", "parent"))
+    links = _merge_locally(links)
     steps = itertools.cycle([_large_star, _small_star])
     while True:
         ends = links.unionByName(links.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
@@ -68,7 +68,9 @@ def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
 
 
 def _merge_locally(links: DataFrame) -> DataFrame:
-    return materialize(links.select("node", "parent").mapInArrow(_merge_batches, "node long, parent long"))
+    """Links are stored first. Spark packs small files into splits, so a task merges what many shuffle tasks made."""
+    stored = materialize(links.select("node", "parent"))
+    return materialize(stored.mapInArrow(_merge_batches, stored.schema))
 
 
 def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,19 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.llm.columns import join_lookup
+from dockcast.sources.scratch import broadcast_if_small
 
 TILE_KEY = ["cell", "low_block", "high_block"]
 
 
 def tile_members(members: DataFrame, block_rows: int) -> DataFrame:
-    """From ``(node, cell)`` rows, a row per node and tile: the tile's key, ``node``, and the node's ``block``.
-
-    A node that is alone in its cell has nobody to meet there, and gets no row for it.
-    """
-    sizes = members.groupBy("cell").count().where(F.col("count") > 1)
-    blocks = sizes.select("cell", F.ceil(F.col("count") / block_rows).alias("n_blocks"))
-    paired = join_lookup(members, blocks, "cell").select(
+    """From ``(node, cell)`` rows, a row per node and tile: the tile's key, ``node``, and the node's ``block``."""
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+    crowded = broadcast_if_small(sizes.where(F.col("n_blocks") > 1))
+    sized = members.join(crowded, "cell", "left").fillna({"n_blocks": 1})
+    paired = sized.select(
         "cell",
         "node",
         F.pmod(F.xxhash64("node"), "n_blocks").alias("block"),
