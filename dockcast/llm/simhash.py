@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.frames import join_large
+from dockcast.frames import union_all
 from dockcast.llm.batches import map_texts
 from dockcast.llm.columns import column_named, document_key
 from dockcast.llm.components import unite, with_component_ids, with_roots
@@ -68,8 +68,10 @@ def drop_near_duplicates(
     kept = rooted.groupBy("root").agg(F.min("key").alias("key"))
     details = F.to_json(F.struct(*(column_named(name) for name in docs.columns if name != "text")))
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"), details.alias("details"))
-    distinct_rows = rows.groupBy("key").agg(F.min_by("row", "details").alias("row"))
-    return join_large(distinct_rows, kept, "key", "left_semi").select("row.*")
+    # One aggregation both meets the decisions and thins repeated rows, so texts are shuffled once.
+    by_key = union_all([rows, kept.select("key", F.lit(True).alias("is_kept"))]).groupBy("key")
+    chosen = by_key.agg(F.min_by("row", "details").alias("row"), F.bool_or("is_kept").alias("is_kept"))
+    return chosen.where("is_kept").select("row.*")
 
 
 def fingerprint_column(shingle_words: int = 4) -> Column:
