@@ -8,12 +8,11 @@ The second term estimates the loss on bad documents without bias, and is kept fr
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator"). The prior is re-estimated after every step from the
 two score distributions (Garg et al., "Mixture Proportion Estimation and PU Learning").
 
-Nothing is sampled. Texts are read once; each step is a pass over their statistics that sends the driver a few
-thousand sums.
+Nothing is sampled. Texts are read once; each step is a pass over their statistics that yields about a thousand sums.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,9 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.array_sums import sum_arrays
+from dockcast.frames import join_large
 from dockcast.llm import text_statistics
 from dockcast.llm.batches import as_matrix, as_text, map_texts
-from dockcast.llm.columns import column_named, join_lookup, unused_name
+from dockcast.llm.columns import column_named, unused_name
 from dockcast.sources.scratch import materialize
 
 N_WEIGHTS = len(text_statistics.NAMES) + 1
@@ -50,10 +51,10 @@ def score_quality(docs: DataFrame, trusted: DataFrame, columns: Sequence[str] |
     features = unused_name(docs, "features")
     returned = docs.columns if columns is None else columns
     stored = map(column_named, dict.fromkeys(["doc_id", *returned]))
-    described = materialize(docs.select(*stored, feature_column().alias(features)))
-    marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    examples = join_lookup(described.select("doc_id", F.col(features).alias("features")), marks, "doc_id", "left")
-    model = fit_quality_model(examples, **options)
+    described = materialize(docs.select(*stored, feature_column().alias(features)), compression="zstd")
+    corpus = described.select("doc_id", F.col(features).alias("features"))
+    positives = materialize(join_large(corpus, trusted.select("doc_id"), "doc_id", "left_semi"))
+    model = fit_quality_model(positives, corpus, **options)
     scored = described.select(*map(column_named, returned), features).withColumn("score", model.score(F.col(features)))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")).drop(features)
 
@@ -77,9 +78,12 @@ class QualityModel:
         return 1 / (1 + F.exp(-margin))
 
 
-def fit_quality_model(examples: DataFrame, steps: int = 8, ridge: float = 1e-4) -> QualityModel:
-    """Minimise the non-negative risk over rows of ``features`` and ``trusted``, in ``steps`` passes."""
-    examples = materialize(examples.select("features", F.coalesce("trusted", F.lit(False)).alias("trusted")))
+def fit_quality_model(positives: DataFrame, corpus: DataFrame, steps: int = 8, ridge: float = 1e-4) -> QualityModel:
+    """Minimise the non-negative risk in ``steps`` passes over two stored tables of ``features``.
+
+    The positives need not be part of the corpus.
+    """
+    examples = positives.select("features", F.lit(True).alias("trusted")).union(corpus.select("features", F.lit(False)))
     return minimise_risk(lambda weights: _summarise(examples, weights), steps, ridge)
 
 
@@ -150,17 +154,11 @@ def estimate_prior(trusted: Summary, corpus: Summary) -> float:
 
 
 def _summarise(examples: DataFrame, weights: np.ndarray) -> tuple[Summary, Summary]:
-    nothing = np.tile(Summary.sums(np.empty((0, N_WEIGHTS)), weights), 2)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = nothing
+    def sums_of(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             features = as_matrix(batch["features"]).astype(np.float64)
-            groups = features[batch["trusted"].to_numpy(zero_copy_only=False)], features
-            sums = sums + np.concatenate([Summary.sums(group, weights) for group in groups])
-        yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
-
-    totals = nothing.copy()
-    for place, total in examples.mapInArrow(add_up, "place long, value double").groupBy("place").sum("value").collect():
-        totals[place] = total
-    return tuple(map(Summary.of, np.split(totals, 2)))
+            is_trusted = batch["trusted"].to_numpy(zero_copy_only=False)
+            yield np.concatenate([Summary.sums(features[chosen], weights) for chosen in (is_trusted, ~is_trusted)])
+
+    size = 2 * len(Summary.sums(np.empty((0, N_WEIGHTS)), weights))
+    return tuple(map(Summary.of, np.split(sum_arrays(examples, sums_of, size, np.float64), 2)))
