@@ -31,12 +31,12 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
-def map_text_slices(function: Callable[[list[bytes]], pa.Array], result_type: str) -> Column:
+def map_text_slices(function: Callable[[list[bytes]], pa.Array], result_type: str, limit: int = SLICE_BYTES) -> Column:
     """A column computed by a function from some whole texts, given as bytes, to an array with a value for each."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in slices(pc.binary_length(texts).to_numpy()):
+            for part in slices(pc.binary_length(texts).to_numpy(), limit):
                 yield function(texts[part].to_pylist())
 
     return F.arrow_udf(apply, result_type)(text_bytes())
@@ -61,5 +61,5 @@ def once_per_worker(spark: SparkSession, value: Any) -> Callable[[], Any]:
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One or more lists of equal length as the rows of a matrix."""
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+    """One or more lists of equal length as the rows of a matrix. Nulls among floats become NaN."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)

@@ -9,11 +9,14 @@ The ``tokenizers`` library only normalises text and splits it into words, so tha
 """
 
 import array
+import itertools
 import json
 import math
 import os
 import re
+import string
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ from dockcast.llm.batches import as_text, map_text_slices, once_per_worker, slic
 from dockcast.llm.columns import unused_name
 
 MEMO_ENTRIES = 650_000
+# Each distinct word in this much text is looked up only once.
+BATCH_BYTES = 2 * 2**20
 # No byte is written as a space in a byte-level vocabulary, so a space can stand for the end of a word.
 _WORD_END = " "
 _NO_TOKEN = -1
@@ -40,10 +45,8 @@ _LOCAL_NORMALIZERS = [
 ]
 # The pattern of vocabularies with word ends. It drops all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Places where a word is sure to end. Where white space is dropped, that is also so at every ASCII digit or mark
-# after an ASCII letter.
-_BEFORE_FIRST_SPACE = re.compile(rb"(?<=[!-~])(?= )")
-_MARK_AFTER_LETTER = re.compile(rb"[!-@\[-`{-~](?<=[A-Za-z].)")
+# The bytes with which a white-space character can begin in UTF-8.
+_ASCII_SPACES, _OTHER_SPACE_STARTS = b"\t\n\v\f\r ", b"\xc2\xe1\xe2\xe3"
 
 
 def encode_texts(docs: DataFrame, tokenizer: "BpeTokenizer", with_decoded: bool = False) -> DataFrame:
@@ -54,15 +57,15 @@ def encode_texts(docs: DataFrame, tokenizer: "BpeTokenizer", with_decoded: bool
     """
     local_tokenizer = once_per_worker(docs.sparkSession, tokenizer)
     if not with_decoded:
-        token_ids = map_text_slices(lambda texts: local_tokenizer().encode(texts), "array<int>")
+        token_ids = map_text_slices(lambda texts: local_tokenizer().encode(texts), "array<int>", BATCH_BYTES)
         return docs.withColumn("token_ids", token_ids)
 
     def round_trip(texts: list[bytes]) -> pa.Array:
         ids = local_tokenizer().encode(texts)
         return pa.StructArray.from_arrays([ids, local_tokenizer().decode(ids)], ["token_ids", "decoded"])
 
-    both = unused_name(docs, "round_trip")
-    encoded = docs.withColumn(both, map_text_slices(round_trip, "struct<token_ids: array<int>, decoded: string>"))
+    both, both_type = unused_name(docs, "round_trip"), "struct<token_ids: array<int>, decoded: string>"
+    encoded = docs.withColumn(both, map_text_slices(round_trip, both_type, BATCH_BYTES))
     return encoded.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)
 
 
@@ -83,6 +86,8 @@ def decode_ids(encoded: DataFrame, tokenizer: "BpeTokenizer") -> DataFrame:
 class _Memo(dict):
     """A bounded cache. When full it forgets its newer half, as frequent keys tend to come early."""
 
+    __slots__ = ("compute",)
+
     def __init__(self, compute: Callable):
         self.compute = compute
 
@@ -94,29 +99,44 @@ class _Memo(dict):
         return value
 
 
-class SuffixMatcher:
+class SuffixAutomaton:
     """An Aho-Corasick automaton that tells, after each symbol of a word, which tokens end there.
 
-    A state is the longest suffix read so far that begins some token. Moves are worked out when first needed.
+    A state stands for the longest suffix read so far that begins some token. It is a pair of its moves by symbol and
+    its matches, longest first; a match is a token, its length, and whether it may follow each other token. All of this
+    is worked out when first needed, and ``size`` counts how much has been.
     """
 
-    def __init__(self, tokens: dict[str, int]):
-        self.tokens = tokens
-        self.states = {spelling[:end] for spelling in tokens for end in range(len(spelling) + 1)}
-        self.moves = _Memo(self._move)
+    def __init__(self, tokens: dict[str, int], may_follow: Callable[[int, int], bool]):
+        self.tokens, self.may_follow, self.size = tokens, may_follow, 0
+        self._beginnings = {spelling[:end] for spelling in tokens for end in range(len(spelling) + 1)}
+        self._states, self._matches = _Memo(self._state), _Memo(self._match)
+        self.start = self._states[""]
+
+    def _state(self, text: str) -> tuple[dict, tuple]:
+        matches = tuple(self._matches[text[start:]] for start in range(len(text)) if text[start:] in self.tokens)
+        return _Memo(partial(self._move, text)), matches
+
+    def _move(self, text: str, symbol: str) -> tuple[dict, tuple]:
+        self.size += 1
+        text += symbol
+        while text not in self._beginnings:
+            text = text[1:]
+        return self._states[text]
 
-    def _move(self, state_and_symbol: str) -> tuple[str, tuple[tuple[int, int], ...]]:
-        """The next state, and its ``(token, length)`` suffixes, longest first."""
-        if not state_and_symbol:
-            return "", ()
-        fallback = self.moves[state_and_symbol[1:]]
-        if state_and_symbol in self.tokens:
-            return state_and_symbol, ((self.tokens[state_and_symbol], len(state_and_symbol)), *fallback[1])
-        return (state_and_symbol, fallback[1]) if state_and_symbol in self.states else fallback
+    def _match(self, spelling: str) -> tuple[int, int, dict]:
+        return self.tokens[spelling], len(spelling), _Memo(partial(self._test_pair, self.tokens[spelling]))
+
+    def _test_pair(self, token: int, earlier: int) -> bool:
+        self.size += 1
+        return earlier == _NO_TOKEN or self.may_follow(earlier, token)
 
 
 class PrefixEncoder:
-    """Encodes single words, given the ids of the first symbols and the merges ``(left, right, merged)`` by rank."""
+    """Encodes single words, given the ids of the first symbols and the merges ``(left, right, merged)`` by rank.
+
+    The table of the previous word is kept, so in sorted words each shared prefix is worked out once.
+    """
 
     def __init__(self, symbols: dict[str, int], merges: list[tuple[int, int, int]]):
         spellings = {token: symbol for symbol, token in symbols.items()}
@@ -133,16 +153,22 @@ class PrefixEncoder:
         if not used_unmade.isdisjoint(spellings):
             raise ValueError("A merge uses a token that only a later merge makes, which training never leads to")
         self.lengths = {token: len(spelling) for token, spelling in spellings.items()}
-        self.matcher = SuffixMatcher({spelling: token for token, spelling in spellings.items()})
-        self._may_follow = _Memo(self._test_pair)
+        self._start_afresh({spelling: token for token, spelling in spellings.items()})
 
     def encode(self, word: str) -> list[int]:
-        moves, may_follow = self.matcher.moves, self._may_follow
-        state, last_tokens = "", [_NO_TOKEN]
-        for symbol in word:
-            state, suffixes = moves[state + symbol]
-            for token, length in suffixes:
-                if may_follow[last_tokens[-length], token]:
+        if self.automaton.size > MEMO_ENTRIES:
+            self._start_afresh(self.automaton.tokens)
+        states, last_tokens = self._states, self._last_tokens
+        shared, self._previous_word = self._previous_word, word
+        while not word.startswith(shared):
+            shared = shared[: len(shared) * 3 // 4]
+        del states[len(shared) + 1 :], last_tokens[len(shared) + 1 :]
+        moves, _ = states[-1]
+        for symbol in word[len(shared) :]:
+            moves, matches = state = moves[symbol]
+            states.append(state)
+            for token, length, may_follow in matches:
+                if may_follow[last_tokens[-length]]:
                     last_tokens.append(token)
                     break
         ids, end = [], len(word)
@@ -168,8 +194,9 @@ class PrefixEncoder:
                 return True
         return False
 
-    def _test_pair(self, pair: tuple[int, int]) -> bool:
-        return pair[0] == _NO_TOKEN or self.are_compatible(*pair)
+    def _start_afresh(self, tokens: dict[str, int]) -> None:
+        self.automaton = SuffixAutomaton(tokens, self.are_compatible)
+        self._previous_word, self._states, self._last_tokens = "", [self.automaton.start], [_NO_TOKEN]
 
 
 class BpeTokenizer:
@@ -184,10 +211,11 @@ class BpeTokenizer:
         settings = json.loads(parsed.to_str())
         self.drops_spaces = _check_settings(settings)
         self.normalizer, self.pre_tokenizer = parsed.normalizer, parsed.pre_tokenizer
+        self.lowers_case = self.normalizer is not None and self.normalizer.normalize_str("A") == "a"
         added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.added_ids = {content.encode(): _packed([token]) for content, token in added.items()}
         longest_first = sorted(self.added_ids, key=len, reverse=True)
-        self.added_pattern = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
+        self.added_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
 
         vocabulary, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"] or ""
         self.word_end = _WORD_END if suffix else ""
@@ -207,10 +235,15 @@ class BpeTokenizer:
             return cls(file.read())
 
     def encode(self, texts: list[bytes]) -> pa.Array:
-        """The lists of ids of UTF-8 texts."""
-        packed = [b"".join(map(self._encode_part, self.added_pattern.split(text))) for text in texts]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
+        """The lists of ids of UTF-8 texts. They are cut into short runs of whole words, whose ids are remembered."""
+        runs = self._cut(texts)
+        coded = runs.values.dictionary_encode()
+        order = pc.sort_indices(coded.dictionary).cast(pa.int32())
+        packed = list(map(self._run_ids.__getitem__, coded.dictionary.take(order).to_numpy(zero_copy_only=False)))
+        ends = np.cumsum([0, *map(len, packed)]) // np.dtype(np.int32).itemsize
+        distinct_ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
+        ids = distinct_ids.take(pc.inverse_permutation(order)).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(runs.offsets), ids.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The texts of lists of ids. Without a byte-level decoder, tokens are shown as written, parted by spaces."""
@@ -224,22 +257,54 @@ class BpeTokenizer:
             return pa.array(map(as_text, pc.binary_join(token_lists, b"").to_pylist()), pa.string())
         return pc.binary_join(token_lists, b" ").view(pa.string())
 
-    def _encode_part(self, part: bytes) -> bytes:
-        """An added token, or text between two. Text is cut into short runs of whole words, whose ids are remembered."""
-        if part in self.added_ids:
-            return self.added_ids[part]
-        if self.drops_spaces:
-            runs = _MARK_AFTER_LETTER.sub(rb" \g<0>", part).split()
-        else:
-            runs = _BEFORE_FIRST_SPACE.split(part)
-        return b"".join(map(self._run_ids.__getitem__, runs))
+    def _cut(self, texts: list[bytes]) -> pa.ListArray:
+        """Each text's runs. An added token is a run of its own."""
+        content, text_starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_start = _sure_word_starts(content)
+        added = [
+            (offset + match.start(), offset + match.end())
+            for text, offset in zip(texts, text_starts)
+            for match in self.added_pattern.finditer(text)
+        ]
+        for start, end in added:
+            is_start[start:end] = False
+        # White space at the end of a text or before an added token has no word to follow it, and stays in one piece.
+        borders = np.array([*text_starts, *itertools.chain(*added)])
+        is_start[borders - 1] = False
+        is_start[borders] = True
+        starts = np.flatnonzero(is_start)
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(content)]
+        runs = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+        return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), runs)
 
     def _encode_run(self, run: bytes) -> bytes:
+        if run in self.added_ids:
+            return self.added_ids[run]
+        if self.drops_spaces and (letters := run.lstrip()).isalpha():
+            # ASCII letters are one word, which only lower-casing can change.
+            word = letters.lower() if self.lowers_case else letters
+            return _packed(self.encoder.encode(word.decode() + self.word_end))
         text = as_text(run) if self.normalizer is None else self.normalizer.normalize_str(as_text(run))
         words = self.pre_tokenizer.pre_tokenize_str(text)
         return _packed([token for word, _ in words for token in self.encoder.encode(word + self.word_end)])
 
 
+def _sure_word_starts(content: bytes) -> np.ndarray:
+    """For each byte and the end, whether the text may be cut before it without changing how it splits into words.
+
+    That is so at the last of a stretch of white space, and at an ASCII digit or mark after an ASCII letter.
+    """
+
+    def is_among(chosen: bytes) -> np.ndarray:
+        return np.frombuffer(content.translate(bytes(byte in chosen for byte in range(256))), bool)
+
+    letters, marks = string.ascii_letters.encode(), (string.digits + string.punctuation).encode()
+    is_start = np.zeros(len(content) + 1, bool)
+    is_start[:-2] = is_among(_ASCII_SPACES)[:-1] & ~is_among(_ASCII_SPACES + _OTHER_SPACE_STARTS)[1:]
+    is_start[1:-1] |= is_among(letters)[:-1] & is_among(marks)[1:]
+    return is_start
+
+
 def _packed(ids: list[int]) -> bytes:
     return array.array("i", ids).tobytes()
 

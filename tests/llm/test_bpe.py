@@ -71,15 +71,19 @@ def test_random_merges_encode_as_by_greedy_merging_unless_they_are_out_of_order(
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
-def test_awkward_texts_encode_as_in_the_library(pair, text):
-    assert_same_as_library(pair, [text])
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), max_size=4))
+def test_awkward_texts_encode_as_in_the_library(pair, texts):
+    assert_same_as_library(pair, texts)
+
+
+def test_every_sequence_of_three_fragments_encodes_as_in_the_library(pair):
+    assert_same_as_library(pair, list(map("".join, itertools.product(FRAGMENTS, repeat=3))))
 
 
 def test_all_scripts_and_very_long_words_encode_as_in_the_library_with_small_caches(pair):
     characters = [chr(point) for point in range(0, sys.maxunicode, 13) if not 0xD800 <= point <= 0xDFFF]
     scripts = ["".join(characters[start : start + 50]) for start in range(0, 16_000, 50)]
-    with mock.patch.object(bpe, "MEMO_ENTRIES", 100):
+    with mock.patch.object(bpe, "MEMO_ENTRIES", 5000):
         assert_same_as_library(pair, [*scripts, "a" * 100_001, "ha" * 20_000, "!" * 5_000, " " * 999 + "x"])
 
 
