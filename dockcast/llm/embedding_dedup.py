@@ -8,6 +8,9 @@ only pairs that reach a calibrated count have their cosine computed.
 A window always holds a fixed share of all rows, so counting over the whole table would take quadratic time.
 Vectors are therefore dealt into cells by the signs of further projections, several times over, and are sorted and
 counted cell by cell. Both steps are calibrated together for one recall.
+
+What is dealt is a *sketch* of one byte per projection, whatever the dimension. A vector follows its sketch only into
+the cells in which it has a candidate that no earlier deal gave it.
 """
 
 import math
@@ -31,17 +34,23 @@ from dockcast.sources.scratch import materialize
 # Half a window, in standard deviations of the projected difference of a pair at the threshold.
 WINDOW_DEVIATIONS = 2.0
 _ROUNDING_SLACK = 1e-7
+# Projections are rounded to steps of at most this size, at which a byte spans four standard deviations each way.
+_LARGEST_STEP = 1 / 32
 _MAX_SIGN_BITS = 32
 _QUERIES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
 class Calibration:
-    """Search settings under which a pair at the threshold is found with a given probability."""
+    """Search settings under which a pair at the threshold is found with a given probability.
+
+    ``half_window`` is a whole number of steps, so rounding the projections to steps loses no collision.
+    """
 
     threshold: float
     n_projections: int
-    half_window: float
+    step: float
+    half_window: int
     min_collisions: int
     sign_bits: int
     n_deals: int
@@ -60,24 +69,33 @@ class Calibration:
         ]
         sign_bits = min(math.ceil(math.log2(max(n_cells, 1))), _MAX_SIGN_BITS)
         parted = 1 - (1 - math.acos(threshold) / math.pi) ** sign_bits
+        reach = WINDOW_DEVIATIONS * math.sqrt(2 - 2 * threshold) + _ROUNDING_SLACK
+        half_window = math.ceil(reach / _LARGEST_STEP)
         return cls(
             threshold=threshold,
             n_projections=n_projections,
-            half_window=WINDOW_DEVIATIONS * math.sqrt(2 - 2 * threshold) + _ROUNDING_SLACK,
+            step=max(reach / half_window, _LARGEST_STEP / 2),
+            half_window=half_window,
             min_collisions=int(np.searchsorted(np.cumsum(count_chances), allowed_misses, side="right")),
             sign_bits=sign_bits,
             n_deals=math.ceil(math.log(allowed_misses, parted)) if parted else 1,
             seed=seed,
         )
 
+    @property
+    def sign_type(self) -> np.dtype:
+        return np.min_scalar_type(2**self.sign_bits - 1)
+
     def project(self, unit_vectors: np.ndarray) -> np.ndarray:
-        """The projections (rows) of vectors (columns) in which collisions are counted."""
-        return self._directions(0, self.n_projections, unit_vectors.shape[1]) @ unit_vectors.T
+        """The projections (rows) of vectors (columns) in which collisions are counted, in steps that fit a byte."""
+        projections = self._directions(0, self.n_projections, unit_vectors.shape[1]) @ unit_vectors.T
+        return np.floor(projections / self.step).clip(-128, 127).astype(np.int16)
 
     def sign_patterns(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector and deal, the signs of that deal's projections as the bits of a number."""
         signs = vectors @ self._directions(1, self.n_deals * self.sign_bits, vectors.shape[1]).T > 0
-        return signs.reshape(len(vectors), self.n_deals, self.sign_bits) @ 2 ** np.arange(self.sign_bits)
+        patterns = signs.reshape(len(vectors), self.n_deals, self.sign_bits) @ 2 ** np.arange(self.sign_bits)
+        return patterns.astype(self.sign_type)
 
     def _directions(self, stream: int, count: int, dimension: int) -> np.ndarray:
         return np.random.default_rng([self.seed, stream]).standard_normal((count, dimension))
@@ -132,11 +150,11 @@ def colliding_pairs(
     Gives positions of queries, positions of candidates, and the mask of those pairs that reach the calibrated count.
     With ``later_only``, queries and candidates are the same rows, and each pair is counted once.
     """
-    order = np.argsort(candidates, axis=1)
+    order = np.argsort(candidates, axis=1, kind="stable")
     rank_type = np.min_scalar_type(candidates.shape[1])
     ranks = np.argsort(order, axis=1).astype(rank_type)
     windows = [
-        np.searchsorted(ordered, [centres - calibration.half_window, centres + calibration.half_window])
+        np.searchsorted(ordered, [centres - calibration.half_window, centres + calibration.half_window + 1])
         for ordered, centres in zip(np.take_along_axis(candidates, order, axis=1), queries, strict=True)
     ]
     starts, ends = np.array(windows, rank_type).transpose(1, 0, 2)
@@ -155,24 +173,39 @@ def colliding_pairs(
 def _search(classes: DataFrame, dtype: np.dtype, calibration: Calibration, block_rows: int) -> DataFrame:
     """Per tile and linked node: how many rows it links with there, and a ``parent`` that spans those links."""
 
-    def sign_patterns(vectors: pa.Array) -> pa.Array:
-        lengths = pc.binary_length(vectors).to_numpy()
-        signs = np.zeros((len(vectors), calibration.n_deals), np.int64)
-        for length in np.unique(lengths):
-            signs[lengths == length] = calibration.sign_patterns(_unpacked(vectors.filter(lengths == length), dtype))
-        return pa.FixedSizeListArray.from_arrays(signs.ravel(), calibration.n_deals).cast(pa.list_(pa.int64()))
+    def with_candidates(tile: pa.Table) -> pa.Table:
+        return _with_candidates(tile, calibration)
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, _unpacked(tile["vector"], dtype), calibration)
 
-    signs = F.arrow_udf(sign_patterns, "array<long>")("vector").alias("signs")
-    signed = materialize(classes.select("node", "copies", "vector", F.length("vector").alias("n_bytes"), signs))
-    deals = signed.select("node", "n_bytes", F.posexplode("signs").alias("deal", "sign"))
-    members = deals.select("node", F.struct("n_bytes", "deal", "sign").alias("cell"))
-    tiles = join_large(tile_members(members, block_rows), signed, "node").groupBy(TILE_KEY)
+    members = tile_members(_dealt_sketches(classes, dtype, calibration), block_rows)
+    suspects = members.groupBy(TILE_KEY).applyInArrow(with_candidates, members.schema)
+    tiles = join_large(suspects, classes.select("node", "copies", "vector"), "node").groupBy(TILE_KEY)
     return tiles.applyInArrow(link, "node long, parent long, partners long")
 
 
+def _dealt_sketches(classes: DataFrame, dtype: np.dtype, calibration: Calibration) -> DataFrame:
+    """A row per ``node`` and deal: its ``cell``, and a ``sketch`` of its projections and earlier signs."""
+
+    def sketch(vectors: pa.Array) -> pa.Array:
+        lengths, sketches = pc.binary_length(vectors).to_numpy(), np.empty(len(vectors), object)
+        for length in np.unique(lengths):
+            scaled = _unpacked(vectors.filter(lengths == length), dtype)
+            projections = calibration.project(scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).T.astype(np.int8)
+            signs = calibration.sign_patterns(scaled).view(np.int8)
+            sketches[lengths == length] = np.fromiter(map(np.ndarray.tobytes, np.hstack([projections, signs])), object)
+        return pa.array(sketches, pa.binary())
+
+    whole_sketch = F.arrow_udf(sketch, "binary")("vector").alias("sketch")
+    sketched = materialize(classes.select("node", F.length("vector").alias("n_bytes"), whole_sketch))
+    deals = sketched.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(calibration.n_deals - 1))))
+    n_before = calibration.n_projections + F.col("deal") * calibration.sign_type.itemsize
+    signs = F.substring("sketch", n_before + 1, calibration.sign_type.itemsize)
+    cell = F.struct("n_bytes", "deal", signs.alias("signs"))
+    return deals.select("node", cell.alias("cell"), F.substring("sketch", 1, n_before).alias("sketch"))
+
+
 def _packed(embedding: Column, dtype: np.dtype) -> Column:
     """A vector's bytes, which Spark moves far more cheaply than an array. Null for vectors that have no direction."""
 
@@ -189,31 +222,49 @@ def _packed(embedding: Column, dtype: np.dtype) -> Column:
     return F.arrow_udf(pack, "binary")(embedding)
 
 
+def _from_bytes(packed: pa.Array, dtype: np.dtype) -> np.ndarray:
+    """Byte strings of one length as the rows of a matrix."""
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype).reshape(len(packed), -1)
+
+
 def _unpacked(packed: pa.Array, dtype: np.dtype) -> np.ndarray:
     """Vectors of one length as doubles, each scaled by a power of two so that squares neither overflow nor vanish."""
-    content = b"".join(packed.to_numpy(zero_copy_only=False))
-    vectors = np.frombuffer(content, dtype).reshape(len(packed), -1).astype(np.float64)
+    vectors = _from_bytes(packed, dtype).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _candidates(tile: pa.Table, calibration: Calibration) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``colliding_pairs`` of a tile, by their positions in it, less those that an earlier deal brought together."""
+    projections, signs = np.split(_from_bytes(tile["sketch"], np.dtype(np.int8)), [calibration.n_projections], axis=1)
+    projected, earlier_deals = projections.T.astype(np.int16), signs.copy().view(calibration.sign_type).T
+    left, right = tile_sides(tile)
+    counted = colliding_pairs(projected[:, left], projected[:, right], calibration, np.array_equal(left, right))
+    for rows, columns, passed in counted:
+        first, second = left[rows], right[columns]
+        for patterns in earlier_deals:
+            passed &= patterns[first, None] != patterns[second]
+        if passed.any():
+            yield first, second, passed
+
+
+def _with_candidates(tile: pa.Table, calibration: Calibration) -> pa.Table:
+    """The rows of a tile whose vectors are needed. Counting again among these alone gives the same pairs."""
+    is_needed = np.zeros(tile.num_rows, bool)
+    for first, second, passed in _candidates(tile, calibration):
+        is_needed[first] |= passed.any(axis=1)
+        is_needed[second] |= passed.any(axis=0)
+    return tile.filter(is_needed)
+
+
 def _link_tile(tile: pa.Table, vectors: np.ndarray, calibration: Calibration) -> pa.Table:
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    earlier_deals = as_matrix(tile["signs"]).T[: tile["cell"][0]["deal"].as_py()]
     squares = np.einsum("ij,ij->i", vectors, vectors)
-    projected = calibration.project(vectors / np.sqrt(squares)[:, None])
     roots, partners = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    left, right = tile_sides(tile)
-    counted = colliding_pairs(projected[:, left], projected[:, right], calibration, np.array_equal(left, right))
-    for rows, columns, linked in counted:
-        first, second = left[rows], right[columns]
-        # A pair counts only in the first deal that brings it together.
-        for signs in earlier_deals:
-            linked &= signs[first, None] != signs[second]
-        if linked.any():
-            cosines = vectors[first] @ vectors[second].T / np.sqrt(squares[first, None] * squares[second])
-            linked &= cosines >= calibration.threshold
-            partners[first] += linked @ copies[second]
-            partners[second] += copies[first] @ linked
-            at_first, at_second = np.nonzero(linked)
-            unite(roots, first[at_first], second[at_second])
+    for first, second, passed in _candidates(tile, calibration):
+        cosines = vectors[first] @ vectors[second].T / np.sqrt(squares[first, None] * squares[second])
+        linked = passed & (cosines >= calibration.threshold)
+        partners[first] += linked @ copies[second]
+        partners[second] += copies[first] @ linked
+        at_first, at_second = np.nonzero(linked)
+        unite(roots, first[at_first], second[at_second])
     return pa.table({"node": nodes, "parent": nodes[roots], "partners": partners}).filter(partners > 0)

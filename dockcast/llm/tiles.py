@@ -16,18 +16,17 @@ TILE_KEY = ["cell", "low_block", "high_block"]
 
 
 def tile_members(members: DataFrame, block_rows: int) -> DataFrame:
-    """From ``(node, cell)`` rows, a row per node and tile: the tile's key, ``node``, and the node's ``block``."""
+    """Repeat each row of ``node`` and ``cell`` for each of its tiles, and add the tile's key and its own ``block``."""
     sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
     crowded = broadcast_if_small(sizes.where(F.col("n_blocks") > 1))
     sized = members.join(crowded, "cell", "left").fillna({"n_blocks": 1})
     paired = sized.select(
-        "cell",
-        "node",
+        *members.columns,
         F.pmod(F.xxhash64("node"), "n_blocks").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"),
     )
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    return paired.select("cell", low.alias("low_block"), high.alias("high_block"), "node", "block")
+    return paired.withColumns({"low_block": low, "high_block": high}).drop("partner")
 
 
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:

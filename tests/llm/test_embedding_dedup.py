@@ -57,6 +57,16 @@ def test_links_and_components_match_brute_force_with_a_crowd_of_near_copies(spar
     assert rows(embedding_groups(table, cell_rows=20)) == expected
 
 
+def test_no_link_is_lost_or_counted_twice_where_sign_patterns_take_several_bytes(spark):
+    generator = np.random.default_rng(3)
+    base = unit(generator.standard_normal((130, 16)))
+    vectors = np.vstack([base, at_cosine(base, 0.9995, generator)])
+    assert Calibration.for_recall(0.999, 0.9999, 32, len(vectors), seed=42).sign_type.itemsize > 1
+    table = small_table(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    expected = [(row, 1, row % len(base), row < len(base)) for row in range(len(vectors))]
+    assert rows(embedding_groups(table, threshold=0.999, cell_rows=1)) == expected
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 0.0]]
     extreme = [(20, [1e300, 0.0]), (21, [1e-300, -0.0]), (22, [1.0, 0.0, 0.0])]
