@@ -1,16 +1,22 @@
 """Removing repeated passages by sliding spans of sentences.
 
-Every run of several consecutive sentences is a *span*. Spans are hashed and joined across the corpus, and each
+Any few consecutive sentences are a *span*. Spans are hashed and joined across the corpus, and each
 sentence that is covered by a span seen earlier is removed. Only hashes and ids are shuffled to find them. Hashes
 have 64 bits, so among a trillion spans about one in twenty million is taken for a repeat by chance.
+
+A passage that is pasted inside long sentences, has no punctuation or is wrapped anew may share no span with its
+source. For those, *runs* of words are hashed beside the spans. Where a run starts depends on the words nearby alone
+(Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting"), so copies of a passage share one.
 """
 
 import bisect
+import functools
 import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -32,20 +38,26 @@ _CUT_TYPE = "struct<text: string, n_sentences_removed: int, removed_ranges: arra
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of sentences are spans.
+    """Which consecutive sentences are spans.
 
     From every sentence on, ``sentences`` sentences are a span, and more if it takes more to reach ``min_words``;
-    that keeps chance repeats such as "Yes. No. Why?" in place. A shorter run is a span too if it already holds
+    that keeps chance repeats such as "Yes. No. Why?" in place. Fewer sentences are a span too if they already hold
     ``long_words``, so that passages of few long sentences are found as well.
+
+    No repeated passage of ``passage_words`` stays whole, wherever its sentences end: a repeated run of half as many
+    words goes too, unless a repeated span overlaps it. With ``None``, only whole sentences are ever removed.
     """
 
     sentences: int = 3
     min_words: int = 16
     long_words: int = 20
+    passage_words: int | None = 51
 
     def __post_init__(self):
         if not (self.sentences >= 1 and 1 <= self.min_words <= self.long_words):
             raise ValueError("A span needs a sentence and a word at least, and long_words may not be below min_words")
+        if self.passage_words is not None and self.passage_words < 2 * self.min_words:
+            raise ValueError("passage_words must be at least twice min_words")
 
     def spans(self, word_counts: list[int]) -> Iterator[tuple[int, int]]:
         """Each span's first sentence and the one after its last, in the order of the text."""
@@ -58,13 +70,22 @@ class SpanRule:
             if end <= len(word_counts):
                 yield first, end
 
+    def runs(self, words: list[str]) -> list[tuple[int, int]]:
+        """Each run's first word and the one after its last. A passage's run starts at its first half's least hash."""
+        if self.passage_words is None or len(words) < self.passage_words:
+            return []
+        length = (self.passage_words + 1) // 2
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, words)), np.uint64, len(words) - length + 1)
+        return [(first, first + length) for first in _window_minima(hashes, self.passage_words - length + 1)]
+
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Every input row, with ``text`` less the sentences of repeated spans.
 
-    Adds ``n_sentences_removed`` and ``removed_ranges``, the ``(start, end)`` character offsets of the removed passages
-    in the input text. A span stays at its first place in the document with the smallest id. Spans are equal if they
-    have the same words in the same sentences, whatever white space parts them.
+    Adds ``removed_ranges``, the ``(start, end)`` character offsets of the removed passages in the input text, and
+    ``n_sentences_removed``, which also counts sentences that lost only a run of words. A span stays at its first place
+    in the document with the smallest id. Spans are equal if they have the same words in the same sentences, whatever
+    white space parts them.
 
     Null and empty texts and those too short for a span are unchanged, and a text that loses everything becomes empty.
     Null ids rank last. Rows that share an id, or have none, take nothing from each other.
@@ -91,43 +112,74 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 class Sentences:
-    """A text cut into sentences, each with the white space before it."""
+    """A text as its words, and the number of words before each sentence."""
 
     def __init__(self, text: str):
         self.text = text
-        self.ends, self.word_counts, digests, start = [], [], [], 0
+        self.words, self.word_counts, digests, start = [], [], [], 0
         for end in [*(match.end() for match in _SENTENCE_END.finditer(text)), len(text)]:
             if words := text[start:end].split():
-                self.ends.append(end)
+                self.words += words
                 self.word_counts.append(len(words))
                 digests.append(xxhash.xxh3_64_digest(" ".join(words).encode()))
             start = end
         self.digests = b"".join(digests)
+        self.words_before = [0, *itertools.accumulate(self.word_counts)]
 
     def hashed_spans(self, rule: SpanRule) -> Iterator[tuple[int, int, int]]:
-        """Each span's hash as a signed long, its first sentence, and the sentence after its last."""
+        """Each span's hash as a signed long, its first word, and the word after its last."""
         for first, end in rule.spans(self.word_counts):
-            yield xxhash.xxh3_64_intdigest(self.digests[8 * first : 8 * end]) - 2**63, first, end
+            digest = xxhash.xxh3_64_intdigest(self.digests[8 * first : 8 * end])
+            yield digest - 2**63, self.words_before[first], self.words_before[end]
+
+    def hashed_runs(self, rule: SpanRule) -> Iterator[tuple[int, int, int]]:
+        """The same for each run of words."""
+        for first, end in rule.runs(self.words):
+            yield xxhash.xxh3_64_intdigest(" ".join(self.words[first:end]).encode()) - 2**63, first, end
 
     def extent(self, first: int, end: int) -> tuple[int, int]:
-        """The character offsets of a run of sentences, without the white space around it."""
-        start, stop = self.ends[first - 1] if first else 0, self.ends[end - 1]
-        passage = self.text[start:stop]
-        return stop - len(passage.lstrip()), start + len(passage.rstrip())
+        """The character offsets of consecutive words, without the white space around them."""
+        return self._word_ends[first] - len(self.words[first]), self._word_ends[end - 1]
+
+    @functools.cached_property
+    def _word_ends(self) -> list[int]:
+        end = 0
+        return [end := self.text.index(word, end) + len(word) for word in self.words]
 
 
 def cut_repeats(text: str, seen: set[int], rule: SpanRule) -> tuple[str, int, list[tuple[int, int]]]:
-    """Remove the spans in ``seen``, and those that the text repeats itself. Gives text, sentence count and ranges."""
-    sentences, runs = Sentences(text), []
-    for span, first, end in sentences.hashed_spans(rule):
-        if span not in seen:
-            seen.add(span)
-        elif runs and first <= runs[-1][1]:
-            runs[-1][1] = max(end, runs[-1][1])
-        else:
-            runs.append([first, end])
-    ranges = [sentences.extent(first, end) for first, end in runs]
-    return _without(text, ranges), sum(end - first for first, end in runs), ranges
+    """Remove the spans and runs in ``seen``, and those that the text repeats. Gives text, sentence count and ranges."""
+    if not text:
+        return text, 0, []
+    sentences = Sentences(text)
+    in_span = bytearray(len(sentences.words))
+    for first, end in _repeats(sentences.hashed_spans(rule), seen):
+        in_span[first:end] = b"\1" * (end - first)
+    is_removed = np.array(in_span, bool)
+    for first, end in _repeats(sentences.hashed_runs(rule), seen):
+        if not any(in_span[first:end]):
+            is_removed[first:end] = True
+    edges = np.flatnonzero(np.diff(is_removed, prepend=False, append=False))
+    ranges = [sentences.extent(first, end) for first, end in edges.reshape(-1, 2).tolist()]
+    lost_words = np.logical_or.reduceat(is_removed, sentences.words_before[:-1])
+    return _without(text, ranges), int(lost_words.sum()), ranges
+
+
+def _repeats(hashed: Iterable[tuple[int, int, int]], seen: set[int]) -> Iterator[tuple[int, int]]:
+    """The places whose hash is in ``seen``, to which each hash is added as it passes."""
+    for digest, first, end in hashed:
+        if digest in seen:
+            yield first, end
+        seen.add(digest)
+
+
+def _window_minima(hashes: np.ndarray, width: int) -> list[int]:
+    """The positions of the 32-bit hashes that are the least of some window. The earlier wins a tie."""
+    least, reach = hashes << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while step := min(reach, width - reach):
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    positions = least.astype(np.uint32)
+    return [int(positions[0]), *positions[1:][positions[1:] != positions[:-1]].tolist()]
 
 
 def _without(text: str, ranges: list[tuple[int, int]]) -> str:
@@ -142,7 +194,8 @@ def _without(text: str, ranges: list[tuple[int, int]]) -> str:
 
 
 def _distinct_spans(text: str, rule: SpanRule) -> tuple[list[int], bool]:
-    hashes = [span for span, _, _ in Sentences(text).hashed_spans(rule)]
+    sentences = Sentences(text)
+    hashes = [digest for digest, _, _ in itertools.chain(sentences.hashed_spans(rule), sentences.hashed_runs(rule))]
     distinct = list(dict.fromkeys(hashes))
     return distinct, len(distinct) < len(hashes)
 

@@ -1,6 +1,11 @@
+import itertools
 import random
+import textwrap
 
 import pytest
+import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 
 from dockcast.llm import queries
 from dockcast.llm.sentence_dedup import Sentences, SpanRule, cut_repeats, remove_repeated_spans
@@ -10,7 +15,7 @@ from tests.support import by_key, data_dir, rows
 
 def split(text: str) -> list[str]:
     sentences = Sentences(text)
-    return [text[slice(*sentences.extent(number, number + 1))] for number in range(len(sentences.ends))]
+    return [text[slice(*sentences.extent(first, end))] for first, end in itertools.pairwise(sentences.words_before)]
 
 
 def is_span(sizes: list[int]) -> bool:
@@ -19,6 +24,12 @@ def is_span(sizes: list[int]) -> bool:
     return is_full or len(sizes) < 3 and sum(sizes) >= 20 > max(sum(sizes[1:]), sum(sizes[:-1]))
 
 
+def run_starts(words: list[str]) -> list[int]:
+    """The default rule: for every 51 words, the place of the least hash among the first 26."""
+    hashes = [xxhash.xxh32_intdigest(word.encode()) for word in words]
+    return sorted({min(range(first, first + 26), key=hashes.__getitem__) for first in range(len(words) - 50)})
+
+
 def brute_force(docs: list[tuple]) -> list[tuple]:
     """Per document, the words that stay and the number of sentences that go."""
     seen, results = set(), []
@@ -29,8 +40,16 @@ def brute_force(docs: list[tuple]) -> list[tuple]:
                 if is_span(list(map(len, run := tuple(sentences[first:end])))):
                     covered.update(range(first, end) if run in seen else ())
                     seen.add(run)
-        kept = [word for number, words in enumerate(sentences) if number not in covered for word in words]
-        results.append((doc_id, kept, len(covered)))
+        words = [word for part in sentences for word in part]
+        sentence_of = [number for number, part in enumerate(sentences) for _ in part]
+        removed = {place for place, number in enumerate(sentence_of) if number in covered}
+        for first in run_starts(words):
+            run = tuple(words[first : first + 26])
+            if run in seen and covered.isdisjoint(sentence_of[first : first + 26]):
+                removed.update(range(first, first + 26))
+            seen.add(run)
+        kept = [word for place, word in enumerate(words) if place not in removed]
+        results.append((doc_id, kept, len({sentence_of[place] for place in removed})))
     return results
 
 
@@ -74,6 +93,27 @@ def test_a_passage_pasted_inside_sentences_stays_only_where_it_came_first(spark)
         assert found[doc_id].text == (text.replace(removed[0] + " ", "") if removed else text)
 
 
+@given(seed=st.integers(0, 10**6), stops=st.sets(st.integers(0, 50), max_size=4), width=st.integers(30, 3000))
+def test_no_repeated_passage_of_51_words_stays_whole(seed, stops, width):
+    passage = " ".join(f"p{seed}x{place}{'.' * (place in stops)}" for place in range(51))
+    first, later = (f"{prose(n)} before{n} {passage} after{n} {prose(n + 1)}" for n in (seed, seed + 2))
+    later, seen = textwrap.fill(later, width), set()
+    assert cut_repeats(first, seen, SpanRule()) == (first, 0, [])
+    text, n_sentences, ranges = cut_repeats(later, seen, SpanRule())
+    assert n_sentences and passage not in " ".join(text.split())
+    assert all(" ".join(later[start:end].split()) in passage for start, end in ranges)
+
+
+def test_a_passage_without_punctuation_goes_but_for_its_edges(spark):
+    passage = " ".join(f"shared{place}" for place in range(5000))
+    docs = documents(spark, [(n, f"before{n} {passage} after{n}") for n in range(3)])
+    first, *later = outcome(remove_repeated_spans(docs))
+    assert first == (0, ["before0", *passage.split(), "after0"], 0)
+    for n, words, n_sentences in later:
+        assert (words[0], words[-1], n_sentences) == (f"before{n}", f"after{n}", 1) and len(words) <= 52
+    assert [n for _, _, n in outcome(remove_repeated_spans(docs, SpanRule(passage_words=None)))] == [0, 0, 0]
+
+
 def test_odd_rows(spark):
     long, other = prose(1, 20_000), prose(2)
     unchanged = [(1, None), (2, ""), (3, " \n"), (4, "Short."), (5, "Short."), (6, long), (6, long), (8, other)]
