@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from dockcast.frames import small_table
 from dockcast.llm import components
 from dockcast.llm.batches import slices
-from dockcast.llm.tiles import tile_members
+from dockcast.llm.tiles import TILE_KEY, tile_members
 from tests.llm.support import SCATTERED, smallest_reachable
 from tests.support import rows, session_settings
 
@@ -43,7 +43,8 @@ def test_chains_and_stars_are_resolved_when_no_task_sees_much_of_them(spark):
 def test_two_rows_of_a_crowded_cell_meet_in_exactly_one_small_tile(spark):
     members = [(node, 1) for node in range(200)] + [(0, 2), (1, 2), (5, 3)]
     tiles = defaultdict(lambda: defaultdict(list))
-    for cell, low, high, node, block in tile_members(small_table(spark, members, "node long, cell long"), 20).collect():
+    dealt = tile_members(small_table(spark, members, "node long, cell long"), 20)
+    for cell, low, high, node, block in dealt.select(*TILE_KEY, "node", "block").collect():
         tiles[cell, low, high][block].append(node)
     met = Counter(
         (cell, *sorted(pair))
