@@ -33,15 +33,31 @@ class Ensemble:
 
     def staged_predictions(self, features: pa.Array) -> Iterator[np.ndarray]:
         """The predictions after each tree, in one array that is updated in place."""
-        bins, predictions = binned(features, self.borders), np.full(len(features), self.constant)
-        for tree in self.trees:
-            predictions += tree.values(bins)
-            yield predictions
+        return self._stages(binned(features, self.borders))
 
     def predict(self, features: pa.Array) -> np.ndarray:
-        *_, predictions = self.staged_predictions(features)
+        return self._predict_bins(binned(features, self.borders))
+
+    def predict_swapped(self, features: pa.Array, donors: pa.Array) -> np.ndarray:
+        """Per example (rows), its prediction as it is, and then with each feature in turn taken from its donor."""
+        bins, donor_bins = binned(features, self.borders), binned(donors, self.borders)
+        predictions = [self._predict_bins(bins)]
+        for feature, donated in enumerate(donor_bins):
+            swapped = bins.copy()
+            swapped[feature] = donated
+            predictions.append(self._predict_bins(swapped))
+        return np.column_stack(predictions)
+
+    def _predict_bins(self, bins: np.ndarray) -> np.ndarray:
+        *_, predictions = self._stages(bins)
         return predictions
 
+    def _stages(self, bins: np.ndarray) -> Iterator[np.ndarray]:
+        predictions = np.full(bins.shape[1], self.constant)
+        for tree in self.trees:
+            predictions += tree.values(bins)
+            yield predictions
+
 
 def feature_columns(features: pa.Array, n_features: int) -> np.ndarray:
     """Lists of feature values as a matrix with one row per feature. Nulls become NaN."""

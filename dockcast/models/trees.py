@@ -57,6 +57,23 @@ class BoostedTrees:
 
         return rows.withColumn(TREE_PREDICTION, F.arrow_udf(predict_batch, "double")(_vector(self.features)))
 
+    def predict_swapped(self, rows: DataFrame, donor: str) -> DataFrame:
+        """Score each row as it is, and once per feature with that feature's value from the struct column ``donor``.
+
+        Adds ``tree_prediction`` and ``swapped``: 0 for the unchanged row, else the feature's position from 1. Rows are
+        multiplied only after scoring, so their features are sent to Python and binned once.
+        """
+        ensemble = self.ensemble
+
+        def predict_batch(features: pa.Array, donors: pa.Array) -> pa.Array:
+            predictions = ensemble.predict_swapped(features, donors)
+            offsets = np.arange(0, predictions.size + 1, predictions.shape[1], dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, predictions.ravel())
+
+        donated = F.array(*(F.col(donor)[name].cast("double") for name in tree_inputs(self.features)))
+        predictions = F.arrow_udf(predict_batch, "array<double>")(_vector(self.features), donated)
+        return rows.select("*", F.posexplode(predictions).alias("swapped", TREE_PREDICTION))
+
     def error_curve(self, rows: DataFrame) -> list[float]:
         """The mean absolute error on labelled rows after each tree, with negative predictions as 0, in one pass."""
         ensemble = self.ensemble

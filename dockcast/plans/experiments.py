@@ -189,19 +189,11 @@ def permutation_importance(trees: BoostedTrees, validation: DataFrame, seed: int
     Each row is paired with a random donor once. It is then scored as it is, and once per feature with the
     donor's value for that feature, so all features are measured in a single pass.
     """
-    features, columns, scrambled = list(trees.features), tree_inputs(trees.features), F.col("scrambled")
+    names, columns = [None, *trees.features], tree_inputs(trees.features)
     donors = random_position(validation, seed + 1, "place").select("place", F.struct(*columns).alias("donor"))
-    values = {
-        column: F.when(scrambled == feature, F.col("donor")[column]).otherwise(F.col(column))
-        for feature, column in zip(features, columns, strict=True)
-    }
-    variants = (
-        join_large(random_position(validation, seed, "place"), donors, "place")
-        .withColumn("scrambled", F.explode(F.lit([None, *features])))
-        .withColumns(values)
-    )
+    variants = trees.predict_swapped(join_large(random_position(validation, seed, "place"), donors, "place"), "donor")
     mae = repeatable_mean(absolute_error(TREE_PREDICTION))
-    errors = dict(trees.predict(variants).groupBy(scrambled).agg(mae).collect())
+    errors = {names[swapped]: error for swapped, error in variants.groupBy("swapped").agg(mae).collect()}
     base_mae, n_rows = errors.pop(None), validation.count()
     ranked = sorted((base_mae - error, name) for name, error in errors.items())
     return small_table(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockcast.errors import DataError, ModelError
 from dockcast.models.artifacts import load_model
-from dockcast.operators.features import FEATURES
+from dockcast.operators.features import FEATURES, tree_inputs
 from dockcast.operators.sampling import latest_rows
 from dockcast.plans import experiments
 from dockcast.plans.promotion import ModelRegistry, retrain_and_promote
@@ -74,6 +74,19 @@ def test_importance_finds_the_planted_effect_and_ignores_constants(forecaster, v
     assert rows(experiments.permutation_importance(forecaster.trees, validation.repartition(3))) == rows(ranking)
 
 
+def test_swapping_all_features_in_one_pass_equals_swapping_each_alone(forecaster, validation):
+    trees, columns, scored = forecaster.trees, tree_inputs(FEATURES), ["id", "tree_prediction"]
+    donor = F.struct(*((2 - F.col(name)).alias(name) for name in columns))
+    swapped = rows(trees.predict_swapped(validation.withColumn("donor", donor), "donor"), "swapped", *scored)
+    assert len(swapped) == validation.count() * (len(FEATURES) + 1)
+    variants = {0: validation} | {
+        columns.index(name) + 1: validation.withColumn(name, 2 - F.col(name))
+        for name in ("station_mean_demand", "precipitation", "stat_baseline_pred")
+    }
+    for position, variant in variants.items():
+        assert [row[1:] for row in swapped if row[0] == position] == rows(trees.predict(variant), *scored)
+
+
 def test_only_a_strictly_better_model_goes_live(spark, planted, out):
     registry = ModelRegistry(spark, out)
     with pytest.raises(ModelError):
