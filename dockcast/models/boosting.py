@@ -13,22 +13,25 @@ import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockcast.array_sums import sum_arrays
+from dockcast.models.bundles import MAX_ROWS, STORED_BUNDLE, Bundle, as_byte_rows, bundled, from_byte_rows, unbundled
 from dockcast.models.ensemble import Ensemble, Split, Tree, binned, feature_columns, leaves_of
 from dockcast.sources.scratch import materialize
 
-# Only the bin borders and the starting constant come from a sample, of about this many rows.
+# Only the bin borders, the starting constant and the bounds between tasks come from a sample, of about this many rows.
 SAMPLE_ROWS = 50_000
 FEATURE_SHARE = 0.5
 
 # Tasks must be large enough to repay their scheduling.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 2_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 2_000_000
 # Residuals are stored again after so many trees; in between, every pass applies the newer trees.
 _TREES_PER_STORE = 100
 # Leaf medians are read off a scale of residuals that is fine near zero and grows by about 13% a step.
@@ -37,7 +40,7 @@ _RESIDUAL_SCALE = _FINEST_RESIDUAL * np.sinh(np.arange(-_LAST_STEP, _LAST_STEP +
 # A residual this close to zero is a hit; any move of its leaf makes it worse.
 _HIT_TOLERANCE = 0.01
 _WEIGHT_OF_PLAIN_GAIN = 0.1
-_BLOCKS = "bins binary, residuals binary"
+_BLOCKS = pa.schema({"bundles": pa.list_(STORED_BUNDLE), "residuals": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -63,12 +66,18 @@ class TreeSettings:
             raise ValueError("The learning rate lies in (0, 1], and the leaf penalty is positive")
 
 
-def boost(examples: DataFrame, n_rows: int, settings: TreeSettings) -> Ensemble:
-    """Fit to rows of ``features`` (an array), ``label`` and ``draw``, a repeatable uniform number in (0, 1]."""
-    borders, constant = _borders_and_median(examples.where(F.col("draw") <= SAMPLE_ROWS / n_rows), settings.n_bins)
+def boost(examples: DataFrame, n_rows: int, settings: TreeSettings, families: Sequence[list[int]] = ()) -> Ensemble:
+    """Fit to rows of ``features`` (an array), ``label``, ``place`` and ``draw``, a repeatable uniform number in (0, 1].
+
+    Rows are counted in the order of ``place``, and ``families`` lists the positions of features whose values repeat
+    together among neighbouring rows. Both affect only the speed.
+    """
+    sample = examples.where(F.col("draw") <= SAMPLE_ROWS / n_rows).drop("draw").toArrow()
+    borders, constant = _borders_and_median(sample, settings.n_bins)
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    blocks = _first_blocks(examples.repartition(n_tasks, "draw"), borders, constant)
+    n_tasks = min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores * math.ceil(n_rows / _MAX_ROWS_PER_TASK / cores))
+    last_places = np.quantile(sample["place"], np.arange(1, n_tasks) / n_tasks, method="lower")
+    blocks = _first_blocks(_ordered_bins(examples, borders, last_places), families, constant)
     generator = np.random.default_rng(settings.seed % 2**64)
 
     def question(splits: Sequence[Split]) -> "_SplitQuestion | _LeafQuestion":
@@ -93,17 +102,40 @@ def boost(examples: DataFrame, n_rows: int, settings: TreeSettings) -> Ensemble:
 
 
 class _Block:
-    """Some thousand binned rows, and their residuals after the given newer trees."""
+    """Neighbouring binned rows, and their residuals after the given newer trees."""
 
-    def __init__(self, stored: dict[str, bytes], newer_trees: Iterable[Tree]):
-        self.residuals = np.frombuffer(stored["residuals"]).copy()
-        self.bins = np.frombuffer(stored["bins"], np.uint8).reshape(-1, len(self.residuals))
+    def __init__(self, bundles: pa.ListScalar, residuals: pa.BinaryScalar, newer_trees: Iterable[Tree]):
+        self.bundles = list(map(Bundle.from_stored, bundles))
+        self.bins = unbundled(self.bundles)
+        self.residuals = np.frombuffer(residuals.as_buffer()).copy()
         for tree in newer_trees:
             self.residuals -= tree.values(self.bins)
-        # 0 where the prediction is too high, 1 for a hit, and 2 where it is too low.
-        self.sides = (self.residuals >= -_HIT_TOLERANCE).astype(np.intp) + (self.residuals > _HIT_TOLERANCE)
+        self._splits, self._groups, self._counts = None, None, {}
+
+    @cached_property
+    def sides(self) -> np.ndarray:
+        """0 where the prediction is too high, 1 for a hit, and 2 where it is too low."""
+        return (self.residuals >= -_HIT_TOLERANCE).astype(np.uint8) + (self.residuals > _HIT_TOLERANCE)
+
+    @cached_property
+    def scale_steps(self) -> np.ndarray:
         steps = np.rint(np.arcsinh(self.residuals / _FINEST_RESIDUAL) * _STEPS_PER_E)
-        self.scale_steps = steps.clip(-_LAST_STEP, _LAST_STEP).astype(np.intp) + _LAST_STEP
+        return (steps.clip(-_LAST_STEP, _LAST_STEP) + _LAST_STEP).astype(np.uint8)
+
+    def groups(self, splits: Sequence[Split], kinds: np.ndarray, n_kinds: int) -> np.ndarray:
+        """Each row's leaf and kind as one number."""
+        narrowest = np.min_scalar_type(n_kinds * 2 ** len(splits))
+        groups = np.multiply(leaves_of(splits, self.bins), n_kinds, dtype=narrowest)
+        groups += kinds
+        return groups
+
+    def count(self, bundle: Bundle, splits: Sequence[Split]) -> np.ndarray:
+        """A bundle's counts by leaf and side. Successive calls with the same splits share them."""
+        if splits != self._splits:
+            self._splits, self._groups, self._counts = splits, self.groups(splits, self.sides, 3), {}
+        if bundle not in self._counts:
+            self._counts[bundle] = bundle.count(self._groups, 3 * 2 ** len(splits))
+        return self._counts[bundle]
 
 
 class _SplitQuestion:
@@ -111,13 +143,15 @@ class _SplitQuestion:
 
     def __init__(self, splits: Sequence[Split], n_bins_by_feature: dict[int, int]):
         self.splits, self.n_bins = splits, n_bins_by_feature
-        self.shape = (sum(self.n_bins.values()), 2 ** len(splits), 3)
+        *starts, n_all_bins = itertools.accumulate(self.n_bins.values(), initial=0)
+        self.starts = dict(zip(self.n_bins, starts, strict=True))
+        self.shape = (n_all_bins, 2 ** len(splits), 3)
 
-    def count(self, block: _Block) -> Iterator[np.ndarray]:
-        n_groups, groups = 3 * self.shape[1], 3 * leaves_of(self.splits, block.bins) + block.sides
-        for feature, n_bins in self.n_bins.items():
-            cells = np.multiply(block.bins[feature], n_groups, dtype=np.int32) + groups
-            yield np.bincount(cells, minlength=n_bins * n_groups)
+    def count(self, block: _Block, counts: np.ndarray) -> None:
+        for bundle in block.bundles:
+            for feature in self.starts.keys() & bundle.features:
+                start, histogram = self.starts[feature], bundle.histogram(feature, block.count(bundle, self.splits))
+                counts[start : start + len(histogram)] += histogram.reshape(-1, *self.shape[1:])
 
     def best_split(self, counts: np.ndarray, penalty: float) -> Split:
         """The split that best parts rows predicted too low from rows predicted too high.
@@ -144,9 +178,9 @@ class _LeafQuestion:
         self.splits = splits
         self.shape = (2 ** len(splits), len(_RESIDUAL_SCALE))
 
-    def count(self, block: _Block) -> Iterator[np.ndarray]:
-        cells = leaves_of(self.splits, block.bins) * self.shape[1] + block.scale_steps
-        yield np.bincount(cells, minlength=math.prod(self.shape))
+    def count(self, block: _Block, counts: np.ndarray) -> None:
+        cells = block.groups(self.splits, block.scale_steps, self.shape[1])
+        counts += np.bincount(cells, minlength=counts.size).reshape(self.shape)
 
     def medians(self, counts: np.ndarray, penalty: float) -> np.ndarray:
         """Each leaf's median residual, shrunk where it has few rows."""
@@ -155,50 +189,79 @@ class _LeafQuestion:
         return _RESIDUAL_SCALE.take(middles).mean(axis=0) * n_rows / (n_rows + penalty)
 
 
-def _borders_and_median(sample: DataFrame, n_bins: int) -> tuple[list[list[float]], float]:
-    rows = sample.select("features", "label").toArrow()
+def _borders_and_median(rows: pa.Table, n_bins: int) -> tuple[list[list[float]], float]:
     features, shares = rows["features"].combine_chunks(), np.arange(n_bins - 2) / (n_bins - 2)
     known = (values[np.isfinite(values)] for values in feature_columns(features, len(features[0])))
     quantiles = (np.quantile(values, shares, method="lower") if len(values) else [] for values in known)
     return [np.unique(borders).tolist() for borders in quantiles], float(np.median(rows["label"]))
 
 
-def _first_blocks(examples: DataFrame, borders: list[list[float]], constant: float) -> DataFrame:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ordered_bins(examples: DataFrame, borders: list[list[float]], last_places: np.ndarray) -> DataFrame:
+    """``bins`` and ``label``, sorted by place and cut into tasks. One byte per feature makes them cheap to shuffle."""
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _stored(binned(batch["features"], borders), batch["label"].to_numpy() - constant)
+            bins, places = as_byte_rows(binned(batch["features"], borders)), batch["place"].to_numpy()
+            tasks = np.searchsorted(last_places, places).astype(np.int32)
+            yield pa.record_batch({"bins": bins, "label": batch["label"], "place": places, "task": tasks})
 
-    return materialize(examples.mapInArrow(pack, _BLOCKS))
+    rows = examples.drop("draw").mapInArrow(narrow, "bins binary, label double, place long, task int")
+    return rows.repartitionById(len(last_places) + 1, "task").sortWithinPartitions("place").select("bins", "label")
+
+
+def _first_blocks(rows: DataFrame, families: Sequence[list[int]], constant: float) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _regrouped(batches, MAX_ROWS):
+            bins = from_byte_rows(block["bins"].combine_chunks())
+            yield _stored(bundled(bins, families), block["label"].to_numpy() - constant)
+
+    return materialize(rows.mapInArrow(pack, from_arrow_schema(_BLOCKS)))
+
+
+def _regrouped(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``n_rows``; the last may be shorter."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= n_rows:
+            table = pa.Table.from_batches(waiting)
+            yield table.slice(0, n_rows)
+            waiting = table.slice(n_rows).to_batches()
+    if sum(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
 
 
 def _updated_blocks(blocks: DataFrame, newer_trees: Sequence[Tree]) -> DataFrame:
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _unpacked(batches, newer_trees):
-            yield _stored(block.bins, block.residuals)
+            yield _stored(block.bundles, block.residuals)
 
-    return materialize(blocks.mapInArrow(update, _BLOCKS))
+    return materialize(blocks.mapInArrow(update, from_arrow_schema(_BLOCKS)))
 
 
-def _stored(bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"bins": [bins.tobytes()], "residuals": [residuals.tobytes()]})
+def _stored(bundles: Iterable[Bundle], residuals: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([[[bundle.stored() for bundle in bundles]], [residuals.tobytes()]], schema=_BLOCKS)
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch], newer_trees: Sequence[Tree]) -> Iterator[_Block]:
-    return (_Block(stored, newer_trees) for batch in batches for stored in batch.to_pylist())
+    for batch in batches:
+        for bundles, residuals in zip(batch["bundles"], batch["residuals"], strict=True):
+            yield _Block(bundles, residuals, newer_trees)
 
 
 def _count(blocks: DataFrame, newer_trees: Sequence[Tree], questions: Sequence) -> list[np.ndarray]:
     """One pass: every question's counts over all rows."""
     ends = list(itertools.accumulate(math.prod(question.shape) for question in questions))
 
+    def per_question(counts: np.ndarray) -> list[np.ndarray]:
+        return [part.reshape(asked.shape) for part, asked in zip(np.split(counts, ends[:-1]), questions, strict=True)]
+
     def count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        counts = np.empty(ends[-1], np.int32)
+        parts = per_question(counts := np.zeros(ends[-1], np.int64))
+        alike_together = sorted(zip(questions, parts, strict=True), key=lambda pair: pair[0].splits)
         for block in _unpacked(batches, newer_trees):
-            start = 0
-            for part in (part for question in questions for part in question.count(block)):
-                counts[start : start + len(part)] = part
-                start += len(part)
-            yield counts
-
-    parts = np.split(sum_arrays(blocks, count_blocks, ends[-1], np.int64), ends[:-1])
-    return [part.reshape(question.shape) for part, question in zip(parts, questions, strict=True)]
+            for question, part in alike_together:
+                question.count(block, part)
+        yield counts
+
+    return per_question(sum_arrays(blocks, count_blocks, ends[-1], np.int64))

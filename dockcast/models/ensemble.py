@@ -71,7 +71,9 @@ def binned(features: pa.Array, borders: Sequence[Sequence[float]]) -> np.ndarray
 
 
 def leaves_of(splits: Sequence[Split], bins: np.ndarray) -> np.ndarray:
-    leaves = np.zeros(bins.shape[1], np.uint16)
+    """Each example's leaf, in the narrowest type that holds it."""
+    leaves = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(splits) - 1))
     for feature, last_left_bin in splits:
-        leaves += leaves + (bins[feature] > last_left_bin)
-    return leaves.astype(np.intp)
+        leaves += leaves
+        leaves += (bins[feature] > last_left_bin).view(np.uint8)
+    return leaves

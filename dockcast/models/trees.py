@@ -15,8 +15,8 @@ from dockcast.functions.numbers import seeded_uniform
 from dockcast.models.base import Settings
 from dockcast.models.boosting import TreeSettings, boost
 from dockcast.models.ensemble import Ensemble, Tree
-from dockcast.operators.features import FEATURES, tree_inputs
-from dockcast.schema import STATION_HOUR
+from dockcast.operators.features import FEATURES, HOUR_FEATURES, STATION_FEATURES, tree_inputs
+from dockcast.schema import HOUR_START, STATION_HOUR
 from dockcast.sources import files
 from dockcast.sources.scratch import temporary_tables
 
@@ -43,9 +43,14 @@ class BoostedTrees:
             _vector(features).alias("features"),
             F.col("demand").cast("double").alias("label"),
             seeded_uniform(settings.seed, F.lit("bin borders"), *STATION_HOUR).alias("draw"),
+            _place().alias("place"),
         )
+        families = [
+            [position for position, name in enumerate(features) if name in family]
+            for family in (STATION_FEATURES, HOUR_FEATURES)
+        ]
         with temporary_tables(rows.sparkSession):
-            ensemble = boost(examples, n_rows, settings)
+            ensemble = boost(examples, n_rows, settings, families)
         return cls(ensemble, list(features), settings, n_rows, n_zero_rows)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -102,5 +107,11 @@ class BoostedTrees:
         return cls(ensemble, settings["features"], TreeSettings(**settings["growth"]), **settings["sizes"])
 
 
+def _place() -> Column:
+    """A sort key that brings a city's month together, and within it each station. No value has more than 744 hours."""
+    month = F.trunc(F.col(HOUR_START).cast("timestamp"), "month")
+    return F.shiftleft(F.xxhash64("city_key", month), 32) + F.shiftrightunsigned(F.xxhash64("station_key"), 32)
+
+
 def _vector(features: Sequence[str]) -> Column:
     return F.array(*(F.col(name).cast("double") for name in tree_inputs(features)))

@@ -13,7 +13,7 @@ from dockcast.operators.attributes import first_ride_values
 from dockcast.operators.grids import with_station_values
 from dockcast.operators.keys import keyed_targets
 from dockcast.operators.levels import LevelLookup
-from dockcast.schema import CITY_HOUR, FLAG_COLUMNS, HOUR_START, STATION_HOUR, WEATHER_COLUMNS
+from dockcast.schema import CITY_HOUR, FLAG_COLUMNS, HOUR_START, SITE_COLUMNS, STATION_HOUR, WEATHER_COLUMNS
 from dockcast.sources.scratch import broadcast_if_small, materialize
 from dockcast.sources.tables import column_as
 
@@ -53,6 +53,9 @@ NUMERIC_FEATURES = [
 FEATURES = [*CATEGORY_ENCODINGS, *NUMERIC_FEATURES]
 # What is known of a station-hour without any history: time, calendar, weather and surroundings.
 CONTEXT_FEATURES = [name for name in NUMERIC_FEATURES if name != BASELINE_FEATURE]
+# What a station's training rows share, and what those of a city's hour share.
+STATION_FEATURES = [*CATEGORY_ENCODINGS, *SITE_COLUMNS]
+HOUR_FEATURES = [name for name in CONTEXT_FEATURES if name not in STATION_FEATURES]
 
 
 def with_context_features(rows: DataFrame) -> DataFrame:
