@@ -41,13 +41,23 @@ class RideLog:
 
     def apply(self, delivery: DataFrame) -> DataFrame:
         """Upsert a delivery, and return the ``outcome`` of each of its rides: inserted or replaced."""
+        self.tables.compact()
         stored = self.read()
         self.tables.upsert({"rides": delivery.select(stored.columns).dropDuplicates(["ride_seq"])})
-        self.tables.compact()
         known = stored.select("ride_seq", F.lit("replaced").alias("outcome"))
         outcomes = join_large(delivery.select("ride_seq").distinct(), known, "ride_seq", "left")
         return outcomes.fillna({"outcome": "inserted"})
 
+    def read_with_outcomes(self, outcomes: DataFrame) -> DataFrame:
+        """The log with the outcomes that the last ``apply`` returned. Rides that it did not deliver are kept.
+
+        Only delivered rides are joined, and only to the replaced ones, as the others must be the inserted.
+        """
+        rides, delivered = self.tables.read("rides", is_latest="_delivered"), F.col("_delivered")
+        replaced = broadcast_if_small(outcomes.where(F.col("outcome") == "replaced"))
+        changed = rides.where(delivered).join(replaced, "ride_seq", "left").fillna({"outcome": "inserted"})
+        return changed.unionByName(rides.where(~delivered).withColumn("outcome", F.lit("kept"))).drop("_delivered")
+
 
 class RideCounts:
     """Stored counts of rides by some keys, with the station-hour at which each ride was counted.

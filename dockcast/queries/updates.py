@@ -7,7 +7,7 @@ from dockcast.plans.backfill import backfill_panel, summarise_days
 from dockcast.plans.deliveries import BaselineTotals, DemandTable, RideLog
 from dockcast.queries.inputs import table, tables
 from dockcast.schema import STATION_HOUR
-from dockcast.sources.scratch import broadcast_if_small, scratch_path
+from dockcast.sources.scratch import scratch_path
 
 
 def merge_new_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +15,7 @@ def merge_new_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     rides, delivery = tables(spark, data_dir, "rides", "new_rides")
     log = RideLog(spark, scratch_path(spark, "ride-log"))
     log.store(rides)
-    outcomes = broadcast_if_small(log.apply(delivery))
-    return log.read().join(outcomes, "ride_seq", "left").fillna({"outcome": "kept"})
+    return log.read_with_outcomes(log.apply(delivery))
 
 
 def refresh_demand_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from dockcast.frames import join_large
 from dockcast.sources import files
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -85,6 +86,10 @@ class MeasuredTable(NamedTuple):
     rows: DataFrame
     n_bytes: int
 
+    @property
+    def is_small(self) -> bool:
+        return self.n_bytes <= BROADCAST_LIMIT_BYTES
+
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "MeasuredTable":
         """Apply a filter or projection that cannot enlarge the table, so that its size stays a bound."""
         return MeasuredTable(narrow(self.rows), self.n_bytes)
@@ -95,7 +100,7 @@ class MeasuredTable(NamedTuple):
         Knowing the size before the join is planned spares the large side a shuffle. A table over the
         limit is joined by sort-merge, where adaptive execution splits hot keys.
         """
-        return self.rows.hint("broadcast" if self.n_bytes <= BROADCAST_LIMIT_BYTES else "merge")
+        return self.rows.hint("broadcast" if self.is_small else "merge")
 
 
 def measure(lookup: DataFrame) -> MeasuredTable:
@@ -118,6 +123,18 @@ def broadcast_stored_if_small(lookup: DataFrame) -> DataFrame:
     return MeasuredTable(lookup, _size(lookup)).for_join()
 
 
+def keys_to_match(keys: DataFrame, table: DataFrame) -> DataFrame:
+    """Stored keys as the lookup side of a semi or anti join of a stored table.
+
+    If they are too many to broadcast, those that the table lacks are left out first. That shuffles key columns only,
+    and where few keys remain, the table's rows need not move.
+    """
+    measured = MeasuredTable(keys, _size(keys))
+    if measured.is_small:
+        return measured.for_join()
+    return broadcast_if_small(join_large(keys, table.select(keys.columns), keys.columns, "left_semi"))
+
+
 def _size(rows: DataFrame) -> int:
     row_bytes = " + ".join(map(_field_bytes, rows.schema))
     [(n_bytes,)] = rows.agg(F.expr(f"coalesce(sum({row_bytes}), 0)")).collect()

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from dockcast.frames import union_all
 from dockcast.session import run_together
-from dockcast.sources.scratch import broadcast_stored_if_small
+from dockcast.sources.scratch import keys_to_match
 from dockcast.sources.versions import Version, VersionedFolder
 
 UPDATES_BEFORE_COMPACTION = 50
@@ -55,16 +55,21 @@ class StoredTables:
         version = self.folder.latest()
         return version is not None and version.details["batch"] == batch
 
-    def read(self, name: str) -> DataFrame:
-        """The table as of now. Later commits do not change the returned DataFrame."""
+    def read(self, name: str, is_latest: str | None = None) -> DataFrame:
+        """The table as of now. Later commits do not change the returned DataFrame.
+
+        ``is_latest`` names a further column, which is true in the rows that the table's last commit wrote.
+        """
         versions = [version for version in self._live_versions() if name in version.details["schemas"]]
         if not versions:
             raise FileNotFoundError(f"No table {name!r} has been stored in {self.folder.root}")
         parts = [self._read_part(version, name) for version in versions]
+        if is_latest is not None:
+            parts = [part.withColumn(is_latest, F.lit(part is parts[-1])) for part in parts]
         keys = self.keys[name]
         if keys and len(parts) > 1:
             oldest, *updates = parts
-            replaced = broadcast_stored_if_small(union_all(updates).select(keys))
+            replaced = keys_to_match(union_all(updates).select(keys), oldest)
             parts = [oldest.join(replaced, keys, "left_anti").select(oldest.columns), _newest_rows(updates, keys)]
         rows = union_all(parts)
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED) if DELETED in rows.columns else rows

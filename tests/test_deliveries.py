@@ -1,12 +1,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockcast.models.artifacts import load_version
 from dockcast.models.baseline import BaselineModel
 from dockcast.operators.demand import ride_demand
 from dockcast.plans.backfill import DailyPanel, backfill_panel, summarise_days
 from dockcast.plans.deliveries import BaselineTotals, DemandTable, RideLog, merged_log
+from dockcast.sources import scratch
 from tests.support import at, ride, ride_log, rows, stop_at_commit
 
 STORED = [
@@ -45,6 +47,32 @@ def test_a_delivery_replaces_whole_rides_and_can_be_repeated(spark, logs, out):
     assert rows(log.read(), "rain") == [(None,)] * 7
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, 2**20])
+def test_outcomes_are_those_of_the_last_delivery(spark, logs, out, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    stored, delivery, merged = logs
+    log = RideLog(spark, out)
+    log.store(stored)
+    log.apply(delivery.where("ride_seq < 4"))
+    result = log.read_with_outcomes(log.apply(delivery.where("ride_seq >= 3")))
+    assert result.columns == [*stored.columns, "outcome"]
+    assert rows(result.drop("outcome")) == rows(merged)
+    expected = dict.fromkeys((0, 1, 2, 5), "kept") | {3: "replaced", 4: "replaced", 9: "inserted"}
+    assert dict(rows(result, "ride_seq", "outcome")) == expected
+
+
+def test_a_large_delivery_with_few_corrections_does_not_shuffle_the_log(spark, out, monkeypatch, capsys):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 1000)
+    log = RideLog(spark, out)
+    log.store(spark.range(2000).select(F.col("id").alias("ride_seq"), F.lit("old").alias("city")))
+    delivery = spark.range(1990, 2500).select(F.col("id").alias("ride_seq"), F.lit("new").alias("city"))
+    result = log.read_with_outcomes(log.apply(delivery))
+    result.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    counts = rows(result.groupBy("outcome", "city").count())
+    assert counts == [("inserted", "new", 500), ("kept", "old", 1990), ("replaced", "new", 10)]
+
+
 def test_the_demand_table_follows_corrections_exactly_once(spark, logs, out):
     stored, delivery, merged = logs
     table = DemandTable(spark, out)
