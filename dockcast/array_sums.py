@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 # The most partial sums that are added up in one place.
 FAN_IN = 32
+# Partial sums that are larger than this together are added up on executors, and only their total goes to the driver.
+MAX_COLLECTED_BYTES = 16 * 2**20
 
 Arrays = Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]]
 
@@ -31,7 +33,7 @@ def sum_arrays(stored: DataFrame, arrays_of: Arrays, size: int, dtype: DTypeLike
             yield np.frombuffer(pa.decompress(row["sum"], size * np.dtype(row["dtype"]).itemsize), row["dtype"])
 
     sums, n_tasks = summed_per_task(stored, arrays_of), stored.rdd.getNumPartitions()
-    while n_tasks > FAN_IN:
+    while n_tasks > FAN_IN or (n_tasks > 1 and n_tasks * size * np.dtype(dtype).itemsize > MAX_COLLECTED_BYTES):
         n_tasks = math.ceil(n_tasks / FAN_IN)
         sums = summed_per_task(sums.repartition(n_tasks), unpacked)
     return total(unpacked(sums.toArrow().to_batches()))
