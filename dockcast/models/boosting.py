@@ -24,6 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from dockcast.array_sums import sum_arrays
 from dockcast.models.bundles import MAX_ROWS, STORED_BUNDLE, Bundle, as_byte_rows, bundled, from_byte_rows, unbundled
 from dockcast.models.ensemble import Ensemble, Split, Tree, binned, feature_columns, leaves_of
+from dockcast.models.feature_grid import TiledGrid
+from dockcast.models.tiles import CELLS_AT_ONCE, HOURS, STATIONS, LineCounter, Tile, count_by_bin
 from dockcast.sources.scratch import materialize
 
 # Only the bin borders, the starting constant and the bounds between tasks come from a sample, of about this many rows.
@@ -34,13 +36,15 @@ FEATURE_SHARE = 0.5
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 2_000_000
 # Residuals are stored again after so many trees; in between, every pass applies the newer trees.
 _TREES_PER_STORE = 100
+# Smaller tiles, such as those of small cities, are quicker to count together, row by row.
+_MIN_CELLS_COUNTED_AS_TILE = 2**15
 # Leaf medians are read off a scale of residuals that is fine near zero and grows by about 13% a step.
 _FINEST_RESIDUAL, _STEPS_PER_E, _LAST_STEP = 0.02, 8, 127
 _RESIDUAL_SCALE = _FINEST_RESIDUAL * np.sinh(np.arange(-_LAST_STEP, _LAST_STEP + 1) / _STEPS_PER_E)
 # A residual this close to zero is a hit; any move of its leaf makes it worse.
 _HIT_TOLERANCE = 0.01
 _WEIGHT_OF_PLAIN_GAIN = 0.1
-_BLOCKS = pa.schema({"bundles": pa.list_(STORED_BUNDLE), "residuals": pa.binary()})
+_BLOCKS = pa.schema({"bundles": pa.list_(STORED_BUNDLE), "residuals": pa.binary(), "shape": pa.list_(pa.int32())})
 
 
 @dataclass(frozen=True)
@@ -72,12 +76,48 @@ def boost(examples: DataFrame, n_rows: int, settings: TreeSettings, families: Se
     Rows are counted in the order of ``place``, and ``families`` lists the positions of features whose values repeat
     together among neighbouring rows. Both affect only the speed.
     """
-    sample = examples.where(F.col("draw") <= SAMPLE_ROWS / n_rows).drop("draw").toArrow()
+    sample = _sample(examples, n_rows)
     borders, constant = _borders_and_median(sample, settings.n_bins)
     cores = examples.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores * math.ceil(n_rows / _MAX_ROWS_PER_TASK / cores))
     last_places = np.quantile(sample["place"], np.arange(1, n_tasks) / n_tasks, method="lower")
     blocks = _first_blocks(_ordered_bins(examples, borders, last_places), families, constant)
+    return _grow(blocks, borders, constant, settings)
+
+
+def boost_tiles(
+    examples: DataFrame, grid: TiledGrid, columns: Sequence[str], settings: TreeSettings, families: Sequence[list[int]]
+) -> Ensemble:
+    """The same fit for examples made from the ``columns`` of a whole grid, whose rows are counted by tile."""
+    borders, constant = _borders_and_median(_sample(examples, grid.n_rows), settings.n_bins)
+    layout, min_cells = grid.layout, _MIN_CELLS_COUNTED_AS_TILE
+
+    def pack_as_rows(tiles: Sequence[tuple[Tile, np.ndarray]]) -> pa.RecordBatch:
+        bins = np.hstack([tile.as_rows() for tile, _ in tiles])
+        return _stored(bundled(bins, families), np.concatenate([labels for _, labels in tiles]) - constant)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small, n_waiting = [], 0
+        for tile, labels in layout.binned(batches, columns, borders):
+            if tile.size >= min_cells:
+                yield _stored(tile.bundles, (labels - constant).reshape(tile.shape))
+                continue
+            if small and n_waiting + tile.size > MAX_ROWS:
+                yield pack_as_rows(small)
+                small, n_waiting = [], 0
+            small.append((tile, labels))
+            n_waiting += tile.size
+        if small:
+            yield pack_as_rows(small)
+
+    return _grow(materialize(grid.tiles.mapInArrow(pack, from_arrow_schema(_BLOCKS))), borders, constant, settings)
+
+
+def _sample(examples: DataFrame, n_rows: int) -> pa.Table:
+    return examples.where(F.col("draw") <= SAMPLE_ROWS / n_rows).drop("draw").toArrow()
+
+
+def _grow(blocks: DataFrame, borders: list[list[float]], constant: float, settings: TreeSettings) -> Ensemble:
     generator = np.random.default_rng(settings.seed % 2**64)
 
     def question(splits: Sequence[Split]) -> "_SplitQuestion | _LeafQuestion":
@@ -102,15 +142,21 @@ def boost(examples: DataFrame, n_rows: int, settings: TreeSettings, families: Se
 
 
 class _Block:
-    """Neighbouring binned rows, and their residuals after the given newer trees."""
+    """Neighbouring binned rows and their residuals."""
+
+    def __init__(self, bundles: Sequence[Bundle], residuals: np.ndarray):
+        self.bundles, self.shape, self.residuals = bundles, residuals.shape, residuals.flatten()
 
-    def __init__(self, bundles: pa.ListScalar, residuals: pa.BinaryScalar, newer_trees: Iterable[Tree]):
-        self.bundles = list(map(Bundle.from_stored, bundles))
-        self.bins = unbundled(self.bundles)
-        self.residuals = np.frombuffer(residuals.as_buffer()).copy()
-        for tree in newer_trees:
+    @cached_property
+    def bins(self) -> np.ndarray:
+        return unbundled(self.bundles)
+
+    def subtract(self, trees: Sequence[Tree]) -> None:
+        for tree in trees:
             self.residuals -= tree.values(self.bins)
-        self._splits, self._groups, self._counts = None, None, {}
+
+    def leaves(self, splits: Sequence[Split]) -> np.ndarray:
+        return leaves_of(splits, self.bins)
 
     @cached_property
     def sides(self) -> np.ndarray:
@@ -119,23 +165,57 @@ class _Block:
 
     @cached_property
     def scale_steps(self) -> np.ndarray:
-        steps = np.rint(np.arcsinh(self.residuals / _FINEST_RESIDUAL) * _STEPS_PER_E)
-        return (steps.clip(-_LAST_STEP, _LAST_STEP) + _LAST_STEP).astype(np.uint8)
+        steps = (np.rint(np.arcsinh(run / _FINEST_RESIDUAL) * _STEPS_PER_E) for run in _in_runs(self.residuals))
+        return np.concatenate([(run.clip(-_LAST_STEP, _LAST_STEP) + _LAST_STEP).astype(np.uint8) for run in steps])
 
     def groups(self, splits: Sequence[Split], kinds: np.ndarray, n_kinds: int) -> np.ndarray:
         """Each row's leaf and kind as one number."""
         narrowest = np.min_scalar_type(n_kinds * 2 ** len(splits))
-        groups = np.multiply(leaves_of(splits, self.bins), n_kinds, dtype=narrowest)
+        groups = np.multiply(self.leaves(splits), n_kinds, dtype=narrowest)
         groups += kinds
         return groups
 
-    def count(self, bundle: Bundle, splits: Sequence[Split]) -> np.ndarray:
-        """A bundle's counts by leaf and side. Successive calls with the same splits share them."""
-        if splits != self._splits:
-            self._splits, self._groups, self._counts = splits, self.groups(splits, self.sides, 3), {}
-        if bundle not in self._counts:
-            self._counts[bundle] = bundle.count(self._groups, 3 * 2 ** len(splits))
-        return self._counts[bundle]
+    def count(self, questions: Sequence["_SplitQuestion"]) -> Iterator[tuple["_SplitQuestion", Bundle, np.ndarray]]:
+        """Each question, each bundle that it asks about, and the rows by combination, leaf and side."""
+        for splits, alike in _by_splits(questions).items():
+            groups = self.groups(splits, self.sides, 3)
+            for bundle in self.bundles:
+                if asking := [question for question in alike if question.asks_about(bundle)]:
+                    counts = bundle.count(groups, 3 * 2 ** len(splits))
+                    yield from ((question, bundle, counts) for question in asking)
+
+
+class _TileBlock(_Block):
+    """A block whose rows are the cells of a tile."""
+
+    def __init__(self, bundles: Sequence[Bundle], residuals: np.ndarray):
+        super().__init__(bundles, residuals)
+        self._tile = Tile(bundles, self.shape)
+
+    def subtract(self, trees: Sequence[Tree]) -> None:
+        for _, cells, values in self._tile.tree_values(trees):
+            self.residuals[cells] -= values
+
+    def leaves(self, splits: Sequence[Split]) -> np.ndarray:
+        return self._tile.leaves(splits)
+
+    def count(self, questions: Sequence["_SplitQuestion"]) -> Iterator[tuple["_SplitQuestion", Bundle, np.ndarray]]:
+        for part, bundle in enumerate(self.bundles):
+            asking = _by_splits(question for question in questions if question.asks_about(bundle))
+            if part in (STATIONS, HOURS):
+                counted = zip(asking, map(LineCounter(self._tile, part, self.sides, 3).count, asking), strict=True)
+            else:
+                counted = count_by_bin(self._tile, bundle, asking, self.sides, 3)
+            for splits, counts in counted:
+                yield from ((question, bundle, counts) for question in asking[splits])
+
+
+def _by_splits(questions: Iterable["_SplitQuestion"]) -> dict[Sequence[Split], list["_SplitQuestion"]]:
+    """Questions with the same splits share their counts."""
+    alike = {}
+    for question in questions:
+        alike.setdefault(question.splits, []).append(question)
+    return alike
 
 
 class _SplitQuestion:
@@ -147,11 +227,13 @@ class _SplitQuestion:
         self.starts = dict(zip(self.n_bins, starts, strict=True))
         self.shape = (n_all_bins, 2 ** len(splits), 3)
 
-    def count(self, block: _Block, counts: np.ndarray) -> None:
-        for bundle in block.bundles:
-            for feature in self.starts.keys() & bundle.features:
-                start, histogram = self.starts[feature], bundle.histogram(feature, block.count(bundle, self.splits))
-                counts[start : start + len(histogram)] += histogram.reshape(-1, *self.shape[1:])
+    def asks_about(self, bundle: Bundle) -> bool:
+        return not self.starts.keys().isdisjoint(bundle.features)
+
+    def add(self, bundle: Bundle, by_combination: np.ndarray, counts: np.ndarray) -> None:
+        for feature in self.starts.keys() & bundle.features:
+            start, histogram = self.starts[feature], bundle.histogram(feature, by_combination)
+            counts[start : start + len(histogram)] += histogram.reshape(-1, *self.shape[1:])
 
     def best_split(self, counts: np.ndarray, penalty: float) -> Split:
         """The split that best parts rows predicted too low from rows predicted too high.
@@ -180,7 +262,7 @@ class _LeafQuestion:
 
     def count(self, block: _Block, counts: np.ndarray) -> None:
         cells = block.groups(self.splits, block.scale_steps, self.shape[1])
-        counts += np.bincount(cells, minlength=counts.size).reshape(self.shape)
+        np.add.at(counts.reshape(-1), cells, 1)
 
     def medians(self, counts: np.ndarray, penalty: float) -> np.ndarray:
         """Each leaf's median residual, shrunk where it has few rows."""
@@ -189,6 +271,10 @@ class _LeafQuestion:
         return _RESIDUAL_SCALE.take(middles).mean(axis=0) * n_rows / (n_rows + penalty)
 
 
+def _in_runs(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(CELLS_AT_ONCE, len(values), CELLS_AT_ONCE))
+
+
 def _borders_and_median(rows: pa.Table, n_bins: int) -> tuple[list[list[float]], float]:
     features, shares = rows["features"].combine_chunks(), np.arange(n_bins - 2) / (n_bins - 2)
     known = (values[np.isfinite(values)] for values in feature_columns(features, len(features[0])))
@@ -234,19 +320,24 @@ def _regrouped(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Ta
 def _updated_blocks(blocks: DataFrame, newer_trees: Sequence[Tree]) -> DataFrame:
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _unpacked(batches, newer_trees):
-            yield _stored(block.bundles, block.residuals)
+            yield _stored(block.bundles, block.residuals.reshape(block.shape))
 
     return materialize(blocks.mapInArrow(update, from_arrow_schema(_BLOCKS)))
 
 
 def _stored(bundles: Iterable[Bundle], residuals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([[[bundle.stored() for bundle in bundles]], [residuals.tobytes()]], schema=_BLOCKS)
+    """One block. The residuals of a tile are a matrix."""
+    columns = [bundle.stored() for bundle in bundles], residuals.tobytes(), list(residuals.shape)
+    return pa.record_batch([[column] for column in columns], schema=_BLOCKS)
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch], newer_trees: Sequence[Tree]) -> Iterator[_Block]:
     for batch in batches:
-        for bundles, residuals in zip(batch["bundles"], batch["residuals"], strict=True):
-            yield _Block(bundles, residuals, newer_trees)
+        for bundles, content, shape in zip(batch["bundles"], batch["residuals"], batch["shape"], strict=True):
+            residuals = np.frombuffer(content.as_buffer()).reshape(shape.as_py())
+            block = (_TileBlock if residuals.ndim == 2 else _Block)(list(map(Bundle.from_stored, bundles)), residuals)
+            block.subtract(newer_trees)
+            yield block
 
 
 def _count(blocks: DataFrame, newer_trees: Sequence[Tree], questions: Sequence) -> list[np.ndarray]:
@@ -258,10 +349,14 @@ def _count(blocks: DataFrame, newer_trees: Sequence[Tree], questions: Sequence)
 
     def count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         parts = per_question(counts := np.zeros(ends[-1], np.int64))
-        alike_together = sorted(zip(questions, parts, strict=True), key=lambda pair: pair[0].splits)
+        part_of = dict(zip(questions, parts, strict=True))
+        on_splits = [question for question in questions if isinstance(question, _SplitQuestion)]
+        on_leaves = [question for question in questions if isinstance(question, _LeafQuestion)]
         for block in _unpacked(batches, newer_trees):
-            for question, part in alike_together:
-                question.count(block, part)
+            for question in on_leaves:
+                question.count(block, part_of[question])
+            for question, bundle, found in block.count(on_splits):
+                question.add(bundle, found, part_of[question])
         yield counts
 
     return per_question(sum_arrays(blocks, count_blocks, ends[-1], np.int64))

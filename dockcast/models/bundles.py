@@ -29,10 +29,16 @@ class Bundle:
     combinations: np.ndarray
     codes: np.ndarray
 
+    @classmethod
+    def alone(cls, feature: int, bins: np.ndarray) -> Self:
+        """A single feature, whose codes are its bins."""
+        return cls([feature], np.arange(int(bins.max()) + 1, dtype=np.uint8)[None], bins.astype(np.uint16))
+
     @classmethod
     def from_stored(cls, stored: pa.StructScalar) -> Self:
         features = stored["features"].as_py()
-        combinations = np.frombuffer(stored["combinations"].as_buffer(), np.uint8).reshape(len(features), -1)
+        combinations = np.frombuffer(stored["combinations"].as_buffer(), np.uint8)
+        combinations = combinations.reshape(len(features), -1 if features else 0)
         return cls(features, combinations, np.frombuffer(stored["codes"].as_buffer(), np.uint16))
 
     def stored(self) -> dict:
@@ -68,8 +74,7 @@ def bundled(bins: np.ndarray, families: Sequence[list[int]]) -> Iterator[Bundle]
             alone -= set(family)
             yield Bundle(family, from_byte_rows(encoded.dictionary), encoded.indices.to_numpy().astype(np.uint16))
     for feature in sorted(alone):
-        every_bin = np.arange(int(bins[feature].max()) + 1, dtype=np.uint8)
-        yield Bundle([feature], every_bin[None], bins[feature].astype(np.uint16))
+        yield Bundle.alone(feature, bins[feature])
 
 
 def as_byte_rows(bins: np.ndarray) -> pa.BinaryArray:

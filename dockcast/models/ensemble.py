@@ -65,9 +65,14 @@ def feature_columns(features: pa.Array, n_features: int) -> np.ndarray:
 
 
 def binned(features: pa.Array, borders: Sequence[Sequence[float]]) -> np.ndarray:
-    """The bin of each feature (rows) and example (columns). Values that are not finite count as missing."""
+    """The bin of each feature (rows) and example (columns)."""
     columns = zip(feature_columns(features, len(borders)), borders, strict=True)
-    return np.array([np.isfinite(values) * (1 + np.searchsorted(ends, values)) for values, ends in columns], np.uint8)
+    return np.array([bins_of(values, ends) for values, ends in columns])
+
+
+def bins_of(values: np.ndarray, borders: Sequence[float]) -> np.ndarray:
+    """One feature's bins. Values that are not finite count as missing."""
+    return (np.searchsorted(borders, values).astype(np.uint8) + 1) * np.isfinite(values)
 
 
 def leaves_of(splits: Sequence[Split], bins: np.ndarray) -> np.ndarray:

@@ -38,7 +38,7 @@ class Forecaster(DemandModel):
         cls, data: TrainingData, settings: TreeSettings = TreeSettings(), n_latest_rows: int | None = None
     ) -> Self:
         """Fit on the whole grid. ``n_latest_rows`` restricts the trees, never the baseline, to recent rows."""
-        rows = data.features if n_latest_rows is None else latest_rows(data.features, n_latest_rows)
+        rows = data.tiles if n_latest_rows is None else latest_rows(data.features, n_latest_rows)
         return cls(BoostedTrees.fit(rows, settings), data.baseline, data.stations)
 
     def with_alpha(self, alpha: float) -> Self:

@@ -6,14 +6,24 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockcast.models.baseline import BaselineModel
+from dockcast.models.feature_grid import FeatureGrid, TiledGrid
 from dockcast.operators.attributes import training_station_table
-from dockcast.operators.demand import training_demand
-from dockcast.operators.features import training_conditions, training_features
+from dockcast.operators.demand import city_hours, training_demand
+from dockcast.operators.features import (
+    BASELINE_FEATURE,
+    HOUR_FEATURES,
+    STATION_FEATURES,
+    training_conditions,
+    training_features,
+    training_history,
+    tree_inputs,
+)
 from dockcast.operators.grids import training_panel
 from dockcast.operators.keys import keyed_rides
-from dockcast.schema import HOUR_START
+from dockcast.schema import CITY_HOUR, HOUR_START, STATION, STATION_HOUR
 from dockcast.session import run_together
 from dockcast.sources.scratch import materialize
 
@@ -43,9 +53,33 @@ class TrainingData:
 
     def build_features(self) -> DataFrame:
         """The labelled feature rows of the whole training grid."""
-        return training_features(training_panel(self.demand), self.stations, self.conditions, self.baseline.lookup)
+        return self._features_of(training_panel(self.demand))
 
     @cached_property
     def features(self) -> DataFrame:
         """The same rows, materialised for jobs that read them more than once."""
         return materialize(self.build_features())
+
+    @cached_property
+    def grid(self) -> FeatureGrid:
+        """The same features, with those of a station or an hour stored only once."""
+        one_per_station = self.demand.dropDuplicates(STATION)
+        one_per_hour = city_hours(self.demand).withColumn("station_key", F.lit(None).cast("string"))
+        jobs = [
+            lambda: materialize(self._features_of(one_per_station).select(*STATION, *tree_inputs(STATION_FEATURES))),
+            lambda: materialize(self._features_of(one_per_hour).select(*CITY_HOUR, *HOUR_FEATURES)),
+            self._stored_cells,
+        ]
+        return FeatureGrid(*run_together(self.demand.sparkSession, jobs))
+
+    @cached_property
+    def tiles(self) -> TiledGrid:
+        """The grid in the form in which trees are fitted on all of it."""
+        return self.grid.tiled()
+
+    def _stored_cells(self) -> DataFrame:
+        cells = training_history(training_panel(self.demand), self.baseline.lookup)
+        return materialize(cells.select(*STATION_HOUR, BASELINE_FEATURE, "demand"))
+
+    def _features_of(self, panel: DataFrame) -> DataFrame:
+        return training_features(panel, self.stations, self.conditions, self.baseline.lookup)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from dockcast.errors import DataError
 from dockcast.functions.numbers import seeded_uniform
 from dockcast.models.base import Settings
-from dockcast.models.boosting import TreeSettings, boost
+from dockcast.models.boosting import TreeSettings, boost, boost_tiles
 from dockcast.models.ensemble import Ensemble, Tree
+from dockcast.models.feature_grid import TiledGrid
 from dockcast.operators.features import FEATURES, HOUR_FEATURES, STATION_FEATURES, tree_inputs
 from dockcast.schema import HOUR_START, STATION_HOUR
 from dockcast.sources import files
@@ -34,9 +35,16 @@ class BoostedTrees:
     n_zero_rows: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, settings: TreeSettings, features: Sequence[str] = FEATURES) -> Self:
-        """Fit to the ``demand`` of feature rows. The same rows and settings give the same trees on any cluster."""
-        n_rows, n_zero_rows = rows.agg(F.count("*"), F.count_if(F.col("demand") == 0)).first()
+    def fit(cls, rows: DataFrame | TiledGrid, settings: TreeSettings, features: Sequence[str] = FEATURES) -> Self:
+        """Fit to the ``demand`` of feature rows. The same rows and settings give the same trees on any cluster.
+
+        A whole grid gives them sooner if it is passed in tiles.
+        """
+        grid = rows if isinstance(rows, TiledGrid) else None
+        if grid:
+            rows, n_rows, n_zero_rows = grid.rows, grid.n_rows, grid.n_zero_rows
+        else:
+            n_rows, n_zero_rows = rows.agg(F.count("*"), F.count_if(F.col("demand") == 0)).first()
         if n_rows == 0:
             raise DataError("There are no rows to train on")
         examples = rows.select(
@@ -50,7 +58,10 @@ class BoostedTrees:
             for family in (STATION_FEATURES, HOUR_FEATURES)
         ]
         with temporary_tables(rows.sparkSession):
-            ensemble = boost(examples, n_rows, settings, families)
+            if grid:
+                ensemble = boost_tiles(examples, grid, tree_inputs(features), settings, families)
+            else:
+                ensemble = boost(examples, n_rows, settings, families)
         return cls(ensemble, list(features), settings, n_rows, n_zero_rows)
 
     def predict(self, rows: DataFrame) -> DataFrame:

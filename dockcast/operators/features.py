@@ -111,6 +111,11 @@ def training_conditions(keyed: DataFrame, calendar_key: Sequence[str] = (HOUR_ST
     return firsts.drop("ride_seq", *FLAG_COLUMNS).join(flags, list(calendar_key))
 
 
+def training_history(panel: DataFrame, baseline: LevelLookup) -> DataFrame:
+    """Add the weekly slot and the history features to a training panel."""
+    return with_history_features(panel.withColumns(weekly_slot(F.col(HOUR_START))), baseline)
+
+
 def training_features(
     panel: DataFrame, stations: DataFrame, conditions: DataFrame, baseline: LevelLookup
 ) -> DataFrame:
@@ -118,6 +123,6 @@ def training_features(
 
     The baseline feature includes each row's own demand, so score models on later data only.
     """
-    rows = with_history_features(panel.withColumns(weekly_slot(F.col(HOUR_START))), baseline)
+    rows = training_history(panel, baseline)
     rows = with_station_values(rows, stations).join(broadcast_if_small(conditions), CITY_HOUR, "left")
     return with_context_features(rows).select(*STATION_HOUR, *NUMERIC_FEATURES, "demand", *CATEGORY_ENCODINGS.values())
