@@ -10,6 +10,8 @@ from dockcast.models.forecaster import Forecaster
 from dockcast.models.training_data import TrainingData
 from dockcast.models.trees import BoostedTrees
 from dockcast.operators.features import FEATURES
+from dockcast.plans.prediction import write_forecast
+from dockcast.plans.training import train_forecaster
 from tests.planted import FEW_TREES
 from tests.support import rows
 
@@ -52,3 +54,10 @@ def test_how_a_grid_is_cut_does_not_change_a_fit(data, feature_rows, monkeypatch
     monkeypatch.setattr(boosting, "_TREES_PER_STORE", 2)
     from_tiles, from_rows = (asdict(BoostedTrees.fit(table, SETTINGS, features)) for table in (grid, feature_rows))
     np.testing.assert_equal(from_tiles, from_rows)
+
+
+def test_the_coming_week_is_forecast_without_storing_all_feature_rows(planted, data, row_fit, out):
+    train_forecaster(data, f"{out}/tiles", SETTINGS)
+    Forecaster(row_fit, data.baseline, data.stations).save(planted.rides.sparkSession, f"{out}/rows")
+    found, expected = (write_forecast(f"{out}/{fit}", planted.rides, f"{out}/{fit}-week") for fit in ("tiles", "rows"))
+    assert rows(found) == rows(expected)
