@@ -22,6 +22,7 @@ from dockcast.sources import files
 from dockcast.sources.scratch import temporary_tables
 
 TREE_PREDICTION = "tree_prediction"
+_ERROR_SUMS = "tree long, error double, n long"
 
 
 @dataclass(frozen=True)
@@ -90,19 +91,34 @@ class BoostedTrees:
         predictions = F.arrow_udf(predict_batch, "array<double>")(_vector(self.features), donated)
         return rows.select("*", F.posexplode(predictions).alias("swapped", TREE_PREDICTION))
 
-    def error_curve(self, rows: DataFrame) -> list[float]:
+    def error_curve(self, rows: DataFrame | TiledGrid) -> list[float]:
         """The mean absolute error on labelled rows after each tree, with negative predictions as 0, in one pass."""
+        sums = self._errors_of_tiles(rows) if isinstance(rows, TiledGrid) else self._errors_of_rows(rows)
+        return [error for _, error in sorted(sums.groupBy("tree").agg(F.sum("error") / F.sum("n")).collect())]
+
+    def _errors_of_rows(self, rows: DataFrame) -> DataFrame:
         ensemble = self.ensemble
 
         def add_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 demand, stages = batch["demand"].to_numpy(), ensemble.staged_predictions(batch["features"])
                 errors = [np.abs(np.maximum(predictions, 0) - demand).sum() for predictions in stages]
-                yield pa.record_batch({"tree": range(len(errors)), "error": errors, "n": len(errors) * [len(demand)]})
+                yield _error_sums(errors, len(demand))
+
+        return rows.select(_vector(self.features).alias("features"), "demand").mapInArrow(add_errors, _ERROR_SUMS)
 
-        examples = rows.select(_vector(self.features).alias("features"), "demand")
-        by_tree = examples.mapInArrow(add_errors, "tree long, error double, n long").groupBy("tree")
-        return [error for _, error in sorted(by_tree.agg(F.sum("error") / F.sum("n")).collect())]
+    def _errors_of_tiles(self, grid: TiledGrid) -> DataFrame:
+        ensemble, layout, columns = self.ensemble, grid.layout, tree_inputs(self.features)
+
+        def add_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tile, demand in layout.binned(batches, columns, ensemble.borders):
+                predictions, errors = np.full(tile.size, ensemble.constant), np.zeros(len(ensemble.trees))
+                for tree, cells, values in tile.tree_values(ensemble.trees):
+                    predictions[cells] += values
+                    errors[tree] += np.abs(np.maximum(predictions[cells], 0) - demand[cells]).sum()
+                yield _error_sums(errors, tile.size)
+
+        return grid.tiles.mapInArrow(add_errors, _ERROR_SUMS)
 
     def write_parts(self, spark: SparkSession, folder: str) -> Settings:
         content = json.dumps(asdict(self.ensemble), default=np.ndarray.tolist)
@@ -118,6 +134,10 @@ class BoostedTrees:
         return cls(ensemble, settings["features"], TreeSettings(**settings["growth"]), **settings["sizes"])
 
 
+def _error_sums(errors: Sequence[float], n_rows: int) -> pa.RecordBatch:
+    return pa.record_batch({"tree": range(len(errors)), "error": errors, "n": len(errors) * [n_rows]})
+
+
 def _place() -> Column:
     """A sort key that brings a city's month together, and within it each station. No value has more than 744 hours."""
     month = F.trunc(F.col(HOUR_START).cast("timestamp"), "month")

@@ -167,9 +167,9 @@ def write_error_curve(artifact: str, data: TrainingData, validation: DataFrame)
     """The saved forecaster's errors after each tree, published in the artifact's ``error_curve`` folder."""
     spark = validation.sparkSession
     trees = load_model(spark, artifact).trees
-    on_training, on_validation = trees.error_curve(data.features), trees.error_curve(validation)
+    on_training, on_validation = trees.error_curve(data.tiles), trees.error_curve(validation)
     best = on_validation.index(min(on_validation))
-    sizes = data.features.count(), validation.count()
+    sizes = data.tiles.n_rows, validation.count()
     curve = small_table(
         spark,
         [

@@ -10,6 +10,7 @@ from dockcast.models.forecaster import Forecaster
 from dockcast.models.training_data import TrainingData
 from dockcast.models.trees import BoostedTrees
 from dockcast.operators.features import FEATURES
+from dockcast.plans import experiments
 from dockcast.plans.prediction import write_forecast
 from dockcast.plans.training import train_forecaster
 from tests.planted import FEW_TREES
@@ -28,6 +29,11 @@ def row_fit(feature_rows) -> BoostedTrees:
     return BoostedTrees.fit(feature_rows, SETTINGS)
 
 
+@pytest.fixture(scope="module")
+def validation(planted):
+    return experiments.validation_rows(planted.data.baseline, planted.targets, planted.labels)
+
+
 @pytest.fixture
 def data(planted, feature_rows, monkeypatch) -> TrainingData:
     """Training data that refuses to store every feature of every row."""
@@ -61,3 +67,11 @@ def test_the_coming_week_is_forecast_without_storing_all_feature_rows(planted, d
     Forecaster(row_fit, data.baseline, data.stations).save(planted.rides.sparkSession, f"{out}/rows")
     found, expected = (write_forecast(f"{out}/{fit}", planted.rides, f"{out}/{fit}-week") for fit in ("tiles", "rows"))
     assert rows(found) == rows(expected)
+
+
+def test_the_error_curve_is_read_from_tiles(spark, data, validation, feature_rows, row_fit, out):
+    trees = replace(row_fit, ensemble=replace(row_fit.ensemble, constant=0.0))
+    Forecaster(trees, data.baseline, data.stations).save(spark, out)
+    curve = experiments.write_error_curve(out, data, validation).orderBy("n_trees").collect()
+    assert [row["train_mae"] for row in curve] == pytest.approx(trees.error_curve(feature_rows), rel=1e-12)
+    assert {row["n_train"] for row in curve} == {feature_rows.count()}
