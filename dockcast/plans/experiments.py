@@ -20,6 +20,7 @@ from dockcast.functions.times import weekly_slot
 from dockcast.models.artifacts import load_model
 from dockcast.models.baseline import BaselineModel
 from dockcast.models.boosting import TreeSettings
+from dockcast.models.feature_grid import TiledGrid
 from dockcast.models.forecaster import Forecaster
 from dockcast.models.training_data import TrainingData
 from dockcast.models.trees import TREE_PREDICTION, BoostedTrees
@@ -108,11 +109,16 @@ def compare_feature_sets(
     """Errors per ``feature_set``. Besides the standard features, a set may use ``month`` and ``trend_pred``."""
     spark = validation.sparkSession
 
-    def with_candidates(rows: DataFrame) -> DataFrame:
-        return materialize(with_trend(rows, data.demand).withColumn("month", F.month(HOUR_START)))
+    def with_month(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month", F.month(HOUR_START))
 
-    grid = data.features.withColumns(weekly_slot(F.col(HOUR_START)))
-    training, validation = run_together(spark, [partial(with_candidates, rows) for rows in (grid, validation)])
+    def training_tiles() -> TiledGrid:
+        trended = with_trend(data.grid.cells.withColumns(weekly_slot(F.col(HOUR_START))), data.demand)
+        cells = materialize(trended.select(*data.grid.cells.columns, "trend_pred"))
+        return replace(data.grid, hours=with_month(data.grid.hours), cells=cells).tiled()
+
+    candidates = with_month(with_trend(validation, data.demand))
+    training, validation = run_together(spark, [training_tiles, partial(materialize, candidates)])
     runs = [partial(BoostedTrees.fit, training, settings, names) for names in feature_sets.values()]
     fits = run_together(spark, runs)
     return union_all(

@@ -4,15 +4,19 @@ from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from dockcast.functions.times import weekly_slot
 from dockcast.models import boosting, feature_grid
 from dockcast.models.forecaster import Forecaster
 from dockcast.models.training_data import TrainingData
 from dockcast.models.trees import BoostedTrees
 from dockcast.operators.features import FEATURES
+from dockcast.operators.history import with_trend
 from dockcast.plans import experiments
 from dockcast.plans.prediction import write_forecast
 from dockcast.plans.training import train_forecaster
+from dockcast.schema import HOUR_START
 from tests.planted import FEW_TREES
 from tests.support import rows
 
@@ -75,3 +79,14 @@ def test_the_error_curve_is_read_from_tiles(spark, data, validation, feature_row
     curve = experiments.write_error_curve(out, data, validation).orderBy("n_trees").collect()
     assert [row["train_mae"] for row in curve] == pytest.approx(trees.error_curve(feature_rows), rel=1e-12)
     assert {row["n_train"] for row in curve} == {feature_rows.count()}
+
+
+def test_feature_sets_are_fitted_from_tiles(data, validation, feature_rows):
+    def with_candidates(table):
+        return with_trend(table, data.demand).withColumn("month", F.month(HOUR_START))
+
+    names = ["station_key", "month", "trend_pred"]
+    trees = BoostedTrees.fit(with_candidates(feature_rows.withColumns(weekly_slot(F.col(HOUR_START)))), SETTINGS, names)
+    expected = dict(rows(experiments.errors_per_city(trees, with_candidates(validation)), "city_key", "mae"))
+    found = experiments.compare_feature_sets(data, validation, {"candidates": names}, SETTINGS)
+    assert dict(rows(found, "city_key", "mae")) == pytest.approx(expected, rel=1e-12)
