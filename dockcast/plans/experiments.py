@@ -135,12 +135,12 @@ def search_tree_parameters(
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Training and validation error per depth and regularisation. Saves the best; the simplest wins ties."""
-    spark, grid = validation.sparkSession, data.features
+    spark, grid = validation.sparkSession, data.tiles
     candidates = list(itertools.product(sorted(depths), REGULARISATIONS))
 
     def try_candidate(depth: int, regularisation: str) -> tuple[BoostedTrees, float, float]:
         trees = BoostedTrees.fit(grid, replace(settings, depth=depth, leaf_penalty=REGULARISATIONS[regularisation]))
-        return trees, mean_error(trees, grid), mean_error(trees, validation)
+        return trees, trees.error_curve(grid)[-1], mean_error(trees, validation)
 
     runs = run_together(spark, [partial(try_candidate, *candidate) for candidate in candidates])
     best, _, best_mae = min(runs, key=lambda run: run[2])

@@ -90,3 +90,10 @@ def test_feature_sets_are_fitted_from_tiles(data, validation, feature_rows):
     expected = dict(rows(experiments.errors_per_city(trees, with_candidates(validation)), "city_key", "mae"))
     found = experiments.compare_feature_sets(data, validation, {"candidates": names}, SETTINGS)
     assert dict(rows(found, "city_key", "mae")) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_parameter_search_fits_and_scores_tiles(data, validation, feature_rows, out):
+    found = experiments.search_tree_parameters(data, validation, out, [2], SETTINGS).where("regularisation = 'light'")
+    trees = BoostedTrees.fit(feature_rows, replace(SETTINGS, depth=2, leaf_penalty=1))
+    expected = [experiments.mean_error(trees, table) for table in (feature_rows, validation)]
+    assert list(found.select("train_mae", "validation_mae").first()) == pytest.approx(expected, rel=1e-12)
