@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.times import weekly_slot
 from dockcast.models import boosting, feature_grid
+from dockcast.models.artifacts import load_model
 from dockcast.models.forecaster import Forecaster
 from dockcast.models.training_data import TrainingData
 from dockcast.models.trees import BoostedTrees
 from dockcast.operators.features import FEATURES
 from dockcast.operators.history import with_trend
+from dockcast.operators.keys import training_rides
+from dockcast.operators.sampling import split_last_hours
 from dockcast.plans import experiments
 from dockcast.plans.prediction import write_forecast
 from dockcast.plans.training import train_forecaster
+from dockcast.plans.validation import rank_on_later_rides
 from dockcast.schema import HOUR_START
 from tests.planted import FEW_TREES
 from tests.support import rows
@@ -97,3 +101,9 @@ def test_a_parameter_search_fits_and_scores_tiles(data, validation, feature_rows
     trees = BoostedTrees.fit(feature_rows, replace(SETTINGS, depth=2, leaf_penalty=1))
     expected = [experiments.mean_error(trees, table) for table in (feature_rows, validation)]
     assert list(found.select("train_mae", "validation_mae").first()) == pytest.approx(expected, rel=1e-12)
+
+
+def test_models_are_ranked_without_storing_all_feature_rows(planted, data, out):
+    parts = split_last_hours(training_rides(planted.rides), 24)
+    rank_on_later_rides(*(part.select(planted.rides.columns) for part in parts), out, SETTINGS)
+    assert len(load_model(planted.rides.sparkSession, f"{out}/models/forecaster").trees.ensemble.trees) == 4
