@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.times import weekly_slot
 from dockcast.models import boosting, feature_grid
-from dockcast.models.artifacts import load_model
+from dockcast.models.artifacts import load_model, load_version
 from dockcast.models.forecaster import Forecaster
 from dockcast.models.training_data import TrainingData
 from dockcast.models.trees import BoostedTrees
@@ -18,6 +18,7 @@ from dockcast.operators.keys import training_rides
 from dockcast.operators.sampling import split_last_hours
 from dockcast.plans import experiments
 from dockcast.plans.prediction import write_forecast
+from dockcast.plans.promotion import ModelRegistry
 from dockcast.plans.training import train_forecaster
 from dockcast.plans.validation import rank_on_later_rides
 from dockcast.schema import HOUR_START
@@ -107,3 +108,8 @@ def test_models_are_ranked_without_storing_all_feature_rows(planted, data, out):
     parts = split_last_hours(training_rides(planted.rides), 24)
     rank_on_later_rides(*(part.select(planted.rides.columns) for part in parts), out, SETTINGS)
     assert len(load_model(planted.rides.sparkSession, f"{out}/models/forecaster").trees.ensemble.trees) == 4
+
+
+def test_a_candidate_is_retrained_without_storing_all_feature_rows(spark, planted, data, row_fit, out):
+    version = ModelRegistry(spark, out).train(planted.rides, SETTINGS)
+    np.testing.assert_equal(asdict(load_version(spark, version).trees), asdict(row_fit))
