@@ -113,3 +113,9 @@ def test_models_are_ranked_without_storing_all_feature_rows(planted, data, out):
 def test_a_candidate_is_retrained_without_storing_all_feature_rows(spark, planted, data, row_fit, out):
     version = ModelRegistry(spark, out).train(planted.rides, SETTINGS)
     np.testing.assert_equal(asdict(load_version(spark, version).trees), asdict(row_fit))
+
+
+def test_the_blend_is_tuned_without_storing_all_feature_rows(planted, data, validation, row_fit, out):
+    train_forecaster(data, out, SETTINGS)
+    trees_alone = experiments.tune_blend(out, planted.targets, planted.labels).where("alpha = 1").first()
+    assert trees_alone["mae"] == pytest.approx(experiments.mean_error(row_fit, validation), rel=1e-12)
