@@ -45,7 +45,7 @@ def custom_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the forecaster; return the grid with the saved model's fit."""
     data, artifact = _trained_forecaster(spark, data_dir)
-    fitted = load_model(spark, artifact).predict_features(data.features)
+    fitted = load_model(spark, artifact).predict_features(data.grid.rows)
     return fitted.select(*STATION_HOUR, "demand", BASELINE_FEATURE, "prediction")
 
 

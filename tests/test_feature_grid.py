@@ -21,6 +21,7 @@ from dockcast.plans.prediction import write_forecast
 from dockcast.plans.promotion import ModelRegistry
 from dockcast.plans.training import train_forecaster
 from dockcast.plans.validation import rank_on_later_rides
+from dockcast.queries import forecasts
 from dockcast.schema import HOUR_START
 from tests.planted import FEW_TREES
 from tests.support import rows
@@ -119,3 +120,13 @@ def test_the_blend_is_tuned_without_storing_all_feature_rows(planted, data, vali
     train_forecaster(data, out, SETTINGS)
     trees_alone = experiments.tune_blend(out, planted.targets, planted.labels).where("alpha = 1").first()
     assert trees_alone["mae"] == pytest.approx(experiments.mean_error(row_fit, validation), rel=1e-12)
+
+
+def test_the_fitted_grid_is_returned_without_storing_all_feature_rows(
+    spark, data, feature_rows, row_fit, out, monkeypatch
+):
+    model = Forecaster(row_fit, data.baseline, data.stations)
+    model.save(spark, out)
+    monkeypatch.setattr(forecasts, "_trained_forecaster", lambda *_: (data, out))
+    fitted = forecasts.train_forecaster(spark, out)
+    assert rows(fitted) == rows(model.predict_features(feature_rows), *fitted.columns)
