@@ -90,10 +90,11 @@ def compare_training_samples(
 
     A subset that is as large as the grid comes back as the grid itself, and such runs share one fit.
     """
-    spark, grid = validation.sparkSession, data.features
+    spark, grid = validation.sparkSession, data.tiles.rows
     subsets = run_together(spark, [partial(choose, grid) for choose in samples.values()])
     distinct = list(dict.fromkeys(subsets))
-    fits = run_together(spark, [partial(BoostedTrees.fit, rows, settings) for rows in distinct])
+    runs = [partial(BoostedTrees.fit, data.tiles if rows is grid else rows, settings) for rows in distinct]
+    fits = run_together(spark, runs)
     return union_all(
         errors_per_city(fits[distinct.index(rows)], validation).withColumn("run_name", F.lit(name))
         for name, rows in zip(samples, subsets, strict=True)

@@ -15,7 +15,7 @@ from dockcast.models.trees import BoostedTrees
 from dockcast.operators.features import FEATURES
 from dockcast.operators.history import with_trend
 from dockcast.operators.keys import training_rides
-from dockcast.operators.sampling import split_last_hours
+from dockcast.operators.sampling import latest_rows, split_last_hours
 from dockcast.plans import experiments
 from dockcast.plans.prediction import write_forecast
 from dockcast.plans.promotion import ModelRegistry
@@ -130,3 +130,18 @@ def test_the_fitted_grid_is_returned_without_storing_all_feature_rows(
     monkeypatch.setattr(forecasts, "_trained_forecaster", lambda *_: (data, out))
     fitted = forecasts.train_forecaster(spark, out)
     assert rows(fitted) == rows(model.predict_features(feature_rows), *fitted.columns)
+
+
+def test_only_true_subsets_are_fitted_row_by_row(data, validation, row_fit, monkeypatch):
+    sizes = []
+
+    def recording_boost(examples, n_rows, *arguments):
+        sizes.append(n_rows)
+        return boosting.boost(examples, n_rows, *arguments)
+
+    monkeypatch.setattr("dockcast.models.trees.boost", recording_boost)
+    samples = {"latest": lambda grid: latest_rows(grid, 300), "all": lambda grid: grid}
+    errors = experiments.compare_training_samples(data, validation, samples, SETTINGS)
+    on_all = errors.where("run_name = 'all' AND city_key = 'OVERALL'").first()
+    assert on_all["mae"] == pytest.approx(experiments.mean_error(row_fit, validation), rel=1e-12)
+    assert sizes == [300]
