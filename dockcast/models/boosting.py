@@ -17,7 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -44,6 +44,8 @@ _RESIDUAL_SCALE = _FINEST_RESIDUAL * np.sinh(np.arange(-_LAST_STEP, _LAST_STEP +
 # A residual this close to zero is a hit; any move of its leaf makes it worse.
 _HIT_TOLERANCE = 0.01
 _WEIGHT_OF_PLAIN_GAIN = 0.1
+# Residuals move by multiples of this. Below 8,192 those add up exactly, however the trees are grouped.
+_RESIDUAL_UNIT = 2.0**-40
 _BLOCKS = pa.schema({"bundles": pa.list_(STORED_BUNDLE), "residuals": pa.binary(), "shape": pa.list_(pa.int32())})
 
 
@@ -88,7 +90,7 @@ def boost(examples: DataFrame, n_rows: int, settings: TreeSettings, families: Se
 def boost_tiles(
     examples: DataFrame, grid: TiledGrid, columns: Sequence[str], settings: TreeSettings, families: Sequence[list[int]]
 ) -> Ensemble:
-    """The same fit for examples made from the ``columns`` of a whole grid, whose rows are counted by tile."""
+    """The same fit to the ``columns`` of a whole grid, counted by tile. Only its sampled ``examples`` are needed."""
     borders, constant = _borders_and_median(_sample(examples, grid.n_rows), settings.n_bins)
     layout, min_cells = grid.layout, _MIN_CELLS_COUNTED_AS_TILE
 
@@ -113,8 +115,13 @@ def boost_tiles(
     return _grow(materialize(grid.tiles.mapInArrow(pack, from_arrow_schema(_BLOCKS))), borders, constant, settings)
 
 
+def is_sampled(draw: Column, n_rows: int) -> Column:
+    """Whether a row is among those that set the bin borders and the starting constant."""
+    return draw <= SAMPLE_ROWS / n_rows
+
+
 def _sample(examples: DataFrame, n_rows: int) -> pa.Table:
-    return examples.where(F.col("draw") <= SAMPLE_ROWS / n_rows).drop("draw").toArrow()
+    return examples.where(is_sampled(F.col("draw"), n_rows)).drop("draw").toArrow()
 
 
 def _grow(blocks: DataFrame, borders: list[list[float]], constant: float, settings: TreeSettings) -> Ensemble:
@@ -193,7 +200,7 @@ class _TileBlock(_Block):
         self._tile = Tile(bundles, self.shape)
 
     def subtract(self, trees: Sequence[Tree]) -> None:
-        for _, cells, values in self._tile.tree_values(trees):
+        for cells, values in self._tile.summed_values(trees):
             self.residuals[cells] -= values
 
     def leaves(self, splits: Sequence[Split]) -> np.ndarray:
@@ -231,9 +238,11 @@ class _SplitQuestion:
         return not self.starts.keys().isdisjoint(bundle.features)
 
     def add(self, bundle: Bundle, by_combination: np.ndarray, counts: np.ndarray) -> None:
+        occupied = np.flatnonzero(by_combination.max(axis=0))
+        found, by_group = by_combination.T[occupied].T, counts.reshape(len(counts), -1)
         for feature in self.starts.keys() & bundle.features:
-            start, histogram = self.starts[feature], bundle.histogram(feature, by_combination)
-            counts[start : start + len(histogram)] += histogram.reshape(-1, *self.shape[1:])
+            start, histogram = self.starts[feature], bundle.histogram(feature, found)
+            by_group[start : start + len(histogram), occupied] += histogram
 
     def best_split(self, counts: np.ndarray, penalty: float) -> Split:
         """The split that best parts rows predicted too low from rows predicted too high.
@@ -332,11 +341,12 @@ def _stored(bundles: Iterable[Bundle], residuals: np.ndarray) -> pa.RecordBatch:
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch], newer_trees: Sequence[Tree]) -> Iterator[_Block]:
+    in_units = [Tree(tree.splits, np.rint(tree.leaf_values / _RESIDUAL_UNIT) * _RESIDUAL_UNIT) for tree in newer_trees]
     for batch in batches:
         for bundles, content, shape in zip(batch["bundles"], batch["residuals"], batch["shape"], strict=True):
             residuals = np.frombuffer(content.as_buffer()).reshape(shape.as_py())
             block = (_TileBlock if residuals.ndim == 2 else _Block)(list(map(Bundle.from_stored, bundles)), residuals)
-            block.subtract(newer_trees)
+            block.subtract(in_units)
             yield block
 
 

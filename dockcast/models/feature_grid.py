@@ -1,12 +1,13 @@
 """The features of a whole training grid, without repeating what a station's or an hour's rows share.
 
 The grid has every station of a city at every one of its hours. So site values are kept once per station and weather
-once per hour, and only the demand and the features that depend on both are written and shuffled for every row.
+once per hour. Where the baseline is kept as a weekly profile per station, a cell has only its demand left, and the
+cells without a ride need not be written or shuffled: each tile fills in its own zeros.
 """
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from operator import itemgetter
@@ -14,13 +15,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dockcast.frames import available, union_all
+from dockcast.frames import available, named, union_all
 from dockcast.models.ensemble import bins_of
 from dockcast.models.tiles import CELLS, HOURS, STATIONS, Tile
+from dockcast.operators.features import BASELINE_FEATURE
 from dockcast.operators.grids import with_station_values
 from dockcast.operators.numbering import running_offset
 from dockcast.schema import CITY_HOUR, HOUR_START, STATION_HOUR
@@ -36,14 +38,23 @@ _MIN_SPAN_HOURS = 2**8
 _SPAN_COST_IN_STATIONS = 2**8
 _KEYS = {STATIONS: "station_key", HOURS: HOUR_START}
 _N_PARTS = 3
+# The columns that hold a station's baseline in every slot of the week, and an hour's position in that array.
+PROFILE, SLOT = "profile", "slot"
 _TILES = pa.schema({"n_stations": pa.int32(), "n_hours": pa.int32(), "values": pa.binary()})
 
+# Gives the feature rows whose city, station and hour meet a condition.
+RowsWhere = Callable[[Column], DataFrame]
+
 
 @dataclass(frozen=True)
 class TileLayout:
-    """The names of the values that a stored tile has per station, per hour and per cell."""
+    """The names of the values that a stored tile has per station, per hour and per cell.
+
+    With ``n_slots``, a station's values are followed by its profile of that length, which gives the baseline feature.
+    """
 
     names: Sequence[list[str]]
+    n_slots: int
 
     def binned(
         self, batches: Iterable[pa.RecordBatch], columns: Sequence[str], borders: Sequence[Sequence[float]]
@@ -57,22 +68,29 @@ class TileLayout:
                     {n: bins_of(part[name], borders[n]) for n, name in enumerate(columns) if name in part}
                     for part in parts
                 ]
+                if self.n_slots and BASELINE_FEATURE in columns:
+                    n = columns.index(BASELINE_FEATURE)
+                    by_slot = bins_of(parts[STATIONS][PROFILE], borders[n])
+                    bins[CELLS][n] = by_slot[parts[HOURS][SLOT].astype(np.intp)].T.ravel()
                 yield Tile.of_bins(bins, shape), parts[CELLS]["demand"]
 
     def _unpacked(self, packed: pa.Buffer, shape: tuple[int, int]) -> list[dict[str, np.ndarray]]:
-        lengths = np.repeat([*shape, math.prod(shape)], list(map(len, self.names)))
-        values = np.frombuffer(pa.decompress(packed, 8 * int(lengths.sum()), "zstd", asbytes=True))
-        columns = iter(np.split(values, lengths.cumsum()))
-        return [{name: next(columns) for name in names} for names in self.names]
+        lengths = np.array([*shape, math.prod(shape)])
+        ends = np.cumsum(lengths * list(map(len, self.names))) + self.n_slots * shape[STATIONS]
+        values = np.frombuffer(pa.decompress(packed, 8 * int(ends[-1]), "zstd", asbytes=True))
+        matrices = [part.reshape(-1, length) for part, length in zip(np.split(values, ends[:-1]), lengths, strict=True)]
+        parts = [dict(zip(names, matrix, strict=False)) for names, matrix in zip(self.names, matrices, strict=True)]
+        parts[STATIONS][PROFILE] = matrices[STATIONS][len(self.names[STATIONS]) :]
+        return parts
 
 
 @dataclass(frozen=True)
 class TiledGrid:
-    """A feature grid cut into stored ``tiles``, which any number of fits can share. ``rows`` is the same, by row."""
+    """A feature grid cut into stored ``tiles``, which any number of fits can share."""
 
     tiles: DataFrame
     layout: TileLayout
-    rows: DataFrame
+    rows_where: RowsWhere
     n_rows: int
     n_zero_rows: int
 
@@ -92,39 +110,46 @@ class FeatureGrid:
         return with_sites.join(broadcast_stored_if_small(self.hours), CITY_HOUR, "left")
 
     def tiled(self) -> TiledGrid:
-        """Cut the grid into tiles of bounded size, and deal those evenly to tasks, in one shuffle.
-
-        The spans of all cities are laid end to end, and that line is cut into equal lengths. A tile is what a span has
-        in one such length.
-        """
-        spark = self.cells.sparkSession
-        sizes = self.cells.agg(F.count("*"), F.count_if(F.col("demand") == 0))
-        (cities, length), counts, rows = run_together(spark, [self._lined_up_cities, sizes.first, lambda: self.rows])
-        cores, n_cells = spark.sparkContext.defaultParallelism, max(counts[0], 1)
-        n_tasks = min(math.ceil(n_cells / MIN_TASK_CELLS), cores * math.ceil(n_cells / MAX_TASK_CELLS / cores))
-        cuts_per_task = math.ceil(length / n_tasks / MAX_TILE_CELLS)
-        cut = math.ceil(length / n_tasks / cuts_per_task)
-        tables = self.stations, self.hours, self.cells
-        layout = TileLayout([[name for name in table.columns if name not in STATION_HOUR] for table in tables])
-        pieces = union_all(_dealt(table, part, layout.names[part], cities, cut) for part, table in enumerate(tables))
-        tiles = (
-            pieces.repartitionById(n_tasks, F.expr(f"int(place DIV {_N_PARTS * cut * cuts_per_task})"))
-            .sortWithinPartitions("place")
-            .mapInArrow(_assembled, from_arrow_schema(_TILES))
-        )
-        return TiledGrid(materialize(tiles, "none"), layout, rows, *counts)
+        return cut_into_tiles(self.stations, self.hours, self.cells, self.rows.where)
+
+
+def cut_into_tiles(
+    stations: DataFrame, hours: DataFrame, cells: DataFrame, rows_where: RowsWhere, n_slots: int = 0
+) -> TiledGrid:
+    """Cut a grid into tiles of bounded size, and deal those evenly to tasks, in one shuffle. Absent cells hold zeros.
+
+    The spans of all cities are laid end to end, and that line is cut into equal lengths. A tile is what a span has
+    in one such length. With ``n_slots``, stations have a ``profile`` of that length and hours a ``slot`` in it.
+    """
+    spark, tables = cells.sparkSession, (stations, hours, cells)
+    jobs = [lambda: _lined_up_cities(stations, hours), cells.where(F.col("demand") != 0).count]
+    (cities, length, n_rows), n_busy_rows = run_together(spark, jobs)
+    cores, n_cells = spark.sparkContext.defaultParallelism, max(n_rows, 1)
+    n_tasks = min(math.ceil(n_cells / MIN_TASK_CELLS), cores * math.ceil(n_cells / MAX_TASK_CELLS / cores))
+    cuts_per_task = math.ceil(length / n_tasks / MAX_TILE_CELLS)
+    cut = math.ceil(length / n_tasks / cuts_per_task)
+    names = [table.drop(*STATION_HOUR, PROFILE).columns for table in tables]
+    pieces = union_all(_dealt(table, part, names[part], cities, cut) for part, table in enumerate(tables))
+    tiles = (
+        pieces.repartitionById(n_tasks, F.expr(f"int(place DIV {_N_PARTS * cut * cuts_per_task})"))
+        .sortWithinPartitions("place")
+        .mapInArrow(lambda batches: _assembled(batches, len(names[CELLS])), from_arrow_schema(_TILES))
+    )
+    return TiledGrid(materialize(tiles, "none"), TileLayout(names, n_slots), rows_where, n_rows, n_rows - n_busy_rows)
+
 
-    def _lined_up_cities(self) -> tuple[DataFrame, int]:
-        """Per city, its number of spans of hours, their length in cells and their start; and the length of all."""
-        n_stations, n_hours = F.count("station_key"), F.count(HOUR_START)
-        n_spans = F.ceil(n_hours / MAX_SPAN_HOURS)
-        width = n_stations + F.least(2 * n_stations, F.lit(_SPAN_COST_IN_STATIONS))
-        span_length = width * F.greatest(F.ceil(n_hours / n_spans), F.lit(_MIN_SPAN_HOURS))
-        by_city = union_all([self.stations, self.hours]).groupBy("city_key")
-        spans = by_city.agg(n_spans.alias("n_spans"), span_length.alias("span_length"))
-        length = F.expr("n_spans * span_length")
-        cities = measure(running_offset(spans, ["city_key"], "city_start", size=length))
-        return cities.for_join(), cities.rows.coalesce(1).agg(F.sum(length)).first()[0] or 1
+def _lined_up_cities(stations: DataFrame, hours: DataFrame) -> tuple[DataFrame, int, int]:
+    """Per city, its number of spans of hours, their length in cells and their start; the length of all; their cells."""
+    n_stations, n_hours = F.count("station_key"), F.count(HOUR_START)
+    n_spans = F.ceil(n_hours / MAX_SPAN_HOURS)
+    width = n_stations + F.least(2 * n_stations, F.lit(_SPAN_COST_IN_STATIONS))
+    span_length = width * F.greatest(F.ceil(n_hours / n_spans), F.lit(_MIN_SPAN_HOURS))
+    sizes = {"n_spans": n_spans, "span_length": span_length, "n_cells": n_stations * n_hours}
+    spans = union_all([stations, hours]).groupBy("city_key").agg(*named(sizes))
+    length = F.expr("n_spans * span_length")
+    cities = measure(running_offset(spans, ["city_key"], "city_start", size=length))
+    total_length, n_cells = cities.rows.coalesce(1).agg(F.sum(length), F.sum("n_cells")).first()
+    return cities.for_join(), total_length or 1, n_cells or 0
 
 
 def _dealt(table: DataFrame, part: int, names: Sequence[str], cities: DataFrame, cut: int) -> DataFrame:
@@ -133,6 +158,7 @@ def _dealt(table: DataFrame, part: int, names: Sequence[str], cities: DataFrame,
     own_span = f"pmod(xxhash64({HOUR_START}), n_spans)"
     every_cut = f"explode(sequence(span_start DIV {cut}, (span_start + span_length - 1) DIV {cut}))"
     own_cut = f"(span_start + pmod(xxhash64(station_key), span_length)) DIV {cut}"
+    values = F.array(*(F.col(name).cast("double") for name in names)).cast("array<double>")
     return (
         table.join(cities, "city_key")
         .withColumn("span", F.expr(every_span if part == STATIONS else own_span))
@@ -141,23 +167,25 @@ def _dealt(table: DataFrame, part: int, names: Sequence[str], cities: DataFrame,
         .select(
             F.expr(f"greatest(span_start, cut * {cut}) * {_N_PARTS} + {part} AS place"),
             *available(table, _KEYS.values()),
-            F.array(*(F.col(name).cast("double") for name in names)).cast("array<double>").alias("values"),
+            (F.concat(values, PROFILE) if PROFILE in table.columns else values).alias("values"),
         )
     )
 
 
-def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assembled(batches: Iterator[pa.RecordBatch], n_cell_values: int) -> Iterator[pa.RecordBatch]:
     """A stored tile for each run of stations, hours and cells. Cells are put in place as their batches arrive."""
     for _, runs in itertools.groupby(_runs(batches), itemgetter(0)):
         keys, values = {}, {}
         for part, of_part in itertools.groupby(runs, itemgetter(1)):
             pieces = map(itemgetter(2), of_part)
             if part == CELLS:
-                values[part] = _cell_values(pieces, keys[STATIONS], keys[HOURS])
+                values[part] = _cell_values(pieces, n_cell_values, keys[STATIONS], keys[HOURS])
             else:
                 lines = pa.concat_batches(list(pieces)).sort_by(_KEYS[part])
                 keys[part], values[part] = lines[_KEYS[part]], _matrix(lines)
-        if CELLS in values:
+        if STATIONS in values and HOURS in values:
+            if CELLS not in values:
+                values[CELLS] = _cell_values([], n_cell_values, keys[STATIONS], keys[HOURS])
             packed = pa.compress(b"".join(matrix.ravel() for matrix in values.values()), "zstd", asbytes=True)
             yield pa.record_batch([[len(keys[STATIONS])], [len(keys[HOURS])], [packed]], schema=_TILES)
 
@@ -170,14 +198,11 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Reco
             yield *divmod(int(places[start]), _N_PARTS), batch.slice(start, end - start)
 
 
-def _cell_values(pieces: Iterable[pa.RecordBatch], stations: pa.Array, hours: pa.Array) -> np.ndarray:
-    cells = None
+def _cell_values(pieces: Iterable[pa.RecordBatch], n_values: int, stations: pa.Array, hours: pa.Array) -> np.ndarray:
+    cells = np.zeros((n_values, len(stations), len(hours)))
     for piece in pieces:
-        values = _matrix(piece)
-        if cells is None:
-            cells = np.full((len(values), len(stations), len(hours)), np.nan)
         of_station, of_hour = pc.index_in(piece[_KEYS[STATIONS]], stations), pc.index_in(piece[_KEYS[HOURS]], hours)
-        cells[:, of_station.to_numpy(), of_hour.to_numpy()] = values
+        cells[:, of_station.to_numpy(), of_hour.to_numpy()] = _matrix(piece)
     return cells
 
 

@@ -4,6 +4,9 @@ Most splits ask about the station alone or the hour alone, so they are answered
 The cells in a leaf are held as bits, and counted per station or hour 64 at a time.
 """
 
+import functools
+import itertools
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from typing import Self
 
@@ -17,6 +20,10 @@ STATIONS, HOURS, CELLS = range(3)
 _TREES_AT_ONCE, CELLS_AT_ONCE = 10, 2**14
 # The answers to so many splits fit a byte.
 _SPLITS_AT_ONCE = 8
+# A table of the sums of several trees pays off while each of its entries serves at least so many cells.
+_MIN_CELLS_PER_SUM = 8
+# The most counts that a line counter keeps for further trees.
+_MAX_KEPT_COUNTS = 2**22
 
 
 class Tile:
@@ -63,6 +70,29 @@ class Tile:
                 for number, of_tree in enumerate(leaves, first):
                     yield number, cells, trees[number].leaf_values.take(of_tree[cells], mode="wrap")
 
+    def summed_values(self, trees: Sequence[Tree]) -> Iterator[tuple[slice, np.ndarray]]:
+        """A run of cells, and what a group of the trees adds to them together.
+
+        Consecutive trees ask much the same, so they tell only a few classes of stations and of hours apart. Their sum
+        is worked out once per combination of classes, and a cell looks up that sum instead of a leaf in every tree.
+        """
+        group = _TreeGroup(self)
+        for tree in trees:
+            if not group.add(tree, self.size // _MIN_CELLS_PER_SUM):
+                yield from self._values_of(group)
+                group = _TreeGroup(self)
+                group.add(tree, math.inf)
+        yield from self._values_of(group)
+
+    def _values_of(self, group: "_TreeGroup") -> Iterator[tuple[slice, np.ndarray]]:
+        if len(group.trees) < 2:
+            yield from ((cells, values) for _, cells, values in self.tree_values(group.trees))
+            return
+        sums, places = group.sums(), group.places()
+        for start in range(0, self.size, CELLS_AT_ONCE):
+            cells = slice(start, start + CELLS_AT_ONCE)
+            yield cells, sums.take(places[cells], mode="wrap")
+
     def _add_answers(self, leaves: np.ndarray, splits: Sequence[Split], varying_by: int) -> np.ndarray:
         for bit, (feature, last_left_bin) in enumerate(reversed(splits)):
             if self.varies_by[feature] == varying_by:
@@ -70,34 +100,102 @@ class Tile:
         return leaves
 
 
+class _TreeGroup:
+    """Trees that share a table of sums, by class of station, class of hour, and bins of the cell that they ask for."""
+
+    def __init__(self, tile: Tile):
+        self.trees, self._tile, self._leaf_parts, self._asked_parts = [], tile, [], []
+        self._classes = [np.zeros(length, np.intp) for length in tile.shape]
+        self._examples, self._shape = [], []
+
+    def add(self, tree: Tree, max_entries: float) -> bool:
+        """Take the tree in, unless the table would get too large."""
+        parts = [self._tile.leaf_bits(tree.splits, axis).ravel() for axis in (STATIONS, HOURS)]
+        parts += [_leaf_part(bundle, tree.splits) for bundle in self._tile.bundles[CELLS:]]
+        refined = [np.unique_all(self._classes[axis] << len(tree.splits) | parts[axis]) for axis in (STATIONS, HOURS)]
+        asked = [part for part in range(CELLS, len(parts)) if part in self._asked_parts or parts[part].any()]
+        shape = [len(found.values) for found in refined] + [len(parts[part]) for part in asked]
+        if math.prod(shape) > max_entries:
+            return False
+        self.trees.append(tree)
+        self._leaf_parts.append(parts)
+        self._classes = [found.inverse_indices for found in refined]
+        self._examples, self._asked_parts, self._shape = [found.indices for found in refined], asked, shape
+        return True
+
+    def sums(self) -> np.ndarray:
+        sums = np.zeros(self._shape)
+        for tree, parts in zip(self.trees, self._leaf_parts, strict=True):
+            leaves = np.arange(len(tree.leaf_values))
+            for part in self._asked_parts:
+                leaves = leaves[..., None] | parts[part]
+            of_stations, of_hours = (parts[axis][self._examples[axis]] for axis in (STATIONS, HOURS))
+            sums += tree.leaf_values[leaves].take(of_stations[:, None] | of_hours, axis=0)
+        return sums.ravel()
+
+    def places(self) -> np.ndarray:
+        """Each cell's entry in the table."""
+        narrowest = np.min_scalar_type(math.prod(self._shape))
+        strides = [math.prod(self._shape[axis + 1 :]) for axis in range(len(self._shape))]
+        of_stations, of_hours = ((self._classes[axis] * strides[axis]).astype(narrowest) for axis in (STATIONS, HOURS))
+        places = (of_stations[:, None] + of_hours).ravel()
+        for part, stride in zip(self._asked_parts, strides[CELLS:], strict=True):
+            codes = self._tile.bundles[part].codes
+            places += codes if stride == 1 else codes * narrowest.type(stride)
+        return places
+
+
+def _leaf_part(bundle: Bundle, splits: Sequence[Split]) -> np.ndarray:
+    """The part of the leaf's number that each of a bundle's combinations settles."""
+    bits = np.zeros(bundle.combinations.shape[1], np.intp)
+    for bit, (feature, last_left_bin) in enumerate(reversed(splits)):
+        if feature in bundle.features:
+            bits += (bundle.combinations[bundle.features.index(feature)] > last_left_bin) * (1 << bit)
+    return bits
+
+
 class LineCounter:
     """Counts the cells of each station, or of each hour, by leaf and kind.
 
-    A set of cells is a matrix of 64-bit words, with a column per station or hour.
+    A set of cells is a matrix of 64-bit words, with a column per station or hour. Only the sets on the right side of
+    some splits are counted, since many trees share those. The counts of the leaves are their differences.
     """
 
     def __init__(self, tile: Tile, axis: int, kinds: np.ndarray, n_kinds: int):
-        self._tile, self._axis, self._lines, self._right_sides = tile, axis, {}, {}
+        self._tile, self._axis, self._lines, self._right_sides, self._kept = tile, axis, {}, {}, {}
         kinds = self._by_line(kinds.reshape(tile.shape))
         self._of_kinds = np.array([_as_words(kinds == kind) for kind in range(n_kinds)])
-        self._all_cells = np.bitwise_or.reduce(self._of_kinds)
 
     def count(self, splits: Sequence[Split]) -> np.ndarray:
         """The same counts as ``Bundle.count`` gives for the groups ``leaf * n_kinds + kind``."""
-        n_kinds, n_words, n_lines = self._of_kinds.shape
-        cells_by_bits = {0: self._all_cells}
-        for bit, split in enumerate(reversed(splits)):
-            if self._tile.varies_by[split[0]] != self._axis:
-                cells_by_bits = dict(_halves(cells_by_bits, self._right_side(split), 1 << bit))
+        n_kinds, _, n_lines = self._of_kinds.shape
+        crossing = sorted({split for split in splits if self._tile.varies_by[split[0]] != self._axis})
+        by_feature = [[None, *alike] for _, alike in itertools.groupby(crossing, lambda split: split[0])]
+        corners = [tuple(filter(None, corner)) for corner in itertools.product(*by_feature)]
+        found = np.array([self._count_right_of(corner) for corner in corners], np.float32)
+        for axis in range(len(by_feature)):
+            for wider, narrower in itertools.pairwise(found.reshape(*map(len, by_feature), -1).swapaxes(0, axis)):
+                wider -= narrower
         counts = np.zeros((2 ** len(splits), n_kinds, n_lines), np.float32)
         own_bits = self._tile.leaf_bits(splits, self._axis).ravel().astype(np.intp)
         places = (np.arange(counts[0].size).reshape(n_kinds, n_lines) + own_bits * counts[0].size).ravel()
-        narrowest = np.min_scalar_type(64 * n_words)
-        for bits, cells in cells_by_bits.items():
-            found = np.bitwise_count(self._of_kinds & cells).sum(axis=1, dtype=narrowest)
-            counts[bits:].reshape(-1)[places] = found.ravel().astype(np.float32)
+        for passed, of_corner in zip(map(dict, corners), found, strict=True):
+            answers = (passed.get(feature, -1) >= last_left_bin for feature, last_left_bin in reversed(splits))
+            counts[sum(answer << bit for bit, answer in enumerate(answers)) :].reshape(-1)[places] = of_corner
         return counts.reshape(-1, n_lines).T
 
+    def _count_right_of(self, splits: tuple[Split, ...]) -> np.ndarray:
+        """By kind and line, the cells on the right side of all the splits."""
+        if splits in self._kept:
+            return self._kept[splits]
+        cells = self._of_kinds
+        if splits:
+            cells = cells & functools.reduce(np.bitwise_and, map(self._right_side, splits))
+        found = np.bitwise_count(cells).sum(axis=1, dtype=np.min_scalar_type(64 * cells.shape[1])).ravel()
+        if len(self._kept) * len(found) < _MAX_KEPT_COUNTS:
+            self._kept[splits] = found
+        return found
+
     def _right_side(self, split: Split) -> np.ndarray:
         feature, last_left_bin = split
         if feature not in self._lines:
@@ -150,13 +248,6 @@ def _sharing_splits(trees: Iterable[Sequence[Split]], feature: int) -> list[tupl
     return groups
 
 
-def _halves(cells_by_bits: dict[int, np.ndarray], right_side: np.ndarray, bit: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each set's cells on either side of a split, if it has any."""
-    for bits, cells in cells_by_bits.items():
-        right = cells & right_side
-        yield from ((key, half) for key, half in ((bits, cells ^ right), (bits + bit, right)) if half.max())
-
-
 def _as_words(flags: np.ndarray) -> np.ndarray:
     packed = np.packbits(flags, axis=1)
     padded = np.zeros((len(packed), packed.shape[1] + -packed.shape[1] % 8), np.uint8)

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.models.baseline import BaselineModel
-from dockcast.models.feature_grid import FeatureGrid, TiledGrid
+from dockcast.models.feature_grid import PROFILE, SLOT, FeatureGrid, TiledGrid, cut_into_tiles
 from dockcast.operators.attributes import training_station_table
 from dockcast.operators.demand import city_hours, training_demand
 from dockcast.operators.features import (
@@ -23,6 +23,7 @@ from dockcast.operators.features import (
 )
 from dockcast.operators.grids import training_panel
 from dockcast.operators.keys import keyed_rides
+from dockcast.operators.levels import PROFILE_LENGTH, profile_position
 from dockcast.schema import CITY_HOUR, HOUR_START, STATION, STATION_HOUR
 from dockcast.session import run_together
 from dockcast.sources.scratch import materialize
@@ -51,9 +52,9 @@ class TrainingData:
         )
         return cls(demand, stations, conditions, BaselineModel.from_demand(demand))
 
-    def build_features(self) -> DataFrame:
-        """The labelled feature rows of the whole training grid."""
-        return self._features_of(training_panel(self.demand))
+    def build_features(self, only: Column | None = None) -> DataFrame:
+        """The labelled feature rows of the whole training grid, or ``only`` those whose keys meet a condition."""
+        return self._features_of(training_panel(self.demand, only))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -63,19 +64,29 @@ class TrainingData:
     @cached_property
     def grid(self) -> FeatureGrid:
         """The same features, with those of a station or an hour stored only once."""
+        lines, cells = run_together(self.demand.sparkSession, [lambda: self._stations_and_hours, self._stored_cells])
+        return FeatureGrid(*lines, cells)
+
+    @cached_property
+    def tiles(self) -> TiledGrid:
+        """The grid in the form in which trees are fitted on all of it.
+
+        Every grid row belongs to a group of the baseline's first level, so its station's profile has its baseline.
+        """
+        stations, hours = self._stations_and_hours
+        stations = stations.join(self.baseline.lookup.stations.for_join().select(*STATION, PROFILE), STATION)
+        hours = hours.withColumn(SLOT, profile_position(F.col(HOUR_START)))
+        return cut_into_tiles(stations, hours, self.demand, self.build_features, PROFILE_LENGTH)
+
+    @cached_property
+    def _stations_and_hours(self) -> list[DataFrame]:
         one_per_station = self.demand.dropDuplicates(STATION)
         one_per_hour = city_hours(self.demand).withColumn("station_key", F.lit(None).cast("string"))
         jobs = [
             lambda: materialize(self._features_of(one_per_station).select(*STATION, *tree_inputs(STATION_FEATURES))),
             lambda: materialize(self._features_of(one_per_hour).select(*CITY_HOUR, *HOUR_FEATURES)),
-            self._stored_cells,
         ]
-        return FeatureGrid(*run_together(self.demand.sparkSession, jobs))
-
-    @cached_property
-    def tiles(self) -> TiledGrid:
-        """The grid in the form in which trees are fitted on all of it."""
-        return self.grid.tiled()
+        return run_together(self.demand.sparkSession, jobs)
 
     def _stored_cells(self) -> DataFrame:
         cells = training_history(training_panel(self.demand), self.baseline.lookup)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dockcast.errors import DataError
 from dockcast.functions.numbers import seeded_uniform
 from dockcast.models.base import Settings
-from dockcast.models.boosting import TreeSettings, boost, boost_tiles
+from dockcast.models.boosting import TreeSettings, boost, boost_tiles, is_sampled
 from dockcast.models.ensemble import Ensemble, Tree
 from dockcast.models.feature_grid import TiledGrid
 from dockcast.operators.features import FEATURES, HOUR_FEATURES, STATION_FEATURES, tree_inputs
@@ -43,15 +43,18 @@ class BoostedTrees:
         """
         grid = rows if isinstance(rows, TiledGrid) else None
         if grid:
-            rows, n_rows, n_zero_rows = grid.rows, grid.n_rows, grid.n_zero_rows
+            n_rows, n_zero_rows = grid.n_rows, grid.n_zero_rows
         else:
             n_rows, n_zero_rows = rows.agg(F.count("*"), F.count_if(F.col("demand") == 0)).first()
         if n_rows == 0:
             raise DataError("There are no rows to train on")
+        draw = seeded_uniform(settings.seed, F.lit("bin borders"), *STATION_HOUR)
+        if grid:
+            rows = grid.rows_where(is_sampled(draw, n_rows))
         examples = rows.select(
             _vector(features).alias("features"),
             F.col("demand").cast("double").alias("label"),
-            seeded_uniform(settings.seed, F.lit("bin borders"), *STATION_HOUR).alias("draw"),
+            draw.alias("draw"),
             _place().alias("place"),
         )
         families = [

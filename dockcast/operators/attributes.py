@@ -60,8 +60,10 @@ def first_ride_values(keyed: DataFrame, keys: Sequence[str], names: Sequence[str
 
 
 def training_station_table(keyed: DataFrame) -> DataFrame:
-    """The site values of each station's first ride."""
-    return first_ride_values(keyed, STATION, SITE_COLUMNS)
+    """The site values of each station's first ride. Station ids are normalised once per spelling, not per ride."""
+    spellings = first_ride_values(keyed, ["city_key", "start_station_id"], SITE_COLUMNS)
+    normalised = spellings.withColumn("station_key", station_key(F.col("start_station_id")))
+    return first_ride_values(normalised, STATION, SITE_COLUMNS)
 
 
 def _if_known(name: str, order: str) -> str:

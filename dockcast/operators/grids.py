@@ -196,9 +196,11 @@ def zero_filled(grid: DataFrame, demand: DataFrame, by_date: bool = False) -> Da
     return panel.select(columns)
 
 
-def training_panel(demand: DataFrame) -> DataFrame:
-    """The training grid with its demand."""
-    return zero_filled(training_grid(demand), demand)
+def training_panel(demand: DataFrame, only: Column | None = None) -> DataFrame:
+    """The training grid with its demand, or ``only`` the rows whose city, station and hour meet a condition."""
+    if only is None:
+        return zero_filled(training_grid(demand), demand)
+    return zero_filled(training_grid(demand), demand.where(only)).where(only)
 
 
 def with_station_values(panel: DataFrame, stations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dockcast.errors import DataError
 from dockcast.frames import available, require_columns
 from dockcast.functions.keys import city_key, station_key
 from dockcast.functions.times import at_hour, floor_hour, weekly_slot
-from dockcast.schema import ALL_CITIES, CALENDAR_COLUMNS, HOUR_START, SITE_COLUMNS, WEATHER_COLUMNS
+from dockcast.schema import ALL_CITIES, CALENDAR_COLUMNS, HOUR_START, SITE_COLUMNS, STATION_HOUR, WEATHER_COLUMNS
 from dockcast.sources.tables import column_as
 
 # The columns that can name a target's station and time, in order of preference.
@@ -72,6 +72,16 @@ def keyed_rides(log: DataFrame, columns: LogColumns = DEPARTURES) -> DataFrame:
     return with_ride_keys(log.where(columns.time_of(log).isNotNull()), columns)
 
 
+def last_rides(log: DataFrame) -> DataFrame:
+    """The keys of the last ride under each spelling of a station, which tell a log's stations and where it ends.
+
+    Only those rides have their keys worked out.
+    """
+    require_columns(log, [DEPARTURES.station], "the ride log")
+    spellings = log.groupBy(available(log, [DEPARTURES.city, DEPARTURES.station]))
+    return keyed_rides(spellings.agg(F.max(DEPARTURES.time_of(log)).alias("hour_ts"))).select(STATION_HOUR)
+
+
 def untimed_rides(log: DataFrame, columns: LogColumns = DEPARTURES) -> DataFrame:
     """The rows that ``keyed_rides`` leaves out, unchanged."""
     return log.where(columns.time_of(log).isNull())

@@ -36,6 +36,7 @@ STATION_SLOT = list(LEVELS[1])
 _ANY_HOUR, _ANY_WEEKDAY = 24, 7
 _SLOTS_PER_HOUR = _ANY_WEEKDAY + 1
 _ALL_TIME = _ANY_HOUR * _SLOTS_PER_HOUR + _ANY_WEEKDAY
+PROFILE_LENGTH = _ALL_TIME + 1
 # The columns that a lookup adds. The city alone is no fallback level, but the trees encode cities by it.
 _LOOKED_UP = {f"level_{level}": keys for level, keys in LEVELS.items()} | {"level_city": ("city_key",)}
 
@@ -89,9 +90,8 @@ class GridTotals:
             .agg(F.sum(n_hours).alias("n_hours"), F.sum(n_hours * F.col("n_stations")).alias("n_rows"), total)
         )
         cities = measure(_pack(city_slots, ["city_key"]))
-        totals = _in_three_slots(station_slots.repartition(*STATION)).groupBy(*STATION, "slot").agg(total)
         rows_per_station = cities.for_join().select("city_key", n_hours.alias("n_rows"))
-        return cls(measure(_pack(totals, STATION).join(rows_per_station, "city_key")), cities)
+        return cls(measure(_demand_profiles(station_slots).join(rows_per_station, "city_key")), cities)
 
     def of_city(self, city: str) -> Self:
         """Only what the targets of one city can reach."""
@@ -153,6 +153,11 @@ def first_match(first_level: int = 1) -> tuple[Column, Column]:
     return number, F.coalesce(*values.values())
 
 
+def profile_position(time: Column) -> Column:
+    """Where a profile holds the value for the time's hour of the day on its weekday."""
+    return _slot(**weekly_slot(time))
+
+
 def _slot(hour: Column | int, weekday: Column | int) -> Column:
     return F.lit(hour * _SLOTS_PER_HOUR + weekday)
 
@@ -163,6 +168,22 @@ def _in_three_slots(rows: DataFrame) -> DataFrame:
     return rows.withColumn("slot", F.explode(slots))
 
 
+def _demand_profiles(station_slots: DataFrame) -> DataFrame:
+    """Each station's profile of ``total_demand``. The slots of an hour of the day are added up side by side."""
+    by_weekday = [F.sum(F.when(F.col("weekday") == weekday, F.col("demand"))) for weekday in range(_ANY_WEEKDAY)]
+    stations = (
+        station_slots.repartition(*STATION)
+        .groupBy(*STATION, "hour")
+        .agg(F.array(*by_weekday, F.sum("demand")).alias("slots"), F.sum("demand").alias("demand"))
+        .groupBy(*STATION)
+        .agg(F.collect_list(F.struct("hour", "slots")).alias("hours"), F.sum("demand").alias("demand"))
+    )
+    by_hour, no_weekdays = F.map_from_entries("hours"), [F.lit(None).cast("long")] * _ANY_WEEKDAY
+    idle_hour, any_hour = F.array(*no_weekdays, F.lit(None)), F.array(*no_weekdays, "demand")
+    hours = [F.coalesce(F.try_element_at(by_hour, F.lit(hour)), idle_hour) for hour in range(_ANY_HOUR)]
+    return stations.select(*STATION, F.concat(*hours, any_hour).alias("total_demand"))
+
+
 def _level_of_keys() -> Column:
     """The level whose keys are the ones that the row has; null if there is no such level."""
     own_keys = F.concat_ws(",", *(F.when(F.col(key).isNotNull(), key) for key in STATION_SLOT))

@@ -90,7 +90,7 @@ def compare_training_samples(
 
     A subset that is as large as the grid comes back as the grid itself, and such runs share one fit.
     """
-    spark, grid = validation.sparkSession, data.tiles.rows
+    spark, grid = validation.sparkSession, data.grid.rows
     subsets = run_together(spark, [partial(choose, grid) for choose in samples.values()])
     distinct = list(dict.fromkeys(subsets))
     runs = [partial(BoostedTrees.fit, data.tiles if rows is grid else rows, settings) for rows in distinct]

@@ -13,10 +13,10 @@ from dockcast.models.artifacts import Predictor, load_model
 from dockcast.models.baseline import BaselineModel
 from dockcast.models.forecaster import Forecaster
 from dockcast.operators.attributes import training_station_table
-from dockcast.operators.demand import ride_demand
+from dockcast.operators.demand import count_demand
 from dockcast.operators.features import BASELINE_FEATURE, FEATURES, inference_features
 from dockcast.operators.grids import coming_grid, with_station_values, zero_filled
-from dockcast.operators.keys import keyed_rides, timed_requests, untimed_requests
+from dockcast.operators.keys import keyed_rides, last_rides, timed_requests, untimed_requests
 from dockcast.schema import HOUR_START, STATION_HOUR
 from dockcast.sources.scratch import materialize
 from dockcast.sources.versions import Version, VersionedFolder
@@ -53,9 +53,9 @@ def write_forecast(artifact: str, rides: DataFrame, output: str, n_hours: int =
     table, or for other kinds of model from the log.
     """
     spark = rides.sparkSession
-    model, demand = load_model(spark, artifact), ride_demand(rides)
+    model, latest = load_model(spark, artifact), materialize(count_demand(last_rides(rides)))
     sites = model.stations if isinstance(model, Forecaster) else materialize(training_station_table(keyed_rides(rides)))
-    hours = zero_filled(coming_grid(demand, n_hours), demand.limit(0)).select(STATION_HOUR)
+    hours = zero_filled(coming_grid(latest, n_hours), latest.limit(0)).select(STATION_HOUR)
     targets = with_station_values(hours, sites.drop("ride_seq")).withColumn("weekend", weekend_flag(F.col(HOUR_START)))
     predicted = model.transform(targets)
     forecast = predicted.select(available(predicted, [*STATION_HOUR, BASELINE_FEATURE, "prediction"]))

@@ -14,7 +14,7 @@ from dockcast.models.training_data import TrainingData
 from dockcast.models.trees import BoostedTrees
 from dockcast.operators.features import FEATURES
 from dockcast.operators.history import with_trend
-from dockcast.operators.keys import training_rides
+from dockcast.operators.keys import last_rides, training_rides
 from dockcast.operators.sampling import latest_rows, split_last_hours
 from dockcast.plans import experiments
 from dockcast.plans.prediction import write_forecast
@@ -24,7 +24,7 @@ from dockcast.plans.validation import rank_on_later_rides
 from dockcast.queries import forecasts
 from dockcast.schema import HOUR_START
 from tests.planted import FEW_TREES
-from tests.support import rows
+from tests.support import at, ride, ride_log, rows
 
 SETTINGS = replace(FEW_TREES, n_trees=4, depth=3, trees_per_pass=2)
 
@@ -145,3 +145,22 @@ def test_only_true_subsets_are_fitted_row_by_row(data, validation, row_fit, monk
     on_all = errors.where("run_name = 'all' AND city_key = 'OVERALL'").first()
     assert on_all["mae"] == pytest.approx(experiments.mean_error(row_fit, validation), rel=1e-12)
     assert sizes == [300]
+
+
+def test_tiles_fill_in_their_own_zeros_even_where_no_station_had_a_ride(spark, monkeypatch):
+    busy = [ride("Vorn", "0", at(0, hour)) for hour in range(200) for _ in range(1 + hour % 3)]
+    rare = [ride("Vorn", f"{number}.0", at(0, number)) for number in range(1, 30)]
+    sparse = TrainingData.from_rides(ride_log(spark, [*busy, *rare, ride("Hamlet", None, at(1, 8))]))
+    for name, value in {"MAX_TILE_CELLS": 700, "MAX_SPAN_HOURS": 50}.items():
+        monkeypatch.setattr(feature_grid, name, value)
+    monkeypatch.setattr(boosting, "SAMPLE_ROWS", 2000)
+    monkeypatch.setattr(TrainingData, "_stored_cells", lambda _: pytest.fail("Cells without a ride were stored"))
+    from_tiles, from_rows = (asdict(BoostedTrees.fit(table, SETTINGS)) for table in (sparse.tiles, sparse.features))
+    np.testing.assert_equal(from_tiles, from_rows)
+    assert (from_tiles["n_train"], from_tiles["n_zero_rows"]) == (30 * 200 + 1, 29 * 199)
+
+
+def test_a_forecast_needs_only_the_last_ride_of_each_spelling(spark):
+    rides = [ride("Vorn", station, at(0, hour, 20)) for station in ("7", "7.0") for hour in range(9)]
+    log = ride_log(spark, [*rides, ride("Vorn", "8", None), ride("Vorn", "7", None)])
+    assert rows(last_rides(log)) == [("Vorn", "7", at(0, 8))] * 2

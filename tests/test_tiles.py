@@ -50,3 +50,27 @@ def test_trees_add_the_same_to_a_tile_as_to_its_rows(tile):
     for _, cells, values in tile.tree_values(trees):
         totals[cells] += values
     np.testing.assert_array_equal(totals, sum(tree.values(tile.as_rows()) for tree in trees))
+
+
+@pytest.mark.parametrize("depths", [[1, 2, 2, 3] * 5, [1, 4, 6, 8, 10] * 5])
+@pytest.mark.parametrize("min_cells_per_sum", [8, 0.01])
+def test_groups_of_trees_add_the_same_as_single_trees(tile, monkeypatch, depths, min_cells_per_sum):
+    monkeypatch.setattr("dockcast.models.tiles._MIN_CELLS_PER_SUM", min_cells_per_sum)
+    generator = np.random.default_rng(4)
+    trees = [Tree(splits, generator.integers(-99, 99, 2 ** len(splits)) / 8) for splits in random_splits(depths)]
+    totals = np.zeros(tile.size)
+    for cells, values in tile.summed_values(trees):
+        totals[cells] += values
+    np.testing.assert_array_equal(totals, sum(tree.values(tile.as_rows()) for tree in trees))
+
+
+def test_trees_that_ask_the_same_visit_a_cell_once(tile):
+    trees = [Tree(((0, 60), (1, 130), (2, last_left_bin)), np.arange(8.0)) for last_left_bin in range(50)]
+    assert sum(len(values) for _, values in tile.summed_values(trees)) == tile.size
+
+
+def test_trees_share_the_counts_of_their_common_splits(tile, monkeypatch):
+    counter = LineCounter(tile, STATIONS, np.zeros(tile.size, np.uint8), 3)
+    counter.count(((2, 60), (1, 130), (2, 200)))
+    monkeypatch.setattr(np, "bitwise_count", lambda _: pytest.fail("The cells were counted again"))
+    assert counter.count(((1, 130), (0, 60), (2, 200))).sum() == tile.size
