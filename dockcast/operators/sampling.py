@@ -70,12 +70,22 @@ def split_last_hours(rows: DataFrame, n_hours: int) -> tuple[DataFrame, DataFram
     return bounded.where(~is_later).select(rows.columns), bounded.where(is_later).select(rows.columns)
 
 
+def each_ride_once(delivery: DataFrame) -> DataFrame:
+    """One row per ``ride_seq``. Repeats are found from that column alone, and only their rows are sorted."""
+    repeated = delivery.groupBy("ride_seq").agg(F.count("*").alias("_n_rows")).where(F.col("_n_rows") > 1)
+    counted = delivery.join(broadcast_if_small(repeated), "ride_seq", "left")
+    is_single = F.col("_n_rows").isNull() & F.col("ride_seq").isNotNull()
+    firsts = counted.where(~is_single).dropDuplicates(["ride_seq"])
+    return counted.where(is_single).unionByName(firsts).select(delivery.columns)
+
+
 def rides_after(known: DataFrame, delivery: DataFrame) -> DataFrame:
     """The delivery's new rides, once each, that start after their city's last hour in the known log, if it has one."""
     bounds = broadcast_if_small(city_bounds(keyed_rides(known)))
     is_later = F.coalesce(F.col(HOUR_START) > F.col("city_max_hour"), F.lit(True))
     later = keyed_rides(delivery).join(bounds, "city_key", "left").where(is_later).select(delivery.columns)
-    return join_large(later.dropDuplicates(["ride_seq"]), known.select("ride_seq"), "ride_seq", "left_anti")
+    seen = join_large(later.select("ride_seq"), known.select("ride_seq"), "ride_seq", "left_semi")
+    return each_ride_once(later).join(broadcast_if_small(seen), "ride_seq", "left_anti")
 
 
 def _find_cut(bucket_sizes: Iterable[tuple], n_rows: int) -> tuple | None:

@@ -88,7 +88,9 @@ def rank_on_later_rides(
     if targets.isEmpty():
         raise DataError("The delivery has no later rides from which targets could be built")
     artifacts = {name: f"{output}/models/{name}" for name in ("forecaster", "baseline", "constant")}
-    train_forecaster(data, artifacts["forecaster"], settings)
+    # The CSV files are parsed once, during the fit, rather than by every model and check.
+    train = partial(train_forecaster, data, artifacts["forecaster"], settings)
+    _, targets, labels = run_together(spark, [train, partial(materialize, targets), partial(materialize, labels)])
     data.baseline.save(spark, artifacts["baseline"])
     ConstantModel().save(spark, artifacts["constant"])
     return evaluate_models(artifacts, targets, labels, f"{output}/evaluation")

@@ -88,6 +88,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def deduplicated_tables(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Record the tables from which the block drops duplicates."""
+    frame, tables = type(spark.range(0)), []
+    drop_duplicates = frame.dropDuplicates
+
+    def record(table, *arguments):
+        tables.append(table)
+        return drop_duplicates(table, *arguments)
+
+    with mock.patch.object(frame, "dropDuplicates", record):
+        yield tables
+
+
 @contextmanager
 def stop_at_commit(number: int = 1, after_committing: bool = False) -> Iterator[None]:
     """Expect the block to fail, because it is stopped just before or after its given commit."""
