@@ -15,16 +15,20 @@ from dockcast.functions.times import weekly_slot
 from dockcast.models.baseline import BaselineModel
 from dockcast.operators.keys import with_ride_keys
 from dockcast.operators.levels import STATION_SLOT, GridTotals
+from dockcast.operators.sampling import each_ride_once
 from dockcast.schema import CITY_HOUR, HOUR_START, STATION_HOUR
-from dockcast.sources.scratch import broadcast_if_small, broadcast_stored_if_small, materialize
+from dockcast.sources.scratch import broadcast_if_small, broadcast_stored_if_small, keys_to_match, materialize
 from dockcast.sources.stored_tables import DELETED, StoredTables
 from dockcast.sources.versions import Version
 
 
 def merged_log(rides: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The log with the delivery applied, for jobs that need it without storing it."""
-    kept = rides.join(broadcast_if_small(delivery.select("ride_seq").distinct()), "ride_seq", "left_anti")
-    return kept.unionByName(delivery.dropDuplicates(["ride_seq"]))
+    """The log with the delivery applied, for jobs that need it without storing it.
+
+    Replaced and repeated rides are found once, from their numbers, so scans of the result need not shuffle the log.
+    """
+    delivered = keys_to_match(delivery.select("ride_seq"), rides)
+    return rides.join(delivered, "ride_seq", "left_anti").unionByName(each_ride_once(delivery))
 
 
 class RideLog:
