@@ -53,12 +53,20 @@ FEATURE_SETS = {
 REGULARISATIONS = {"strong": 100, "light": 1}
 
 
-def validation_rows(baseline: BaselineModel, targets: DataFrame, labels: DataFrame) -> DataFrame:
-    """The features of the targets that have a label, with its ``demand`` and ``label_city``."""
+def validation_rows(
+    baseline: BaselineModel, targets: DataFrame, labels: DataFrame, trees: BoostedTrees | None = None
+) -> DataFrame:
+    """The features of the targets that have a label, with its ``demand`` and ``label_city``.
+
+    With ``trees``, only their ``tree_prediction`` and the baseline feature are shuffled to the labels and stored.
+    """
     require_safe_targets(targets)
     truth = labels.select("id", city_key(F.col("city")).alias("label_city"), "demand")
     features = inference_features(targets.withColumn(HOUR_START, target_time(targets)), baseline.lookup)
-    kept = features.select("id", *STATION_HOUR, "hour", "weekday", *tree_inputs(FEATURES))
+    if trees is None:
+        kept = features.select("id", *STATION_HOUR, "hour", "weekday", *tree_inputs(FEATURES))
+    else:
+        kept = trees.predict(features).select("id", BASELINE_FEATURE, TREE_PREDICTION)
     rows = materialize(join_large(kept, truth, "id"))
     if rows.isEmpty():
         raise DataError("No target has a label to validate against")
@@ -162,7 +170,7 @@ def tune_blend(artifact: str, targets: DataFrame, labels: DataFrame, n_steps: in
     """The saved forecaster's error at each blend weight. Saves it again, with the best weight."""
     spark = targets.sparkSession
     forecaster = load_model(spark, artifact)
-    predicted = forecaster.trees.predict(validation_rows(forecaster.baseline, targets, labels))
+    predicted = validation_rows(forecaster.baseline, targets, labels, forecaster.trees)
     errors = materialize(blend_errors(predicted, TREE_PREDICTION, n_steps))
     best = errors.where("is_best").first()
     counts = VersionedFolder(spark, artifact).current().details.get("counts", {})
