import_zoned_rides: write the usable rides once

Symptom: Importing 2.0M rides read 12.1M rows and wrote the typed log twice.
Evidence: The parsed log went to a scratch table, which was scanned in full for the rides table and again for the quarantine.
Fix: The parsing pass writes timed and untimed rides apart, without a sort; the timed folder is published by renaming it, and the quarantine reads only the other.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1516 -> 1226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.23 -> 10.64 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7195 -> 5420 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 74.16 -> 64.52 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1458 -> 1170 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 10.56 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,8 +9,9 @@ from dockcast.frames import require_columns, union_all
 from dockcast.functions.times import utc_offset_minutes
 from dockcast.operators.keys import DEPARTURES, LogColumns, require_timed_ride, require_valid_times, untimed_rides
 from dockcast.schema import RIDES
+from dockcast.sources import files
 from dockcast.sources.ride_csv import ParsedFiles, as_ride_log, parse_ride_files, read_lines, read_new_lines
-from dockcast.sources.scratch import broadcast_stored_if_small, materialize
+from dockcast.sources.scratch import broadcast_stored_if_small, materialize, staging_path
 from dockcast.sources.stored_tables import DELETED, StoredTables
 from dockcast.sources.tables import conform, read_csv
 from dockcast.sources.versions import Version, VersionedFolder
@@ -93,14 +94,20 @@ def import_ride_export(spark: SparkSession, export: str, output: str, strict: bo
 
     Times may end in ``Z`` or a UTC offset, and keep their written clock time. Empty fields are null. Rides without a
     valid ``hour_ts`` are quarantined, or fail the job if it is ``strict``; it also fails if no ride has one.
+
+    The pass that parses the rides also writes the usable ones apart, and those files become the published table.
     """
     texts = read_csv(spark, export).replace("", None)
     require_columns(texts, ["start_station_id", "hour_ts"], "the ride export")
-    log = materialize(conform(texts.withColumn("utc_offset_minutes", utc_offset_minutes(F.col("hour_ts"))), RIDES))
-    require_timed_ride(log)
-    if strict:
-        require_valid_times(log)
-    with VersionedFolder(spark, output).publish() as version:
-        log.where(F.col("hour_ts").isNotNull()).write.parquet(version.path("rides"))
-        write_quarantine(log, version)
+    typed = conform(texts.withColumn("utc_offset_minutes", utc_offset_minutes(F.col("hour_ts"))), RIDES)
+    folder = VersionedFolder(spark, output)
+    with staging_path(spark, folder.root) as staged:
+        log = materialize(typed.withColumn("_timed", F.col("hour_ts").isNotNull()), path=staged, split_by="_timed")
+        untimed = log.where(~F.col("_timed")).drop("_timed")
+        require_timed_ride(log)
+        if strict:
+            require_valid_times(untimed)
+        with folder.publish() as version:
+            write_quarantine(untimed, version)
+            files.rename(spark, f"{staged}/_timed=true", version.path("rides"))
     return version

@@ -20,6 +20,7 @@ from dockcast.sources import files
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 # Values take 8 bytes each; the rest allows for null bits, padding and the join's hash table.
 _BYTES_PER_FIELD, _BYTES_PER_ELEMENT = 16, 12
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _paths_of_block: ContextVar[list[str]] = ContextVar("paths_of_block")
 
 
@@ -62,13 +63,29 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             files.remove(spark, path)
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute the rows once and read them back.
+@contextmanager
+def staging_path(spark: SparkSession, output: str) -> Iterator[str]:
+    """A new path inside an output, so that its files can be published by renaming. It lasts until the block ends."""
+    own_folder = files.make_session_folder(spark, output)
+    try:
+        yield f"{own_folder}/staged"
+    finally:
+        files.remove(spark, own_folder)
+
+
+def materialize(
+    rows: DataFrame, compression: str | None = None, path: str | None = None, split_by: str | None = None
+) -> DataFrame:
+    """Compute the rows once and read them back, from a new scratch table or from the new ``path``.
 
     Unlike a cache, the written table cuts the lineage, survives the loss of executors, lets each
-    reader prune columns, and tells the optimiser its real size.
+    reader prune columns, and tells the optimiser its real size. ``split_by`` names a boolean column; the
+    rows then go to the folders ``NAME=true`` and ``NAME=false``, and a filter on it reads only one of them.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"), compression)
+    path = path or scratch_path(rows.sparkSession, "table")
+    if split_by is not None:
+        return _split_and_read(rows, path, compression, split_by)
+    return _write_and_read(rows, path, compression)
 
 
 def materialize_parts(rows: DataFrame, part: str, n_parts: int) -> list[DataFrame]:
@@ -146,6 +163,18 @@ def _write_and_read(rows: DataFrame, path: str, compression: str | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _split_and_read(rows: DataFrame, path: str, compression: str | None, flag: str) -> DataFrame:
+    """A task sorts its rows by folder once it reaches its limit of open files, so the limit is set above two."""
+    spark = rows.sparkSession
+    usual_limit = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, 3)
+    try:
+        rows.write.parquet(path, partitionBy=flag, compression=compression)
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, usual_limit)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
         return f"{_BYTES_PER_FIELD} + coalesce(octet_length(`{field.name}`), 0)"

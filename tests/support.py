@@ -14,7 +14,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from dockcast.frames import small_table
@@ -102,6 +102,19 @@ def deduplicated_tables(spark: SparkSession) -> Iterator[list[DataFrame]]:
         yield tables
 
 
+@contextmanager
+def parquet_table_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """Record the number of rows of each Parquet table that the block writes."""
+    write, sizes = DataFrameWriter.parquet, []
+
+    def record(writer, path, **options):
+        write(writer, path, **options)
+        sizes.append(spark.read.parquet(path).count())
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield sizes
+
+
 @contextmanager
 def stop_at_commit(number: int = 1, after_committing: bool = False) -> Iterator[None]:
     """Expect the block to fail, because it is stopped just before or after its given commit."""
