stream_zero_filled_panel: work out each batch's counts and grid once

Symptom: The stream took 463 CPU seconds a GB, three quarters of them in four runs of the same stateful count.
Evidence: Plans that named the batch more than once missed its cache, so three more stages re-read 689,437 shuffled counts and redid the RocksDB update, at 6 CPU s each.
Fix: Spans and grid are stored until the batch ends, so each plan names the counts once; counts past the stored series are not grouped into the grid a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 982 -> 526 s, shuffle 0.81 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.29 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 137 -> 103 MB; at 6 GB of input CPU 3184 -> 1447 s, shuffle 4.76 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 1.92 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 164 -> 134 MB; with hot keys, at 1 GB of input CPU 961 -> 522 s, shuffle 0.76 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.28 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 136 -> 102 MB.

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.frames import join_large, union_all
-from dockcast.functions.times import add_hours
+from dockcast.functions.times import add_hours, day_number
 from dockcast.operators.attributes import first_known, ordered_values
 from dockcast.operators.demand import count_demand
 from dockcast.operators.grids import observed_grid, span_grid, zero_filled
 from dockcast.operators.keys import keyed_rides, untimed_rides
 from dockcast.schema import HOUR_START, SITE_COLUMNS, STATION, STATION_HOUR
+from dockcast.sources.scratch import materialize, scratch_path
 from dockcast.streaming.runner import UNTIL_DRAINED, StreamJob, StreamOptions, start_quarantine, start_upserts
 
 
@@ -67,10 +68,10 @@ def start_zero_filled_panel(rides: DataFrame, output: str, options: StreamOption
     def changes_of(counts: DataFrame) -> dict[str, DataFrame]:
         reached = counts.groupBy(STATION).agg(F.min(HOUR_START).alias("first"), F.max(HOUR_START).alias("last"))
         stored = tables.read("spans") if tables.exists() else reached.limit(0)
-        spans = _extended_spans(reached, stored)
-        grid = union_all(
-            [span_grid(spans, "first", "head_end"), span_grid(spans, "tail_start", "last"), observed_grid(counts)]
-        )
+        # A plan finds the cached batch only where it first names it; each further mention would redo the stream's
+        # state update. So spans and grid are stored, and every plan names the counts once.
+        spans = materialize(_extended_spans(reached, stored), path=scratch_path(tables.spark, "spans"))
+        grid = materialize(_changed_hours(counts, spans), path=scratch_path(tables.spark, "grid"))
         return {"panel": zero_filled(grid, counts), "spans": spans.select(*STATION, "first", "last")}
 
     return start_upserts(count_demand(keyed_rides(rides)), tables, changes_of, options)
@@ -86,3 +87,13 @@ def _extended_spans(reached: DataFrame, stored: DataFrame) -> DataFrame:
         F.coalesce(add_hours(F.col("stored_first"), -1), "last").alias("head_end"),
         add_hours(F.col("stored_last"), 1).alias("tail_start"),
     )
+
+
+def _changed_hours(counts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The grid of the hours that a batch adds to the series, and of the stored hours whose count it raises.
+
+    Counts after the day on which the stored series end lie in added hours, so they need not be grouped again.
+    """
+    [(last_day,)] = spans.agg(F.max(day_number(F.col("tail_start")))).collect()
+    raised = observed_grid(counts.where(day_number(F.col(HOUR_START)) <= last_day))
+    return union_all([span_grid(spans, "first", "head_end"), span_grid(spans, "tail_start", "last"), raised])

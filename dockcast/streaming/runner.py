@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dockcast.sources import files
+from dockcast.sources.scratch import temporary_tables
 from dockcast.sources.stored_tables import UPDATES_BEFORE_COMPACTION, StoredTables
 
 _STATE_DEFAULTS = {
@@ -88,7 +89,8 @@ def start_upserts(
 ) -> StreamJob:
     """Commit the changes that each batch leads to.
 
-    The commit records the batch, so a batch that Spark replays after a stop is not applied again.
+    The commit records the batch, so a batch that Spark replays after a stop is not applied again. Scratch tables
+    that ``changes_of`` makes last until the end of their batch.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -96,7 +98,7 @@ def start_upserts(
         try:
             # Reading the whole batch is what commits the stream's state, so a replayed batch is read too.
             batch.count()
-            with tables.folder.listed_once():
+            with tables.folder.listed_once(), temporary_tables(tables.spark):
                 if not tables.has_applied(str(batch_id)):
                     tables.upsert(changes_of(batch), str(batch_id))
                 tables.compact(options.updates_per_snapshot)

@@ -1,6 +1,7 @@
 """Streams give the same tables however their input is batched, and wherever they are stopped."""
 
 from functools import partial
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,11 +10,23 @@ from dockcast.errors import ModelError
 from dockcast.models.baseline import BaselineModel
 from dockcast.queries import streams_sql
 from dockcast.queries.inputs import TABLE_SCHEMAS, table
+from dockcast.sources import files, scratch
 from dockcast.streaming.forecasts import start_forecast_monitor, start_request_forecasts
 from dockcast.streaming.rides import start_demand_counts, start_station_registry, start_zero_filled_panel
 from dockcast.streaming.runner import StreamOptions, read_stream
 from dockcast.streaming.scores import start_model_scores
-from tests.support import assert_same_table, open_duckdb, rows, session_settings, stop_at_commit, table_of
+from tests.support import (
+    SIX_RIDES,
+    assert_same_table,
+    at,
+    open_duckdb,
+    ride,
+    ride_log,
+    rows,
+    session_settings,
+    stop_at_commit,
+    table_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +80,46 @@ def test_zero_filled_panel(check_stream):
     check_stream(start_zero_filled_panel, ["rides"], "panel", streams_sql.STREAM_ZERO_FILLED_PANEL)
 
 
+@pytest.fixture
+def extend_panel(spark, tmp_path, out):
+    """Deliver rides to the panel's stream as one batch, and give the finished job."""
+
+    def extend(rides):
+        ride_log(spark, rides).coalesce(1).write.parquet(str(tmp_path / "rides"), "append")
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            job = start_zero_filled_panel(read_stream(spark, str(tmp_path / "rides"), TABLE_SCHEMAS["rides"]), out)
+            job.wait()
+        return job
+
+    return extend
+
+
+def test_a_batch_of_the_panel_updates_each_count_once(extend_panel):
+    for _ in range(2):
+        [query] = extend_panel(SIX_RIDES).queries
+        assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 5
+
+
+def test_a_batch_of_the_panel_leaves_no_scratch_tables(spark, extend_panel):
+    with mock.patch.object(scratch, "_write_and_read", wraps=scratch._write_and_read) as write:
+        extend_panel(SIX_RIDES)
+    assert not any(files.exists(spark, call.args[1]) for call in write.call_args_list)
+
+
+def test_late_repeated_and_keyless_rides_reach_the_panel(extend_panel):
+    assert rows(extend_panel([ride("a", "7", None)]).tables.read("panel")) == []
+    keyless = ride(None, None, at(0, 5))
+    extend_panel([ride("a", "7", at(1, 0)), ride("a", "7", at(1, 22)), keyless])
+    later = [ride("a", "7.0", time) for time in (at(0, 22), at(1, 21), at(1, 22, 30), at(2, 1), at(2, 1))]
+    panel = extend_panel([*later, keyless, ride("a", "8", at(3, 0))]).tables.read("panel")
+    counts = {at(0, 22): 1, at(1, 0): 1, at(1, 21): 1, at(1, 22): 2, at(2, 1): 2}
+    assert rows(panel) == [
+        ("__missing_city__", "__missing_station__", at(0, 5), 2),
+        *(("a", "7", at(0, hour), counts.get(at(0, hour), 0)) for hour in range(22, 50)),
+        ("a", "8", at(3, 0), 1),
+    ]
+
+
 def test_model_scores(check_stream):
     check_stream(start_model_scores, ["predictions", "eval_labels"], "scores", streams_sql.STREAM_MODEL_SCORES)
 
