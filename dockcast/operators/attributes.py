@@ -16,6 +16,8 @@ from dockcast.schema import CALENDAR_COLUMNS, CITY_HOUR, HOUR_START, SITE_COLUMN
 
 RAW_STATION = ["city", "start_station_id"]
 _ATTRIBUTES = [*RAW_STATION, *SITE_COLUMNS, *WEATHER_COLUMNS, *CALENDAR_COLUMNS]
+# The ends of a station's span, each with the aggregate that finds it among the hours.
+SPAN = {"first_active_hour": F.min, "last_active_hour": F.max}
 
 
 def ordered_values(keyed: DataFrame) -> DataFrame:
@@ -36,9 +38,18 @@ def first_known(name: str, order: str = "ride_seq") -> Column:
     return F.expr(f"min_by({name}, {_if_known(name, order)}) AS {name}")
 
 
-def station_metadata(keyed: DataFrame) -> DataFrame:
-    """Each station's first known raw city, raw id and site values."""
-    return _first_known_table(keyed, STATION, [*RAW_STATION, *SITE_COLUMNS])
+def station_metadata(keyed: DataFrame, with_span: bool = False) -> DataFrame:
+    """Each station's first known raw city, raw id and site values; ``with_span``, also its first and last hour."""
+    return _first_known_table(keyed, STATION, [*RAW_STATION, *SITE_COLUMNS], with_span)
+
+
+def span_ends(stations: DataFrame) -> DataFrame:
+    """The two ends of each station's span, laid out as a demand table whose counts are null.
+
+    The bounds of cities and the windows of stations depend on no other hours.
+    """
+    no_count = F.lit(None).cast("long")
+    return stations.select(*STATION, F.explode(F.array(*SPAN)).alias(HOUR_START), no_count.alias("demand"))
 
 
 def city_hour_metadata(keyed: DataFrame) -> DataFrame:
@@ -74,7 +85,9 @@ def _aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column
     return rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.select(*keys).distinct()
 
 
-def _first_known_table(keyed: DataFrame, keys: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+def _first_known_table(
+    keyed: DataFrame, keys: Sequence[str], wanted: Sequence[str], with_span: bool = False
+) -> DataFrame:
     """First known values per key, for keys that each have many rides.
 
     Spark sorts its input to aggregate text. So the rides are first hashed into one row per key and
@@ -86,5 +99,9 @@ def _first_known_table(keyed: DataFrame, keys: Sequence[str], wanted: Sequence[s
     numbers = [first_known(name) for name in names if name not in texts]
     derived = {"station_key": station_key(F.col("start_station_id"))} if "start_station_id" in texts else {}
     raw_keys = [key for key in keys if key not in derived]
-    variants = _aggregate(ordered_values(keyed), [*raw_keys, *texts], places + numbers).withColumns(derived)
-    return _aggregate(variants, keys, [first_known(name, f"{name}_place") for name in names])
+    per_variant, per_key = places + numbers, [first_known(name, f"{name}_place") for name in names]
+    if with_span:
+        per_variant += [end(HOUR_START).alias(name) for name, end in SPAN.items()]
+        per_key += [end(name).alias(name) for name, end in SPAN.items()]
+    variants = _aggregate(ordered_values(keyed), [*raw_keys, *texts], per_variant).withColumns(derived)
+    return _aggregate(variants, keys, per_key)

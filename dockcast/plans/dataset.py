@@ -13,14 +13,14 @@ from dockcast.checks.tables import require_safe_targets
 from dockcast.frames import available
 from dockcast.functions.times import calendar_parts, weekend_flag
 from dockcast.operators import grids
-from dockcast.operators.attributes import city_hour_metadata, station_metadata
+from dockcast.operators.attributes import SPAN, city_hour_metadata, span_ends, station_metadata
 from dockcast.operators.demand import count_demand
 from dockcast.operators.keys import DEPARTURES, LogColumns, keyed_rides, require_timed_ride, require_valid_times
 from dockcast.plans.ingest import write_quarantine
 from dockcast.schema import CITY_HOUR, HOUR_START, LABELS, STATION, TARGETS
 from dockcast.session import run_together
 from dockcast.sources import ride_csv
-from dockcast.sources.scratch import broadcast_if_small, materialize
+from dockcast.sources.scratch import broadcast_if_small, materialize, measure
 from dockcast.sources.tables import read_written_csv, write_csv
 from dockcast.sources.versions import Version, VersionedFolder
 
@@ -75,10 +75,19 @@ def evaluated_grid(demand: DataFrame, options: DatasetOptions) -> DataFrame:
     return grids.cap_hours_per_city(kept, options.max_hours_by_city, options.seed)
 
 
-def numbered_panel(keyed: DataFrame, options: DatasetOptions) -> DataFrame:
-    """The dataset's rows with only their ``id``, keys and ``demand``."""
-    demand = materialize(count_demand(keyed))
-    return grids.zero_filled(grids.numbered(evaluated_grid(demand, options)), demand)
+def numbered_panel(keyed: DataFrame, options: DatasetOptions, stations: DataFrame | None = None) -> DataFrame:
+    """The dataset's rows with only their ``id``, keys and ``demand``.
+
+    A grid of whole spans is laid out from the stored ``stations`` and their spans, if those are given. The
+    counts then have only one reader, and need not be stored.
+    """
+    demand = count_demand(keyed)
+    if stations is None or options.mode == "observed_only":
+        demand = materialize(demand)
+        grid = evaluated_grid(demand, options)
+    else:
+        grid = evaluated_grid(span_ends(stations), options)
+    return grids.zero_filled(grids.numbered(grid), demand)
 
 
 @contextmanager
@@ -88,20 +97,20 @@ def labelled_panel(keyed: DataFrame, options: DatasetOptions) -> Iterator[DataFr
     Weather and flags stay null for hours in which the city had no ride. ``weekend`` is derived only if
     the log has no such column. Within the block, all outputs share one build of the numbered rows.
     """
-    panel, stations, conditions = run_together(
+    stations, conditions = run_together(
         keyed.sparkSession,
         [
-            lambda: numbered_panel(keyed, options),
-            lambda: broadcast_if_small(station_metadata(keyed)),
+            lambda: measure(station_metadata(keyed, with_span=True)),
             lambda: broadcast_if_small(city_hour_metadata(keyed.drop("date", "weekday"))),
         ],
     )
+    panel, sites = numbered_panel(keyed, options, stations.rows), stations.for_join().drop(*SPAN)
     hour = F.col(HOUR_START)
     derived = {"hour_ts": hour, **calendar_parts(hour)}
     if "weekend" not in keyed.columns:
         derived["weekend"] = weekend_flag(hour)
     try:
-        yield panel.persist().join(stations, STATION, "left").join(conditions, CITY_HOUR, "left").withColumns(derived)
+        yield panel.persist().join(sites, STATION, "left").join(conditions, CITY_HOUR, "left").withColumns(derived)
     finally:
         panel.unpersist()
 
@@ -139,8 +148,7 @@ def write_dataset(
     folder = VersionedFolder(spark, output)
     with labelled_panel(keyed, options) as panel, folder.publish(options=repr(options)) as version:
         writes = [
-            partial(write_csv, public_targets(panel), version.path(TARGETS_FILE)),
-            partial(write_csv, private_labels(panel), version.path(LABELS_FILE)),
+            partial(_write_pair, public_targets(panel), private_labels(panel), version),
             partial(write_quarantine, log, version, columns),
             *(partial(table.write.parquet, version.path(name)) for name, table in (reports or {}).items()),
         ]
@@ -173,3 +181,9 @@ def read_targets(spark: SparkSession, dataset: Version) -> DataFrame:
 
 def read_labels(spark: SparkSession, dataset: Version) -> DataFrame:
     return read_written_csv(spark, dataset.path(LABELS_FILE), LABELS)
+
+
+def _write_pair(targets: DataFrame, labels: DataFrame, version: Version) -> None:
+    """One after the other: started together, each write would run its own stage to fill the panel's cache."""
+    write_csv(targets, version.path(TARGETS_FILE))
+    write_csv(labels, version.path(LABELS_FILE))

@@ -4,6 +4,7 @@ import pytest
 
 from dockcast.checks.tables import require_eval_tables
 from dockcast.errors import DataError
+from dockcast.operators.grids import WindowRule
 from dockcast.operators.keys import ARRIVALS, LogColumns, keyed_rides
 from dockcast.plans.dataset import UNCAPPED, DatasetOptions, numbered_panel, read_labels, read_targets, write_dataset
 from dockcast.queries.datasets import build_eval_dataset
@@ -11,7 +12,7 @@ from dockcast.queries.inputs import table
 from dockcast.schema import CITY_HOUR, STATION_HOUR, TARGETS
 from dockcast.sources.tables import times_as_text
 from dockcast.sources.versions import VersionedFolder
-from tests.support import SIX_RIDES, at, data_dir, ride, ride_log, rows, stop_at_commit
+from tests.support import SIX_RIDES, at, data_dir, parquet_table_sizes, ride, ride_log, rows, stop_at_commit
 
 UNTIMED = ride("city 1", "101", None, started_at=at(3, 8))
 
@@ -26,6 +27,45 @@ def test_targets_and_labels_of_a_small_log(spark, out):
     assert rows(spark.read.parquet(dataset.path("quarantine")), "ride_seq") == [(6,)]
 
 
+@pytest.mark.parametrize("mode", ["active_window", "full"])
+def test_a_grid_of_spans_stores_nothing_per_station_hour(spark, out, mode):
+    log = ride_log(spark, [ride("a", str(station), at(0, hour)) for station in range(5) for hour in range(6, 13)])
+    with parquet_table_sizes(spark) as sizes:
+        dataset = write_dataset(log, out, DatasetOptions(mode, max_hours_by_city=None))
+    assert max(sizes) == 7
+    assert rows(read_labels(spark, dataset), "id", "demand") == [(place, 1) for place in range(35)]
+
+
+@pytest.mark.parametrize(
+    ("mode", "keyless", "spelled"),
+    [
+        ("active_window", {7: 2, 8: 0, 9: 1}, {8: 1, 9: 0, 10: 2}),
+        ("full", {7: 2, 8: 0, 9: 1, 10: 0}, {7: 0, 8: 1, 9: 0, 10: 2}),
+        ("observed_only", {7: 2, 9: 1}, {8: 1, 10: 2}),
+    ],
+)
+def test_spans_cover_every_spelling_and_rides_that_repeat_or_lack_keys(spark, out, mode, keyless, spelled):
+    rides = [
+        *2 * [ride(None, None, at(0, 7), ride_seq=0)],
+        ride(None, None, at(0, 9), ride_seq=None),
+        ride(None, "7", at(0, 8, 30)),
+        ride(None, "7.0", at(0, 10)),
+        ride(None, " 007", at(0, 10, 59)),
+        ride(None, "8", None),
+    ]
+    options = DatasetOptions(mode, WindowRule(0, 0, 1), max_hours_by_city=None)
+    labels = read_labels(spark, write_dataset(ride_log(spark, rides), out, options))
+    expected = [("7", at(0, hour), n) for hour, n in spelled.items()]
+    expected += [(None, at(0, hour), n) for hour, n in keyless.items()]
+    assert rows(labels.drop("city")) == [(place, *row) for place, row in enumerate(expected)]
+
+
+def test_a_log_without_a_timed_ride_gives_an_empty_dataset(spark, out):
+    dataset = write_dataset(ride_log(spark, [UNTIMED]), out, UNCAPPED)
+    assert read_targets(spark, dataset).count() == read_labels(spark, dataset).count() == 0
+    assert dataset.details["n_quarantined"] == 1
+
+
 def test_a_strict_build_fails_with_the_number_of_bad_times(spark, out):
     with pytest.raises(DataError, match="valid time: 2"):
         write_dataset(ride_log(spark, [*SIX_RIDES, UNTIMED, UNTIMED]), out, strict=True)
